@@ -18,6 +18,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _SCOPES = frozenset("button caption object table td template th".split())
 _ITEM_SCOPES = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
 
@@ -110,8 +111,10 @@ class Page(HTMLParser):
             self._text.append(" ")
         elif tag in ("table", "tbody", "tfoot", "thead", "tr"):
             self._end({tag}, {"table"})
-        elif tag not in ("body", "html"):
+        elif tag in _BLOCKS or tag in _SCOPES or tag in _FORMATTING:
             self._end(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPES)
+        elif tag not in ("body", "html"):
+            self._end({tag}, _BLOCKS | _SCOPES)
 
     def handle_data(self, data):
         if not self._open or self._open[-1].tag not in ("script", "style"):

@@ -50,8 +50,8 @@ def clean(
         articles = cleaning.clean_articles(read_checked(streams, spark, messages, quarantine, schemas.ARTICLE))
         publishable = articles.where(cleaning.has_publishable_length(min_length, max_length))
         firsts = dedup.first_per_id(publishable, streams.shards())
-        streams.start("table", table.stream_writer(_finished(firsts, _profiles(spark, language_examples))))
-        streams.start_downstream("log", open_log(spark, outgoing).stream_writer(encode_messages(table.read_stream())))
+        streams.start("table", _finished(firsts, _profiles(spark, language_examples)), table)
+        streams.start_downstream("log", encode_messages(table.read_stream()), open_log(spark, outgoing))
         streams.run()
 
 
@@ -88,7 +88,7 @@ def suppress_repeats(
     with Streams(spark, stream) as streams:
         articles = Table(spark, raw_table, schemas.RAW_ARTICLE).read_stream(stream.batch_size)
         kept = dedup.suppress_repeats(articles, streams.shards(), int(hours * HOUR_MS))
-        streams.start("kept", Table(spark, output).stream_writer(kept))
+        streams.start("kept", kept, Table(spark, output))
         streams.run()
 
 
@@ -104,5 +104,5 @@ def drop_near_duplicates(
     with Streams(spark, stream) as streams:
         articles = Table(spark, clean_table, CLEAN_ROW).read_stream(stream.batch_size)
         kept = dedup.drop_near_duplicates(articles, streams.shards(), max_distance, int(hours * HOUR_MS))
-        streams.start("kept", Table(spark, output).stream_writer(kept))
+        streams.start("kept", kept, Table(spark, output))
         streams.run()

@@ -80,7 +80,7 @@ def _rows_if_any(table: Table, choose: Callable[[DataFrame], DataFrame]) -> Data
 def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     """The stop words at a location; none without one."""
     if path is None:
-        return schemas.conform(spark.range(0), schemas.STOP_WORD)
+        return schemas.no_rows(spark, schemas.STOP_WORD)
     return Table(spark, path, schemas.STOP_WORD).read()
 
 
@@ -101,5 +101,5 @@ def attach_topics(spark: SparkSession, messages: str, clustered_table: str, outp
         decoded = decode_messages(open_log(spark, messages).read_stream(stream.batch_size), schemas.EMBEDDED_PAYLOAD)
         articles = valid_articles(decoded, "arrived_at").withColumn("event_time", F.col("arrived_at"))
         enriched = articles.drop("cluster_id").join(topics, "id", "left").select(*schemas.CLUSTERED_ARTICLE)
-        streams.start("table", Table(spark, output).stream_writer(enriched))
+        streams.start("table", enriched, Table(spark, output))
         streams.run()

@@ -39,7 +39,7 @@ def embed(
         messages = encode_messages(embedding.embed(clean, embedding.article_text(), model, model_batch_size))
         if unreadable is not None:
             messages = messages.unionByName(unreadable)
-        streams.start("log", open_log(spark, outgoing).stream_writer(messages))
+        streams.start("log", messages, open_log(spark, outgoing))
         streams.run()
 
 
@@ -50,7 +50,7 @@ def land_embeddings(
     with Streams(spark, stream) as streams:
         articles = read_checked(streams, spark, messages, quarantine, schemas.EMBEDDED_PAYLOAD)
         landing = articles.where("embedding IS NOT NULL").select(*schemas.EMBEDDED_ARTICLE)
-        streams.start("table", Table(spark, embedding_table).stream_writer(landing))
+        streams.start("table", landing, Table(spark, embedding_table))
         streams.run()
 
 

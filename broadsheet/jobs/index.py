@@ -46,8 +46,8 @@ def index(
         decoded = decode_messages(incoming, schemas.EMBEDDED_PAYLOAD, required=["id"])
         status = F.when(documents.has_bad_embedding("article.embedding"), documents.UNUSABLE_EMBEDDING)
         decoded = decoded.withColumn("status", status.otherwise(F.col("status")))
-        streams.start("rejected", Table(spark, rejected_table).stream_writer(refused_messages(decoded)))
-        streams.start("documents", table.stream_writer(documents.as_documents(valid_articles(decoded))))
+        streams.start("rejected", refused_messages(decoded), Table(spark, rejected_table))
+        streams.start("documents", documents.as_documents(valid_articles(decoded)), table)
         streams.run(upkeep=lambda: table.compact(compact_after_files))
     return table.read().count()
 

@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
-from broadsheet.functions.times import utc_date
 from broadsheet.operators import extraction
-from broadsheet.operators.messages import (
-    decode_messages,
-    encode_messages,
-    payload_name,
-    refused_messages,
-    to_payload,
-    valid_articles,
-)
+from broadsheet.operators.messages import decode_messages, encode_messages, refused_messages, valid_articles
 from broadsheet.sources.logs import FolderLog, open_log
+from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions, Streams
 from broadsheet.workspace import materialize
@@ -49,7 +42,7 @@ def read_checked(
 ) -> DataFrame:
     """The valid articles of a message log, as a stream. A query is started that puts the rest in quarantine."""
     decoded = decode_messages(open_log(spark, messages).read_stream(streams.batch_size), layout)
-    streams.start("quarantine", Table(spark, quarantine).stream_writer(refused_messages(decoded)))
+    streams.start("quarantine", refused_messages(decoded), Table(spark, quarantine))
     return valid_articles(decoded)
 
 
@@ -57,25 +50,13 @@ def validate(spark: SparkSession, messages: str, raw_table: str, quarantine: str
     """Append streamed raw messages to the raw table, parsed, and quarantine the invalid ones with a reason."""
     with Streams(spark, stream) as streams:
         articles = read_checked(streams, spark, messages, quarantine, schemas.ARTICLE)
-        streams.start("articles", Table(spark, raw_table).stream_writer(articles))
+        streams.start("articles", articles, Table(spark, raw_table))
         streams.run()
 
 
 def archive(spark: SparkSession, messages: str, raw_zone: str, quarantine: str, stream: StreamOptions) -> None:
-    """Archive raw messages untouched, as JSON lines in folders by source and UTC day of the crawl."""
+    """Archive raw messages uncleaned, as JSON lines in folders by source and UTC day of the crawl."""
     with Streams(spark, stream, default_interval_seconds=60) as streams:
         articles = read_checked(streams, spark, messages, quarantine, schemas.ARTICLE)
-        line = to_payload(F.struct(*(F.col(name).alias(payload_name(name)) for name in schemas.ARTICLE)))
-        lines = articles.select(line.alias("value"), "source", utc_date(F.col("crawl_time")).alias("date"))
-        # Rebalancing gives a folder one file per batch, yet splits that of a source too large for one task.
-        writer = lines.hint("rebalance", "source", "date").writeStream.format("text").partitionBy("source", "date")
-        streams.start("archive", writer.option("path", raw_zone))
+        streams.start("archive", articles, RawZone(spark, raw_zone))
         streams.run()
-
-
-def read_archive(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The archived articles with their ``date``. A filter on source or date opens only the matching folders."""
-    stored = {**{payload_name(name): kind for name, kind in schemas.ARTICLE.items()}, "date": "date"}
-    articles = spark.read.schema(schemas.ddl(stored)).json(raw_zone).select(*stored).toDF(*schemas.ARTICLE, "date")
-    # A folder name cannot be empty, so an empty source comes back as null; a null one is never archived.
-    return articles.fillna({"source": ""})

@@ -78,7 +78,7 @@ def track_reading(
     table = history_table(spark, histories)
     with Streams(spark, stream) as streams:
         increments = history_increments(Table(spark, events, schemas.READER_EVENT).read_stream(stream.batch_size))
-        streams.start("histories", table.stream_writer(increments))
+        streams.start("histories", increments, table)
         streams.run(upkeep=lambda: table.compact(compact_after_files))
 
 

@@ -71,7 +71,7 @@ def trending_stream(
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
         articles = _feed(spark, clustered_table).read_stream(stream.batch_size)
         finished = rules.apply(live.finished_windows(articles, rules.window_minutes, lateness=lateness))
-        streams.start("windows", waiting.stream_writer(finished.select(*unranked)))
+        streams.start("windows", finished.select(*unranked), waiting)
         _start_updates(streams, articles, updates, rules, lateness)
         table.create()
         streams.run(upkeep=lambda: waiting.consume(lambda windows: _append_ranked(table, windows)))
@@ -90,7 +90,7 @@ def _append_ranked(table: Table, windows: DataFrame) -> None:
 def _start_updates(streams: Streams, articles: DataFrame, updates: str, rules: TrendRules, lateness: str) -> None:
     scored = rules.apply(live.window_updates(articles, streams.shards(), rules.window_minutes, lateness))
     log = open_log(articles.sparkSession, updates)
-    streams.start("updates", log.stream_writer(encode_messages(scored, key="cluster_id")))
+    streams.start("updates", encode_messages(scored, key="cluster_id"), log)
 
 
 def score_updates(
@@ -126,7 +126,7 @@ def count_coverage(
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
         articles = _feed(spark, clustered_table).read_stream(stream.batch_size)
         finished = live.finished_windows(articles, window_minutes, lateness=lateness)
-        streams.start("windows", Table(spark, output).stream_writer(finished.select(*WINDOW_COVERAGE)))
+        streams.start("windows", finished.select(*WINDOW_COVERAGE), Table(spark, output))
         streams.run()
 
 
@@ -143,7 +143,7 @@ def alert_spikes(
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
         articles = _feed(spark, clustered_table).read_stream(stream.batch_size)
         finished = live.finished_windows(articles, window_minutes, window_minutes, lateness)
-        streams.start("windows", series.stream_writer(finished.select(*WINDOW_COUNT)))
+        streams.start("windows", finished.select(*WINDOW_COUNT), series)
         alerts = live.spike_alerts(series.read_stream())
-        streams.start_downstream("alerts", Table(spark, alerts_table).stream_writer(alerts))
+        streams.start_downstream("alerts", alerts, Table(spark, alerts_table))
         streams.run()

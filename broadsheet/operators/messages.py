@@ -19,11 +19,6 @@ def payload_name(column: str) -> str:
     return PAYLOAD_NAMES.get(column, column)
 
 
-def to_payload(fields: Column) -> Column:
-    """A struct as one line of JSON, without its null fields and with timestamps as exact UTC instants."""
-    return F.to_json(fields, _WRITE_OPTIONS)
-
-
 def encode_messages(rows: DataFrame, key: str = "id") -> DataFrame:
     """One message per row, keyed by ``key``, whose payload holds the row's non-null columns.
 
@@ -35,7 +30,7 @@ def encode_messages(rows: DataFrame, key: str = "id") -> DataFrame:
     return rows.select(
         F.coalesce(position, F.unix_micros(F.current_timestamp())).alias("message_id"),
         F.col(key).cast("string").alias("message_key"),
-        to_payload(F.struct(*fields)).alias("payload"),
+        F.to_json(F.struct(*fields), _WRITE_OPTIONS).alias("payload"),
         F.current_timestamp().alias("arrived_at"),
         *(["error"] if "error" in rows.columns else []),
     )
@@ -51,8 +46,7 @@ def decode_messages(messages: DataFrame, layout: Layout, required: Sequence[str]
     declared = {payload_name(name): kind.replace("string", "variant") for name, kind in layout.items()}
     parsed = with_column_once(messages, "parsed", _parse(declared))
     raw = {name: f"get(parsed.items, 0).`{payload_name(name)}`" for name in layout}
-    values = ", ".join(f"CAST({raw[name]} AS {kind}) AS `{name}`" for name, kind in layout.items())
-    parsed = parsed.withColumn("article", F.expr(f"struct({values})"))
+    values = {name: f"CAST({raw[name]} AS {kind})" for name, kind in layout.items()}
 
     # The typed parse reports syntax errors and wrong types alike; parsing again without fields tells them apart.
     marks = F.coalesce(_end_marks(F.col("parsed")), _end_marks(_parse({})))
@@ -61,11 +55,13 @@ def decode_messages(messages: DataFrame, layout: Layout, required: Sequence[str]
     status = (
         F.when(~is_one_value | ~F.col("payload").rlike(r"^\s*\{"), "malformed")
         .when(F.expr(" OR ".join(mistyped)), "mistyped")
-        .when(F.expr(" OR ".join(f"article.`{name}` IS NULL" for name in required)), "incomplete")
+        .when(F.expr(" OR ".join(f"{values[name]} IS NULL" for name in required)), "incomplete")
         .otherwise("valid")
     )
-    checked = with_column_once(parsed, "status", status).drop("parsed")
-    return checked.withColumn("article", F.expr("IF(status = 'valid', article, NULL)"))
+    article = F.expr(f"struct({', '.join(f'{value} AS `{name}`' for name, value in values.items())})")
+    checked = with_column_once(parsed, "checked", F.struct(status.alias("status"), article.alias("article")))
+    valid_only = "IF(checked.status = 'valid', checked.article, NULL) AS article"
+    return checked.selectExpr(*messages.columns, "checked.status", valid_only)
 
 
 def valid_articles(decoded: DataFrame, *others: str) -> DataFrame:

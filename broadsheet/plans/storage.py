@@ -10,6 +10,7 @@ from broadsheet.jobs import chain, clean, embed, index, ingest, maintain
 from broadsheet.plans.common import AS_OF, single_run
 from broadsheet.sources.catalog import load, location
 from broadsheet.sources.logs import FolderLog
+from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.tables import Table
 from broadsheet.workspace import scratch_folder
 
@@ -21,7 +22,7 @@ def raw_zone_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     raw_zone = f"{folder}/raw"
     ingest.archive(spark, location(data_dir, "raw_messages"), raw_zone, f"{folder}/quarantine", single_run(folder))
-    folders = ingest.read_archive(spark, raw_zone).groupBy("source", F.col("date").alias("crawl_date"))
+    folders = RawZone(spark, raw_zone).read().groupBy("source", F.col("date").alias("crawl_date"))
     return folders.agg(
         F.count("*").alias("message_count"),
         F.count_distinct("id").alias("article_count"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Layout = Mapping[str, str]
 
@@ -109,3 +109,8 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in layout.items())
     )
+
+
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty table in that layout."""
+    return conform(spark.range(0), layout).limit(0)

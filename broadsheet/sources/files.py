@@ -76,3 +76,12 @@ def read(spark: SparkSession, location: str) -> bytes:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def first_value(spark: SparkSession, location: str, value: str) -> str:
+    """The value first offered for a location. It is kept as the end of an empty file's name, which cannot be torn."""
+    earlier = matching(spark, f"{location}-*")
+    if earlier:
+        return earlier[0].rpartition("-")[2]
+    create(spark, f"{location}-{value}")
+    return value

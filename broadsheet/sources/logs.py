@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from broadsheet.schemas import MESSAGE, conform, ddl
+from broadsheet.schemas import MESSAGE, ddl, no_rows
 from broadsheet.sources import files
-from broadsheet.sources.tables import follow_files
+from broadsheet.sources.tables import claim_folder, follow_files
 
 _STORED = {**MESSAGE, "error": "string", "outcome": "string"}
 _KAFKA_PARTITION_BITS = 16
@@ -46,8 +46,9 @@ class FolderLog:
             raise ValueError(f"{self.path} is written by a stream, whose readers would not see added files.")
         messages.select(*MESSAGE).write.mode("append").parquet(self.path)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, writer_id: str) -> DataStreamWriter:
         """A writer that adds streamed messages exactly once."""
+        claim_folder(self.spark, self.path, writer_id)
         if "error" not in messages.columns:
             return messages.writeStream.format("parquet").option("path", self.path)
         routed = messages.withColumn("outcome", F.expr("IF(error IS NULL, 'sent', 'failed')"))
@@ -55,7 +56,7 @@ class FolderLog:
 
     def _stored(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
-            return conform(self.spark.range(0), _STORED).limit(0)
+            return no_rows(self.spark, _STORED)
         return self.spark.read.schema(ddl(_STORED)).parquet(self.path)
 
 
@@ -82,7 +83,7 @@ class KafkaLog:
         """Add a batch of messages."""
         to_kafka(messages, self.topic).write.format("kafka").options(**self.options).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, writer_id: str) -> DataStreamWriter:
         """A writer that adds streamed messages."""
         return to_kafka(messages, self.topic).writeStream.format("kafka").options(**self.options)
 

@@ -1,7 +1,7 @@
 """Parquet tables that a failed write cannot damage.
 
 Every batch write goes to a new numbered subfolder and counts only once its marker file is there; a stream appends
-to the subfolder ``stream`` through Spark's exactly-once file sink. Nothing is ever deleted: ``Versions.superseded``
+to a subfolder of its own through Spark's exactly-once file sink. Nothing is ever deleted: ``Versions.superseded``
 names the folders that housekeeping may remove. Any other Parquet file or folder can be read as a table too.
 """
 
@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from broadsheet.schemas import Layout, conform, ddl
+from broadsheet.schemas import Layout, ddl, no_rows
 from broadsheet.sources import files
 
 SPLIT_BYTES = 128 << 20
@@ -25,6 +26,7 @@ _VERSION = "[0-9]*-{replace,append}"
 _COMMITTED = "_COMMITTED"
 _ABSORBED = "_ABSORBED"
 _STREAM = "stream"
+_BATCH = "micro_batch"
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class Table:
     def create(self) -> None:
         """Make the table, empty and in its declared layout, unless it exists."""
         if not self.exists():
-            self.replace(self._no_rows())
+            self.replace(no_rows(self.spark, self.layout))
 
     def read(self, spread: bool = False) -> DataFrame:
         """The rows as they stand; later writes do not change them.
@@ -129,29 +131,42 @@ class Table:
         if len(self._waiting(self.versions.live(), self._stream_files())) >= min_files:
             self.rewrite(lambda rows: rows)
 
+    def consume(self, handle: Callable[[DataFrame], None]) -> None:
+        """Hand over the rows streamed since the last call, then drop them. After a failure they come again."""
+        stream_files = self._stream_files()
+        if self._waiting(self.versions.live(), stream_files):
+            handle(self._read_with(stream_files))
+            self._replace(no_rows(self.spark, self.layout), stream_files)
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the rows that a stream appends to the table, or the files of a plain Parquet location."""
+        """Follow the rows that one streaming job appends to the table, or the files of a plain Parquet location."""
         if self._is_plain():
             return follow_files(self.spark, self.path, self.layout, files_per_batch)
-        if self.versions.begun() and not files.exists(self.spark, f"{self.path}/{_STREAM}"):
-            raise ValueError(f"{self.path} was written in batches; publish it to a message log to stream it.")
-        return follow_files(self.spark, f"{self.path}/{_STREAM}", self.layout, files_per_batch)
+        folders = self._stream_folders()
+        if len(folders) != 1:
+            raise ValueError(f"{self.path} is not fed by exactly one stream; publish it to a message log instead.")
+        return follow_files(self.spark, folders[0], {**self.layout, _BATCH: "bigint"}, files_per_batch).drop(_BATCH)
+
+    def stream_writer(self, rows: DataFrame, writer_id: str) -> DataStreamWriter:
+        """A writer that appends streamed rows exactly once, each micro-batch in a folder named by its time.
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends streamed rows exactly once."""
+        Every writer has its own folder, since a file sink silently skips batch numbers that it has seen before.
+        """
         self._refuse_plain()
-        return rows.writeStream.format("parquet").option("path", f"{self.path}/{_STREAM}")
+        stamped = rows.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
+        writer = stamped.writeStream.format("parquet").partitionBy(_BATCH)
+        return writer.option("path", f"{self.path}/{_STREAM}-{writer_id}")
 
     def _read_with(self, stream_files: list[str]) -> DataFrame:
-        live, folder = self.versions.live(), f"{self.path}/{_STREAM}"
+        live = self.versions.live()
         waiting = self._waiting(live, stream_files)
         if waiting:
-            streamed = self._scan([f"{folder}/{name}" for name in waiting])
+            streamed = self._scan([f"{self.path}/{name}" for name in waiting])
             return self.merge(self._scan(live) if live else streamed.limit(0), streamed)
         if live:
             return self._scan(live)
-        if self.layout and files.exists(self.spark, folder):
-            return self._no_rows()
+        if self.layout and self._stream_folders():
+            return no_rows(self.spark, self.layout)
         raise FileNotFoundError(f"There is no table at {self.path}")
 
     def _waiting(self, live: list[str], stream_files: list[str]) -> list[str]:
@@ -159,9 +174,10 @@ class Table:
         if not (stream_files and live and live[0].endswith("-replace")):
             return stream_files
         absorbed = set(files.read(self.spark, f"{live[0]}/{_ABSORBED}").decode().split())
-        return [name for name in stream_files if name not in absorbed]
+        return [name for name in stream_files if dirname(name) not in absorbed]
 
-    def _replace(self, rows: DataFrame, absorbed: list[str]) -> None:
+    def _replace(self, rows: DataFrame, stream_files: list[str]) -> None:
+        absorbed = sorted(set(map(dirname, stream_files)))
         with self.versions.commit(replace=True) as folder:
             rows.write.parquet(folder)
             files.create(self.spark, f"{folder}/{_ABSORBED}", "\n".join(absorbed).encode())
@@ -171,14 +187,13 @@ class Table:
         reader = reader.schema(ddl(self.layout)) if self.layout else reader.option("mergeSchema", True)
         return reader.parquet(*locations)
 
-    def _no_rows(self) -> DataFrame:
-        return conform(self.spark.range(0), self.layout)
+    def _stream_folders(self) -> list[str]:
+        return files.matching(self.spark, f"{self.path}/{_STREAM}-*")
 
     def _stream_files(self) -> list[str]:
-        folder = f"{self.path}/{_STREAM}"
-        if not files.exists(self.spark, folder):
-            return []
-        return [basename(name) for name in self.spark.read.schema("unused int").parquet(folder).inputFiles()]
+        """The files that streams have committed, relative to the table."""
+        sinks = (self.spark.read.schema("unused int").parquet(folder) for folder in self._stream_folders())
+        return ["/".join(name.split("/")[-3:]) for sink in sinks for name in sink.inputFiles()]
 
     def _is_plain(self) -> bool:
         return files.is_file(self.spark, self.path) or files.any_match(self.spark, f"{self.path}/{{*.parquet,*=*}}")
@@ -198,4 +213,10 @@ def follow_files(spark: SparkSession, path: str, layout: Layout, files_per_batch
         return reader.parquet(f"{path[:-1]}[{path[-1]}]").repartition(spark.sparkContext.defaultParallelism)
     if not files.exists(spark, path):
         files.make_folder(spark, path)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*layout)
+
+
+def claim_folder(spark: SparkSession, path: str, writer_id: str) -> None:
+    """Reserve a file sink's folder for one writer; Spark would silently drop the first batches of a second."""
+    if files.first_value(spark, f"{path}/_writer", writer_id) != writer_id:
+        raise ValueError(f"{path} was written under another checkpoint; use that one, or name a new output.")

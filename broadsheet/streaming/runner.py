@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.session import shuffle_partitions, temporary_settings
@@ -25,6 +27,13 @@ _QUERY_SETTINGS = {
 }
 
 
+class Sink(Protocol):
+    """Somewhere streamed rows can go, such as a table or a message log."""
+
+    def stream_writer(self, rows: DataFrame, writer_id: str) -> DataStreamWriter:
+        """A writer for the rows. ``writer_id`` stays the same for as long as the job keeps its checkpoint."""
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs.
@@ -60,16 +69,11 @@ class Streams:
 
     def shards(self) -> int:
         """The number of groups that keyed work is spread over. It places state, so the first run fixes it."""
-        record = f"{self._options.checkpoint}/shards-"
-        earlier = files.matching(self._spark, f"{record}*")
-        if earlier:
-            return int(earlier[0].rsplit("-", 1)[1])
-        count = shuffle_partitions(self._spark) * _SHARDS_PER_TASK
-        files.create(self._spark, f"{record}{count}")
-        return count
-
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a query, with a checkpoint of that name."""
+        return int(self._fixed_at_first_run("shards", shuffle_partitions(self._spark) * _SHARDS_PER_TASK))
+
+    def start(self, name: str, rows: DataFrame, sink: Sink) -> None:
+        """Start writing ``rows`` to a sink, with a checkpoint of that name."""
+        writer = sink.stream_writer(rows, self._fixed_at_first_run("writer", uuid.uuid4().hex))
         writer = writer.option("checkpointLocation", f"{self._options.checkpoint}/{name}")
         if self._options.once:
             writer = writer.trigger(availableNow=True)
@@ -79,11 +83,11 @@ class Streams:
         with temporary_settings(self._spark, {**_QUERY_SETTINGS, **width}):
             self._queries.append(writer.start())
 
-    def start_downstream(self, name: str, writer: DataStreamWriter) -> None:
+    def start_downstream(self, name: str, rows: DataFrame, sink: Sink) -> None:
         """Start a query that reads what the earlier ones write; in a single run, only after they have finished."""
         if self._options.once:
             self._finish()
-        self.start(name, writer)
+        self.start(name, rows, sink)
 
     def run(self, upkeep: Callable[[], None] = lambda: None) -> None:
         """Block until the input is used up or a query ends, doing the batch work ``upkeep`` about once a trigger."""
@@ -98,3 +102,6 @@ class Streams:
     def _finish(self) -> None:
         for query in self._queries:
             query.awaitTermination()
+
+    def _fixed_at_first_run(self, name: str, value: object) -> str:
+        return files.first_value(self._spark, f"{self._options.checkpoint}/{name}", str(value))
