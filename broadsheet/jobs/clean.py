@@ -47,7 +47,7 @@ def clean(
     """
     table = Table(spark, clean_table, CLEAN_ROW)
     with Streams(spark, stream) as streams:
-        articles = cleaning.clean_articles(read_checked(streams, spark, messages, quarantine, schemas.ARTICLE))
+        articles = cleaning.clean_articles(read_checked(streams, messages, quarantine, schemas.ARTICLE))
         publishable = articles.where(cleaning.has_publishable_length(min_length, max_length))
         firsts = dedup.first_per_id(publishable, streams.shards())
         streams.start("table", _finished(firsts, _profiles(spark, language_examples)), table)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.functions.times import instant_ms
+from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import clustering
 from broadsheet.operators.joins import broadcast_if_small
-from broadsheet.operators.messages import decode_messages, valid_articles
 from broadsheet.operators.topics import latest_topics, topic_statistics
-from broadsheet.sources.logs import open_log
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions, Streams
 from broadsheet.workspace import materialize
@@ -90,7 +89,9 @@ def summarize(spark: SparkSession, clustered_table: str, statistics_table: str)
     Table(spark, statistics_table).replace(topic_statistics(articles))
 
 
-def attach_topics(spark: SparkSession, messages: str, clustered_table: str, output: str, stream: StreamOptions) -> None:
+def attach_topics(
+    spark: SparkSession, messages: str, clustered_table: str, output: str, quarantine: str, stream: StreamOptions
+) -> None:
     """Append streamed articles to a table with the topic each was last given: the feed of the trend streams.
 
     The topics are those of the clustered table at the start. An article's ``event_time`` is its message's arrival.
@@ -98,8 +99,8 @@ def attach_topics(spark: SparkSession, messages: str, clustered_table: str, outp
     clustered = Table(spark, clustered_table, schemas.CLUSTERED_ARTICLE).read()
     topics = broadcast_if_small(materialize(latest_topics(clustered)))
     with Streams(spark, stream) as streams:
-        decoded = decode_messages(open_log(spark, messages).read_stream(stream.batch_size), schemas.EMBEDDED_PAYLOAD)
-        articles = valid_articles(decoded, "arrived_at").withColumn("event_time", F.col("arrived_at"))
+        articles = read_checked(streams, messages, quarantine, schemas.EMBEDDED_PAYLOAD, "arrived_at")
+        articles = articles.withColumn("event_time", F.col("arrived_at"))
         enriched = articles.drop("cluster_id").join(topics, "id", "left").select(*schemas.CLUSTERED_ARTICLE)
         streams.start("table", enriched, Table(spark, output))
         streams.run()

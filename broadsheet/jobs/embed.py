@@ -48,7 +48,7 @@ def land_embeddings(
 ) -> None:
     """Append every streamed message that has a vector to the embedding table, repeats included."""
     with Streams(spark, stream) as streams:
-        articles = read_checked(streams, spark, messages, quarantine, schemas.EMBEDDED_PAYLOAD)
+        articles = read_checked(streams, messages, quarantine, schemas.EMBEDDED_PAYLOAD)
         landing = articles.where("embedding IS NOT NULL").select(*schemas.EMBEDDED_ARTICLE)
         streams.start("table", landing, Table(spark, embedding_table))
         streams.run()

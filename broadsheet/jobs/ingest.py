@@ -38,18 +38,18 @@ def crawl(spark: SparkSession, pages: str, sites: str, outgoing: str) -> DataFra
 
 
 def read_checked(
-    streams: Streams, spark: SparkSession, messages: str, quarantine: str, layout: schemas.Layout
+    streams: Streams, messages: str, quarantine: str, layout: schemas.Layout, *message_columns: str
 ) -> DataFrame:
     """The valid articles of a message log, as a stream. A query is started that puts the rest in quarantine."""
-    decoded = decode_messages(open_log(spark, messages).read_stream(streams.batch_size), layout)
-    streams.start("quarantine", refused_messages(decoded), Table(spark, quarantine))
-    return valid_articles(decoded)
+    decoded = decode_messages(open_log(streams.spark, messages).read_stream(streams.options.batch_size), layout)
+    streams.start("quarantine", refused_messages(decoded), Table(streams.spark, quarantine))
+    return valid_articles(decoded, *message_columns)
 
 
 def validate(spark: SparkSession, messages: str, raw_table: str, quarantine: str, stream: StreamOptions) -> None:
     """Append streamed raw messages to the raw table, parsed, and quarantine the invalid ones with a reason."""
     with Streams(spark, stream) as streams:
-        articles = read_checked(streams, spark, messages, quarantine, schemas.ARTICLE)
+        articles = read_checked(streams, messages, quarantine, schemas.ARTICLE)
         streams.start("articles", articles, Table(spark, raw_table))
         streams.run()
 
@@ -57,6 +57,6 @@ def validate(spark: SparkSession, messages: str, raw_table: str, quarantine: str
 def archive(spark: SparkSession, messages: str, raw_zone: str, quarantine: str, stream: StreamOptions) -> None:
     """Archive raw messages uncleaned, as JSON lines in folders by source and UTC day of the crawl."""
     with Streams(spark, stream, default_interval_seconds=60) as streams:
-        articles = read_checked(streams, spark, messages, quarantine, schemas.ARTICLE)
+        articles = read_checked(streams, messages, quarantine, schemas.ARTICLE)
         streams.start("archive", articles, RawZone(spark, raw_zone))
         streams.run()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions import vectors
 from broadsheet.functions.times import HOUR_MS
 from broadsheet.operators.centroids import mean_vectors
+from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.terms import article_words
 from broadsheet.workspace import materialize
 
@@ -85,5 +86,5 @@ def _training_set(articles: DataFrame, total: int) -> DataFrame:
 def with_centre_distance(articles: DataFrame) -> DataFrame:
     """Add the ``distance`` from each embedding to the mean of its cluster's; null embeddings take no part."""
     means = mean_vectors(articles.where("embedding IS NOT NULL"), "cluster_id").drop("count")
-    centred = articles.join(means, "cluster_id", "left")
+    centred = articles.join(broadcast_if_small(materialize(means)), "cluster_id", "left")
     return centred.withColumn("distance", vectors.distance("embedding", "mean")).drop("mean")

@@ -11,6 +11,12 @@ from broadsheet.workspace import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 PAIR_TILE_ROWS = 1024
 
+# Tiles are few and heavy, so they are hashed into extra tasks, which keeps several from landing in the same one.
+_TASKS_PER_PARTITION = 4
+
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp")
+_VARIABLE_BYTES = {"string": "octet_length({})", "binary": "octet_length({})", "array<double>": "8L * array_size({})"}
+
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether there are no more than ``limit`` rows; of a large table only the first partitions are read."""
@@ -18,9 +24,9 @@ def has_at_most(rows: DataFrame, limit: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure rows of flat columns and mark them for broadcast if they fit; otherwise a join shuffles them."""
-    variable = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *variable])
+    """Measure the rows, which should be cheap to read twice; a join broadcasts them if they fit, else shuffles them."""
+    sizes = [_VARIABLE_BYTES[kind].format(f"`{name}`") for name, kind in rows.dtypes if kind not in _FIXED_WIDTH]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *(f"coalesce({size}, 0)" for size in sizes)])
     total = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(rows) if total <= max_bytes else rows.hint("merge")
 
@@ -37,21 +43,26 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
 def tile(
     left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], tile_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare a many-to-many join so that no task meets much more than ``tile_rows`` rows of one key and side.
+    """Prepare a join so that no task meets much more than ``tile_rows`` rows of one key and side.
 
     A crowded key's rows are dealt into parts by their ``ids`` column, and each part is repeated once per part of
     the other side. Returns both sides and the columns to join them on; every pair of rows meets exactly once.
+    Unlike adaptive execution, this goes by rows, so it also catches keys whose small input has a huge output.
     """
-    sides = left.select(key, F.lit(1).alias("is_left")).union(right.select(key, F.lit(0)))
-    parts = sides.groupBy(key).agg(
-        F.ceil(F.sum("is_left") / tile_rows).alias("left_parts"),
-        F.ceil(F.sum(1 - F.col("is_left")) / tile_rows).alias("right_parts"),
+    if ids[1] == key:
+        sizes = left.groupBy(key).agg(F.count("*").alias("lefts"), F.lit(1).alias("rights"))
+    else:
+        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+        sizes = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    crowded = sizes.where(f"greatest(lefts, rights) > {tile_rows}").selectExpr(
+        key, *(f"ceil({side}s / {tile_rows}) AS {side}_parts" for side in ("left", "right"))
     )
-    crowded = materialize(parts.where("greatest(left_parts, right_parts) > 1"))
+    crowded = materialize(crowded)
     if crowded.isEmpty():
         return left, right, [key]
     crowded = broadcast_if_small(crowded)
     keys = [key, "left_part", "right_part"]
+    tasks = shuffle_partitions(left.sparkSession) * _TASKS_PER_PARTITION
 
     def deal(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         sized = rows.join(crowded, key, "left").where(f"coalesce({other}_parts, 1) > 0")
@@ -59,7 +70,7 @@ def tile(
             *rows.columns,
             f"pmod(xxhash64(`{row_id}`), coalesce({own}_parts, 1)) AS {own}_part",
             f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
-        ).repartition(shuffle_partitions(rows.sparkSession), *keys)
+        ).repartition(tasks, *keys)
 
     return deal(left, ids[0], "left", "right"), deal(right, ids[1], "right", "left"), keys
 
@@ -67,6 +78,6 @@ def tile(
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], tile_rows: int = PAIR_TILE_ROWS
 ) -> DataFrame:
-    """An inner join on ``key`` whose crowded keys are spread over many tasks; see ``tile``."""
+    """An inner join on ``key`` whose crowded keys are salted over many tasks; see ``tile``."""
     left, right, keys = tile(left, right, key, ids, tile_rows)
     return left.join(right.hint("merge"), keys).drop(*keys[1:])

@@ -197,6 +197,6 @@ def member_pairs(members: DataFrame, matches: DataFrame, measure_of_equals: floa
     links = materialize(matches.union(repeated.select("key", "key", F.lit(measure_of_equals))))
     left = members.select(F.col("key").alias("key_a"), F.col("id").alias("id_a"), member.alias("a"))
     right = members.select(F.col("key").alias("key_b"), F.col("id").alias("id_b"), member.alias("b"))
-    pairs = tiled_join(left.join(links, "key_a"), right, "key_b", ("id_a", "id_b"))
+    pairs = tiled_join(left.join(broadcast_if_small(links), "key_a"), right, "key_b", ("id_a", "id_b"))
     pairs = pairs.where("key_a != key_b OR id_a < id_b")
     return pairs.selectExpr("IF(id_a < id_b, a, b) AS a", "IF(id_a < id_b, b, a) AS b", "measure")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions import vectors
 from broadsheet.operators import neighbours
 from broadsheet.operators.centroids import mean_vectors
-from broadsheet.operators.joins import has_at_most
+from broadsheet.operators.joins import has_at_most, tiled_join
 from broadsheet.operators.ranking import top_overall
 from broadsheet.operators.search import searchable_vectors
 from broadsheet.operators.vector_index import VectorIndex
@@ -44,12 +44,13 @@ def _histories(reads: DataFrame) -> DataFrame:
 
 def _interests(histories: DataFrame, articles: DataFrame) -> DataFrame:
     """Per reader, the ``mean`` and ``count`` of the usable embeddings among the articles read."""
-    return mean_vectors(histories.join(searchable_vectors(articles), "member"), "user_id", "vector")
+    read = tiled_join(histories, searchable_vectors(articles), "member", ("user_id", "member"))
+    return mean_vectors(read, "user_id", "vector")
 
 
 def reader_profiles(reads: DataFrame, articles: DataFrame) -> DataFrame:
     """Each reader's interest as one unit vector, from rows of ``user_id`` and ``article_id``; null if unknown."""
-    histories = _histories(reads)
+    histories = materialize(_histories(reads))
     readers = histories.groupBy("user_id").agg(F.count("member").alias("articles_read"))
     interests = _interests(histories, articles)
     profile = F.when(vectors.is_nonzero("mean"), vectors.unit_at_nine_decimals("mean"))

@@ -53,6 +53,16 @@ def topic_statistics(articles: DataFrame) -> DataFrame:
     )
 
 
+def topic_titles(articles: DataFrame) -> DataFrame:
+    """A topic's headlines as rows beside its statistics, since a list of them would have no bound."""
+    headlines = articles.where("cluster_id IS NOT NULL").groupBy("cluster_id", "title")
+    return headlines.agg(
+        F.count("*").alias("title_count"),
+        F.count_distinct("source").alias("source_count"),
+        F.min("crawl_time").alias("first_crawl"),
+    )
+
+
 def topic_quality(statistics: DataFrame) -> DataFrame:
     """Score topics by how many articles and sources they gathered per hour of their span."""
     spans = statistics.selectExpr(

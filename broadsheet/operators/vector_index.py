@@ -138,12 +138,13 @@ class VectorIndex:
         The probe's own cell gives a score to beat, which keeps the other cells from reporting hopeless candidates.
         """
         coded = probes.selectExpr("probe", "depth", "cell", "code", "code AS vector")
-        members = self.entries.selectExpr("cell", "cell AS member", "code AS vector")
+        members = self.entries.selectExpr("cell", "xxhash64(member) AS member", "code AS vector")
         at_home = neighbours.match_in_tiles(coded, members, neighbours.inner_product, block_vectors)
         floors = at_home.groupBy("probe").agg(F.expr("IF(count(*) >= max(depth), min(score) - 1e-5, -2) AS floor"))
         floored = materialize(coded.join(floors, "probe", "left").fillna({"floor": -2.0}))
         visits = _with_visits(floored, self.codebook)
-        best = neighbours.ranked(neighbours.match_in_tiles(visits, members, neighbours.inner_product, block_vectors))
+        found = neighbours.match_in_tiles(visits, members, neighbours.inner_product, block_vectors)
+        best = neighbours.ranked(found.withColumn("member", F.col("cell")))
         return materialize(best.selectExpr("probe", "member AS cell").distinct())
 
 

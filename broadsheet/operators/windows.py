@@ -1,9 +1,9 @@
 """A topic's coverage in time windows.
 
-Rows are first reduced to one *pane* per topic and minute, so even a topic with a third of all articles has no more
-rows than there are minutes. A sliding window changes only when a pane enters or leaves it; aggregates are computed
-at those points alone and hold for a *stretch* of window starts. Rows are never copied into each of their windows,
-so a two-hour window shuffles no more than a ten-minute one.
+Rows are first reduced to one *pane* per topic and minute, and a topic's panes are worked on in blocks of twelve
+hours, so no group is larger than that many minutes, even for a topic with a third of all articles. A sliding window
+changes only when a pane enters or leaves it; aggregates are computed at those points alone and hold for a *stretch*
+of window starts. Rows are never copied into each of their windows, so long windows shuffle little more than short.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.times import MINUTE_MS, minute_start, period_of
 
 WINDOW_MINUTES = 10
+BLOCK_MINUTES = 720
 LEAD_COLUMNS = ("title", "category", "image_url")
 
 
@@ -46,26 +47,34 @@ def with_window_details(windows: DataFrame) -> DataFrame:
 def minute_panes(articles: DataFrame) -> DataFrame:
     """One row per topic and minute of ``crawl_time``. Articles without a topic are left out."""
     grouped = articles.where("cluster_id IS NOT NULL").groupBy("cluster_id", crawl_minute().alias("minute"))
-    return grouped.agg(*coverage_aggregates(articles)).repartition("cluster_id")
+    return grouped.agg(*coverage_aggregates(articles))
 
 
 def _timeline() -> WindowSpec:
-    return Window.partitionBy("cluster_id").orderBy("minute")
+    return Window.partitionBy("cluster_id", "block").orderBy("minute")
 
 
 def _stretches(panes: DataFrame, shifts: Sequence[int], aggregates: dict[str, Column]) -> DataFrame:
     """Evaluate window aggregates at every pane and at empty marks ``shifts`` minutes from it.
 
-    These points must be the last window starts before a change, so each value holds since the point before.
+    These points must be the last window starts before a change, so each value holds since the point before. A pane
+    goes to every block of window starts that it can affect, and a block reports only its own starts.
     """
+    shifts = sorted({0, *shifts})
     values = [name for name in panes.columns if name not in ("cluster_id", "minute")]
-    points = panes.withColumn("shift", F.explode(F.lit([0, *shifts]))).selectExpr(
-        "cluster_id", "minute + shift AS minute", *(f"IF(shift = 0, `{name}`, NULL) AS `{name}`" for name in values)
+    blocks = F.sequence(*(F.floor((F.col("minute") + shift) / BLOCK_MINUTES) for shift in (shifts[0], shifts[-1])))
+    placed = panes.withColumn("block", F.explode(blocks)).repartition("cluster_id", "block")
+    points = placed.withColumn("shift", F.explode(F.lit(shifts))).selectExpr(
+        "cluster_id",
+        "block",
+        "minute + shift AS minute",
+        *(f"IF(shift = 0, `{name}`, NULL) AS `{name}`" for name in values),
     )
+    block_start = F.col("block") * BLOCK_MINUTES
     return points.select(
         "cluster_id",
-        (F.lag("minute").over(_timeline()) + 1).alias("first_start"),
-        F.col("minute").alias("last_start"),
+        F.greatest(F.lag("minute").over(_timeline()) + 1, block_start).alias("first_start"),
+        F.least("minute", block_start + (BLOCK_MINUTES - 1)).alias("last_start"),
         *(value.alias(name) for name, value in aggregates.items()),
     ).where("first_start <= last_start AND article_count > 0")
 

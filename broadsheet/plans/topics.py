@@ -83,6 +83,11 @@ def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct headline of every topic, with how often, by how many sources and since when it was run."""
+    return topics.topic_titles(load(spark, data_dir, "clustered_articles"))
+
+
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's quality: more articles and sources within a shorter time score higher."""
     return topics.topic_quality(topics.topic_statistics(load(spark, data_dir, "clustered_articles")))
@@ -105,7 +110,7 @@ def stream_attach_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "attach")
     table = Table(spark, f"{folder}/feed", schemas.CLUSTERED_ARTICLE)
     messages, clustered = location(data_dir, "embedding_messages"), location(data_dir, "clustered_articles")
-    cluster.attach_topics(spark, messages, clustered, table.path, single_run(folder))
+    cluster.attach_topics(spark, messages, clustered, table.path, f"{folder}/quarantine", single_run(folder))
     return table.read().select("message_id", "id", "title", "source", "cluster_id")
 
 

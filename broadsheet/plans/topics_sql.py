@@ -31,6 +31,11 @@ TOPIC_STATISTICS = """
            max(publish_time) AS latest_publish, first(title ORDER BY title = '', crawl_time, title) AS cluster_label
     FROM clustered_articles WHERE cluster_id IS NOT NULL GROUP BY cluster_id"""
 
+TOPIC_TITLES = """
+    SELECT cluster_id, title, count(*) AS title_count, count(DISTINCT source) AS source_count,
+           min(crawl_time) AS first_crawl
+    FROM clustered_articles WHERE cluster_id IS NOT NULL GROUP BY cluster_id, title"""
+
 TOPIC_QUALITY = f"""
     SELECT cluster_id, cluster_size, source_diversity AS source_count,
            latest_publish - earliest_publish AS time_span_ms,

@@ -1,7 +1,7 @@
 """Lay a stored table out so that a streaming job can be run over its history, in order and in bounded batches.
 
 Spark's file source takes files by modification time, a fixed number per batch. A replay copies the rows unchanged
-into files and stamps them in the wanted order, so its folder must be on a file system that keeps such stamps.
+into *deliveries* of equally many files, each delivery newer than the one before.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import dirname
+from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.times import period_of
 from broadsheet.sources import files
 from broadsheet.sources.tables import Table
 
 FILE_BYTES = 32 << 20
+
 _SMALLEST_FILE_BYTES = 256 << 10
+_CLOCK_STEP_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -37,33 +40,46 @@ def replay_in_order(table: Table, order: Sequence[str], folder: str, min_batches
     size = files.size_in_bytes(spark, table.path)
     per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(size / min_batches / _SMALLEST_FILE_BYTES))
     batches = max(min_batches, math.ceil(size / (per_batch * FILE_BYTES)))
-    table.read().repartitionByRange(batches * per_batch, *order).write.parquet(folder)
-    _stamp_in_order(spark, files.matching(spark, f"{folder}/part-*"))
-    return Replay(folder, per_batch)
+    table.read().repartitionByRange(batches * per_batch, *order).write.parquet(f"{folder}/rows")
+    written = files.matching(spark, f"{folder}/rows/part-*")
+    written.sort(key=lambda name: int(basename(name).split("-")[1]))
+    return _arrange(spark, [written[start : start + per_batch] for start in range(0, len(written), per_batch)], folder)
 
 
 def replay_by_period(table: Table, time_column: str, period_ms: int, folder: str) -> Replay:
     """Make one batch of each period of a timestamp column, as if the rows had been delivered that often."""
-    spark = table.spark
-    period = F.floor(F.unix_millis(time_column) / period_ms)
-    rows = table.read().withColumn("delivery", period).hint("rebalance", "delivery")
-    rows.write.partitionBy("delivery").parquet(folder)
-    written = files.matching(spark, f"{folder}/delivery=*/part-*")
-    written.sort(key=lambda name: int(dirname(name).rsplit("=", 1)[1]))
-    deliveries = [list(names) for _, names in itertools.groupby(written, key=dirname)]
+    rows = table.read().withColumn("delivery", period_of(F.unix_millis(time_column), period_ms))
+    rows.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(f"{folder}/rows")
+    written = files.matching(table.spark, f"{folder}/rows/delivery=*/part-*")
+    written.sort(key=lambda name: int(dirname(name).rpartition("=")[2]))
+    return _arrange(table.spark, [list(names) for _, names in itertools.groupby(written, key=dirname)], folder)
+
+
+def _arrange(spark: SparkSession, deliveries: list[list[str]], folder: str) -> Replay:
+    """Stamp the deliveries' files in order. An object store keeps no stamps, so there they are copied in order."""
     per_batch = max(map(len, deliveries), default=1)
-    for names in deliveries:
-        # Files of no length fill the shorter deliveries up: they count towards a batch but are never opened.
-        for number in range(len(names), per_batch):
-            names.append(f"{dirname(names[0])}/filler-{number}.parquet")
-            files.create(spark, names[-1])
-    _stamp_in_order(spark, list(itertools.chain.from_iterable(deliveries)))
-    return Replay(folder, per_batch)
-
-
-def _stamp_in_order(spark: SparkSession, names: list[str]) -> None:
-    first = int(time.time() * 1000) - len(names)
-    for place, name in enumerate(names):
-        files.set_modified(spark, name, first + place)
-    if names and files.modified(spark, names[0]) != first:
-        raise RuntimeError(f"The file system of {dirname(names[0])} does not keep modification times.")
+    if not deliveries or _keeps_stamps(spark, deliveries[0][0]):
+        in_order = itertools.chain.from_iterable(_filled_up(spark, names, per_batch) for names in deliveries)
+        for moment, name in enumerate(in_order, start=int(time.time() * 1000) - per_batch * len(deliveries)):
+            files.set_modified(spark, name, moment)
+        return Replay(f"{folder}/rows", per_batch)
+    for number, names in enumerate(deliveries):
+        copy = f"{folder}/copies/delivery={number}"
+        spark.read.parquet(*names).coalesce(per_batch).write.parquet(copy)
+        _filled_up(spark, files.matching(spark, f"{copy}/part-*"), per_batch)
+        time.sleep(_CLOCK_STEP_SECONDS)
+    return Replay(f"{folder}/copies", per_batch)
+
+
+def _keeps_stamps(spark: SparkSession, name: str) -> bool:
+    earlier = files.modified(spark, name) - 1
+    files.set_modified(spark, name, earlier)
+    return files.modified(spark, name) == earlier
+
+
+def _filled_up(spark: SparkSession, names: list[str], count: int) -> list[str]:
+    """Add files of no length to a short delivery: they count towards a batch but are never opened."""
+    fillers = [f"{dirname(names[0])}/filler-{number}.parquet" for number in range(len(names), count)]
+    for filler in fillers:
+        files.create(spark, filler)
+    return names + fillers

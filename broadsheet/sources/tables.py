@@ -207,7 +207,8 @@ def follow_files(spark: SparkSession, path: str, layout: Layout, files_per_batch
     """Stream a Parquet file, or the files of a folder as they appear. A missing folder is created and waited on."""
     reader = spark.readStream.schema(ddl(layout))
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # Without the cache of unread files, whose end would make a short batch, every batch is a full one.
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so one file is named by a pattern that matches just it.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]").repartition(spark.sparkContext.defaultParallelism)

@@ -53,9 +53,8 @@ class Streams:
     """The queries of a job, as a context manager: leaving it, for whatever reason, stops all of them."""
 
     def __init__(self, spark: SparkSession, options: StreamOptions, default_interval_seconds: float = 10):
-        self.batch_size = options.batch_size
-        self._spark = spark
-        self._options = options
+        self.spark = spark
+        self.options = options
         self._interval = options.interval_seconds or default_interval_seconds
         self._queries: list[StreamingQuery] = []
 
@@ -69,29 +68,29 @@ class Streams:
 
     def shards(self) -> int:
         """The number of groups that keyed work is spread over. It places state, so the first run fixes it."""
-        return int(self._fixed_at_first_run("shards", shuffle_partitions(self._spark) * _SHARDS_PER_TASK))
+        return int(self._fixed_at_first_run("shards", shuffle_partitions(self.spark) * _SHARDS_PER_TASK))
 
     def start(self, name: str, rows: DataFrame, sink: Sink) -> None:
         """Start writing ``rows`` to a sink, with a checkpoint of that name."""
         writer = sink.stream_writer(rows, self._fixed_at_first_run("writer", uuid.uuid4().hex))
-        writer = writer.option("checkpointLocation", f"{self._options.checkpoint}/{name}")
-        if self._options.once:
+        writer = writer.option("checkpointLocation", f"{self.options.checkpoint}/{name}")
+        if self.options.once:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self._interval * 1000)} milliseconds")
-        width = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self._spark))}
-        with temporary_settings(self._spark, {**_QUERY_SETTINGS, **width}):
+        width = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        with temporary_settings(self.spark, {**_QUERY_SETTINGS, **width}):
             self._queries.append(writer.start())
 
     def start_downstream(self, name: str, rows: DataFrame, sink: Sink) -> None:
         """Start a query that reads what the earlier ones write; in a single run, only after they have finished."""
-        if self._options.once:
+        if self.options.once:
             self._finish()
         self.start(name, rows, sink)
 
     def run(self, upkeep: Callable[[], None] = lambda: None) -> None:
         """Block until the input is used up or a query ends, doing the batch work ``upkeep`` about once a trigger."""
-        if self._options.once:
+        if self.options.once:
             self._finish()
         else:
             patience = max(1, round(self._interval / len(self._queries)))
@@ -104,4 +103,4 @@ class Streams:
             query.awaitTermination()
 
     def _fixed_at_first_run(self, name: str, value: object) -> str:
-        return files.first_value(self._spark, f"{self._options.checkpoint}/{name}", str(value))
+        return files.first_value(self.spark, f"{self.options.checkpoint}/{name}", str(value))

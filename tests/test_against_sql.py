@@ -48,6 +48,7 @@ CASES = [
     (topics.merge_clusters_by_centroid, topics_sql.MERGED_BY_CENTROID),
     (topics.merge_clusters_by_keywords, topics_sql.MERGED_BY_KEYWORDS),
     (topics.cluster_stats, topics_sql.TOPIC_STATISTICS),
+    (topics.cluster_titles, topics_sql.TOPIC_TITLES),
     (topics.cluster_quality, topics_sql.TOPIC_QUALITY),
     (topics.cluster_keyword_labels, topics_sql.KEYWORD_LABELS),
     (topics.cluster_tfidf_labels, topics_sql.DISTINCTIVE_WORDS),

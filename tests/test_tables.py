@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from broadsheet import schemas, workspace
 from broadsheet.jobs import maintain
 from broadsheet.session import temporary_settings
+from broadsheet.sources import files
 from broadsheet.sources.catalog import location
 from broadsheet.sources.replay import replay_by_period, replay_in_order
 from broadsheet.sources.tables import Table
@@ -78,7 +79,10 @@ def test_replay_in_order(spark, events, tmp_path):
     assert len(batches) == 3 and sum(batches, []) == [-5, 20, 21, 22, 23, 24, 90, 99, 100]
 
 
-def test_replay_by_period_keeps_deliveries_of_unequal_size_apart(spark, events, tmp_path):
+@pytest.mark.parametrize("keeps_stamps", [True, False])
+def test_replay_by_period_keeps_deliveries_of_unequal_size_apart(spark, events, tmp_path, monkeypatch, keeps_stamps):
+    if not keeps_stamps:
+        monkeypatch.setattr(files, "set_modified", lambda *_: None)
     with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
         replay = replay_by_period(events, "event_time", 600_000, f"{tmp_path}/replay")
     assert replay.files_per_batch == 3
