@@ -17,14 +17,12 @@ from broadsheet.workspace import materialize, scratch_folder
 LIST_LENGTH = 10
 MAX_LIST_LENGTH = 50
 
-# Up to this many articles, scoring all of them is cheaper than building an index.
-EXACT_UP_TO = 4 * neighbours.BLOCK_VECTORS
-
 
 def _candidates(probes: DataFrame, articles: DataFrame, index: VectorIndex | None) -> DataFrame:
+    """Search through an index, building one unless the articles fit one block and are cheaper to score outright."""
     members = searchable_vectors(articles)
     if index is None:
-        if has_at_most(articles, EXACT_UP_TO):
+        if has_at_most(articles, neighbours.BLOCK_VECTORS):
             return neighbours.match(probes, members)
         index = VectorIndex.build(members, scratch_folder(articles.sparkSession, "vector-index"))
     return index.match(probes)

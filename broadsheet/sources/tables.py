@@ -140,9 +140,11 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow the rows that one streaming job appends to the table, or the files of a plain Parquet location."""
-        if self._is_plain():
-            return follow_files(self.spark, self.path, self.layout, files_per_batch)
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is nothing at {self.path}; start the job that feeds it first.")
         folders = self._stream_folders()
+        if not folders and not self.versions.begun():
+            return follow_files(self.spark, self.path, self.layout, files_per_batch)
         if len(folders) != 1:
             raise ValueError(f"{self.path} is not fed by exactly one stream; publish it to a message log instead.")
         return follow_files(self.spark, folders[0], {**self.layout, _BATCH: "bigint"}, files_per_batch).drop(_BATCH)
