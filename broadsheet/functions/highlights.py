@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from broadsheet.functions.text import fold
+
 FRAGMENT_LENGTH = 150
 MAX_FRAGMENTS = 3
 LEADING_CONTEXT = 40
 
 _WORD = regex.compile(r"[\p{L}\p{N}\p{M}]+")
-_MARKS = regex.compile(r"\p{M}+")
 
 Span = tuple[int, int, bool]
 
 
-def fold(word: str) -> str:
-    """A word without case or accents, as ``text.search_tokens`` gives it."""
-    lowered = word.lower()
-    return lowered if lowered.isascii() else _MARKS.sub("", unicodedata.normalize("NFD", lowered)).replace("đ", "d")
-
-
 def _word_spans(text: str, tokens: set[str]) -> list[Span]:
     return [(*word.span(), fold(word[0]) in tokens) for word in _WORD.finditer(text)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ VIETNAMESE_LETTERS = "đăâêôơư" + "".join(
 
 _INVISIBLE = r"[\x00-\x08\x0B-\x1F\x7F\u200B-\u200D\uFEFF]"
 _BLANKS = "".join(map(chr, range(0x21)))
+_MARKS = regex.compile(r"\p{M}+")
 
 
 def _normalized(text: Column, method: str) -> Column:
@@ -101,6 +103,16 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(words(text)))
 
 
+def term_counts(ordered: str) -> Column:
+    """Count the strings of a sorted array column by the lengths of their runs, which takes no shuffle.
+
+    Gives structs of ``term`` and ``term_count``.
+    """
+    ends = f"array_compact(transform({ordered}, (term, n) -> IF(term <=> get({ordered}, n + 1), NULL, n)))"
+    run = f"struct({ordered}[n] AS term, n - coalesce(get(ends, i - 1), -1L) AS term_count)"
+    return F.expr(f"transform(array({ends}), ends -> transform(ends, (n, i) -> {run}))[0]")
+
+
 def word_count(text: Column | str) -> Column:
     """The number of non-empty pieces between spaces."""
     return F.array_size(F.array_remove(F.split(text, " "), ""))
@@ -121,3 +133,9 @@ def search_tokens(text: Column | str) -> Column:
     """Runs of letters and digits without case or accents: the terms of the keyword index."""
     unaccented = F.regexp_replace(_normalized(F.lower(text), "decompose"), r"\p{M}+", "")
     return F.regexp_extract_all(_replace_each(unaccented, {"đ": "d"}), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def fold(text: str) -> str:
+    """Text without case or accents, as in ``search_tokens``, for the helpers that run in Python."""
+    lowered = text.lower()
+    return lowered if lowered.isascii() else _MARKS.sub("", unicodedata.normalize("NFD", lowered)).replace("đ", "d")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.jobs import clean, cluster, embed, index, trending
-from broadsheet.operators.documents import update_column
+from broadsheet.operators.documents import DOCUMENT, update_column
 from broadsheet.operators.embedding import DEFAULT_MODEL, EmbeddingModel
 from broadsheet.operators.topics import latest_topics
 from broadsheet.operators.trends import TRENDING_WINDOW
@@ -73,7 +73,7 @@ def annotate(spark: SparkSession, clustered_table: str, trending_table: str, sea
     scores = windows.groupBy("cluster_id").agg(F.max("trending_score").alias("trending_score"))
 
     def annotated(stored: DataFrame) -> DataFrame:
-        blank = stored.withColumns({name: F.when(F.lit(False), F.col(name)) for name in scores.columns})
+        blank = schemas.conform(stored.drop("cluster_id", "trending_score"), DOCUMENT)
         with_topics = update_column(blank, latest_topics(clustered), "id", "cluster_id")
         return update_column(with_topics, scores, "cluster_id", "trending_score")
 

@@ -51,7 +51,8 @@ def search(
             ranking = searching.hybrid_ranking(paged, words, corpus)
         else:
             ranking = searching.keyword_ranking(paged, words, fuzzy=mode == "fuzzy")
-    Table(spark, output).replace(searching.highlight(searching.requested_page(ranking, paged), asked, articles))
+    hits = searching.requested_page(ranking, paged)
+    Table(spark, output).replace(searching.highlight(hits, asked, articles.drop("embedding", "last_message_id")))
 
 
 def relate(

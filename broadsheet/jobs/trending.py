@@ -109,9 +109,10 @@ def score_updates(
 
 def latest_scores(spark: SparkSession, updates: str) -> DataFrame:
     """The last published update of each topic and window. Counts only grow, so it is also the greatest."""
-    published = open_log(spark, updates).read().select(F.from_json("payload", schemas.ddl(SCORE_UPDATE)).alias("update"))
-    key, values = list(SCORE_UPDATE)[:2], list(SCORE_UPDATE)[2:]
-    return published.select("update.*").groupBy(*key).agg(*(F.max(name).alias(name) for name in values))
+    update = F.from_json("payload", schemas.ddl(SCORE_UPDATE)).alias("update")
+    published = open_log(spark, updates).read().select(update).select("update.*")
+    key = ("cluster_id", "window_start")
+    return published.groupBy(*key).agg(*(F.max(name).alias(name) for name in SCORE_UPDATE if name not in key))
 
 
 def count_coverage(

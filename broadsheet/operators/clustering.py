@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ RECENT_HOURS = 24
 MIN_ARTICLES = 3
 FEATURE_SLOTS = 1000
 MAX_ITERATIONS = 20
+MAX_STOP_WORDS = 100_000
 
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 50_000
@@ -47,11 +48,14 @@ def embedding_features(articles: DataFrame) -> DataFrame:
 
 
 def word_features(articles: DataFrame, stop_words: DataFrame, slots: int = FEATURE_SLOTS) -> DataFrame:
-    """Articles with unique ids and hashed TF-IDF ``features`` of their title and content."""
-    kept = article_words(articles, stop_words).groupBy("id").agg(F.collect_list("word").alias("words"))
-    worded = articles.join(kept, "id", "left").withColumn("words", F.coalesce("words", F.array()))
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=slots)
-    counted = materialize(hashing.transform(worded).drop("words"))
+    """The articles with hashed TF-IDF ``features`` of their title and content."""
+    listed = [row.word for row in stop_words.take(MAX_STOP_WORDS + 1)]
+    if len(listed) > MAX_STOP_WORDS:
+        raise ValueError(f"A table of over {MAX_STOP_WORDS} words is not a list of stop words.")
+    remover = StopWordsRemover(inputCol="words", outputCol="kept", stopWords=listed, caseSensitive=True)
+    hashing = HashingTF(inputCol="kept", outputCol="counts", numFeatures=slots)
+    hashed = hashing.transform(remover.transform(articles.withColumn("words", article_words())))
+    counted = materialize(hashed.drop("words", "kept"))
     return IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).drop("counts")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions import vectors
@@ -12,7 +12,7 @@ from broadsheet.functions.times import DAY_MS, period_of
 from broadsheet.operators.components import with_component
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.matching import fingerprint_matcher, member_pairs, set_key, word_set_matcher
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_columns
 
 TITLE_SIMILARITY = 0.7
 CONTENT_SIMILARITY = 0.9
@@ -83,10 +83,16 @@ def similar_pairs(articles: DataFrame, text: str, threshold: float) -> DataFrame
 
     The articles' other columns come in the structs ``a`` and ``b``.
     """
-    worded = articles.withColumn("words", word_set(text)).drop(text)
-    members = materialize(worded.withColumn("key", set_key("words"))).where("size(words) > 0")
-    matches = word_set_matcher(members.select("key", "words").distinct(), threshold).pairs()
-    return member_pairs(members.drop("words"), matches, 1.0).withColumnRenamed("measure", "similarity")
+    members = _with_set_key(articles.withColumn("words", word_set(text)).drop(text)).where("has_words")
+    sets = members.select("key", "words").distinct().withColumn("words", F.split("words", " "))
+    pairs = member_pairs(members.drop("words", "has_words"), word_set_matcher(sets, threshold).pairs(), 1.0)
+    return pairs.withColumnRenamed("measure", "similarity")
+
+
+def _with_set_key(worded: DataFrame, *qualifiers: Column) -> DataFrame:
+    """Store rows with the ``key`` of their ``words``, which are joined into one string to take less room."""
+    joined = worded.withColumn("words", F.concat_ws(" ", "words")).withColumn("has_words", F.col("words") != "")
+    return materialize_columns(joined.withColumn("key", set_key("words", *qualifiers)))
 
 
 def confirm_by_vectors(articles: DataFrame, threshold: float = TITLE_SIMILARITY) -> DataFrame:
@@ -113,13 +119,13 @@ def similarity_groups(articles: DataFrame, text: str, threshold: float, within_m
 
     Gives each ``id`` its group's earliest crawled member (``first_id``), ``group_size`` and ``source_count``.
     """
-    worded = articles.select("id", "source", "crawl_time", F.coalesce(word_set(text), F.array()).alias("words"))
     # Copies inside one period are all linked to each other, so they can stand as one node; wordless texts never do.
     period = F.lit(0) if within_ms is None else period_of(F.col("crawl_time"), within_ms)
-    node = F.when(F.size("words") > 0, period.cast("string")).otherwise(F.concat(F.lit("alone "), "id"))
-    members = materialize(worded.withColumn("key", set_key("words", node)))
-    nodes = members.where("size(words) > 0").groupBy("key", "words")
+    node = F.when(F.col("has_words"), period.cast("string")).otherwise(F.concat(F.lit("alone "), "id"))
+    members = _with_set_key(articles.select("id", "source", "crawl_time", word_set(text).alias("words")), node)
+    nodes = members.where("has_words").groupBy("key", "words")
     nodes = nodes.agg(F.min("crawl_time").alias("first_time"), F.max("crawl_time").alias("last_time"))
+    nodes = nodes.withColumn("words", F.split("words", " "))
     placed = with_component(members.drop("words"), word_set_matcher(nodes, threshold, within_ms).components())
     groups = placed.groupBy("component").agg(
         F.min(F.struct("crawl_time", "id"))["id"].alias("first_id"),

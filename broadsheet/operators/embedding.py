@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.highlights import fold
+from broadsheet.functions.text import fold
 from broadsheet.functions.vectors import from_matrix, unit_rows
 from broadsheet.schemas import EMBEDDING_DIMENSIONS
 

@@ -81,9 +81,13 @@ def article_links(parsed: DataFrame) -> DataFrame:
     return links.selectExpr("page_id", "col AS url", "crawl_id", "source", "pos + 1 AS position")
 
 
+def _yields_article() -> Column:
+    return F.col("title").isNotNull() & F.col("content").isNotNull()
+
+
 def page_articles(parsed: DataFrame) -> DataFrame:
     """The pages that yield an article, which takes both a title and a content."""
-    return parsed.where("title IS NOT NULL AND content IS NOT NULL").select("page_id", "crawl_id", *ARTICLE)
+    return parsed.where(_yields_article()).select("page_id", "crawl_id", *ARTICLE)
 
 
 def crawled_articles(parsed: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def crawled_articles(parsed: DataFrame) -> DataFrame:
     return firsts.join(article_links(parsed).select(*address).distinct(), address, "left_semi").select("row.*")
 
 
-def run_report(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+def run_report(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Per crawl run and site: pages fetched, fetches failed, article pages that yielded nothing, articles sent."""
     run = ["crawl_id", "source"]
     fetched = pages.groupBy(*run).agg(
@@ -103,11 +107,12 @@ def run_report(pages: DataFrame, parsed: DataFrame) -> DataFrame:
         F.expr("count_if(html IS NULL) AS failed_fetches"),
         F.expr("count_if(kind = 'article' AND html IS NOT NULL) AS readable"),
     )
-    extracted = page_articles(parsed).groupBy(*run).agg(F.count("*").alias("extracted"))
-    sent = crawled_articles(parsed).groupBy(*run).agg(F.count("*").alias("sent"))
-    return (
-        fetched.join(extracted, run, "left")
-        .join(sent, run, "left")
-        .selectExpr("*", "readable - coalesce(extracted, 0) AS unparsed_pages", "coalesce(sent, 0) AS articles_sent")
-        .drop("readable", "extracted", "sent")
+    # A listing stands for the addresses it links to and an article page for its own, so one pass finds both.
+    address = F.explode(F.expr("IF(kind = 'listing', links, array(url))"))
+    addresses = parse_pages(pages, sites).withColumn("address", address).groupBy(*run, "address")
+    addresses = addresses.agg(F.count_if(_yields_article()).alias("found"), F.expr("any(kind = 'listing') AS linked"))
+    yields = addresses.groupBy(*run).agg(
+        F.sum("found").alias("found"), F.expr("count_if(linked AND found > 0) AS sent")
     )
+    outcome = "readable - coalesce(found, 0) AS unparsed_pages", "coalesce(sent, 0) AS articles_sent"
+    return fetched.join(yields, run, "left").selectExpr("*", *outcome).drop("readable", "found", "sent")

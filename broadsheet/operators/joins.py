@@ -13,6 +13,7 @@ PAIR_TILE_ROWS = 1024
 
 # Tiles are few and heavy, so they are hashed into extra tasks, which keeps several from landing in the same one.
 _TASKS_PER_PARTITION = 4
+_COUNTED_PER_PART = 64
 
 _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp")
 _VARIABLE_BYTES = {"string": "octet_length({})", "binary": "octet_length({})", "array<double>": "8L * array_size({})"}
@@ -40,24 +41,32 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     return facts.join(table.hint("rebalance"), on, how)
 
 
+def estimated_parts(rows: DataFrame, key: str, row_id: str, part_rows: int) -> DataFrame:
+    """The keys with over about ``part_rows`` rows, and into how many ``parts`` each should be dealt.
+
+    Counting every key would shuffle as much as the join that it prepares, so a fixed share of the rows is counted.
+    The estimate steers only how work is spread, never a result.
+    """
+    one_in = max(1, part_rows // _COUNTED_PER_PART)
+    counts = rows.where(F.pmod(F.hash(row_id), F.lit(one_in)) == 0).groupBy(key).count()
+    return counts.select(key, F.ceil(F.col("count") * one_in / part_rows).alias("parts")).where("parts > 1")
+
+
 def tile(
     left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], tile_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare a join so that no task meets much more than ``tile_rows`` rows of one key and side.
 
-    A crowded key's rows are dealt into parts by their ``ids`` column, and each part is repeated once per part of
-    the other side. Returns both sides and the columns to join them on; every pair of rows meets exactly once.
-    Unlike adaptive execution, this goes by rows, so it also catches keys whose small input has a huge output.
+    A crowded key's rows are dealt into parts by their ``ids`` column (on the right, the key itself if it is unique),
+    and each part is repeated once per part of the other side. Returns both sides and the columns to join them on;
+    every pair of rows meets exactly once. Going by rows, this also catches keys that adaptive execution overlooks
+    because their input is small and only their output is huge.
     """
-    if ids[1] == key:
-        sizes = left.groupBy(key).agg(F.count("*").alias("lefts"), F.lit(1).alias("rights"))
-    else:
-        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-        sizes = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-    crowded = sizes.where(f"greatest(lefts, rights) > {tile_rows}").selectExpr(
-        key, *(f"ceil({side}s / {tile_rows}) AS {side}_parts" for side in ("left", "right"))
-    )
-    crowded = materialize(crowded)
+    parts = estimated_parts(left, key, ids[0], tile_rows).selectExpr(key, "parts AS left_parts", "1L AS right_parts")
+    if ids[1] != key:
+        parts = parts.union(estimated_parts(right, key, ids[1], tile_rows).selectExpr(key, "1L", "parts"))
+        parts = parts.groupBy(key).agg(*(F.max(name).alias(name) for name in ("left_parts", "right_parts")))
+    crowded = materialize(parts)
     if crowded.isEmpty():
         return left, right, [key]
     crowded = broadcast_if_small(crowded)
@@ -65,8 +74,7 @@ def tile(
     tasks = shuffle_partitions(left.sparkSession) * _TASKS_PER_PARTITION
 
     def deal(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        sized = rows.join(crowded, key, "left").where(f"coalesce({other}_parts, 1) > 0")
-        return sized.selectExpr(
+        return rows.join(crowded, key, "left").selectExpr(
             *rows.columns,
             f"pmod(xxhash64(`{row_id}`), coalesce({own}_parts, 1)) AS {own}_part",
             f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",

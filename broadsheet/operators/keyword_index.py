@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.text import search_tokens
+from broadsheet.functions.text import search_tokens, term_counts
 from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import TEXT_FIELDS, ddl
@@ -46,12 +46,8 @@ class KeywordIndex:
         texts = ", ".join(f"struct('{name}' AS field, {name} AS text)" for name in TEXT_FIELDS)
         fields = articles.selectExpr("id", "source", "category", f"inline(array({texts}))").where("text IS NOT NULL")
         fields = with_column_once(fields, "tokens", F.sort_array(search_tokens("text"))).where("size(tokens) > 0")
-        # In sorted tokens, a term's count is the length of its run.
-        ends = "filter(sequence(1, size(tokens)), n -> get(tokens, n) IS DISTINCT FROM tokens[n - 1])"
-        run = "struct(tokens[n - 1] AS term, n - coalesce(get(ends, i - 1), 0L) AS term_count)"
-        fields = fields.withColumn("ends", F.expr(ends)).withColumn("runs", F.expr(f"transform(ends, (n, i) -> {run})"))
-        fields = fields.withColumn("field_length", F.size("tokens").cast("bigint"))
-        fields = materialize(fields.drop("text", "tokens", "ends"))
+        counted = {"runs": term_counts("tokens"), "field_length": F.size("tokens").cast("bigint")}
+        fields = materialize(fields.withColumns(counted).drop("text", "tokens"))
         postings = fields.select("*", F.inline("runs")).select(*_LAYOUTS["postings"])
         totals = fields.selectExpr("field", "1L AS article_count", "field_length AS token_count")
         return cls(postings, _document_counts(postings), _field_totals(totals))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.fingerprints import fingerprint_signatures, hamming_distance, partition_signatures
 from broadsheet.functions.times import period_of
 from broadsheet.operators.components import connected_components, with_component
-from broadsheet.operators.joins import PAIR_TILE_ROWS, broadcast_if_small, lookup, tiled_join
+from broadsheet.operators.joins import PAIR_TILE_ROWS, broadcast_if_small, estimated_parts, lookup, tiled_join
 from broadsheet.operators.ranking import top_per_group
 from broadsheet.workspace import materialize
 
@@ -31,7 +31,7 @@ class Matcher:
 
     ``signatures`` has rows of ``signature``, ``key`` and a small ``sketch``. ``may_match`` is a cheap test on
     ``sketch_a`` and ``sketch_b`` that no true match fails. ``confirm`` keeps the true matches among rows of
-    ``key_a`` and ``key_b`` and adds their ``measure``. A signature is crowded if over ``crowd`` keys have it.
+    ``key_a`` and ``key_b`` and adds their ``measure``. A signature is crowded if over about ``crowd`` keys have it.
     """
 
     signatures: DataFrame
@@ -76,8 +76,7 @@ class Matcher:
         return links.groupBy(F.col("key_b").alias("key")).agg(F.min("key_a").alias("smallest"))
 
     def _crowded(self) -> DataFrame | None:
-        sizes = self.signatures.groupBy("signature").count()
-        crowded = materialize(sizes.where(F.col("count") > self.crowd).select("signature"))
+        crowded = materialize(estimated_parts(self.signatures, "signature", "key", self.crowd).select("signature"))
         if crowded.isEmpty():
             return None
         return materialize(self.signatures.join(broadcast_if_small(crowded), "signature", "left_semi"))

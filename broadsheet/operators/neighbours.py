@@ -70,9 +70,9 @@ def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> pa.Ta
             rows.append(row + start)
             columns.append(column)
             values.append(scores[row, column])
-    found = probes.select(["probe", "depth", "cell"]).take(np.concatenate(rows))
-    found = found.append_column("member", members["member"].take(np.concatenate(columns)))
-    return found.append_column("score", pa.array(np.concatenate(values), pa.float64()))
+    seekers = {name: probes[name].take(np.concatenate(rows)) for name in ("probe", "depth")}
+    found = {name: members[name].take(np.concatenate(columns)) for name in ("cell", "member")}
+    return pa.table({**seekers, **found, "score": np.concatenate(values)})
 
 
 def _select(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +86,11 @@ def _select(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple
     return np.divmod(np.flatnonzero(kept), scores.shape[1])
 
 
-def _by_cell(rows: pa.Table) -> dict[int, pa.Table]:
-    cells = rows["cell"].to_numpy()
-    if (cells[1:] < cells[:-1]).any():
-        rows, cells = rows.sort_by("cell"), np.sort(cells)
-    distinct, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
-    return {int(cell): rows.slice(start, size) for cell, start, size in zip(distinct, starts, sizes)}
+def rows_by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
+    """The positions at which each cell number stands."""
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
 def _standard(probes: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, str]:
@@ -100,8 +99,13 @@ def _standard(probes: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFra
     floor = (F.col("floor") if "floor" in probes.columns else F.lit(-math.inf)).cast("double").alias("floor")
     probes = probes.where("depth > 0").select(cell, "probe", "vector", F.col("depth").cast("bigint"), floor)
     members = members.select(cell, "member", "vector")
-    schema = f"probe {probes.dtypes[1][1]}, depth bigint, cell bigint, member {members.dtypes[1][1]}, score double"
-    return probes, members, schema
+    return probes, members, match_schema(probes, members)
+
+
+def match_schema(probes: DataFrame, members: DataFrame) -> str:
+    """The schema of the candidates that two sides give."""
+    probe, member = dict(probes.dtypes)["probe"], dict(members.dtypes)["member"]
+    return f"probe {probe}, depth bigint, cell bigint, member {member}, score double"
 
 
 def match_in_tiles(
@@ -110,8 +114,8 @@ def match_in_tiles(
     """Candidates that include each probe's best members, found by shuffling both sides into bounded tiles."""
     probes, members, schema = _standard(probes, members)
     probes, members, keys = tile(probes, members, "cell", ("probe", "member"), block_vectors)
-    members = members.withColumnsRenamed({key: f"member_{key}" for key in keys})
-    tiles = probes.groupBy(*keys).cogroup(members.groupBy(*(f"member_{key}" for key in keys)))
+    own_names = {key: f"probe_{key}" for key in keys}
+    tiles = probes.withColumnsRenamed(own_names).groupBy(*own_names.values()).cogroup(members.groupBy(*keys))
     return tiles.applyInArrow(lambda left, right: _best_of_block(left, right, metric), schema)
 
 
@@ -120,21 +124,33 @@ def match(
 ) -> DataFrame:
     """Like ``match_in_tiles``, but a side that fits one block is broadcast, and the other is then never shuffled."""
     probes, members, schema = _standard(probes, members)
-    few_probes = has_at_most(probes, block_vectors)
-    if not few_probes and not has_at_most(members, block_vectors):
-        return match_in_tiles(probes, members, metric, block_vectors)
-    small, large = (probes, members) if few_probes else (members, probes)
-    shared = small.sparkSession.sparkContext.broadcast(small.toArrow())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _by_cell(shared.value)
+    if has_at_most(probes, block_vectors):
+        return scan(probes.toArrow(), members, metric, schema)
+    if has_at_most(members, block_vectors):
+        return scan(members.toArrow(), probes, metric, schema)
+    return match_in_tiles(probes, members, metric, block_vectors)
+
+
+def scan(
+    held: pa.Table, passing: DataFrame, metric: Metric, schema: str, visits: dict[int, np.ndarray] | None = None
+) -> DataFrame:
+    """Broadcast one block of probes or members and match it with the other side where that is read.
+
+    ``visits`` names the held rows that belong to each cell, for rows that belong to more than their own.
+    """
+    holds_probes = "probe" in held.column_names
+    visits = rows_by_cell(held["cell"].to_numpy()) if visits is None else visits
+    shared = passing.sparkSession.sparkContext.broadcast((held, visits))
+
+    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, block_rows = shared.value
         for batch in batches:
-            for cell, passing in _by_cell(pa.table(batch)).items():
-                if cell in held:
-                    sides = (held[cell], passing) if few_probes else (passing, held[cell])
-                    yield from _best_of_block(*sides, metric).to_batches()
+            for cell, rows in rows_by_cell(batch["cell"].to_numpy()).items():
+                if cell in block_rows:
+                    sides = block.take(block_rows[cell]), pa.table(batch.take(rows))
+                    yield from _best_of_block(*(sides if holds_probes else reversed(sides)), metric).to_batches()
 
-    return large.mapInArrow(scan, schema)
+    return passing.mapInArrow(match_batches, schema)
 
 
 def ranked(candidates: DataFrame, limit: int | None = None) -> DataFrame:

@@ -142,11 +142,12 @@ def result_totals(requests: DataFrame, index: KeywordIndex) -> DataFrame:
 
 
 def highlight(hits: DataFrame, requests: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add to each hit its title and fragments of its content, with the query's words marked."""
+    """Add to each hit its article's columns, and its title and content fragments with the query's words marked."""
     tokens = requests.select("request_id", F.array_distinct(search_tokens("query_text")).alias("tokens"))
-    texts = articles.select("id", "title", "content").join(broadcast_if_small(materialize(hits)), "id")
+    texts = articles.join(broadcast_if_small(materialize(hits)), "id")
     return texts.join(tokens, "request_id").select(
         *hits.columns,
+        *(name for name in articles.columns if name != "id"),
         highlights.highlighted("title", "tokens").alias("highlight_title"),
         highlights.highlighted_fragments("content", "tokens").alias("content_fragments"),
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.text import words
+from broadsheet.functions.text import term_counts, words
+from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.ranking import best_first, in_rank_order, top_per_group
 from broadsheet.workspace import materialize
@@ -15,23 +16,23 @@ LABEL_SEPARATOR = " | "
 MIN_KEYWORD_LENGTH = 3
 
 
-def article_words(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """One row of ``id`` and ``word`` per occurrence in title and content, stop words left out."""
-    occurrences = articles.select("id", F.explode(words(F.concat_ws(" ", "title", "content"))).alias("word"))
-    return occurrences.join(stop_words, "word", "left_anti")
+def article_words() -> Column:
+    """The words of an article's title and content."""
+    return words(F.concat_ws(" ", "title", "content"))
 
 
 def _with_weight(counts: DataFrame, documents: Column) -> DataFrame:
     """Add to rows of ``word`` and ``count``, one per document, the word's ``document_count`` and TF-IDF ``weight``."""
-    counts = materialize(counts)
     spread = counts.groupBy("word").agg(F.count("*").alias("document_count"))
     rarity = F.log((documents + 1) / (F.col("document_count") + 1))
     return lookup(counts, spread, "word").withColumn("weight", F.col("count") * rarity)
 
 
 def weigh_article_terms(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The TF-IDF weight of every distinct word of every article."""
-    counts = article_words(articles, stop_words).groupBy("id", "word").count()
+    """The TF-IDF weight of every distinct word of every article, stop words left out."""
+    worded = with_column_once(articles, "words", F.sort_array(article_words()))
+    counted = materialize(worded.select("id", term_counts("words").alias("runs")))
+    counts = counted.select("id", F.inline("runs")).toDF("id", "word", "count").join(stop_words, "word", "left_anti")
     weighed = _with_weight(counts, articles.agg(F.count("*")).scalar())
     return weighed.selectExpr("id", "word AS term", "count AS term_count", "document_count", "weight")
 
@@ -60,6 +61,6 @@ def with_keyword_label(topics: DataFrame, articles: DataFrame, stop_words: DataF
 def distinctive_words(articles: DataFrame, stop_words: DataFrame, limit: int = LABEL_WORDS) -> DataFrame:
     """The title words that best set each topic apart, by TF-IDF with whole topics as the documents."""
     topics = articles.agg(F.count_distinct("cluster_id")).scalar()
-    weighed = _with_weight(title_word_counts(articles, stop_words), topics)
+    weighed = _with_weight(materialize(title_word_counts(articles, stop_words)), topics)
     leading = top_per_group(weighed, ["cluster_id"], [best_first("weight"), "word"], limit)
     return leading.selectExpr("cluster_id", "rank", "word", "count AS occurrences", "weight")

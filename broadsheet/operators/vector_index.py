@@ -24,7 +24,7 @@ from broadsheet.operators.ranking import top_per_group
 from broadsheet.schemas import EMBEDDING_DIMENSIONS
 from broadsheet.sources import files
 from broadsheet.sources.tables import Versions
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_columns
 
 TARGET_RECALL = 0.96
 MAX_CELLS = 2048
@@ -75,6 +75,9 @@ class Codebook:
 
         Spare copies of a vector lie in a twin cell, numbered after all others, which only deep probes need.
         """
+        if len(codes) > _ROUTED_AT_ONCE:
+            halves = zip(np.array_split(codes, 2), np.array_split(depths, 2))
+            return pa.concat_arrays([self.route(*half) for half in halves])
         order = np.argsort(-(codes @ self.centres.T), axis=1)
         held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
         measured = self.visits[depths.clip(1, len(self.visits)) - 1]
@@ -122,15 +125,26 @@ class VectorIndex:
 
     def match(self, probes: DataFrame, block_vectors: int = neighbours.BLOCK_VECTORS) -> DataFrame:
         """Candidates for ``neighbours.ranked``: at least ``depth`` per probe, if the index holds as many."""
-        probes = materialize(_with_code(probes.select("probe", "vector", "depth"), self.codebook))
-        visits = _with_visits(probes, self.codebook)
-        if not has_at_most(visits, block_vectors):
-            narrowed = probes.drop("cell").join(self._promising_cells(probes, block_vectors).hint("merge"), "probe")
-            return neighbours.match_in_tiles(narrowed, self.entries, neighbours.cosine, block_vectors)
-        visits = materialize(visits)
-        cells = sorted({row.cell for row in visits.select("cell").collect()})
-        visited = self.entries.where(f"cell IN ({', '.join(map(str, cells or [-1]))})")
-        return neighbours.match(visits, visited, neighbours.cosine, block_vectors)
+        probes = probes.selectExpr("probe", "vector", "bigint(depth) AS depth").where("depth > 0")
+        if has_at_most(probes, block_vectors):
+            return self._match_few(probes)
+        probes = materialize_columns(_with_code(probes, self.codebook))
+        # The rare deep probe wants most of every cell it visits, so narrowing its cells down would gain nothing.
+        shallow, deep = probes.where(F.col("depth") <= _TRIAL_DEPTH), probes.where(F.col("depth") > _TRIAL_DEPTH)
+        visits = shallow.drop("cell").join(self._promising_cells(shallow, block_vectors).hint("merge"), "probe")
+        visits = visits.unionByName(_with_visits(deep, self.codebook))
+        return neighbours.match_in_tiles(visits, self.entries, neighbours.cosine, block_vectors)
+
+    def _match_few(self, probes: DataFrame) -> DataFrame:
+        """For one block of probes: broadcast them and read only the cells they visit, shuffling none of the index."""
+        held = probes.withColumn("floor", F.lit(-math.inf)).toArrow()
+        visits = {}
+        if len(held):
+            routes = self.codebook.route(self.codebook.encode(to_matrix(held["vector"])), held["depth"].to_numpy())
+            visitors = routes.value_parent_indices().to_numpy()
+            visits = {cell: visitors[at] for cell, at in neighbours.rows_by_cell(routes.values.to_numpy()).items()}
+        visited = self.entries.where(f"cell IN ({', '.join(map(str, visits or [-1]))})").drop("code")
+        return neighbours.scan(held, visited, neighbours.cosine, neighbours.match_schema(probes, visited), visits)
 
     def _promising_cells(self, probes: DataFrame, block_vectors: int) -> DataFrame:
         """For many probes: search with the short codes first, so that whole vectors travel to few cells.
@@ -152,7 +166,8 @@ def _train(members: DataFrame, distinct: DataFrame) -> tuple[Codebook, np.ndarra
     """A codebook fitted to a bounded sample of the distinct vectors, and that sample."""
     cells = min(MAX_CELLS, max(1, math.isqrt(distinct.count()) // 2))
     chosen = distinct.orderBy("vector_hash").limit(min(MAX_TRAINING_VECTORS, _TRAINING_PER_CELL * cells))
-    vectors = members.join(F.broadcast(chosen.select("member")), "member").select("vector_hash", "vector").toArrow()
+    sampled = members.join(F.broadcast(chosen.select("member")), "member")
+    vectors = sampled.select("vector_hash", F.col("vector").cast("array<float>")).toArrow()
     sample = to_matrix(vectors.sort_by("vector_hash")["vector"]) if len(vectors) else np.eye(1, EMBEDDING_DIMENSIONS)
     return Codebook.train(sample, cells), sample
 
@@ -195,7 +210,6 @@ def _with_visits(probes: DataFrame, codebook: Codebook) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def route(codes: pa.Array, depths: pa.Array) -> pa.Array:
-        parts = [slice(start, start + _ROUTED_AT_ONCE) for start in range(0, len(codes), _ROUTED_AT_ONCE)]
-        return pa.concat_arrays([codebook.route(to_matrix(codes[part]), depths[part].to_numpy()) for part in parts])
+        return codebook.route(to_matrix(codes), depths.to_numpy())
 
     return probes.withColumn("cell", F.explode(route("code", "depth")))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from broadsheet.jobs import ingest
 from broadsheet.operators import extraction
 from broadsheet.sources.catalog import load, location
-from broadsheet.workspace import materialize, scratch_folder
+from broadsheet.workspace import scratch_folder
 
 
-def _parsed(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    pages = load(spark, data_dir, "crawl_pages", spread=True).where(F.col("kind").isin(*kinds))
+def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    pages = load(spark, data_dir, "crawl_pages", spread=True).where(F.col("kind") == kind)
     return extraction.parse_pages(pages, load(spark, data_dir, "news_sites"))
 
 
@@ -42,7 +42,4 @@ def parse_publish_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl run fetched, lost and sent per site; many unparsed pages point to broken site rules."""
-    parsed = _parsed(spark, data_dir, "listing", "article")
-    # Only the presence of the texts matters here, so they are not stored.
-    present = {name: F.when(F.col(name).isNotNull(), "") for name in ("title", "description", "content")}
-    return extraction.run_report(load(spark, data_dir, "crawl_pages"), materialize(parsed.withColumns(present)))
+    return extraction.run_report(load(spark, data_dir, "crawl_pages", spread=True), load(spark, data_dir, "news_sites"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from broadsheet.plans.common_sql import mean_vectors, usable
 
 _READS = """(
-    SELECT * FROM (SELECT DISTINCT user_id, article_id FROM reader_events) LEFT JOIN indexed_articles ON id = article_id)"""
+    SELECT * FROM (SELECT DISTINCT user_id, article_id FROM reader_events)
+    LEFT JOIN indexed_articles ON id = article_id)"""
 
 EVENTS_WITH_ARTICLES = """
     SELECT user_id, article_id, event_type, make_timestamp(epoch_us(event_time)) AS event_time, id IS NOT NULL AS found,

@@ -77,7 +77,7 @@ def fuzzy_term_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword hit's title and body fragments, with the matching words marked."""
     marked = search.highlight(keyword_search(spark, data_dir), _requests(spark, data_dir), _articles(spark, data_dir))
-    return marked.drop("rank", "score")
+    return marked.select("request_id", "id", "highlight_title", "content_fragments")
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:

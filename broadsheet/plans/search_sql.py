@@ -32,7 +32,8 @@ POSTINGS = _postings("indexed_articles")
 _KEYWORD_HITS = f"""
     WITH postings AS ({POSTINGS}),
     fields AS (SELECT field, count(DISTINCT id) AS n, sum(term_count) / n AS mean_length FROM postings GROUP BY field),
-    asked AS (SELECT DISTINCT request_id, source, category, unnest({tokens("query_text")}) AS term FROM search_requests),
+    asked AS (
+        SELECT DISTINCT request_id, source, category, unnest({tokens("query_text")}) AS term FROM search_requests),
     field_scores AS (
         SELECT request_id, id, CASE field WHEN 'title' THEN 3 WHEN 'description' THEN 2 ELSE 1 END
                * sum(ln(1 + (n - document_count + 0.5) / (document_count + 0.5))
@@ -45,7 +46,8 @@ _KEYWORD_HITS = f"""
 KEYWORD_PAGES = _pages(_KEYWORD_HITS, "score")
 
 RESULT_TOTALS = f"""
-    SELECT request_id, count(id) AS total, size AS page_size, if(size >= 1, ceil(total / size), NULL)::BIGINT AS total_pages
+    SELECT request_id, count(id) AS total, size AS page_size,
+           if(size >= 1, ceil(total / size), NULL)::BIGINT AS total_pages
     FROM (SELECT request_id, {_SIZE} AS size FROM search_requests) LEFT JOIN ({_KEYWORD_HITS}) USING (request_id)
     GROUP BY request_id, size"""
 

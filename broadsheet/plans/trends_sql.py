@@ -159,7 +159,8 @@ BREAKING_TOPICS = f"""
 TOPIC_DETAILS = f"""
     SELECT cluster_id, window_start, article_count, trending_score, coalesce(newest[:10], []) AS articles
     FROM ({TOPICS}) LEFT JOIN (
-        SELECT cluster_id, list(struct_pack(id, title, publish_time) ORDER BY publish_time DESC NULLS LAST, id) AS newest
+        SELECT cluster_id,
+               list(struct_pack(id, title, publish_time) ORDER BY publish_time DESC NULLS LAST, id) AS newest
         FROM indexed_articles GROUP BY cluster_id) USING (cluster_id)"""
 
 CATEGORY_SECTIONS = f"""
@@ -182,5 +183,6 @@ COVERAGE_WITH_LATE_ARRIVALS = f"""
         FROM delivered JOIN watermarks USING (delivery), range(10) AS r(back))
     SELECT cluster_id, epoch_ms(start_ms) AS window_start, count(*) AS article_count,
            count(DISTINCT source) AS source_count
-    FROM placed WHERE (watermark IS NULL OR start_ms + 600000 > watermark) AND epoch_ms(start_ms + 600000) <= {_WATERMARK}
+    FROM placed
+    WHERE (watermark IS NULL OR start_ms + 600000 > watermark) AND epoch_ms(start_ms + 600000) <= {_WATERMARK}
     GROUP BY ALL"""

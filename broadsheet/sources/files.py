@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -22,10 +31,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def extent(spark: SparkSession, location: str) -> Extent:
+    """How much a file, or everything under a folder, amounts to."""
     system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
+    summary = system.getContentSummary(path)
+    return Extent(summary.getFileCount(), summary.getLength())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

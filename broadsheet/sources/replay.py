@@ -37,7 +37,7 @@ class Replay:
 def replay_in_order(table: Table, order: Sequence[str], folder: str, min_batches: int = 2) -> Replay:
     """Cut the table into consecutive ranges of ``order``; a batch holds at most one file per core."""
     spark = table.spark
-    size = files.size_in_bytes(spark, table.path)
+    size = files.extent(spark, table.path).bytes
     per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(size / min_batches / _SMALLEST_FILE_BYTES))
     batches = max(min_batches, math.ceil(size / (per_batch * FILE_BYTES)))
     table.read().repartitionByRange(batches * per_batch, *order).write.parquet(f"{folder}/rows")

@@ -95,13 +95,15 @@ class Table:
     def read(self, spread: bool = False) -> DataFrame:
         """The rows as they stand; later writes do not change them.
 
-        ``spread`` deals a table that is too small to give every core a split out to all of them, which pays ahead
-        of costly per-row work. A larger table is never shuffled for this.
+        ``spread`` deals a table that has too few files and bytes to keep every core busy out to all of them, which
+        pays ahead of costly per-row work. A larger table is never shuffled for this.
         """
         rows = self._scan([self.path]) if self._is_plain() else self._read_with(self._stream_files())
-        cores = self.spark.sparkContext.defaultParallelism
-        if spread and files.size_in_bytes(self.spark, self.path) < cores * SPLIT_BYTES:
-            return rows.repartition(cores)
+        if spread:
+            cores = self.spark.sparkContext.defaultParallelism
+            extent = files.extent(self.spark, self.path)
+            if extent.files < cores and extent.bytes < cores * SPLIT_BYTES:
+                return rows.repartition(cores)
         return rows
 
     def append(self, rows: DataFrame) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,23 +23,31 @@ LATENESS = "1 hour"
 _AGREEING_BLOCKS = 2
 
 
-def first_per_id(articles: DataFrame, shards: int) -> DataFrame:
-    """The row with the smallest ``message_id`` of every id, however late its repeats come.
+def _earliest_per(key: str, table: pa.Table) -> pa.Table:
+    order = pc.sort_indices(table["message_id"])
+    keys = table[key].take(order).combine_chunks()
+    return table.take(order.take(pc.index_in(keys.unique(), keys)))
 
-    ``dropDuplicates`` remembers ids for good but picks any row of a batch, so each batch is first cut down to one
-    row per id: before the shuffle, which defuses a hot id, and again after it.
-    """
 
-    def earliest(table: pa.Table) -> pa.Table:
-        order = pc.sort_indices(table["message_id"])
-        ids = table["id"].take(order).combine_chunks()
-        return table.take(order.take(pc.index_in(ids.unique(), ids)))
+def _thinned(articles: DataFrame, key: str) -> DataFrame:
+    """Keep each key's first message per Arrow batch, which defuses a hot key ahead of a shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _earliest_per(key, pa.table(batch)).to_batches()
+
+    return articles.mapInArrow(thin, articles.schema)
 
-    def thin(batches):
-        return (part for batch in batches for part in earliest(pa.table(batch)).to_batches())
 
-    thinned = articles.mapInArrow(thin, articles.schema)
-    return within_batch(thinned, shard_of("id", shards), earliest, articles.schema).dropDuplicates(["id"])
+def first_per_id(articles: DataFrame, shards: int) -> DataFrame:
+    """The row with the smallest ``message_id`` of every id, however late its repeats come.
+
+    ``dropDuplicates`` remembers ids for good but picks any row of a batch, so each batch is first cut down to the
+    earliest row per id.
+    """
+    earliest = functools.partial(_earliest_per, "id")
+    firsts = within_batch(_thinned(articles, "id"), shard_of("id", shards), earliest, articles.schema)
+    return firsts.dropDuplicates(["id"])
 
 
 def _by_crawl_time(rows: DataFrame, lateness: str) -> DataFrame:
@@ -69,7 +79,7 @@ def suppress_repeats(
     sightings = sightings.mapInPandas(lambda frames: map(one_per_instant, frames), sightings.schema)
     sightings = _by_crawl_time(sightings, lateness)
     votes = with_memory(sightings, shard_of("id", shards), step, "message_id bigint", one_per_instant)
-    return keep_approved(articles, votes, "message_id", shards)
+    return keep_approved(_thinned(articles, "message_id"), votes, "message_id", shards)
 
 
 def drop_near_duplicates(

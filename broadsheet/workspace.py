@@ -45,3 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if current is None or urlsplit(folder).path not in current:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for wide rows of which most later steps read only a few columns."""
+    folder = scratch_folder(rows.sparkSession, "columns")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

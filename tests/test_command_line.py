@@ -21,7 +21,8 @@ def run(spark, command, **options):
 def search_table(spark, data_dir, tmp_path_factory):
     """The search table of a chain that stopped after embedding and was then run again."""
     lake = tmp_path_factory.mktemp("lake")
-    inputs = {"messages": location(data_dir, "raw_messages"), "language_examples": location(data_dir, "cleaned_articles")}
+    examples = location(data_dir, "cleaned_articles")
+    inputs = {"messages": location(data_dir, "raw_messages"), "language_examples": examples}
     run(spark, "run-chain", **inputs, lake=lake, stages=["clean", "embed"])
     run(spark, "run-chain", **inputs, lake=lake, now=NOW)
     return location(lake, "indexed_articles")
@@ -50,7 +51,8 @@ def test_chain_gives_recent_articles_a_topic_and_its_best_score(spark, search_ta
 
 def test_search_from_stored_indexes(spark, search_table, tmp_path):
     article = max(records(Table(spark, search_table).read().select("id", "title", "content")), key=str)
-    asked = write_tables(tmp_path, search_requests=[{"request_id": 1, "query_text": article["content"], "page_size": 3}])
+    request = {"request_id": 1, "query_text": article["content"], "page_size": 3}
+    asked = write_tables(tmp_path, search_requests=[request])
     indexes = {"keyword_index": tmp_path / "words", "vector_index": tmp_path / "vectors"}
     run(spark, "build-keyword-index", search_table=search_table, output=indexes["keyword_index"])
     run(spark, "build-vector-index", search_table=search_table, output=indexes["vector_index"])

@@ -31,7 +31,8 @@ def test_odd_texts(spark):
 
 
 def test_without_examples_everything_is_unknown(spark):
-    assert values(with_language(texts(spark, (ENGLISH, None)), learn_languages(texts(spark))), "language") == ["unknown"]
+    profiles = learn_languages(texts(spark))
+    assert values(with_language(texts(spark, (ENGLISH, None)), profiles), "language") == ["unknown"]
 
 
 def test_validation_never_learns_from_an_equal_text(spark):

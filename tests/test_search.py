@@ -158,7 +158,7 @@ def test_hybrid_search(spark, corpus):
             {name: place for place, name in enumerate(in_order(scores)[: 2 * size_of(request)], 1)}
             for scores in (plain.fuzzy_scores(request["query_text"]), cosines)
         ]
-        fused = {name: sum(1 / (60 + places[name]) for places in lists if name in places) for name in lists[0] | lists[1]}
+        fused = {name: sum(1 / (60 + ranks[name]) for ranks in lists if name in ranks) for name in lists[0] | lists[1]}
         expected += [
             (request["request_id"], rank, name, fused[name], lists[0].get(name), lists[1].get(name))
             for rank, name in enumerate(in_order(fused, 12)[: size_of(request)], 1)

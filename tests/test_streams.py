@@ -132,7 +132,7 @@ def test_trend_windows_are_appended_once_even_if_a_run_stops_halfway(spark, tmp_
     # As if every run stopped after appending its windows, but before noting that it had.
     monkeypatch.setattr(Table, "consume", lambda waiting, handle: handle(waiting.read()))
     folder = run_per_delivery(
-        tmp_path, feed(), lambda incoming: trending.trending_stream(spark, incoming, table.path, updates, once(tmp_path))
+        tmp_path, feed(), lambda inbox: trending.trending_stream(spark, inbox, table.path, updates, once(tmp_path))
     )
     assert assert_matches_sql(table.read(), trends_sql.FINISHED_TRENDING_WINDOWS, folder) > 0
     assert assert_matches_sql(trending.latest_scores(spark, updates), trends_sql.LATEST_SCORES, folder) > 0
@@ -198,7 +198,8 @@ def test_last_write_wins_and_a_replay_changes_nothing(spark, tmp_path):
         ("c", None, None, None, 4),
         ("d", "v6", None, None, 6),
     ]
-    assert values(Table(spark, rejected).read(), "message_id", "status") == [(2, "unusable_embedding"), (3, "incomplete")]
+    reasons = values(Table(spark, rejected).read(), "message_id", "status")
+    assert reasons == [(2, "unusable_embedding"), (3, "incomplete")]
 
 
 def test_archive_keeps_text_and_odd_sources_and_prunes_folders(spark, tmp_path, capsys):

@@ -74,7 +74,8 @@ def test_exact_search_whichever_side_is_small(spark, probe_count, member_count):
     members = {f"m{n:02d}": points[n] if n % 3 else [x * (n + 1) for x in points[0]] for n in range(member_count)}
     probes = [(points[n % 4] if n % 2 else vector(*rng.normal(size=6)), 1 + n * n % 200) for n in range(probe_count)]
     member_rows, probe_rows = tables(spark, members, [(points[0], 3), *probes])
-    found = values(neighbours.ranked(neighbours.match(probe_rows, member_rows, block_vectors=20)), "probe", "rank", "member")
+    candidates = neighbours.match(probe_rows, member_rows, block_vectors=20)
+    found = values(neighbours.ranked(candidates), "probe", "rank", "member")
     expected = []
     for probe, (point, depth) in enumerate([(points[0], 3), *probes]):
         order = sorted(members, key=lambda name: (-round(unit(members[name]) @ unit(point), 9), name))
@@ -101,7 +102,7 @@ def indexed(spark, tmp_path_factory):
     return VectorIndex.load(spark, path), probe_rows, members, dict(enumerate(probes))
 
 
-@pytest.mark.parametrize("block_vectors", [100, 8192], ids=["many probes", "few probes"])
+@pytest.mark.parametrize("block_vectors", [50, 8192], ids=["many probes", "few probes"])
 def test_index_finds_most_neighbours_in_part_of_the_cells(indexed, block_vectors):
     index, probe_rows, members, probes = indexed
     found = values(neighbours.ranked(index.match(probe_rows, block_vectors)), "probe", "rank", "member", "score")
