@@ -22,8 +22,9 @@ def _sets(table: str, text: str, node: str = "id") -> str:
 
 def _groups(text: str, tenths: int, condition: str) -> str:
     return f"""
-        WITH links AS (
-            SELECT a, b FROM ({similar_sets(_sets("cleaned_articles", text), tenths)})
+        WITH alike AS MATERIALIZED ({similar_sets(_sets("cleaned_articles", text), tenths)}),
+        links AS MATERIALIZED (
+            SELECT a, b FROM alike
             JOIN cleaned_articles AS x ON x.id = a JOIN cleaned_articles AS y ON y.id = b WHERE {condition})
         SELECT node AS id, first(id ORDER BY crawl_time, id) AS first_id, count(*) AS group_size,
                count(DISTINCT source) AS source_count

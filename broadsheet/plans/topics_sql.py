@@ -18,7 +18,7 @@ RANKED_KEYWORDS = f"""
 
 def _merged(articles: str, links: str) -> str:
     return f"""
-        WITH links AS ({links}),
+        WITH links AS MATERIALIZED ({links}),
              sizes AS (SELECT cluster_id AS node, count(*) AS size FROM {articles} WHERE node IS NOT NULL GROUP BY node)
         SELECT chains.node AS cluster_id, min(peer) AS merged_id, count(*) AS merged_clusters,
                sum(size)::BIGINT AS merged_articles
