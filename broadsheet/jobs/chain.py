@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel
 from broadsheet.jobs import clean, cluster, embed, index, trending
 from broadsheet.operators.documents import DOCUMENT, update_column
-from broadsheet.operators.embedding import DEFAULT_MODEL, EmbeddingModel
 from broadsheet.operators.topics import latest_topics
 from broadsheet.operators.trends import TRENDING_WINDOW
 from broadsheet.sources import catalog

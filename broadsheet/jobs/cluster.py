@@ -16,6 +16,7 @@ from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import clustering
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.topics import latest_topics, topic_statistics
+from broadsheet.sources.stop_words import read_stop_words
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions, Streams
 from broadsheet.workspace import materialize
@@ -76,13 +77,6 @@ def _rows_if_any(table: Table, choose: Callable[[DataFrame], DataFrame]) -> Data
     return None if rows.isEmpty() else rows
 
 
-def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
-    """The stop words at a location; none without one."""
-    if path is None:
-        return schemas.no_rows(spark, schemas.STOP_WORD)
-    return Table(spark, path, schemas.STOP_WORD).read()
-
-
 def summarize(spark: SparkSession, clustered_table: str, statistics_table: str) -> None:
     """Replace the statistics table by a summary of each topic of the clustered table."""
     articles = Table(spark, clustered_table, schemas.CLUSTERED_ARTICLE).read()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from broadsheet import schemas
+from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel
 from broadsheet.jobs.clean import CLEAN_ROW
 from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import embedding
-from broadsheet.operators.embedding import BATCH_SIZE, DEFAULT_MODEL, EmbeddingModel
+from broadsheet.operators.embedding import BATCH_SIZE
 from broadsheet.operators.messages import decode_messages, encode_messages, refused_messages, valid_articles
 from broadsheet.operators.ranking import latest_per_key
 from broadsheet.sources.logs import open_log

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.times import DAY_MS, instant_ms
 from broadsheet.jobs.index import open_search_table
 from broadsheet.sources import catalog
-from broadsheet.sources.tables import Table, Versions
+from broadsheet.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def expire(
     now: str | None = None,
     days: RetentionDays = DEFAULT_RETENTION,
 ) -> DataFrame:
-    """Store every layer without its expired rows, in place or under ``output_dir``, and report what is left.
+    """Store each present layer without its expired rows, in place or under ``output_dir``, and report the rest.
 
     A row's age is that of its arrival in the message log and of its crawl elsewhere; rows without a time stay.
     """
@@ -49,7 +49,10 @@ def expire(
     reports = [
         _expire_layer(spark, layer, data_dir, output_dir or data_dir, now_ms, period)
         for layer, period in dataclasses.asdict(days).items()
+        if Table(spark, catalog.location(data_dir, layer)).exists()
     ]
+    if not reports:
+        raise FileNotFoundError(f"None of the layers is under {data_dir}")
     return functools.reduce(DataFrame.union, reports)
 
 
@@ -72,4 +75,4 @@ def _expire_layer(spark: SparkSession, layer: str, data_dir: str, output_dir: st
 
 def list_superseded(spark: SparkSession, table: str) -> str:
     """List the folders of a table or index that are no longer read. No job deletes them; housekeeping may."""
-    return "\n".join(Versions(spark, table).superseded())
+    return "\n".join(Table(spark, table).superseded())

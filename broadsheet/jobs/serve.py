@@ -6,10 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.functions.models import EmbeddingModel
 from broadsheet.jobs.index import COMPACT_AFTER_FILES, open_search_table
 from broadsheet.operators import recommendations
 from broadsheet.operators import search as searching
-from broadsheet.operators.embedding import EmbeddingModel, embed
+from broadsheet.operators.embedding import embed
 from broadsheet.operators.keyword_index import KeywordIndex
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.sources.tables import Table
@@ -63,7 +64,7 @@ def relate(
     vector_index: str | None = None,
 ) -> None:
     """Store the related articles of every article in the search table."""
-    articles = open_search_table(spark, search_table).read(spread=True)
+    articles = open_search_table(spark, search_table).read()
     index = VectorIndex.load(spark, vector_index) if vector_index else None
     Table(spark, output).replace(recommendations.related_articles(articles, limit, index))
 
@@ -96,7 +97,7 @@ def recommend(
     ``histories`` is any table of ``user_id`` and ``article_id``, such as the reading histories or the raw events.
     """
     reads = Table(spark, histories, {"user_id": "string", "article_id": "string"}).read()
-    articles = open_search_table(spark, search_table).read(spread=True)
+    articles = open_search_table(spark, search_table).read()
     index = VectorIndex.load(spark, vector_index) if vector_index else None
     personal = recommendations.personalized(reads, articles, limit, index).withColumn("basis", F.lit("interests"))
     general = recommendations.cold_start(reads, articles, limit).withColumn("basis", F.lit("trending"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
-from broadsheet.jobs.cluster import read_stop_words
 from broadsheet.operators import front_page, trends
 from broadsheet.operators.messages import encode_messages
 from broadsheet.operators.ranking import rank_all
 from broadsheet.operators.trends import DEFAULT_RULES, TRENDING_WINDOW, TrendRules
 from broadsheet.operators.windows import WINDOW_MINUTES
 from broadsheet.sources.logs import open_log
+from broadsheet.sources.stop_words import read_stop_words
 from broadsheet.sources.tables import Table
 from broadsheet.streaming import trends as live
 from broadsheet.streaming.runner import StreamOptions, Streams

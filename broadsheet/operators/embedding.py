@@ -2,86 +2,20 @@
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.text import fold
+from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel, Encoder, resolve_model
 from broadsheet.functions.vectors import from_matrix, unit_rows
 from broadsheet.schemas import EMBEDDING_DIMENSIONS
 
 EMBEDDED_CONTENT_LENGTH = 2000
 BATCH_SIZE = 32
 
-Encoder = Callable[[list[str]], np.ndarray]
-
-
-class EmbeddingModel(Protocol):
-    """A picklable description of a model. ``load`` runs once per task; its encoder maps texts to rows of numbers."""
-
-    name: str
-
-    def load(self) -> Encoder:
-        """Prepare the model in the current process."""
-
-
-@dataclass(frozen=True)
-class HashedWords:
-    """Signed feature hashing of unaccented words (Weinberger et al. 2009): needs no files, but knows no synonyms."""
-
-    name: str = "hashed-words-768"
-
-    def load(self) -> Encoder:
-        """The encoder."""
-        word = regex.compile(r"[\p{L}\p{N}]+")
-
-        def encode(texts: list[str]) -> np.ndarray:
-            matrix = np.zeros((len(texts), EMBEDDING_DIMENSIONS))
-            for row, text in zip(matrix, texts):
-                counts = Counter(word.findall(fold(text)) or text.split())
-                hashes = np.array([zlib.crc32(token.encode()) for token in counts], dtype=np.int64)
-                weights = 1 + np.log(list(counts.values()))
-                slots = (hashes >> 1) % EMBEDDING_DIMENSIONS
-                signed = np.bincount(slots, np.where(hashes & 1, weights, -weights), EMBEDDING_DIMENSIONS)
-                row[:] = signed if signed.any() else np.bincount(slots, weights, EMBEDDING_DIMENSIONS)
-            return matrix
-
-        return encode
-
-
-@dataclass(frozen=True)
-class Pretrained:
-    """A model of the ``sentence-transformers`` package, which must be installed on the executors."""
-
-    name: str
-
-    def load(self) -> Encoder:
-        """The encoder."""
-        try:
-            from sentence_transformers import SentenceTransformer
-        except ImportError as error:
-            raise RuntimeError(f"The model {self.name} needs the sentence-transformers package.") from error
-        model = SentenceTransformer(self.name)
-        return lambda texts: model.encode(texts, batch_size=len(texts), show_progress_bar=False)
-
-
-DEFAULT_MODEL = HashedWords.name
-
-
-def resolve_model(model: EmbeddingModel | str) -> EmbeddingModel:
-    """A model from its name; any name but the built-in one is taken for a pretrained model."""
-    if not isinstance(model, str):
-        return model
-    return HashedWords() if model == DEFAULT_MODEL else Pretrained(model)
-
 
 def article_text() -> Column:
     """What a model is given of an article: the title, any description, and as much content as models attend to."""

@@ -14,8 +14,8 @@ from broadsheet.streaming.history import history_table
 from broadsheet.workspace import scratch_folder
 
 
-def _events_and_articles(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "reader_events"), load(spark, data_dir, "indexed_articles", spread)
+def _events_and_articles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "reader_events"), load(spark, data_dir, "indexed_articles")
 
 
 def article_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def article_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_articles(spark: SparkSession, data_dir: str, limit: int = LIST_LENGTH) -> DataFrame:
     """The articles most similar to each article of the search table."""
-    return recommendations.related_articles(load(spark, data_dir, "indexed_articles", spread=True), limit)
+    return recommendations.related_articles(load(spark, data_dir, "indexed_articles"), limit)
 
 
 def reader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def reader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personalized_recommendations(spark: SparkSession, data_dir: str, limit: int = LIST_LENGTH) -> DataFrame:
     """The unread articles closest to each reader's interests."""
-    return recommendations.personalized(*_events_and_articles(spark, data_dir, spread=True), limit)
+    return recommendations.personalized(*_events_and_articles(spark, data_dir), limit)
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str, limit: int = LIST_LENGTH) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel
 from broadsheet.jobs import index
 from broadsheet.operators import search
-from broadsheet.operators.embedding import DEFAULT_MODEL, EmbeddingModel, article_text, embed
+from broadsheet.operators.embedding import article_text, embed
 from broadsheet.operators.front_page import ARTICLES_PER_TOPIC, newest_per_topic
 from broadsheet.operators.keyword_index import KeywordIndex, changed_terms
 from broadsheet.operators.vector_index import VectorIndex

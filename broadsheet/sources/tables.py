@@ -1,7 +1,7 @@
 """Parquet tables that a failed write cannot damage.
 
 Every batch write goes to a new numbered subfolder and counts only once its marker file is there; a stream appends
-to a subfolder of its own through Spark's exactly-once file sink. Nothing is ever deleted: ``Versions.superseded``
+to a subfolder of its own through Spark's exactly-once file sink. Nothing is ever deleted: ``Table.superseded``
 names the folders that housekeeping may remove. Any other Parquet file or folder can be read as a table too.
 """
 
@@ -140,6 +140,12 @@ class Table:
             handle(self._read_with(stream_files))
             self._replace(no_rows(self.spark, self.layout), stream_files)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader opens: old versions, and micro-batches that a version has taken in."""
+        stream_files = self._stream_files()
+        absorbed = set(stream_files) - set(self._waiting(self.versions.live(), stream_files))
+        return self.versions.superseded() + sorted({f"{self.path}/{dirname(name)}" for name in absorbed})
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow the rows that one streaming job appends to the table, or the files of a plain Parquet location."""
         if not files.exists(self.spark, self.path):

@@ -83,7 +83,7 @@ def test_fallback_order_and_too_little_input(spark, tmp_path, caplog):
     unreadable.write_text("not a Parquet file")
     outputs = str(unreadable), f"{tmp_path}/clustered", f"{tmp_path}/statistics"
     stale = clean_table("stale", NOW_MS - DAY, ["old"] * 5)
-    fresh = clean_table("fresh", NOW_MS, ["rain storm", "RAIN storm", "goal match", "goal match", ""])
+    fresh = clean_table("fresh", NOW_MS, ["rain storm", "RAIN và the storm", "goal match", "goal match", ""])
     assert cluster(spark, *outputs, [f"{tmp_path}/missing", stale, fresh], now=NOW) == "tfidf"
     clustered = Table(spark, outputs[1]).read()
     assert clustered.columns == [*schemas.CLEAN_ARTICLE, "cluster_id"]

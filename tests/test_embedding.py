@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+import tokenizers
 
 from broadsheet import schemas
+from broadsheet.functions.models import HashedWords, OnnxModel, SentenceTransformerModel, resolve_model
 from broadsheet.jobs import embed
-from broadsheet.operators.embedding import HashedWords, Pretrained, resolve_model
-from broadsheet.plans import embeddings
+from broadsheet.plans import embeddings, search
 from broadsheet.sources.logs import FolderLog
-from tests.support import NOW_MS, deliver, once, records, stored, unit, values
+from tests.support import NOW_MS, deliver, once, records, stored, unit, values, vector, write_tables
 
 
 def text_of(article):
@@ -50,7 +51,8 @@ def test_reembedding_never_replaces_its_input(spark, tmp_path):
 
 def test_models_by_name():
     assert resolve_model("hashed-words-768") == HashedWords()
-    assert resolve_model("some/model") == Pretrained("some/model")
+    assert resolve_model("some/model") == SentenceTransformerModel("some/model")
+    assert resolve_model("some/model.onnx") == OnnxModel("some/model.onnx")
     assert HashedWords().load()(["?!"]).any()
 
 
@@ -82,3 +84,54 @@ def test_failed_articles_are_set_aside_and_a_restart_repeats_none(spark, tmp_pat
     ]
     failures = values(log.dead_letters(), "message_id", "error")
     assert [(number, error.split(":")[0]) for number, error in failures] == [(1, "AssertionError"), (3, "incomplete")]
+
+
+def protobuf(*fields):
+    """A protocol-buffer message from pairs of field number and integer, text or bytes."""
+
+    def varint(number):
+        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        value = value.encode() if isinstance(value, str) else value
+        return varint(number << 3 | 2) + varint(len(value)) + value
+
+    return b"".join(field(*pair) for pair in fields)
+
+
+@pytest.fixture(scope="module")
+def bilingual_model(tmp_path_factory):
+    """A made-up ONNX model that looks each token's vector up in a table, where translations share theirs."""
+    meanings = {"[UNK]": vector(0, 0, 0.1), "rain": vector(1), "mưa": vector(1), "goal": vector(0, 1)}
+    folder = tmp_path_factory.mktemp("model")
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({w: n for n, w in enumerate(meanings)}, "[UNK]"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.save(str(folder / "tokenizer.json"))
+
+    def port(name, element_type):
+        return protobuf((1, name), (2, protobuf((1, protobuf((1, element_type))))))
+
+    float32, int64 = 1, 7
+    weights = np.array(list(meanings.values()), "<f4")
+    table = protobuf((1, len(weights)), (1, 768), (2, float32), (8, "table"), (9, weights.tobytes()))
+    node = protobuf((1, "table"), (1, "input_ids"), (2, "hidden"), (4, "Gather"))
+    graph = protobuf((1, node), (2, "g"), (5, table), (11, port("input_ids", int64)), (12, port("hidden", float32)))
+    (folder / "model.onnx").write_bytes(protobuf((1, 8), (7, graph), (8, protobuf((2, 13)))))
+    return str(folder / "model.onnx")
+
+
+def test_onnx_model_reads_long_texts_whole_and_ignores_padding(bilingual_model):
+    encoded = OnnxModel(bilingual_model, window_tokens=4).load()(["rain " * 9 + "goal", "mưa"])
+    assert encoded.tolist() == [vector(9, 1), vector(1)]
+
+
+def test_search_across_languages(spark, bilingual_model, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        indexed_articles=[{"id": "sport", "title": "late goal"}, {"id": "weather", "content": "mưa lớn"}, {"id": "x"}],
+        search_requests=[{"request_id": n, "query_text": text, "page_size": 1} for n, text in enumerate(["rain", ""])],
+    )
+    hits = search.semantic_search_from_text(spark, folder, bilingual_model)
+    assert values(hits, "request_id", "id") == [(0, "weather")]

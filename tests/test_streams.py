@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
@@ -177,7 +178,8 @@ def test_reading_history_counts_no_event_twice(spark, tmp_path):
     for batch, compact_after_files in ((first, 1), (second, 100)):
         incoming = deliver(tmp_path / "incoming", schemas.READER_EVENT, batch)
         serve.track_reading(spark, incoming, table.path, once(tmp_path), compact_after_files)
-    assert len(table.versions.live()) == 1
+    (absorbed,) = table.superseded()
+    shutil.rmtree(absorbed)
     assert values(table.read(), *table.layout) == [("u", "a", 2, True, at(MINUTE), at(9 * MINUTE))]
 
 
