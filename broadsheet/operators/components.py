@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
     """
     edges = materialize(edges.select("key_a", "key_b").where("key_a != key_b"))
     if edges.count() <= task_edges:
-        kind = edges.dtypes[0][1]
-        return materialize(edges.coalesce(1).mapInArrow(_label_remainder, f"key {kind}, component {kind}"))
+        return materialize(edges.coalesce(1).mapInArrow(_stars, edges.schema).toDF("key", "component"))
 
     ends = edges.selectExpr("explode(array(key_a, key_b)) AS key", "key_a", "key_b")
     neighbours = ends.selectExpr("key", "explode(array(key_a, key_b)) AS neighbour")
@@ -36,7 +35,24 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
     return materialize(merged.join(labels, "host", "left").selectExpr("key", "coalesce(component, host) AS component"))
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def spanning_edges(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Edges with the same components, thinned inside each task, so that a dense graph is never stored or shuffled."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > task_edges:
+                held = list(_stars(held))
+                if 2 * len(held[0]) > task_edges:
+                    yield held.pop()
+        yield from _stars(held)
+
+    return edges.mapInArrow(thin, edges.schema)
+
+
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by one per node, leading to a node that stands for its whole component."""
     batches = list(batches)
     if not batches:
         return
@@ -47,7 +63,7 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
         while (labels[labels] != labels).any():
             labels = labels[labels]
-    yield pa.record_batch({"key": ends.dictionary, "component": ends.dictionary.take(labels)})
+    yield pa.record_batch({"key_a": ends.dictionary, "key_b": ends.dictionary.take(labels)})
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ only each block's best leave the task, so the pairs themselves never become rows
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -60,9 +61,9 @@ def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> pa.Ta
     """Each probe's ``depth`` best members at or above its floor, at nine decimals and with ties to the smaller id."""
     rows, columns, values = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     if len(probes) and len(members):
-        members = members.sort_by("member")
-        score, vectors = metric(to_matrix(members["vector"])), to_matrix(probes["vector"])
-        depths, floors = probes["depth"].to_numpy(), probes["floor"].to_numpy().astype(vectors.dtype)
+        vectors, depths = to_matrix(probes["vector"]), probes["depth"].to_numpy()
+        members = _without_spare_copies(members.sort_by("member"), depths.max())
+        score, floors = metric(to_matrix(members["vector"])), probes["floor"].to_numpy().astype(vectors.dtype)
         step = max(1, _SCORES_AT_ONCE // len(members))
         for start in range(0, len(probes), step):
             scores = score(vectors[start : start + step])
@@ -75,6 +76,17 @@ def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> pa.Ta
     return pa.table({**seekers, **found, "score": np.concatenate(values)})
 
 
+def _without_spare_copies(members: pa.Table, depth: int) -> pa.Table:
+    """Ties go to the smaller id, so only the first ``depth`` copies of a vector can ever be found."""
+    if len(members) <= depth:
+        return members
+    seen, needed = Counter(), []
+    for vector in map(np.ndarray.tobytes, to_matrix(members["vector"])):
+        seen[vector] += 1
+        needed.append(seen[vector] <= depth)
+    return members if all(needed) else members.filter(needed)
+
+
 def _select(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     kept = scores >= floors[:, None]
     over = np.flatnonzero(np.count_nonzero(kept, axis=1) > depths)

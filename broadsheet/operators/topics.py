@@ -10,9 +10,10 @@ from broadsheet.functions.times import HOUR_MS
 from broadsheet.operators import neighbours
 from broadsheet.operators.centroids import mean_vectors
 from broadsheet.operators.clustering import with_centre_distance
-from broadsheet.operators.components import connected_components, with_component
+from broadsheet.operators.components import connected_components, spanning_edges, with_component
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.matching import set_key, word_set_matcher
+from broadsheet.operators.radius import match_within_angle, match_within_distance
 from broadsheet.operators.terms import topic_keywords
 from broadsheet.workspace import materialize
 
@@ -84,9 +85,8 @@ def nearest_topics(
 ) -> DataFrame:
     """Replace ``embedding`` by the nearest topic's ``cluster_id`` and ``distance``, null if none is near enough."""
     probes = articles.where(vectors.is_usable("embedding")).selectExpr(f"{key} AS probe", "embedding AS vector")
-    probes = probes.withColumns({"depth": F.lit(1), "floor": F.lit(-max_distance - 1e-9)})
     members = materialize(centroids.selectExpr("cluster_id AS member", "mean AS vector"))
-    nearest = neighbours.ranked(neighbours.match(probes, members, neighbours.negated_distance), 1)
+    nearest = neighbours.ranked(match_within_distance(probes.withColumn("depth", F.lit(1)), members, max_distance), 1)
     nearest = nearest.selectExpr(f"probe AS {key}", "member AS cluster_id", "round(abs(score), 9) AS distance")
     return articles.drop("embedding").join(nearest.where(F.col("distance") <= max_distance), key, "left")
 
@@ -122,10 +122,10 @@ def similar_in_topic(articles: DataFrame, limit: int = SIMILAR_IN_TOPIC) -> Data
 def merge_by_centroid(articles: DataFrame, min_cosine: float = MERGE_SIMILARITY) -> DataFrame:
     """Merge topics along chains of similar centroids, into the smallest id of each group."""
     centroids = materialize(topic_centroids(articles).where(vectors.is_nonzero("mean")))
-    probes = centroids.selectExpr("cluster_id AS probe", "mean AS vector")
-    probes = probes.withColumns({"depth": F.lit(neighbours.UNLIMITED), "floor": F.lit(min_cosine - 1e-12)})
-    links = neighbours.match(probes, centroids.selectExpr("cluster_id AS member", "mean AS vector"))
-    components = connected_components(links.where("probe < member").selectExpr("probe AS key_a", "member AS key_b"))
+    probes = centroids.selectExpr("cluster_id AS probe", "mean AS vector", f"{neighbours.UNLIMITED} AS depth")
+    links = match_within_angle(probes, centroids.selectExpr("cluster_id AS member", "mean AS vector"), min_cosine)
+    edges = links.where("probe < member").selectExpr("probe AS key_a", "member AS key_b")
+    components = connected_components(spanning_edges(edges))
     return _merged(_topic_sizes(articles).withColumn("key", F.col("cluster_id")), components)
 
 

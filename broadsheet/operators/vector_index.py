@@ -43,8 +43,9 @@ _ROUTED_AT_ONCE = 1024
 class Codebook:
     """The part of an index that tasks hold in memory; at most ``MAX_CELLS`` centres, so a few MiB.
 
-    ``basis`` spans the directions that matter and shortens a vector to its *code*; ``centres`` are codes too.
-    ``sizes`` counts each cell's members, and ``visits[d - 1]`` is how many cells a probe of depth d must visit.
+    ``basis`` spans the directions that matter, the strongest last, and shortens a vector to its *code*;
+    ``centres`` are codes too. ``sizes`` counts each cell's members, and ``visits[d - 1]`` is how many cells a probe
+    of depth d must visit.
     """
 
     basis: np.ndarray
@@ -101,7 +102,7 @@ class VectorIndex:
         members = members.select("member", "vector", F.xxhash64("vector").alias("vector_hash"))
         copies = top_per_group(members.drop("vector"), ["vector_hash"], ["member"], _TRIAL_DEPTH)
         copies = materialize(copies.where(F.col("rank").isin(1, _TRIAL_DEPTH)))
-        codebook, sample = _train(members, copies.where("rank = 1"))
+        codebook, sample = train_codebook(members, copies.where("rank = 1"))
         last_needed = copies.where("rank > 1").selectExpr("vector_hash", "member AS last_needed")
         spare = F.when(F.col("member") > F.col("last_needed"), len(codebook.centres)).otherwise(0)
         filed = _with_code(members, codebook).join(broadcast_if_small(last_needed), "vector_hash", "left")
@@ -162,13 +163,13 @@ class VectorIndex:
         return materialize(best.selectExpr("probe", "member AS cell").distinct())
 
 
-def _train(members: DataFrame, distinct: DataFrame) -> tuple[Codebook, np.ndarray]:
-    """A codebook fitted to a bounded sample of the distinct vectors, and that sample."""
-    cells = min(MAX_CELLS, max(1, math.isqrt(distinct.count()) // 2))
-    chosen = distinct.orderBy("vector_hash").limit(min(MAX_TRAINING_VECTORS, _TRAINING_PER_CELL * cells))
+def train_codebook(members: DataFrame, eligible: DataFrame) -> tuple[Codebook, np.ndarray]:
+    """A codebook fitted to a bounded sample of the ``eligible`` members, and that sample."""
+    cells = min(MAX_CELLS, max(1, math.isqrt(eligible.count()) // 2))
+    chosen = eligible.orderBy(F.xxhash64("member")).limit(min(MAX_TRAINING_VECTORS, _TRAINING_PER_CELL * cells))
     sampled = members.join(F.broadcast(chosen.select("member")), "member")
-    vectors = sampled.select("vector_hash", F.col("vector").cast("array<float>")).toArrow()
-    sample = to_matrix(vectors.sort_by("vector_hash")["vector"]) if len(vectors) else np.eye(1, EMBEDDING_DIMENSIONS)
+    vectors = sampled.select("member", F.col("vector").cast("array<float>")).toArrow()
+    sample = to_matrix(vectors.sort_by("member")["vector"]) if len(vectors) else np.eye(1, EMBEDDING_DIMENSIONS)
     return Codebook.train(sample, cells), sample
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators.centroids import mean_vectors
-from broadsheet.operators.components import connected_components
+from broadsheet.operators.components import connected_components, spanning_edges
 from broadsheet.operators.joins import broadcast_if_small, lookup, tile, tiled_join
 from broadsheet.operators.ranking import rank_all
 from broadsheet.session import temporary_settings
@@ -72,6 +72,14 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, task_edges):
     assert all(component in keys for component, keys in members.items())
 
 
+def test_spanning_edges_thin_a_dense_graph_and_keep_its_components(spark):
+    clique = spark.range(100 * 100, numPartitions=1).selectExpr("id DIV 100 AS key_a", "id % 100 AS key_b")
+    pairs = spark.range(1000, 3000, 2, numPartitions=1).selectExpr("id", "id + 1")
+    thinned = spanning_edges(clique.union(pairs), task_edges=500)
+    assert thinned.count() == 100 + 2000
+    assert sorted(Counter(values(connected_components(thinned), "component")).values()) == [2] * 1000 + [100]
+
+
 def test_mean_vectors_when_a_key_spans_arrow_batches(spark):
     rows = spark.range(300).selectExpr("nullif(IF(id % 2 = 0, 0, id % 9), 8) AS key", "array(double(id), 1D) AS v")
     expected = rows.where("key IS NOT NULL").groupBy("key").agg(F.expr("array(avg(v[0]), 1D) AS mean"), F.count("*"))

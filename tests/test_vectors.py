@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.functions import vectors
-from broadsheet.operators import neighbours, recommendations
+from broadsheet.operators import neighbours, radius, recommendations
 from broadsheet.operators.search import searchable_vectors
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.plans import readers, search
@@ -71,7 +71,7 @@ def test_usable_vectors(spark):
 def test_exact_search_whichever_side_is_small(spark, probe_count, member_count):
     rng = np.random.default_rng(5)
     points = [vector(*rng.normal(size=6)) for _ in range(member_count)]
-    members = {f"m{n:02d}": points[n] if n % 3 else [x * (n + 1) for x in points[0]] for n in range(member_count)}
+    members = {f"m{n:02d}": points[n] if n % 3 else [x * (n % 2 + 1) for x in points[0]] for n in range(member_count)}
     probes = [(points[n % 4] if n % 2 else vector(*rng.normal(size=6)), 1 + n * n % 200) for n in range(probe_count)]
     member_rows, probe_rows = tables(spark, members, [(points[0], 3), *probes])
     candidates = neighbours.match(probe_rows, member_rows, block_vectors=20)
@@ -90,6 +90,24 @@ def test_distances_between_nearly_equal_vectors_keep_their_digits(spark):
     assert values(found, "rank", "member", "score") == [(1, "b", 0.0), (2, "a", pytest.approx(-3e-9, rel=1e-6))]
 
 
+@pytest.mark.parametrize("by_angle", [False, True], ids=["distance", "angle"])
+def test_projections_lose_no_match_within_the_limit(spark, by_angle):
+    rng = np.random.default_rng(8)
+    stories = unit(rng.normal(size=(90, 768))) * rng.choice([1, 1, 30], size=(90, 1))
+    points = [list(stories[n % 90] + unit(rng.normal(size=768)) * rng.uniform(0.1, 0.7)) for n in range(240)]
+    members = {**{f"m{n}": point for n, point in enumerate(points[:120])}, "edge": vector(0.8, 0.6)}
+    probes = [(point, 1000) for point in (*points[120:], vector(1), vector(0.8, 0.1))]
+    member_rows, probe_rows = tables(spark, members, probes)
+    if by_angle:
+        found = radius.match_within_angle(probe_rows, member_rows, 0.8, block_vectors=20)
+        in_range = unit([point for point, _ in probes]) @ unit(list(members.values())).T >= 0.8 - 1e-12
+    else:
+        found = radius.match_within_distance(probe_rows, member_rows, 0.5, block_vectors=20)
+        in_range = np.array([[math.dist(p, m) <= 0.5 + 1e-12 for m in members.values()] for p, _ in probes])
+    assert 20 < in_range.sum() < 150 and in_range[:, -1].any()
+    assert values(found, "probe", "member") == sorted((p, list(members)[m]) for p, m in np.argwhere(in_range))
+
+
 @pytest.fixture(scope="module")
 def indexed(spark, tmp_path_factory):
     """Vectors without any stories, of which a third are copies of one."""
