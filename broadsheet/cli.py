@@ -15,6 +15,7 @@ from broadsheet.jobs import chain, clean, cluster, embed, index, ingest, maintai
 from broadsheet.plans import cleaning, crawling, duplicates, embeddings, readers, search, storage, topics, trends
 from broadsheet.session import build_session
 from broadsheet.sources.tables import Table
+from broadsheet.workspace import discard_scratch
 
 _QUERY_MODULES = (crawling, cleaning, duplicates, embeddings, topics, trends, search, readers, storage)
 
@@ -126,11 +127,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and print the job's report, if it makes one."""
+    """Run one command, in a session of its own unless given one, and print the job's report if it makes one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    report = _call(options.job, {**vars(options), "spark": spark or build_session(f"broadsheet {options.command}")})
-    if isinstance(report, DataFrame):
-        report.show(100, truncate=60)
-    elif report is not None:
-        print(report)
+    session = spark or build_session(f"broadsheet {options.command}")
+    try:
+        report = _call(options.job, {**vars(options), "spark": session})
+        if isinstance(report, DataFrame):
+            report.show(100, truncate=60)
+        elif report is not None:
+            print(report)
+    finally:
+        if spark is None:
+            discard_scratch(session)
+            session.stop()

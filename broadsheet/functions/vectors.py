@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from broadsheet.schemas import EMBEDDING_DIMENSIONS
 
@@ -56,10 +56,15 @@ def distance(left: Column | str, right: Column | str) -> Column:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more non-null Arrow lists of equal length as the rows of a matrix."""
+    """One or more non-null vectors of equal length, as Arrow lists or packed, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else pa.concat_arrays(vectors.chunks)
+    if pa.types.is_list(vectors.type):
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    vectors = vectors.cast(pa.binary())
+    _, offsets, content = vectors.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[vectors.offset, vectors.offset + len(vectors)]]
+    return np.frombuffer(content[start:end], np.float64).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -68,6 +73,22 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as the bytes of their doubles.
+
+    Spark converts an array element by element but copies bytes in one go, so vectors that pass through several
+    steps travel in this form.
+    """
+    content = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
+    return pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, content]).cast(pa.binary())
+
+
+@F.arrow_udf(BinaryType())
+def pack(vectors: pa.Array) -> pa.Array:
+    """A column of non-null vectors in packed form."""
+    return packed(to_matrix(vectors))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; rows of zeros stay."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import from_matrix, to_matrix
+from broadsheet.functions.vectors import from_matrix, packed, to_matrix
 
 
 def mean_vectors(rows: DataFrame, key: str, vector: str = "embedding") -> DataFrame:
@@ -19,7 +19,7 @@ def mean_vectors(rows: DataFrame, key: str, vector: str = "embedding") -> DataFr
     """
     kind = dict(rows.dtypes)[key]
     single = rows.where(F.col(key).isNotNull()).select(key, vector, F.lit(1).cast("bigint")).toDF("key", "sum", "count")
-    partial = single.mapInArrow(_add_up, f"key {kind}, sum array<double>, count bigint")
+    partial = single.mapInArrow(_add_up, f"key {kind}, sum binary, count bigint")
     in_order = partial.repartition("key").sortWithinPartitions("key")
     return in_order.mapInArrow(_average, f"key {kind}, mean array<double>, count bigint").withColumnRenamed("key", key)
 
@@ -33,7 +33,7 @@ def _sums_by_key(batch: pa.RecordBatch) -> pa.RecordBatch:
     vectors = to_matrix(batch["sum"])
     sums = np.stack([vectors[rows].sum(axis=0) for rows in np.split(order, starts[1:])])
     counts = np.add.reduceat(batch["count"].to_numpy()[order], starts)
-    return pa.record_batch({"key": keys.dictionary, "sum": from_matrix(sums), "count": counts})
+    return pa.record_batch({"key": keys.dictionary, "sum": packed(sums), "count": counts})
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

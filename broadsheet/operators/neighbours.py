@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import to_matrix, unit_rows
+from broadsheet.functions.vectors import packed, to_matrix, unit_rows
 from broadsheet.operators.joins import has_at_most, tile
 from broadsheet.operators.ranking import best_first
+from broadsheet.schemas import ddl
 
 # As 768 doubles each, this many vectors take 48 MiB: the most that is broadcast, or held per side by a task.
 BLOCK_VECTORS = 8192
@@ -165,6 +166,19 @@ def scan(
     return passing.mapInArrow(match_batches, schema)
 
 
+def with_description(rows: DataFrame, describe: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
+    """Pack each ``vector`` and add the columns, declared in ``schema``, that ``describe`` makes of their matrix."""
+    others = {name: kind for name, kind in rows.dtypes if name != "vector"}
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            kept = {name: batch[name] for name in others}
+            yield pa.record_batch({**kept, "vector": packed(vectors), **describe(vectors)})
+
+    return rows.mapInArrow(extend, f"{ddl(others)}, vector binary, {schema}")
+
+
 def ranked(candidates: DataFrame, limit: int | None = None) -> DataFrame:
     """Rank each probe's candidates from 1, as far as ``limit`` or else as far as the probe's own depth."""
     place = F.row_number().over(Window.partitionBy("probe").orderBy(best_first("score"), "member"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import from_matrix, to_matrix, unit_rows
+from broadsheet.functions.vectors import from_matrix, unit_rows
 from broadsheet.operators import neighbours
 from broadsheet.operators.joins import has_at_most
 from broadsheet.operators.neighbours import BLOCK_VECTORS
@@ -68,13 +68,10 @@ def _match(
 def _projected(rows: DataFrame, codebook: Codebook, by_direction: bool) -> DataFrame:
     """Add each vector's projection as ``code``, that projection's squared length, and the vector's ``cell``."""
 
-    @F.arrow_udf("code array<float>, square double, cell bigint")
-    def project(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        codes = (unit_rows(matrix) if by_direction else matrix) @ codebook.basis
+    def describe(vectors: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+        codes = (unit_rows(vectors) if by_direction else vectors) @ codebook.basis
         cells = (codes @ codebook.centres.T).argmax(axis=1)
         codes = codes[:, -PROJECTED_DIMENSIONS:]
-        columns = from_matrix(codes.astype(np.float32)), np.square(codes).sum(axis=1), cells
-        return pa.StructArray.from_arrays(columns, ["code", "square", "cell"])
+        return {"code": from_matrix(codes.astype(np.float32)), "square": np.square(codes).sum(axis=1), "cell": cells}
 
-    return rows.withColumn("projected", project.asNondeterministic()("vector")).select(*rows.columns, "projected.*")
+    return neighbours.with_description(rows, describe, "code array<float>, square double, cell bigint")

@@ -42,7 +42,8 @@ def _histories(reads: DataFrame) -> DataFrame:
 
 def _interests(histories: DataFrame, articles: DataFrame) -> DataFrame:
     """Per reader, the ``mean`` and ``count`` of the usable embeddings among the articles read."""
-    read = tiled_join(histories, searchable_vectors(articles), "member", ("user_id", "member"))
+    members = searchable_vectors(articles).withColumn("vector", vectors.pack("vector"))
+    read = tiled_join(histories, members, "member", ("user_id", "member"))
     return mean_vectors(read, "user_id", "vector")
 
 

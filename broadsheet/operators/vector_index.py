@@ -30,7 +30,7 @@ TARGET_RECALL = 0.96
 MAX_CELLS = 2048
 MAX_TRAINING_VECTORS = 32_768
 
-_ENTRIES = "cell bigint, member string, code array<float>, vector array<double>"
+_ENTRIES = "cell bigint, member string, code array<float>, vector binary"
 _CODE_ENERGY = 0.99
 _TRAINING_PASSES = 8
 _TRAINING_PER_CELL = 48
@@ -195,15 +195,13 @@ def _calibrate(codebook: Codebook, entries: DataFrame, sample: np.ndarray, recal
 
 
 def _with_code(rows: DataFrame, codebook: Codebook) -> DataFrame:
-    """Add each vector's ``code`` and the ``cell`` of its nearest centre."""
+    """Pack each ``vector``, and add its ``code`` and the ``cell`` of its nearest centre."""
 
-    @F.arrow_udf("code array<float>, cell bigint")
-    def file(vectors: pa.Array) -> pa.Array:
-        codes = codebook.encode(to_matrix(vectors))
-        cells = (codes @ codebook.centres.T).argmax(axis=1)
-        return pa.StructArray.from_arrays([from_matrix(codes), pa.array(cells)], ["code", "cell"])
+    def describe(vectors: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+        codes = codebook.encode(vectors)
+        return {"code": from_matrix(codes), "cell": (codes @ codebook.centres.T).argmax(axis=1)}
 
-    return rows.withColumn("filed", file.asNondeterministic()("vector")).select(*rows.columns, "filed.*")
+    return neighbours.with_description(rows, describe, "code array<float>, cell bigint")
 
 
 def _with_visits(probes: DataFrame, codebook: Codebook) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,63 +15,64 @@ class Extent(NamedTuple):
     bytes: int
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is one file rather than a folder."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.isFile(path)
 
 
 def extent(spark: SparkSession, location: str) -> Extent:
     """How much a file, or everything under a folder, amounts to."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     summary = system.getContentSummary(path)
     return Extent(summary.getFileCount(), summary.getLength())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations matching a glob pattern, in ascending order."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return len(system.globStatus(path) or ()) > 0
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     system.mkdirs(path)
 
 
 def modified(spark: SparkSession, location: str) -> int:
     """A file's modification time in epoch milliseconds."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.getFileStatus(path).getModificationTime()
 
 
 def set_modified(spark: SparkSession, location: str, epoch_ms: int) -> None:
     """Set a file's modification time."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     system.setTimes(path, epoch_ms, -1)
 
 
 def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
     """Write a new small file; an existing one is an error."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.create(path, False)
     try:
         stream.write(content)
@@ -80,7 +82,7 @@ def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
 
 def read(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes())

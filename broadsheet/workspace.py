@@ -12,9 +12,12 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.session import is_single_machine
+from broadsheet.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_scratch: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
@@ -34,8 +37,17 @@ def _own_temporary_folder() -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in the shared folder, which lasts until ``discard_scratch``."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _own_scratch.append(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this run has made; results that still read from them become unusable."""
+    while _own_scratch:
+        system, path = files.resolve(spark, _own_scratch.pop())
+        system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
