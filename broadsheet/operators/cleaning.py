@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions import text
 from broadsheet.operators.barriers import with_column_once
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize_columns
 
 MIN_CONTENT_LENGTH = 100
 MAX_CONTENT_LENGTH = 50_000
@@ -44,7 +44,7 @@ def judge_archive(
         .when(length > max_length, "too_long")
         .when(F.col("title").rlike(BLOCKED_TITLE), "blocked_title")
     )
-    cleaned = materialize(clean_articles(messages).withColumn("verdict", fault).dropDuplicates(["message_id"]))
+    cleaned = materialize_columns(clean_articles(messages).withColumn("verdict", fault).dropDuplicates(["message_id"]))
     firsts = cleaned.where("verdict IS NULL").groupBy("id").agg(F.min("message_id").alias("message_id"))
     judged = cleaned.join(firsts.selectExpr("message_id", "'accepted' AS passed"), "message_id", "left")
     return judged.withColumn("verdict", F.expr("coalesce(verdict, passed, 'repeat')")).drop("passed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
@@ -17,7 +18,8 @@ from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.terms import article_words
 from broadsheet.workspace import materialize
 
-ALGORITHMS = {"bisecting-kmeans": BisectingKMeans, "kmeans": KMeans}
+# The row solver, because the block solver of k-means fails when there are fewer distinct points than clusters.
+ALGORITHMS = {"bisecting-kmeans": BisectingKMeans, "kmeans": functools.partial(KMeans, solver="row")}
 DEFAULT_ALGORITHM = "bisecting-kmeans"
 SEED = 42
 RECENT_HOURS = 24

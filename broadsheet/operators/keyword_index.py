@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import TEXT_FIELDS, ddl
 from broadsheet.sources.tables import Versions
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_columns
 
 # A posting repeats its article's filter columns, so that a search never has to join the articles.
 _LAYOUTS = {
@@ -32,6 +33,11 @@ _LAYOUTS = {
 }
 
 
+def term_in(terms: Collection[str]) -> str:
+    """An SQL condition on ``term``. Terms are runs of letters and digits, so they can be quoted as they are."""
+    return "term IN ('" + "', '".join(sorted(terms)) + "')"
+
+
 @dataclass(frozen=True)
 class KeywordIndex:
     """``postings`` per field, term and article; document counts in ``terms``; sizes and mean lengths in ``fields``."""
@@ -41,13 +47,18 @@ class KeywordIndex:
     fields: DataFrame
 
     @classmethod
-    def of(cls, articles: DataFrame) -> KeywordIndex:
-        """Index articles with unique ids for the present run. Texts are tokenised once and are not shuffled."""
+    def of(cls, articles: DataFrame, only_terms: Collection[str] | None = None) -> KeywordIndex:
+        """Index articles with unique ids for the present run. Texts are tokenised once and are not shuffled.
+
+        With ``only_terms`` the other terms get no postings, though they still count towards the fields' lengths.
+        """
         texts = ", ".join(f"struct('{name}' AS field, {name} AS text)" for name in TEXT_FIELDS)
         fields = articles.selectExpr("id", "source", "category", f"inline(array({texts}))").where("text IS NOT NULL")
-        fields = with_column_once(fields, "tokens", F.sort_array(search_tokens("text"))).where("size(tokens) > 0")
-        counted = {"runs": term_counts("tokens"), "field_length": F.size("tokens").cast("bigint")}
-        fields = materialize(fields.withColumns(counted).drop("text", "tokens"))
+        fields = with_column_once(fields, "tokens", search_tokens("text")).where("size(tokens) > 0")
+        kept = F.col("tokens") if only_terms is None else F.expr(f"filter(tokens, term -> {term_in(only_terms)})")
+        counted = {"runs": term_counts("kept"), "field_length": F.size("tokens").cast("bigint")}
+        fields = fields.withColumn("kept", F.sort_array(kept)).withColumns(counted)
+        fields = materialize_columns(fields.drop("text", "tokens", "kept"))
         postings = fields.select("*", F.inline("runs")).select(*_LAYOUTS["postings"])
         totals = fields.selectExpr("field", "1L AS article_count", "field_length AS token_count")
         return cls(postings, _document_counts(postings), _field_totals(totals))

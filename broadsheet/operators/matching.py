@@ -18,7 +18,7 @@ from broadsheet.functions.times import period_of
 from broadsheet.operators.components import connected_components, with_component
 from broadsheet.operators.joins import PAIR_TILE_ROWS, broadcast_if_small, estimated_parts, lookup, tiled_join
 from broadsheet.operators.ranking import top_per_group
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_columns
 
 _PIVOTS = 8
 _LONG_SET = 24
@@ -138,7 +138,7 @@ def word_set_matcher(sets: DataFrame, threshold: float, within_ms: int | None =
     parity = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(shiftrightunsigned(hash, 58))))"
     hashed = hashed.withColumn("sketch", F.expr(f"struct(bigint(size(hashes)) AS size, {parity} AS bits)"))
     if ratio >= _PARTITION_FROM:
-        sets = materialize(hashed.withColumn("hashes", partition_signatures(F.col("hashes"), ratio)))
+        sets = materialize_columns(hashed.withColumn("hashes", partition_signatures(F.col("hashes"), ratio)))
         signatures = sets.withColumn("signature", F.explode("hashes"))
     else:
         sets = materialize(hashed)

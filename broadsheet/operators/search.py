@@ -14,7 +14,7 @@ from broadsheet.functions.text import search_tokens
 from broadsheet.operators import neighbours
 from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import broadcast_if_small
-from broadsheet.operators.keyword_index import KeywordIndex
+from broadsheet.operators.keyword_index import KeywordIndex, term_in
 from broadsheet.operators.ranking import best_first
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.session import shuffle_partitions
@@ -72,34 +72,49 @@ def similar_terms(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     return measured.where(F.col("edits") <= spelling.allowed_edits(F.length("token")))
 
 
+def _few_terms(rows: DataFrame, column: str) -> set[str] | None:
+    """The values of a column, or None if they are too many to be written into a filter."""
+    found = rows.select(column).take(_MAX_PUSHED_TERMS + 1)
+    return {row[0] for row in found} if len(found) <= _MAX_PUSHED_TERMS else None
+
+
+def _narrowed(index: KeywordIndex, wanted: DataFrame) -> KeywordIndex:
+    """The index for the wanted terms only. A short list of them becomes a filter that reaches the Parquet scan."""
+    terms = _few_terms(wanted, "term")
+    if terms is not None:
+        return KeywordIndex(index.postings.where(term_in(terms)), index.terms.where(term_in(terms)), index.fields)
+    listed = broadcast_if_small(wanted.select("term"))
+    postings, counts = (part.join(listed, "term", "left_semi") for part in (index.postings, index.terms))
+    return KeywordIndex(postings, counts, index.fields)
+
+
+def index_for_exact_search(requests: DataFrame, articles: DataFrame) -> KeywordIndex:
+    """An index for one batch of searches without fuzziness, which needs postings for their own tokens only."""
+    return KeywordIndex.of(articles, _few_terms(query_tokens(requests), "token"))
+
+
 def expand_terms(requests: DataFrame, index: KeywordIndex) -> DataFrame:
     """The terms each query token may stand for, with the number of articles that hold them in any field."""
     expansions = materialize(similar_terms(query_tokens(requests), index.terms))
-    counts = _postings_of(index, expansions).groupBy("term").agg(F.count_distinct("id").alias("document_count"))
+    counts = _narrowed(index, expansions).postings.groupBy("term").agg(F.count_distinct("id").alias("document_count"))
     return expansions.join(counts, "term").select("token", "term", "edits", "document_count")
 
 
 def _wanted_terms(requests: DataFrame, index: KeywordIndex, fuzzy: bool) -> DataFrame:
-    """Per request, token, field and term: the part of BM25 that does not depend on the article, as ``weight``."""
+    """One row per request, token and ``term`` that it stands for, with their ``closeness`` from 0 to 1."""
     filters = [F.nullif(F.col(name), F.lit("")).alias(f"only_{name}") for name in FILTERS]
     tokens = query_tokens(requests).select("request_id", "depth", "token", *filters)
-    if fuzzy:
-        closeness = F.expr("1 - edits / least(length(token), length(term))")
-        wanted = tokens.join(similar_terms(tokens, index.terms), "token").withColumn("closeness", closeness)
-    else:
-        wanted = tokens.withColumns({"term": F.col("token"), "closeness": F.lit(1.0)})
-    known = wanted.join(index.terms, "term").join(index.fields, "field")
-    rarity = F.expr("ln(1 + (article_count - document_count + 0.5D) / (document_count + 0.5D))")
-    return known.select(*tokens.columns, "field", "term", "mean_length", (F.col("closeness") * rarity).alias("weight"))
+    if not fuzzy:
+        return tokens.withColumns({"term": F.col("token"), "closeness": F.lit(1.0)})
+    closeness = F.expr("1 - edits / least(length(token), length(term))")
+    return materialize(tokens.join(similar_terms(tokens, index.terms), "token").withColumn("closeness", closeness))
 
 
-def _postings_of(index: KeywordIndex, wanted: DataFrame) -> DataFrame:
-    """The postings of the wanted terms. A short list of terms becomes a filter that reaches the Parquet scan."""
-    terms = [row.term for row in wanted.select("term").take(_MAX_PUSHED_TERMS + 1)]
-    if len(terms) > _MAX_PUSHED_TERMS:
-        return index.postings.join(broadcast_if_small(wanted.select("term")), "term", "left_semi")
-    # Terms are runs of letters and digits, so they can be quoted as they are.
-    return index.postings.where("term IN ('" + "', '".join(sorted(set(terms))) + "')")
+def _with_weights(wanted: DataFrame, index: KeywordIndex) -> DataFrame:
+    """One row per field that holds a wanted term, with the part of BM25 that no article affects as ``weight``."""
+    known = wanted.join(index.terms, "term").join(index.fields, "field")
+    rarity = F.expr("ln(1 + (article_count - document_count + 0.5D) / (document_count + 0.5D))")
+    return known.select(*wanted.columns, "field", "mean_length", (F.col("closeness") * rarity).alias("weight"))
 
 
 def keyword_hits(requests: DataFrame, index: KeywordIndex, fuzzy: bool = False) -> DataFrame:
@@ -108,11 +123,12 @@ def keyword_hits(requests: DataFrame, index: KeywordIndex, fuzzy: bool = False)
     The postings are shuffled once, into shards of articles, before they meet the requests. All scoring then stays
     inside a shard, so neither a common word nor a broad request ends up in one task.
     """
-    wanted = materialize(_wanted_terms(requests, index, fuzzy))
+    wanted = _wanted_terms(requests, index, fuzzy)
+    index = _narrowed(index, wanted)
     tasks = shuffle_partitions(requests.sparkSession)
     shard = F.pmod(F.xxhash64("id"), F.lit(tasks * _SHARDS_PER_TASK))
-    postings = _postings_of(index, wanted).withColumn("shard", shard).repartition(tasks, "shard")
-    matches = postings.join(broadcast_if_small(wanted), ["field", "term"])
+    postings = index.postings.withColumn("shard", shard).repartition(tasks, "shard")
+    matches = postings.join(broadcast_if_small(materialize(_with_weights(wanted, index))), ["field", "term"])
     matches = matches.where(" AND ".join(f"(only_{name} IS NULL OR only_{name} = {name})" for name in FILTERS))
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("field_length") / F.col("mean_length"))
     gain = F.col("weight") * (BM25_K1 + 1) * F.col("term_count") / (F.col("term_count") + damping)

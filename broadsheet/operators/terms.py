@@ -9,7 +9,7 @@ from broadsheet.functions.text import term_counts, words
 from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.ranking import best_first, in_rank_order, top_per_group
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_columns
 
 LABEL_WORDS = 3
 LABEL_SEPARATOR = " | "
@@ -31,7 +31,7 @@ def _with_weight(counts: DataFrame, documents: Column) -> DataFrame:
 def weigh_article_terms(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The TF-IDF weight of every distinct word of every article, stop words left out."""
     worded = with_column_once(articles, "words", F.sort_array(article_words()))
-    counted = materialize(worded.select("id", term_counts("words").alias("runs")))
+    counted = materialize_columns(worded.select("id", term_counts("words").alias("runs")))
     counts = counted.select("id", F.inline("runs")).toDF("id", "word", "count").join(stop_words, "word", "left_anti")
     weighed = _with_weight(counts, articles.agg(F.count("*")).scalar())
     return weighed.selectExpr("id", "word AS term", "count AS term_count", "document_count", "weight")

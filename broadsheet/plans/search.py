@@ -25,9 +25,9 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyword_pages(spark: SparkSession, data_dir: str, fuzzy: bool) -> DataFrame:
-    paged = search.with_paging(_requests(spark, data_dir))
-    ranking = search.keyword_ranking(paged, KeywordIndex.of(_articles(spark, data_dir)), fuzzy)
-    return search.requested_page(ranking, paged)
+    paged, articles = search.with_paging(_requests(spark, data_dir)), _articles(spark, data_dir)
+    words = KeywordIndex.of(articles) if fuzzy else search.index_for_exact_search(paged, articles)
+    return search.requested_page(search.keyword_ranking(paged, words, fuzzy), paged)
 
 
 def _vector_pages(requests: DataFrame, articles: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def keyword_search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_result_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's number of keyword hits and of result pages."""
-    return search.result_totals(_requests(spark, data_dir), KeywordIndex.of(_articles(spark, data_dir)))
+    requests = _requests(spark, data_dir)
+    return search.result_totals(requests, search.index_for_exact_search(requests, _articles(spark, data_dir)))
 
 
 def fuzzy_term_expansion(spark: SparkSession, data_dir: str) -> DataFrame:

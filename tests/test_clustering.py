@@ -7,10 +7,22 @@ import pytest
 
 from broadsheet import schemas
 from broadsheet.jobs.cluster import cluster
-from broadsheet.operators.clustering import cluster_count
+from broadsheet.operators.clustering import ALGORITHMS, assign_clusters, cluster_count, embedding_features
 from broadsheet.plans import topics, topics_sql
 from broadsheet.sources.tables import Table
-from tests.support import DAY, NOW, NOW_MS, assert_matches_sql, deliver, records, stored, values, vector, write_tables
+from tests.support import (
+    DAY,
+    NOW,
+    NOW_MS,
+    assert_matches_sql,
+    deliver,
+    frame,
+    records,
+    stored,
+    values,
+    vector,
+    write_tables,
+)
 
 
 def recent_vectors(data_dir):
@@ -60,6 +72,16 @@ def test_kmeans(spark, data_dir):
     assert np.mean(own <= np.min(list(distances.values()), axis=0)) >= 0.95
 
 
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+@pytest.mark.parametrize("points", [[vector()] * 6, [vector(1), vector(0, 1)] * 3], ids=["one vector", "two vectors"])
+def test_fewer_distinct_vectors_than_clusters(spark, algorithm, points):
+    rows = [{"id": str(point[:2]), "message_id": n, "embedding": point} for n, point in enumerate(points)]
+    features = embedding_features(frame(spark, schemas.EMBEDDED_ARTICLE, rows))
+    assigned = values(assign_clusters(features, 4, algorithm), "id", "cluster_id")
+    assert len(assigned) == 6
+    assert len(set(assigned)) == len({label for _, label in assigned}) == len({row["id"] for row in rows})
+
+
 def test_fallback_groups_by_words_better_than_chance(spark, data_dir):
     stop_words = {row["word"] for row in stored(data_dir, "stop_words")}
     recent = {row["id"]: row for row in stored(data_dir, "cleaned_articles") if row["crawl_time"] > NOW_MS - DAY}
