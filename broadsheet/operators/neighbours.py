@@ -2,8 +2,9 @@
 
 *Probes* look for neighbours: ``probe`` (an id), ``vector``, ``depth`` (how many to find) and optionally ``floor``
 (the lowest score of interest). *Members* are looked at: ``member`` (an id) and ``vector``. If the probes have a
-``cell``, each looks only at the members of that cell. Scores are computed block by block as matrix products, and
-only each block's best leave the task, so the pairs themselves never become rows.
+``cell``, each looks only at the members of that cell. If the members have a ``family`` number, a block reports only
+one match per probe and family. Scores are computed block by block as matrix products, and only each block's best
+leave the task, so the pairs themselves never become rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from broadsheet.functions.vectors import packed, to_matrix, unit_rows
 from broadsheet.operators.joins import has_at_most, tile
@@ -58,23 +61,23 @@ def negated_distance(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return score
 
 
-def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> pa.Table:
-    """Each probe's ``depth`` best members at or above its floor, at nine decimals and with ties to the smaller id."""
-    rows, columns, values = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-    if len(probes) and len(members):
-        vectors, depths = to_matrix(probes["vector"]), probes["depth"].to_numpy()
-        members = _without_spare_copies(members.sort_by("member"), depths.max())
-        score, floors = metric(to_matrix(members["vector"])), probes["floor"].to_numpy().astype(vectors.dtype)
-        step = max(1, _SCORES_AT_ONCE // len(members))
-        for start in range(0, len(probes), step):
-            scores = score(vectors[start : start + step])
-            row, column = _select(scores, depths[start : start + step], floors[start : start + step])
-            rows.append(row + start)
-            columns.append(column)
-            values.append(scores[row, column])
-    seekers = {name: probes[name].take(np.concatenate(rows)) for name in ("probe", "depth")}
-    found = {name: members[name].take(np.concatenate(columns)) for name in ("cell", "member")}
-    return pa.table({**seekers, **found, "score": np.concatenate(values)})
+def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> Iterator[pa.Table]:
+    """Each probe's ``depth`` best members at or above its floor, for a bounded number of probes at a time."""
+    if not len(probes) or not len(members):
+        return
+    vectors, depths = to_matrix(probes["vector"]), probes["depth"].to_numpy()
+    members = _without_spare_copies(members.sort_by("member"), depths.max())
+    score, floors = metric(to_matrix(members["vector"])), probes["floor"].to_numpy().astype(vectors.dtype)
+    step = max(1, _SCORES_AT_ONCE // len(members))
+    for start in range(0, len(probes), step):
+        scores = score(vectors[start : start + step])
+        rows, columns = _select(scores, depths[start : start + step], floors[start : start + step])
+        if "family" in members.column_names:
+            _, firsts = np.unique(members["family"].to_numpy()[columns] * step + rows, return_index=True)
+            rows, columns = rows[firsts], columns[firsts]
+        seekers = {name: probes[name].take(start + rows) for name in ("probe", "depth")}
+        found = {name: members[name].take(columns) for name in ("cell", "member")}
+        yield pa.table({**seekers, **found, "score": scores[rows, columns].astype(np.float64)})
 
 
 def _without_spare_copies(members: pa.Table, depth: int) -> pa.Table:
@@ -89,6 +92,7 @@ def _without_spare_copies(members: pa.Table, depth: int) -> pa.Table:
 
 
 def _select(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each row's best scores, compared at nine decimals and with ties to the earlier column."""
     kept = scores >= floors[:, None]
     over = np.flatnonzero(np.count_nonzero(kept, axis=1) > depths)
     if len(over):
@@ -111,7 +115,7 @@ def _standard(probes: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFra
     cell = (F.col("cell") if "cell" in probes.columns else F.lit(0)).cast("bigint").alias("cell")
     floor = (F.col("floor") if "floor" in probes.columns else F.lit(-math.inf)).cast("double").alias("floor")
     probes = probes.where("depth > 0").select(cell, "probe", "vector", F.col("depth").cast("bigint"), floor)
-    members = members.select(cell, "member", "vector")
+    members = members.select(cell, *(name for name in ("member", "vector", "family") if name in members.columns))
     return probes, members, match_schema(probes, members)
 
 
@@ -129,7 +133,12 @@ def match_in_tiles(
     probes, members, keys = tile(probes, members, "cell", ("probe", "member"), block_vectors)
     own_names = {key: f"probe_{key}" for key in keys}
     tiles = probes.withColumnsRenamed(own_names).groupBy(*own_names.values()).cogroup(members.groupBy(*keys))
-    return tiles.applyInArrow(lambda left, right: _best_of_block(left, right, metric), schema)
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def match_tile(own_probes: pa.Table, own_members: pa.Table) -> pa.Table:
+        return pa.concat_tables(list(_best_of_block(own_probes, own_members, metric)) or [nothing])
+
+    return tiles.applyInArrow(match_tile, schema)
 
 
 def match(
@@ -161,7 +170,8 @@ def scan(
             for cell, rows in rows_by_cell(batch["cell"].to_numpy()).items():
                 if cell in block_rows:
                     sides = block.take(block_rows[cell]), pa.table(batch.take(rows))
-                    yield from _best_of_block(*(sides if holds_probes else reversed(sides)), metric).to_batches()
+                    for found in _best_of_block(*(sides if holds_probes else reversed(sides)), metric):
+                        yield from found.to_batches()
 
     return passing.mapInArrow(match_batches, schema)
 

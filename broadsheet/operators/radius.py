@@ -57,12 +57,13 @@ def _match(
     # |p - m|² <= r² is p·m - |m|²/2 >= (|p|² - r²)/2, which one extra dimension turns into a plain inner product.
     floor = (F.col("square") - radius**2) / 2 - _SLACK * (F.col("square") + radius**2)
     seeking = probes.select("probe", F.expr("array_append(code, 1F) AS vector"), floor.alias("floor"))
-    sought = members.selectExpr("member", "array_append(code, float(-square / 2)) AS vector")
+    sought = members.selectExpr("member", "cell AS family", "array_append(code, float(-square / 2)) AS vector")
     seeking = seeking.withColumn("depth", F.lit(neighbours.UNLIMITED))
     maybe = neighbours.match(seeking, sought, neighbours.inner_product, _BLOCK_FACTOR * block_vectors)
     cells = materialize(maybe.drop("cell").join(members, "member").select("probe", "cell").distinct())
     visits = probes.drop("cell").join(cells.hint("merge"), "probe")
-    return neighbours.match_in_tiles(visits, members, metric, block_vectors)
+    # In a cell of near copies every pair is a match, so these tiles are kept short.
+    return neighbours.match_in_tiles(visits, members, metric, block_vectors // _BLOCK_FACTOR)
 
 
 def _projected(rows: DataFrame, codebook: Codebook, by_direction: bool) -> DataFrame:
