@@ -7,11 +7,12 @@ import functools
 import shutil
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.session import is_single_machine
+from broadsheet.session import is_single_machine, temporary_settings
 from broadsheet.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -59,8 +60,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows of which most later steps read only a few columns."""
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions free their shuffle files as they end, instead of at some later garbage collection."""
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def materialize_columns(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Like ``materialize``, but as Parquet: for bulky rows, or wide ones of which later steps read a few columns."""
     folder = scratch_folder(rows.sparkSession, "columns")
-    rows.write.parquet(folder)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize_columns``, but bucketed, so that later joins on ``key`` leave these rows where they are."""
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    with releasing_shuffles(spark):
+        writer = rows.write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, format="parquet", path=files.qualified(spark, scratch_folder(spark, "buckets")))
+    stored = spark.table(name)
+    # Only the catalog entry goes; the resolved plan keeps the files and their bucketing.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
