@@ -26,12 +26,13 @@ from broadsheet.functions.workers import per_worker
 from broadsheet.llm import arrays
 from broadsheet.llm.corpus import matches, private_name, whole_text
 from broadsheet.llm.vocabularies import byte_alphabet, read_vocabulary
-from broadsheet.workspace import materialize_buckets
+from broadsheet.workspace import materialize, materialize_buckets
 
 BLOCK_WORDS = 6_000_000
 TEXT_BYTES_PER_SHARD = 16 << 20
 
 _MAX_BUCKETS = 100_000
+_IDS_PER_ROW = 8
 _WORDS_AT_ONCE = 8192
 _POSITIONS_AT_ONCE = 1 << 17
 _BLOCK_SCHEMA = "block long, doc_ids array<long>, layout binary, requests array<struct<shard: int, words: binary>>"
@@ -191,14 +192,27 @@ def decode(encoded: DataFrame, bpe: ByteLevelBpe, ids: str = "ids", keep_ids: bo
     text = private_name(encoded, "text")
     whole = encoded.withColumn(text, F.lit(True)).select(F.struct("*").alias("row"), F.col(ids).alias("ids"))
     whole = whole if keep_ids else whole.withColumn("row", F.col("row").dropFields(ids))
-    tokens = whole.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(bpe.pieces())), "id", "left")
-    pieces = joined.selectExpr("if(coalesce(position, 0) = 0, row, NULL) AS row", "piece")
+    pieces = _join_pieces(whole, F.broadcast(materialize(encoded.sparkSession.createDataFrame(bpe.pieces()))))
     schema = pieces.select("row", F.col("piece").cast("string").alias("text")).schema
     spelled = pieces.mapInArrow(_concatenate, schema).select(F.col("row").withField(text, F.col("text")).alias("row"))
     return spelled.select("row.*").withColumn("text", F.col(text)).drop(text)
 
 
+def _join_pieces(whole: DataFrame, table: DataFrame) -> DataFrame:
+    """A ``piece`` of text for each run of a few ``ids``, in order; only a row's first run carries the ``row``.
+
+    A row costs far more than a lookup, so the ids of a run stand side by side and each is joined to the table.
+    """
+    places = range(_IDS_PER_ROW)
+    starts = f"explode(sequence(0, greatest(array_size(ids) - 1, 0), {_IDS_PER_ROW})) AS start"
+    runs = whole.selectExpr("*", starts).selectExpr(
+        "if(start = 0, row, NULL) AS row", *(f"get(ids, start + {place}) AS id_{place}" for place in places)
+    )
+    for place in places:
+        runs = runs.join(table.toDF(f"id_{place}", f"piece_{place}"), f"id_{place}", "left")
+    return runs.select("row", F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places)).alias("piece"))
+
+
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the pieces from each non-null ``row`` up to the next into that row's text."""
 
