@@ -45,6 +45,8 @@ JOBS = (
     ingest.archive,
     clean.clean,
     clean.backfill,
+    clean.build_profiles,
+    clean.detect_languages,
     clean.publish,
     clean.suppress_repeats,
     clean.drop_near_duplicates,
@@ -54,6 +56,8 @@ JOBS = (
     embed.reembed,
     cluster.cluster,
     cluster.summarize,
+    cluster.build_topic_index,
+    cluster.assign_topics,
     cluster.attach_topics,
     trending.trending,
     trending.trending_stream,
@@ -67,14 +71,18 @@ JOBS = (
     index.build_keyword_index,
     index.update_keyword_index,
     index.build_vector_index,
+    index.synchronize_indexes,
+    index.upkeep,
     serve.search,
     serve.relate,
     serve.track_reading,
     serve.recommend,
     maintain.load_table,
     maintain.expire,
+    maintain.expire_logs,
     maintain.list_superseded,
     chain.run_chain,
+    chain.rebuild_search,
     query,
 )
 

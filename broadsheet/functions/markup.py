@@ -22,6 +22,8 @@ _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u"
 _SCOPES = frozenset("button caption object table td template th".split())
 _ITEM_SCOPES = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
 
+_STEP = re.compile(r"(\*|[a-zA-Z][\w-]*)?([.#][\w-]+)*")
+
 # Start tags that end an open element: the elements they end, and those beyond which they do not look.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _SCOPES),
@@ -35,6 +37,14 @@ _IMPLIED_ENDS = {
 }
 
 
+def parse_selector(selector: str) -> list[list[list[str]]]:
+    """A selector's chains, each step as its tag and its marks. Other CSS is an error, since it would match nothing."""
+    chains = [chain.split() for chain in selector.split(",") if chain.strip()]
+    if not all(_STEP.fullmatch(step) for chain in chains for step in chain):
+        raise ValueError(f"The selector {selector!r} is not made of tag, tag.class and tag#id alone.")
+    return [[[tag.lower(), *marks] for tag, *marks in (re.split(r"(?=[.#])", step) for step in chain)] for chain in chains]
+
+
 @dataclass
 class _Element:
     tag: str
@@ -59,13 +69,17 @@ class _Element:
 
 
 class Page(HTMLParser):
-    """A parsed page. As in a browser, omitted end tags are implied, and scripts and comments hold no elements."""
+    """A parsed page. As in a browser, omitted end tags are implied and misnested ones are mended.
+
+    Scripts, comments, templates and text areas hold no elements.
+    """
 
     def __init__(self, html: str):
         super().__init__()
         self._elements: list[_Element] = []
         self._open: list[_Element] = []
         self._text: list[str] = []
+        self._inert: list[str] = []
         self.feed(html)
         self.close()
 
@@ -75,8 +89,7 @@ class Page(HTMLParser):
         A selector is a comma-separated list of chains of descendants, each written ``tag``, ``tag.class`` or
         ``tag#id``. A meta element's ``name`` or ``property`` serves as its id.
         """
-        chains = [[re.split(r"(?=[.#])", step) for step in chain.split()] for chain in selector.split(",")]
-        chains = [[[tag.lower(), *marks] for tag, *marks in chain] for chain in chains if chain]
+        chains = parse_selector(selector)
         tags = {chain[-1][0] for chain in chains}
         return [
             element.attributes.get(attribute) if attribute else self._text_of(element)
@@ -86,6 +99,11 @@ class Page(HTMLParser):
         ]
 
     def handle_starttag(self, tag, attrs):
+        if self._inert:
+            self._inert += [tag] if tag == self._inert[-1] == "template" else []
+            return
+        if tag in ("template", "textarea"):
+            self._inert.append(tag)
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
@@ -107,19 +125,33 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if self._inert[-1:] == [tag]:
+            self._inert.pop()
+        if self._inert:
+            return
         if tag == "br":
             self._text.append(" ")
         elif tag in ("table", "tbody", "tfoot", "thead", "tr"):
             self._end({tag}, {"table"})
-        elif tag in _BLOCKS or tag in _SCOPES or tag in _FORMATTING:
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag in _BLOCKS or tag in _SCOPES:
             self._end(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPES)
         elif tag not in ("body", "html"):
             self._end({tag}, _BLOCKS | _SCOPES)
 
     def handle_data(self, data):
-        if not self._open or self._open[-1].tag not in ("script", "style"):
+        if not self._open or self._open[-1].tag not in ("script", "style", "template"):
             self._text.append(data)
 
+    def _end_formatting(self, tag: str) -> None:
+        """End an inline element. Blocks that began inside it stay open, and move out of it."""
+        before = list(self._open)
+        self._end({tag}, _SCOPES)
+        for block in (element for element in before[len(self._open) :] if element.tag in _BLOCKS):
+            block.parent, block.text_end = self._open[-1] if self._open else None, None
+            self._open.append(block)
+
     def _end(self, tags, limits) -> None:
         """End the innermost open element among ``tags``, with all inside it, unless one of ``limits`` is nearer."""
         for depth in range(len(self._open) - 1, -1, -1):

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import uuid
 import zlib
-from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 import regex
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
 from broadsheet.functions.text import fold
+from broadsheet.functions.vectors import is_usable, to_matrix
 from broadsheet.schemas import EMBEDDING_DIMENSIONS
 
 DEFAULT_MODEL = "hashed-words-768"
+# In single precision, this many word vectors take 300 MiB.
+MAX_WORD_VECTORS = 102_400
+
+_WORD = r"[\p{L}\p{N}]+"
 
 Encoder = Callable[[list[str]], np.ndarray]
 
 
 class EmbeddingModel(Protocol):
-    """A picklable description of a model. ``load`` runs once per task; its encoder maps texts to rows of numbers."""
+    """A picklable description of a model, whose encoder maps texts to rows of numbers.
+
+    ``load`` runs once per Python worker for all descriptions with the same ``repr``.
+    """
 
     name: str
 
@@ -29,6 +40,16 @@ class EmbeddingModel(Protocol):
         """Prepare the model in the current process."""
 
 
+def _word_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unaccented words of some texts, and how often each text holds each."""
+    joined = fold("".join(f"{text.replace(chr(10), ' ')}\n" for text in texts))
+    tokens = np.array(regex.findall(f"{_WORD}|\n", joined), dtype=object)
+    is_end = tokens == "\n"
+    columns, words = pd.factorize(tokens[~is_end])
+    cells = np.cumsum(is_end)[~is_end] * len(words) + columns
+    return words, np.bincount(cells, minlength=len(texts) * len(words)).reshape(len(texts), len(words))
+
+
 @dataclass(frozen=True)
 class HashedWords:
     """Signed feature hashing of unaccented words (Weinberger et al. 2009): needs no files, but knows no synonyms."""
@@ -37,22 +58,51 @@ class HashedWords:
 
     def load(self) -> Encoder:
         """An encoder that gives every text with a visible character a vector other than zero."""
-        word = regex.compile(r"[\p{L}\p{N}]+")
 
         def encode(texts: list[str]) -> np.ndarray:
+            words, counts = _word_counts(texts)
+            rows, columns = np.nonzero(counts)
+            hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64)[columns]
+            weights = np.where(hashes & 1, 1, -1) * (1 + np.log(counts[rows, columns]))
             matrix = np.zeros((len(texts), EMBEDDING_DIMENSIONS))
-            for row, text in zip(matrix, texts):
-                counts = Counter(word.findall(fold(text)) or text.split())
-                hashes = np.array([zlib.crc32(token.encode()) for token in counts], dtype=np.int64)
-                weights = 1 + np.log(list(counts.values()))
-                slots = (hashes >> 1) % EMBEDDING_DIMENSIONS
-                signed = np.bincount(slots, np.where(hashes & 1, weights, -weights), EMBEDDING_DIMENSIONS)
-                row[:] = signed if signed.any() else np.bincount(slots, weights, EMBEDDING_DIMENSIONS)
+            np.add.at(matrix, (rows, (hashes >> 1) % EMBEDDING_DIMENSIONS), weights)
+            matrix[~matrix.any(axis=1), 0] = 1
             return matrix
 
         return encode
 
 
+@dataclass(frozen=True)
+class WordVectors:
+    """A pretrained table of word vectors. A text's vector is the sum of its known words', repeats included."""
+
+    name: str
+    table: Broadcast = field(repr=False)
+    edition: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @classmethod
+    def of(cls, words: DataFrame, name: str = "word-vectors") -> WordVectors:
+        """The model of a table of unaccented ``token`` and ``embedding``; words without a usable one are unknown."""
+        usable = words.where(is_usable("embedding")).where("token IS NOT NULL")
+        if usable.count() > MAX_WORD_VECTORS:
+            raise ValueError(f"A model of over {MAX_WORD_VECTORS} words is too large to broadcast; export it to ONNX.")
+        table = usable.selectExpr("token", "CAST(embedding AS array<float>) AS embedding").toArrow()
+        return cls(name, words.sparkSession.sparkContext.broadcast(table))
+
+    def load(self) -> Encoder:
+        """An encoder that gives a text without known words the zero vector."""
+        table = self.table.value
+        known = pd.Index(table["token"].to_pylist(), dtype=object)
+        matrix = to_matrix(table["embedding"]) if len(table) else np.empty((0, EMBEDDING_DIMENSIONS))
+
+        def encode(texts: list[str]) -> np.ndarray:
+            words, counts = _word_counts(texts)
+            places = known.get_indexer(words)
+            return counts[:, places >= 0].astype(np.float64) @ matrix[places[places >= 0]]
+
+        return encode
+
+
 @dataclass(frozen=True)
 class OnnxModel:
     """A transformer exported to ONNX. ``name`` is the file's path on the executors, beside its ``tokenizer.json``."""

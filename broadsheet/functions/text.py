@@ -45,7 +45,12 @@ _MARKS = regex.compile(r"\p{M}+")
 
 def _normalized(text: Column, method: str) -> Column:
     # Spark SQL has no Unicode normaliser, but Spark ships ICU. Calling it keeps the text out of Python.
-    return F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(False))
+    def normalize(value: Column) -> Column:
+        normalized = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), value, F.lit(False))
+        return F.when(value.isNotNull(), normalized)
+
+    # The array binds the text to a name, so that it is computed once for both the test and the call.
+    return F.transform(F.array(text), normalize)[0]
 
 
 def _replace_each(text: Column, replacements: dict[str, str]) -> Column:

@@ -1,4 +1,4 @@
-"""The whole chain in one run, from raw messages to the search table."""
+"""The whole chain in one run, from raw messages to the search table, and its last part for recovery."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from broadsheet.operators.documents import DOCUMENT, update_column
 from broadsheet.operators.topics import latest_topics
 from broadsheet.operators.trends import TRENDING_WINDOW
 from broadsheet.sources import catalog
+from broadsheet.sources.logs import open_log
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions
 
@@ -63,6 +64,32 @@ def run_chain(
         annotate(spark, clustered, at("trending_windows"), at("indexed_articles"))
 
 
+def rebuild_search(
+    spark: SparkSession,
+    cleaned_log: str,
+    embedding_log: str,
+    search_table: str,
+    rejected_table: str,
+    embed_checkpoint: str,
+    index_checkpoint: str,
+    model: str | EmbeddingModel = DEFAULT_MODEL,
+    batch_size: int | None = None,
+) -> dict[str, int]:
+    """Recover a search table from the cleaned log, by way of the embedding log, and count what each holds.
+
+    A stage with a new checkpoint reads its log from the start, and one with a used checkpoint resumes. Embedding
+    from the start again takes a new embedding log. Messages that were indexed before change nothing.
+    """
+    embedding = StreamOptions(embed_checkpoint, once=True, batch_size=batch_size)
+    embed.embed(spark, cleaned_log, embedding_log, embedding, from_log=True, model=model, omit_zero_vectors=True)
+    indexing = StreamOptions(index_checkpoint, once=True, batch_size=batch_size)
+    return {
+        "documents": index.index(spark, embedding_log, search_table, rejected_table, indexing),
+        "cleaned_messages": open_log(spark, cleaned_log).read().count(),
+        "embedding_messages": open_log(spark, embedding_log).read().count(),
+    }
+
+
 def annotate(spark: SparkSession, clustered_table: str, trending_table: str, search_table: str) -> None:
     """Give the search table's documents the topics of the latest clustering and those topics' best scores.
 
@@ -77,4 +104,4 @@ def annotate(spark: SparkSession, clustered_table: str, trending_table: str, sea
         with_topics = update_column(blank, latest_topics(clustered), "id", "cluster_id")
         return update_column(with_topics, scores, "cluster_id", "trending_score")
 
-    index.open_search_table(spark, search_table).rewrite(annotated)
+    index.open_search_table(spark, search_table).rewrite(annotated, time_ms=F.col("crawl_time"))

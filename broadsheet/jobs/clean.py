@@ -10,7 +10,7 @@ from broadsheet.functions.times import HOUR_MS
 from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import cleaning
 from broadsheet.operators.dedup import MAX_FINGERPRINT_DISTANCE
-from broadsheet.operators.language import LanguageProfiles, learn_languages, with_language
+from broadsheet.operators.language import LanguageProfiles, count_grams, learn_languages, load_profiles, with_language
 from broadsheet.operators.messages import encode_messages
 from broadsheet.sources.logs import open_log
 from broadsheet.sources.tables import Table
@@ -19,10 +19,28 @@ from broadsheet.streaming.runner import StreamOptions, Streams
 
 CLEAN_ROW = {"message_id": "bigint", **schemas.CLEAN_ARTICLE}
 
+_EXAMPLE = {"content": "string", "language": "string"}
+
 
 def _profiles(spark: SparkSession, language_examples: str) -> LanguageProfiles:
-    layout = {"content": "string", "language": "string"}
-    return learn_languages(Table(spark, language_examples, layout).read(spread=True))
+    table = Table(spark, language_examples)
+    if "gram" in (stored := table.read()).columns:
+        return load_profiles(stored)
+    return learn_languages(Table(spark, table.path, _EXAMPLE).read(spread=True))
+
+
+def build_profiles(spark: SparkSession, language_examples: str, profiles_table: str) -> None:
+    """Count the character grams of every language once and store them, replacing earlier profiles.
+
+    The jobs that take ``language_examples`` accept this table instead, and then need no labelled articles.
+    """
+    Table(spark, profiles_table).replace(count_grams(Table(spark, language_examples, _EXAMPLE).read(spread=True)))
+
+
+def detect_languages(spark: SparkSession, articles: str, language_examples: str, output: str) -> None:
+    """Store a table of articles with the ``language`` of each, by stored profiles or by labelled examples."""
+    rows = Table(spark, articles).read(spread=True)
+    Table(spark, output).replace(with_language(rows, _profiles(spark, language_examples)))
 
 
 def _finished(articles: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -42,16 +60,16 @@ def clean(
 ) -> None:
     """Validate, clean and deduplicate streamed raw messages into the clean table and an outgoing log.
 
-    ``language_examples`` is a table of ``content`` and ``language`` to learn the languages from. The log is fed
-    from the table, so each article is cleaned once and both outputs hold the same rows.
+    ``language_examples`` is a table of stored profiles, or of ``content`` and ``language`` to learn from. The log is
+    fed from the table, so each article is cleaned once and both outputs hold the same rows.
     """
     table = Table(spark, clean_table, CLEAN_ROW)
     with Streams(spark, stream) as streams:
         articles = cleaning.clean_articles(read_checked(streams, messages, quarantine, schemas.ARTICLE))
         publishable = articles.where(cleaning.has_publishable_length(min_length, max_length))
-        firsts = dedup.first_per_id(publishable, streams.shards())
+        firsts = dedup.first_per_id(publishable)
         streams.start("table", _finished(firsts, _profiles(spark, language_examples)), table)
-        streams.start_downstream("log", encode_messages(table.read_stream()), open_log(spark, outgoing))
+        streams.start_downstream("log", encode_messages(streams.follow(table)), open_log(spark, outgoing))
         streams.run()
 
 
@@ -76,9 +94,12 @@ def backfill(
     return judged.groupBy("verdict").count()
 
 
-def publish(spark: SparkSession, table: str, outgoing: str, key: str = "id") -> None:
-    """Replay a table as keyed JSON messages, to refill the log that later stages read."""
-    open_log(spark, outgoing).append(encode_messages(Table(spark, table).read(spread=True), key))
+def publish(spark: SparkSession, table: str, outgoing: str, key: str = "id", time: str | None = None) -> None:
+    """Replay a table as keyed JSON messages, to refill the log that later stages read.
+
+    ``time`` names a timestamp column to date the messages by, instead of the present.
+    """
+    open_log(spark, outgoing).append(encode_messages(Table(spark, table).read(spread=True), key, time))
 
 
 def suppress_repeats(
@@ -86,8 +107,8 @@ def suppress_repeats(
 ) -> None:
     """Stream raw articles into a table, holding back repeats of an id until ``hours`` have passed."""
     with Streams(spark, stream) as streams:
-        articles = Table(spark, raw_table, schemas.RAW_ARTICLE).read_stream(stream.batch_size)
-        kept = dedup.suppress_repeats(articles, streams.shards(), int(hours * HOUR_MS))
+        articles = streams.follow(Table(spark, raw_table, schemas.RAW_ARTICLE))
+        kept = dedup.suppress_repeats(articles, int(hours * HOUR_MS))
         streams.start("kept", kept, Table(spark, output))
         streams.run()
 
@@ -102,7 +123,7 @@ def drop_near_duplicates(
 ) -> None:
     """Stream clean articles into a table, without those that nearly repeat one of the last ``hours``."""
     with Streams(spark, stream) as streams:
-        articles = Table(spark, clean_table, CLEAN_ROW).read_stream(stream.batch_size)
-        kept = dedup.drop_near_duplicates(articles, streams.shards(), max_distance, int(hours * HOUR_MS))
+        articles = streams.follow(Table(spark, clean_table, CLEAN_ROW))
+        kept = dedup.drop_near_duplicates(articles, max_distance, int(hours * HOUR_MS))
         streams.start("kept", kept, Table(spark, output))
         streams.run()

@@ -14,12 +14,13 @@ from broadsheet import schemas
 from broadsheet.functions.times import instant_ms
 from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import clustering
-from broadsheet.operators.joins import broadcast_if_small
-from broadsheet.operators.topics import latest_topics, topic_statistics
+from broadsheet.operators.topics import index_topics, latest_topics, nearest_topics, topic_centroids, topic_statistics
+from broadsheet.operators.vector_index import VectorIndex
+from broadsheet.session import shuffle_partitions
 from broadsheet.sources.stop_words import read_stop_words
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions, Streams
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_buckets
 
 logger = logging.getLogger(__name__)
 
@@ -48,16 +49,18 @@ def cluster(
     def recent(rows: DataFrame) -> DataFrame:
         return clustering.crawled_recently(rows, now_ms, hours)
 
-    embedded = Table(spark, embedding_table, schemas.EMBEDDED_ARTICLE)
-    features, articles = "embedding", _rows_if_any(embedded, lambda rows: clustering.embedding_features(recent(rows)))
+    def embedded(rows: DataFrame) -> DataFrame:
+        return clustering.embedding_features(recent(rows)).drop("embedding")
+
+    features, articles = "embedding", _rows_if_any(Table(spark, embedding_table, schemas.EMBEDDED_ARTICLE), embedded)
     for path in clean_tables:
         if articles is None and (clean := _rows_if_any(Table(spark, path, schemas.CLEAN_ARTICLE), recent)) is not None:
             features, articles = "tfidf", clustering.word_features(clean, read_stop_words(spark, stop_words))
-    if articles is None or articles.count() < clustering.MIN_ARTICLES:
+    if articles is None or (total := articles.count()) < clustering.MIN_ARTICLES:
         logger.warning("Under %d recent articles to cluster; the earlier topics stay.", clustering.MIN_ARTICLES)
         return None
-    assigned = clustering.assign_clusters(articles, clusters, algorithm, max_iterations)
-    Table(spark, clustered_table).replace(assigned.drop("embedding", "k"))
+    assigned = clustering.assign_clusters(articles, clusters, algorithm, max_iterations, total)
+    Table(spark, clustered_table).replace(assigned.drop("k"))
     summarize(spark, clustered_table, statistics_table)
     return features
 
@@ -83,18 +86,33 @@ def summarize(spark: SparkSession, clustered_table: str, statistics_table: str)
     Table(spark, statistics_table).replace(topic_statistics(articles))
 
 
+def build_topic_index(spark: SparkSession, search_table: str, output: str) -> None:
+    """Build and store a vector index of the centroids of the search table's topics."""
+    index_topics(topic_centroids(Table(spark, search_table, schemas.INDEXED_ARTICLE).read()), output)
+
+
+def assign_topics(spark: SparkSession, embedding_table: str, topic_index: str, output: str) -> None:
+    """Store the nearest topic that a stored index finds for each embedded article, if one is near enough."""
+    articles = Table(spark, embedding_table, schemas.EMBEDDED_ARTICLE).read().select("message_id", "id", "embedding")
+    Table(spark, output).replace(nearest_topics(articles, VectorIndex.load(spark, topic_index), key="message_id"))
+
+
 def attach_topics(
     spark: SparkSession, messages: str, clustered_table: str, output: str, quarantine: str, stream: StreamOptions
 ) -> None:
     """Append streamed articles to a table with the topic each was last given: the feed of the trend streams.
 
-    The topics are those of the clustered table at the start. An article's ``event_time`` is its message's arrival.
+    The topics are kept bucketed by id, so that only the articles are shuffled. Whenever a batch job has written the
+    clustered table, the stream starts again from its checkpoint with the new ones. An article's ``event_time`` is its
+    message's arrival.
     """
-    clustered = Table(spark, clustered_table, schemas.CLUSTERED_ARTICLE).read()
-    topics = broadcast_if_small(materialize(latest_topics(clustered)))
-    with Streams(spark, stream) as streams:
-        articles = read_checked(streams, messages, quarantine, schemas.EMBEDDED_PAYLOAD, "arrived_at")
-        articles = articles.withColumn("event_time", F.col("arrived_at"))
-        enriched = articles.drop("cluster_id").join(topics, "id", "left").select(*schemas.CLUSTERED_ARTICLE)
-        streams.start("table", enriched, Table(spark, output))
-        streams.run()
+    clustered, outdated = Table(spark, clustered_table, schemas.CLUSTERED_ARTICLE), True
+    while outdated:
+        version = clustered.versions.newest()
+        topics = materialize_buckets(latest_topics(clustered.read()), "id", shuffle_partitions(spark))
+        with Streams(spark, stream) as streams:
+            articles = read_checked(streams, messages, quarantine, schemas.EMBEDDED_PAYLOAD, "arrived_at")
+            articles = articles.withColumn("event_time", F.col("arrived_at"))
+            enriched = articles.drop("cluster_id").join(topics, "id", "left").select(*schemas.CLUSTERED_ARTICLE)
+            streams.start("table", enriched, Table(spark, output))
+            outdated = streams.run(until=lambda used=version: clustered.versions.newest() != used)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel
+from broadsheet.functions.vectors import is_nonzero
 from broadsheet.jobs.clean import CLEAN_ROW
 from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import embedding
@@ -25,19 +27,24 @@ def embed(
     from_log: bool = False,
     model: str | EmbeddingModel = DEFAULT_MODEL,
     model_batch_size: int = BATCH_SIZE,
+    omit_zero_vectors: bool = False,
 ) -> None:
     """Stream clean articles through an embedding model and publish them with their vectors.
 
     ``articles`` is the clean table or, with ``from_log``, the cleaning job's log. An article that cannot be read
-    or embedded becomes a dead letter of the outgoing log, and the stream goes on.
+    or embedded becomes a dead letter of the outgoing log, and the stream goes on. With ``omit_zero_vectors`` an
+    article of which the model can make nothing is published without a vector, as the search table wants it.
     """
     with Streams(spark, stream) as streams:
         if from_log:
             decoded = decode_messages(open_log(spark, articles).read_stream(stream.batch_size), schemas.CLEAN_PAYLOAD)
             clean, unreadable = valid_articles(decoded), refused_messages(decoded).withColumnRenamed("status", "error")
         else:
-            clean, unreadable = Table(spark, articles, CLEAN_ROW).read_stream(stream.batch_size), None
-        messages = encode_messages(embedding.embed(clean, embedding.article_text(), model, model_batch_size))
+            clean, unreadable = streams.follow(Table(spark, articles, CLEAN_ROW)), None
+        embedded = embedding.embed(clean, embedding.article_text(), model, model_batch_size)
+        if omit_zero_vectors:
+            embedded = embedded.withColumn("embedding", F.when(is_nonzero("embedding"), F.col("embedding")))
+        messages = encode_messages(embedded)
         if unreadable is not None:
             messages = messages.unionByName(unreadable)
         streams.start("log", messages, open_log(spark, outgoing))

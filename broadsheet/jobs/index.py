@@ -6,49 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
-from broadsheet.operators import documents, keyword_index
+from broadsheet.functions.times import DAY_MS, instant_ms
+from broadsheet.operators import documents, keyword_index, vector_index
 from broadsheet.operators.keyword_index import KeywordIndex
 from broadsheet.operators.messages import decode_messages, refused_messages, valid_articles
 from broadsheet.operators.ranking import latest_per_key
-from broadsheet.operators.search import FILTERS, searchable_vectors
+from broadsheet.operators.search import FILTERS, request_vectors, searchable_vectors
 from broadsheet.operators.trends import DEFAULT_RULES, TrendRules, trending_topics
 from broadsheet.operators.vector_index import TARGET_RECALL, VectorIndex
 from broadsheet.sources.logs import open_log
-from broadsheet.sources.tables import Table
+from broadsheet.sources.tables import Marks, Table
+from broadsheet.sources.upserts import delete_before, upsert
 from broadsheet.streaming.runner import StreamOptions, Streams
 from broadsheet.workspace import materialize
 
-COMPACT_AFTER_FILES = 10_000
+RETENTION_DAYS = 30
 
 
 def open_search_table(spark: SparkSession, path: str) -> Table:
-    """The search table: one document per id, with the streamed upserts applied."""
-    return Table(spark, path, documents.DOCUMENT, merge=documents.apply_changes)
+    """The search table: one document per id, partitioned by the day of its crawl."""
+    return Table(spark, path, documents.DOCUMENT)
 
 
-def index(
-    spark: SparkSession,
-    messages: str,
-    search_table: str,
-    rejected_table: str,
-    stream: StreamOptions,
-    compact_after_files: int = COMPACT_AFTER_FILES,
-) -> int:
+def index(spark: SparkSession, messages: str, search_table: str, rejected_table: str, stream: StreamOptions) -> int:
     """Upsert streamed article messages into the search table by id, and report its number of documents.
 
-    Each batch is committed to the table as whole documents and is visible at once; the table is rewritten only when
-    ``compact_after_files`` files of them have gathered.
+    After each trigger, the days that its documents lie in or come from are rewritten; the others stay as they are.
     """
     table = open_search_table(spark, search_table)
     table.create()
+
+    def apply(changes: DataFrame, marks: Marks) -> None:
+        upsert(table, changes, ["id"], F.col("crawl_time"), documents.apply_changes, marks)
+
     with Streams(spark, stream) as streams:
         incoming = open_log(spark, messages).read_stream(stream.batch_size)
         decoded = decode_messages(incoming, schemas.EMBEDDED_PAYLOAD, required=["id"])
         status = F.when(documents.has_bad_embedding("article.embedding"), documents.UNUSABLE_EMBEDDING)
         decoded = decoded.withColumn("status", status.otherwise(F.col("status")))
         streams.start("rejected", refused_messages(decoded), Table(spark, rejected_table))
-        streams.start("documents", documents.as_documents(valid_articles(decoded)), table)
-        streams.run(upkeep=lambda: table.compact(compact_after_files))
+        staged = streams.staging("accepted", documents.DOCUMENT)
+        streams.start("documents", documents.as_documents(valid_articles(decoded)), staged)
+        streams.run(upkeep=lambda: table.take_in(staged, apply))
     return table.read().count()
 
 
@@ -62,7 +61,7 @@ def bulk_load(
     accepted = documents.as_documents(incoming.where(~documents.has_bad_embedding()))
     table = open_search_table(spark, search_table)
     table.create()
-    table.rewrite(lambda stored: documents.replace_documents(stored, accepted), output)
+    table.rewrite(lambda stored: documents.replace_documents(stored, accepted), output, F.col("crawl_time"))
 
 
 def update_scores(
@@ -78,8 +77,9 @@ def update_scores(
     """
     topics = trending_topics(Table(spark, clustered_table, schemas.CLUSTERED_ARTICLE).read(), rules)
     scores = materialize(topics.select("cluster_id", "trending_score"))
-    table = open_search_table(spark, search_table)
-    table.rewrite(lambda stored: documents.update_column(stored, scores, "cluster_id", "trending_score"), output)
+    open_search_table(spark, search_table).rewrite(
+        lambda stored: documents.update_column(stored, scores, "cluster_id", "trending_score"), output, F.col("crawl_time")
+    )
     return scores
 
 
@@ -95,6 +95,42 @@ def update_keyword_index(spark: SparkSession, articles: str, stored_index: str)
     keyword_index.update_index(stored_index, latest_per_key(changes, "id", "message_id"))
 
 
-def build_vector_index(spark: SparkSession, search_table: str, output: str, recall: float = TARGET_RECALL) -> None:
-    """Build and store the vector index of the search table, tuned to find that share of the true neighbours."""
-    VectorIndex.build(searchable_vectors(open_search_table(spark, search_table).read()), output, recall)
+def build_vector_index(
+    spark: SparkSession, search_table: str, output: str, recall: float = TARGET_RECALL, requests: str | None = None
+) -> None:
+    """Build and store the vector index of the search table, tuned to find that share of the true neighbours.
+
+    It is tuned on a table of typical ``requests``, if one is named.
+    """
+    typical = request_vectors(Table(spark, requests, schemas.SEARCH_REQUEST).read()) if requests else None
+    VectorIndex.build(searchable_vectors(open_search_table(spark, search_table).read()), output, recall, typical)
+
+
+def synchronize_indexes(
+    spark: SparkSession, search_table: str, keywords: str | None = None, vectors: str | None = None
+) -> None:
+    """Bring stored indexes into agreement with the search table, whatever was added, replaced or deleted in it."""
+    articles = open_search_table(spark, search_table).read()
+    if keywords:
+        keyword_index.synchronize(keywords, articles)
+    if vectors:
+        vector_index.synchronize(vectors, searchable_vectors(articles))
+
+
+def upkeep(
+    spark: SparkSession,
+    embedding_table: str,
+    search_table: str,
+    rejected_table: str,
+    keywords: str,
+    vectors: str,
+    now: str | None = None,
+    retention_days: int = RETENTION_DAYS,
+) -> None:
+    """Merge the embedding table into the search table, delete expired documents, and carry both to its indexes.
+
+    Each step commits alone and changes nothing when repeated, so a run that stopped is mended by the next.
+    """
+    bulk_load(spark, embedding_table, search_table, rejected_table)
+    delete_before(open_search_table(spark, search_table), F.col("crawl_time"), instant_ms(now) - retention_days * DAY_MS)
+    synchronize_indexes(spark, search_table, keywords, vectors)

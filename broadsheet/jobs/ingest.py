@@ -26,7 +26,9 @@ def send_crawled_articles(spark: SparkSession, pages: str, sites: str, outgoing:
     messages = encode_messages(articles.select(F.col("page_id").alias("message_id"), *schemas.ARTICLE))
     log = open_log(spark, outgoing)
     if isinstance(log, FolderLog):
-        messages = messages.join(log.read(), ["message_id", "message_key"], "left_anti")
+        first, last = articles.agg(F.min("page_id"), F.max("page_id")).first()
+        sent = log.read().where(F.col("message_id").between(first, last))
+        messages = messages.join(sent, ["message_id", "message_key"], "left_anti")
     log.append(messages)
     return articles
 

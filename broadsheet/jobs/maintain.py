@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import DAY_MS, instant_ms
-from broadsheet.jobs.index import open_search_table
-from broadsheet.sources import catalog
+from broadsheet.jobs.index import RETENTION_DAYS, open_search_table
+from broadsheet.sources import catalog, files
+from broadsheet.sources.logs import FolderLog
+from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.tables import Table
+from broadsheet.sources.upserts import delete_before
 
 
 @dataclass(frozen=True)
@@ -23,11 +26,22 @@ class RetentionDays:
     raw_articles: int = 90
     cleaned_articles: int = 365
     embedded_articles: int = 90
-    indexed_articles: int = 30
+    indexed_articles: int = RETENTION_DAYS
+    cleaned_messages: int = 30
+    embedding_messages: int = 30
+    raw_zone: int = 90
 
 
 DEFAULT_RETENTION = RetentionDays()
 
+# The layers that streams follow file by file. Only the first is also copied when a run has an output folder.
+_FOLLOWED = {
+    "raw_messages": FolderLog,
+    "cleaned_messages": FolderLog,
+    "embedding_messages": FolderLog,
+    "raw_zone": RawZone,
+}
+
 
 def load_table(spark: SparkSession, source: str, table: str) -> None:
     """Replace a table by a copy of another, or of plain Parquet files."""
@@ -43,28 +57,43 @@ def expire(
 ) -> DataFrame:
     """Store each present layer without its expired rows, in place or under ``output_dir``, and report the rest.
 
-    A row's age is that of its arrival in the message log and of its crawl elsewhere; rows without a time stay.
+    A row's age is that of its arrival in a message log and of its crawl elsewhere; rows without a time stay. In
+    place, the layers include the later logs and the raw zone, a folder ``raw_zone``. The indexes of the search table
+    follow with ``synchronize_indexes``.
     """
-    now_ms = instant_ms(now)
-    reports = [
-        _expire_layer(spark, layer, data_dir, output_dir or data_dir, now_ms, period)
-        for layer, period in dataclasses.asdict(days).items()
-        if Table(spark, catalog.location(data_dir, layer)).exists()
-    ]
+    now_ms, reports = instant_ms(now), []
+    for layer, period in dataclasses.asdict(days).items():
+        path = f"{data_dir}/{layer}" if layer == "raw_zone" else catalog.location(data_dir, layer)
+        time = F.unix_millis("arrived_at") if layer.endswith("_messages") else F.col("crawl_time")
+        cutoff = now_ms - period * DAY_MS
+        if not files.exists(spark, path) or (output_dir and layer in list(_FOLLOWED)[1:]):
+            continue
+        if layer in _FOLLOWED and not output_dir and not Table(spark, path).versions.newest():
+            store = _FOLLOWED[layer](spark, path)
+            before = store.read()
+            store.expire(cutoff)
+        else:
+            table = open_search_table(spark, path) if layer == "indexed_articles" else _any_table(spark, path, layer)
+            before = table.read()
+            store = delete_before(table, time, cutoff, output_dir and catalog.location(output_dir, layer))
+        deleted = before.where(time < cutoff).select(F.lit(False), F.lit(None))
+        reports.append(_report(layer, period, deleted.union(store.read().select(F.lit(True), time))))
     if not reports:
         raise FileNotFoundError(f"None of the layers is under {data_dir}")
     return functools.reduce(DataFrame.union, reports)
 
 
-def _expire_layer(spark: SparkSession, layer: str, data_dir: str, output_dir: str, now_ms: int, days: int) -> DataFrame:
-    path = catalog.location(data_dir, layer)
-    table = open_search_table(spark, path) if layer == "indexed_articles" else Table(spark, path)
-    time = F.unix_millis("arrived_at") if layer == "raw_messages" else F.col("crawl_time")
-    cutoff = now_ms - days * DAY_MS
-    deleted = table.read().where(time < cutoff)
-    kept = table.rewrite(lambda rows: rows.where(time.isNull() | (time >= cutoff)), catalog.location(output_dir, layer))
-    fates = deleted.select(F.lit(False), F.lit(None)).union(kept.read().select(F.lit(True), time)).toDF("kept", "time")
-    return fates.agg(
+def _any_table(spark: SparkSession, path: str, layer: str) -> Table:
+    """A table with all the columns of its files, or with its declared ones while it has no file."""
+    try:
+        Table(spark, path).read()
+    except FileNotFoundError:
+        return Table(spark, path, catalog.LAYOUTS[layer])
+    return Table(spark, path)
+
+
+def _report(layer: str, days: int, fates: DataFrame) -> DataFrame:
+    return fates.toDF("kept", "time").agg(
         F.lit(layer).alias("layer"),
         F.lit(days).alias("retention_days"),
         F.expr("count_if(NOT kept) AS rows_deleted"),
@@ -73,6 +102,24 @@ def _expire_layer(spark: SparkSession, layer: str, data_dir: str, output_dir: st
     )
 
 
-def list_superseded(spark: SparkSession, table: str) -> str:
-    """List the folders of a table or index that are no longer read. No job deletes them; housekeeping may."""
-    return "\n".join(Table(spark, table).superseded())
+def expire_logs(
+    spark: SparkSession,
+    raw_log: str,
+    cleaned_log: str,
+    raw_zone: str,
+    now: str | None = None,
+    days: RetentionDays = DEFAULT_RETENTION,
+) -> None:
+    """Expire old messages from the raw and cleaned logs and old lines from the raw zone, in place.
+
+    Their readers resume and their writers go on. ``list_superseded`` names the files that then hold nothing.
+    """
+    now_ms = instant_ms(now)
+    FolderLog(spark, raw_log).expire(now_ms - days.raw_messages * DAY_MS)
+    FolderLog(spark, cleaned_log).expire(now_ms - days.cleaned_messages * DAY_MS)
+    RawZone(spark, raw_zone).expire(now_ms - days.raw_zone * DAY_MS)
+
+
+def list_superseded(spark: SparkSession, location: str, kind: str = "table") -> str:
+    """List what a 'table' or index, a 'log' or a 'raw-zone' no longer reads. No job deletes it; housekeeping may."""
+    return "\n".join({"table": Table, "log": FolderLog, "raw-zone": RawZone}[kind](spark, location).superseded())

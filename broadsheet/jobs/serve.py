@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
+import functools
+import logging
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.functions.models import EmbeddingModel
-from broadsheet.jobs.index import COMPACT_AFTER_FILES, open_search_table
+from broadsheet.jobs.index import open_search_table
 from broadsheet.operators import recommendations
 from broadsheet.operators import search as searching
-from broadsheet.operators.embedding import embed
+from broadsheet.operators.embedding import embed_or_fail
 from broadsheet.operators.keyword_index import KeywordIndex
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.sources.tables import Table
-from broadsheet.streaming.history import history_increments, history_table
+from broadsheet.sources.versions import Versions
+from broadsheet.streaming.history import HISTORY, history_increments, history_table, upsert_histories
 from broadsheet.streaming.runner import StreamOptions, Streams
 from broadsheet.workspace import materialize
 
 SEARCH_MODES = ("fuzzy", "keyword", "semantic", "hybrid")
 
+logger = logging.getLogger(__name__)
+
+
+def _open_index(spark: SparkSession, kind: type, path: str | None, search_table: str) -> KeywordIndex | VectorIndex | None:
+    """A stored index, if one is named, with a warning if the search table has changed since it was written."""
+    if not path:
+        return None
+    if Versions(spark, path).committed_at() < Versions(spark, search_table).committed_at():
+        logger.warning("The index at %s is older than the search table; run synchronize-indexes.", path)
+    return kind.load(spark, path)
+
 
 def search(
     spark: SparkSession,
@@ -41,13 +56,13 @@ def search(
     articles = open_search_table(spark, search_table).read(spread=True)
     asked = Table(spark, requests, schemas.SEARCH_REQUEST).read()
     if model is not None:
-        asked = materialize(embed(asked, F.col("query_text"), model))
-    paged = searching.with_paging(asked)
-    corpus = VectorIndex.load(spark, vector_index) if vector_index else articles
+        asked = materialize(embed_or_fail(asked, F.col("query_text"), model))
+    paged = searching.with_paging(asked, articles.count())
+    corpus = _open_index(spark, VectorIndex, vector_index, search_table) or articles
     if mode == "semantic":
         ranking = searching.vector_ranking(paged, corpus)
     else:
-        words = KeywordIndex.load(spark, keyword_index) if keyword_index else KeywordIndex.of(articles)
+        words = _open_index(spark, KeywordIndex, keyword_index, search_table) or KeywordIndex.of(articles)
         if mode == "hybrid":
             ranking = searching.hybrid_ranking(paged, words, corpus)
         else:
@@ -65,23 +80,18 @@ def relate(
 ) -> None:
     """Store the related articles of every article in the search table."""
     articles = open_search_table(spark, search_table).read()
-    index = VectorIndex.load(spark, vector_index) if vector_index else None
+    index = _open_index(spark, VectorIndex, vector_index, search_table)
     Table(spark, output).replace(recommendations.related_articles(articles, limit, index))
 
 
-def track_reading(
-    spark: SparkSession,
-    events: str,
-    histories: str,
-    stream: StreamOptions,
-    compact_after_files: int = COMPACT_AFTER_FILES,
-) -> None:
-    """Keep the table of reading histories current from the stream of reader events."""
+def track_reading(spark: SparkSession, events: str, histories: str, stream: StreamOptions) -> None:
+    """Keep the table of reading histories current from the stream of reader events, by an upsert per trigger."""
     table = history_table(spark, histories)
+    table.create()
     with Streams(spark, stream) as streams:
-        increments = history_increments(Table(spark, events, schemas.READER_EVENT).read_stream(stream.batch_size))
-        streams.start("histories", increments, table)
-        streams.run(upkeep=lambda: table.compact(compact_after_files))
+        staged = streams.staging("increments", HISTORY)
+        streams.start("histories", history_increments(streams.follow(Table(spark, events, schemas.READER_EVENT))), staged)
+        streams.run(upkeep=lambda: table.take_in(staged, functools.partial(upsert_histories, table)))
 
 
 def recommend(
@@ -98,7 +108,7 @@ def recommend(
     """
     reads = Table(spark, histories, {"user_id": "string", "article_id": "string"}).read()
     articles = open_search_table(spark, search_table).read()
-    index = VectorIndex.load(spark, vector_index) if vector_index else None
+    index = _open_index(spark, VectorIndex, vector_index, search_table)
     personal = recommendations.personalized(reads, articles, limit, index).withColumn("basis", F.lit("interests"))
     general = recommendations.cold_start(reads, articles, limit).withColumn("basis", F.lit("trending"))
     Table(spark, output).replace(personal.unionByName(general, allowMissingColumns=True))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.operators import front_page, trends
-from broadsheet.operators.messages import encode_messages
+from broadsheet.operators.messages import encode_messages, with_batch_positions
 from broadsheet.operators.ranking import rank_all
 from broadsheet.operators.trends import DEFAULT_RULES, TRENDING_WINDOW, TrendRules
 from broadsheet.operators.windows import WINDOW_MINUTES
 from broadsheet.sources.logs import open_log
 from broadsheet.sources.stop_words import read_stop_words
-from broadsheet.sources.tables import Table
+from broadsheet.sources.tables import Marks, Table
 from broadsheet.streaming import trends as live
 from broadsheet.streaming.runner import StreamOptions, Streams
 
@@ -63,34 +63,28 @@ def trending_stream(
 ) -> None:
     """Score topics continuously: publish changing scores, and append finished windows, ranked, to the table.
 
-    A stream cannot rank, so finished windows wait in a table beside the checkpoint and are ranked after each trigger.
+    A stream cannot rank, so it stores finished windows beside the checkpoint. After each trigger, those past the
+    table's high-water mark are ranked and committed together with the new mark.
     """
     unranked = {name: kind for name, kind in TRENDING_WINDOW.items() if name != "rank"}
-    waiting = Table(spark, f"{stream.checkpoint}/unranked", unranked)
     table = Table(spark, trending_table, TRENDING_WINDOW)
+
+    def append_ranked(windows: DataFrame, marks: Marks) -> None:
+        table.append(rank_all(windows, ["window_start"], trends.strongest_first()).select(*TRENDING_WINDOW), marks)
+
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
-        articles = _feed(spark, clustered_table).read_stream(stream.batch_size)
+        articles = streams.follow(_feed(spark, clustered_table))
         finished = rules.apply(live.finished_windows(articles, rules.window_minutes, lateness=lateness))
-        streams.start("windows", finished.select(*unranked), waiting)
+        staged = streams.staging("finished", unranked)
+        streams.start("windows", finished.select(*unranked), staged)
         _start_updates(streams, articles, updates, rules, lateness)
         table.create()
-        streams.run(upkeep=lambda: waiting.consume(lambda windows: _append_ranked(table, windows)))
-
-
-def _append_ranked(table: Table, windows: DataFrame) -> None:
-    """Append whole windows. Those that a run appended just before it stopped come again, and are skipped."""
-    newest_rows = Table(table.spark, table.versions.live()[-1], table.layout).read()
-    appended_until = newest_rows.agg(F.max(F.unix_seconds("window_start"))).first()[0]
-    if appended_until is not None:
-        windows = windows.where(F.unix_seconds("window_start") > appended_until)
-    if not windows.isEmpty():
-        table.append(rank_all(windows, ["window_start"], trends.strongest_first()).select(*TRENDING_WINDOW))
+        streams.run(upkeep=lambda: table.take_in(staged, append_ranked))
 
 
 def _start_updates(streams: Streams, articles: DataFrame, updates: str, rules: TrendRules, lateness: str) -> None:
-    scored = rules.apply(live.window_updates(articles, streams.shards(), rules.window_minutes, lateness))
-    log = open_log(articles.sparkSession, updates)
-    streams.start("updates", encode_messages(scored, key="cluster_id"), log)
+    scored = with_batch_positions(rules.apply(live.running_windows(articles, rules.window_minutes, lateness)))
+    streams.start_updates("updates", encode_messages(scored, key="cluster_id"), open_log(streams.spark, updates))
 
 
 def score_updates(
@@ -103,7 +97,7 @@ def score_updates(
 ) -> None:
     """Publish a topic's score in a window whenever it changes, as messages keyed by the topic."""
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
-        _start_updates(streams, _feed(spark, clustered_table).read_stream(stream.batch_size), updates, rules, lateness)
+        _start_updates(streams, streams.follow(_feed(spark, clustered_table)), updates, rules, lateness)
         streams.run()
 
 
@@ -125,7 +119,7 @@ def count_coverage(
 ) -> None:
     """Append each topic's articles and sources per sliding window to a table, once the window is finished."""
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
-        articles = _feed(spark, clustered_table).read_stream(stream.batch_size)
+        articles = streams.follow(_feed(spark, clustered_table))
         finished = live.finished_windows(articles, window_minutes, lateness=lateness)
         streams.start("windows", finished.select(*WINDOW_COVERAGE), Table(spark, output))
         streams.run()
@@ -142,7 +136,7 @@ def alert_spikes(
     """Append an alert to a table whenever a finished window shows a spike in a topic's coverage."""
     series = Table(spark, f"{stream.checkpoint}/series", WINDOW_COUNT)
     with Streams(spark, stream, INTERVAL_SECONDS) as streams:
-        articles = _feed(spark, clustered_table).read_stream(stream.batch_size)
+        articles = streams.follow(_feed(spark, clustered_table))
         finished = live.finished_windows(articles, window_minutes, window_minutes, lateness)
         streams.start("windows", finished.select(*WINDOW_COUNT), series)
         alerts = live.spike_alerts(series.read_stream())

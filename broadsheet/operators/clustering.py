@@ -66,11 +66,15 @@ def assign_clusters(
     clusters: int | None = None,
     algorithm: str = DEFAULT_ALGORITHM,
     max_iterations: int = MAX_ITERATIONS,
+    total: int | None = None,
 ) -> DataFrame:
-    """Replace ``features`` by a ``cluster_id`` below ``k``, which is added too. Too few articles give no rows."""
+    """Replace ``features`` by a ``cluster_id`` below ``k``, which is added too. Too few articles give no rows.
+
+    ``total`` is the number of articles, if the caller has counted them.
+    """
     if algorithm not in ALGORITHMS:
         raise ValueError(f"Unknown algorithm {algorithm!r}; choose one of {sorted(ALGORITHMS)}.")
-    total = articles.count()
+    total = articles.count() if total is None else total
     k = cluster_count(total, clusters)
     if total < MIN_ARTICLES or k < 2:
         assigned = articles.withColumn("cluster_id", F.lit(0)).where(F.lit(total >= MIN_ARTICLES))

@@ -10,7 +10,7 @@ from broadsheet.functions.fingerprints import simhash
 from broadsheet.functions.text import word_set
 from broadsheet.functions.times import DAY_MS, period_of
 from broadsheet.operators.components import with_component
-from broadsheet.operators.joins import lookup
+from broadsheet.operators.joins import broadcast_if_small, lookup
 from broadsheet.operators.matching import fingerprint_matcher, member_pairs, set_key, word_set_matcher
 from broadsheet.workspace import materialize, materialize_columns
 
@@ -97,14 +97,15 @@ def _with_set_key(worded: DataFrame, *qualifiers: Column) -> DataFrame:
 
 def confirm_by_vectors(articles: DataFrame, threshold: float = TITLE_SIMILARITY) -> DataFrame:
     """Pairs with similar titles and the ``cosine`` of their embeddings, null unless both are usable."""
-    usable = articles.select("id", "title", F.when(vectors.is_usable("embedding"), F.col("embedding")).alias("vector"))
-    cosine = F.try_divide(vectors.dot("a.vector", "b.vector"), F.col("a.length") * F.col("b.length"))
-    return similar_pairs(usable.withColumn("length", vectors.norm("vector")), "title", threshold).select(
-        F.col("a.id").alias("id_a"),
-        F.col("b.id").alias("id_b"),
-        F.col("similarity").alias("title_similarity"),
-        cosine.alias("cosine"),
-    )
+    paired = similar_pairs(articles.select("id", "title"), "title", threshold)
+    pairs = materialize(paired.selectExpr("a.id AS id_a", "b.id AS id_b", "similarity AS title_similarity"))
+    ids = broadcast_if_small(materialize(pairs.selectExpr("explode(array(id_a, id_b)) AS id").distinct()))
+    usable = articles.join(ids, "id", "left_semi").where(vectors.is_usable("embedding"))
+    needed = materialize(usable.select("id", "embedding", vectors.norm("embedding").alias("length")))
+    for side in "ab":
+        pairs = pairs.join(needed.toDF(f"id_{side}", f"vector_{side}", f"length_{side}"), f"id_{side}", "left")
+    cosine = F.try_divide(vectors.dot("vector_a", "vector_b"), F.col("length_a") * F.col("length_b"))
+    return pairs.select("id_a", "id_b", "title_similarity", cosine.alias("cosine"))
 
 
 def fingerprint_pairs(articles: DataFrame, max_distance: int = MAX_FINGERPRINT_DISTANCE) -> DataFrame:

@@ -32,11 +32,13 @@ def replace_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Like ``replace_documents``, but a message older than the stored document changes nothing."""
+    """Like ``replace_documents``, but only a message newer than the stored document's changes it."""
     ids = broadcast_if_small(materialize(changes.select("id").distinct()))
-    contested = stored.join(ids, "id", "left_semi").unionByName(changes)
+    contested = stored.join(ids, "id", "left_semi").withColumn("is_stored", F.lit(True))
+    contested = contested.unionByName(changes.withColumn("is_stored", F.lit(False)))
     # Inside a struct, the null version of a document that no message wrote counts as the oldest.
-    return stored.join(ids, "id", "left_anti").unionByName(latest_per_key(contested, "id", F.struct("last_message_id")))
+    winners = latest_per_key(contested, "id", F.struct("last_message_id", "is_stored")).drop("is_stored")
+    return stored.join(ids, "id", "left_anti").unionByName(winners)
 
 
 def update_column(documents: DataFrame, values: DataFrame, key: str, column: str) -> DataFrame:

@@ -6,16 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel, Encoder, resolve_model
+from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel, Encoder, WordVectors, resolve_model
 from broadsheet.functions.vectors import from_matrix, unit_rows
-from broadsheet.schemas import EMBEDDING_DIMENSIONS
+from broadsheet.functions.workers import per_worker
+from broadsheet.schemas import EMBEDDING_DIMENSIONS, WORD_VECTOR
+from broadsheet.sources.tables import Table
 
 EMBEDDED_CONTENT_LENGTH = 2000
 BATCH_SIZE = 32
 
+_KNOWN_GOOD_TEXT = "The river rose overnight."
+
 
 def article_text() -> Column:
     """What a model is given of an article: the title, any description, and as much content as models attend to."""
@@ -23,6 +27,13 @@ def article_text() -> Column:
     return F.concat_ws(" ", "title", description, F.substring("content", 1, EMBEDDED_CONTENT_LENGTH))
 
 
+def open_model(spark: SparkSession, model: EmbeddingModel | str) -> EmbeddingModel:
+    """Like ``resolve_model``, but a location that ends in ``.parquet`` is a table of word vectors."""
+    if isinstance(model, str) and model.rstrip("/").endswith(".parquet"):
+        return WordVectors.of(Table(spark, model, WORD_VECTOR).read())
+    return resolve_model(model)
+
+
 def _checked(encode: Encoder, texts: list[str]) -> np.ndarray:
     matrix = np.asarray(encode(texts), dtype=np.float64)
     if matrix.shape != (len(texts), EMBEDDING_DIMENSIONS) or not np.isfinite(matrix).all():
@@ -30,6 +41,13 @@ def _checked(encode: Encoder, texts: list[str]) -> np.ndarray:
     return unit_rows(matrix)
 
 
+def _loaded(model: EmbeddingModel) -> Encoder:
+    """A model's encoder, once it has shown that it works."""
+    encode = model.load()
+    _checked(encode, [_KNOWN_GOOD_TEXT])
+    return encode
+
+
 def _embed_texts(encode: Encoder, texts: list[str | None], batch_size: int) -> pa.StructArray:
     matrix = np.zeros((len(texts), EMBEDDING_DIMENSIONS))
     errors: list[str | None] = [None] * len(texts)
@@ -55,13 +73,14 @@ def embed(
     """Set ``embedding``, ``embedding_model``, ``embedding_time`` and ``error`` from a text.
 
     Blank text gets the zero vector. A text on which the model fails gets no vector and an ``error``, and costs the
-    others in its batch nothing; a model that cannot be loaded fails the job.
+    others in its batch nothing; a model that cannot be loaded, or that fails on a plain sentence, fails the job.
     """
-    model = resolve_model(model)
+    model = open_model(rows.sparkSession, model)
+    key = ("embedding", repr(model))
 
     @F.arrow_udf("vector array<double>, error string")
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = model.load()
+        encode = per_worker(key, lambda: _loaded(model))
         for texts in batches:
             yield _embed_texts(encode, texts.to_pylist(), batch_size)
 
@@ -73,3 +92,10 @@ def embed(
         "error": F.col("encoded.error"),
     }
     return rows.withColumn("encoded", encode_all.asNondeterministic()(text)).withColumns(columns).drop("encoded")
+
+
+def embed_or_fail(rows: DataFrame, text: Column, model: EmbeddingModel | str) -> DataFrame:
+    """Like ``embed``, for work that has nowhere to set a failed text aside."""
+    failure = F.raise_error(F.concat(F.lit("The model failed on a text: "), "error"))
+    checked = F.when(F.col("error").isNull(), F.col("embedding")).otherwise(failure)
+    return embed(rows, text, model).withColumn("embedding", checked).drop("error")

@@ -1,4 +1,4 @@
-"""The inverted index for keyword search, as three tables."""
+"""The inverted index for keyword search, as four tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from broadsheet.functions.text import search_tokens, term_counts
 from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.schemas import TEXT_FIELDS, ddl
-from broadsheet.sources.tables import Versions
+from broadsheet.sources.versions import APPEND, REPLACE, Versions
 from broadsheet.workspace import materialize, materialize_columns
 
 # A posting repeats its article's filter columns, so that a search never has to join the articles.
@@ -29,6 +29,7 @@ _LAYOUTS = {
     },
     "terms": {"field": "string", "term": "string", "document_count": "bigint"},
     "fields": {"field": "string", "article_count": "bigint", "token_count": "bigint", "mean_length": "double"},
+    "documents": {"id": "string", "digest": "bigint"},
     "replaced": {"id": "string"},
 }
 
@@ -40,11 +41,15 @@ def term_in(terms: Collection[str]) -> str:
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """``postings`` per field, term and article; document counts in ``terms``; sizes and mean lengths in ``fields``."""
+    """``postings`` per field, term and article; document counts in ``terms``; sizes and mean lengths in ``fields``.
+
+    ``documents`` has a digest of what was indexed of each article, by which later changes are recognised.
+    """
 
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
+    documents: DataFrame
 
     @classmethod
     def of(cls, articles: DataFrame, only_terms: Collection[str] | None = None) -> KeywordIndex:
@@ -61,7 +66,7 @@ class KeywordIndex:
         fields = materialize_columns(fields.drop("text", "tokens", "kept"))
         postings = fields.select("*", F.inline("runs")).select(*_LAYOUTS["postings"])
         totals = fields.selectExpr("field", "1L AS article_count", "field_length AS token_count")
-        return cls(postings, _document_counts(postings), _field_totals(totals))
+        return cls(postings, _document_counts(postings), _field_totals(totals), _digests(articles))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeywordIndex:
@@ -71,16 +76,17 @@ class KeywordIndex:
             raise FileNotFoundError(f"There is no keyword index at {path}")
         fields = _read(spark, segments[-1:], "fields").drop("segment")
         postings, terms = _read(spark, segments, "postings"), _read(spark, segments, "terms").drop("segment")
+        documents = _read(spark, segments, "documents")
         if len(segments) > 1:
             replaced = _read(spark, segments[1:], "replaced").groupBy("id").agg(F.max("segment").alias("last_stale"))
-            postings = postings.join(broadcast_if_small(materialize(replaced)), "id", "left")
-            postings = postings.where("last_stale IS NULL OR segment > last_stale")
+            replaced, is_current = broadcast_if_small(materialize(replaced)), "last_stale IS NULL OR segment > last_stale"
+            postings, documents = (part.join(replaced, "id", "left").where(is_current) for part in (postings, documents))
             terms = _net_counts(terms)
-        return cls(postings.select(*_LAYOUTS["postings"]), terms, fields)
+        return cls(postings.select(*_LAYOUTS["postings"]), terms, fields, documents.select(*_LAYOUTS["documents"]))
 
     def save(self, path: str) -> None:
         """Store the index, replacing an earlier one. Saving a loaded index folds its updates in."""
-        with Versions(self.postings.sparkSession, path).commit(replace=True) as folder:
+        with Versions(self.postings.sparkSession, path).commit(REPLACE) as folder:
             _write(self, folder)
 
 
@@ -90,16 +96,38 @@ def update_index(path: str, articles: DataFrame) -> None:
     The update is one more segment: the new postings, the ids whose older postings no longer count, and the
     differences in the document counts.
     """
-    spark = articles.sparkSession
-    stored, added = KeywordIndex.load(spark, path), KeywordIndex.of(articles)
     ids = materialize(articles.select("id"))
-    stale = materialize(stored.postings.join(broadcast_if_small(ids), "id", "left_semi"))
+    segment = _segment(KeywordIndex.load(articles.sparkSession, path), articles, broadcast_if_small(ids))
+    with Versions(articles.sparkSession, path).commit(APPEND) as folder:
+        _write(segment, folder)
+        ids.write.parquet(f"{folder}/replaced")
+
+
+def synchronize(path: str, articles: DataFrame) -> None:
+    """Make a stored index hold exactly ``articles``, as one segment with no entry of a replaced or deleted one.
+
+    Only the articles whose digest has changed are tokenised.
+    """
+    stored, current = KeywordIndex.load(articles.sparkSession, path), materialize(_digests(articles))
+    unmatched = stored.documents.union(current).groupBy("id", "digest").count().where("count = 1")
+    ids = broadcast_if_small(materialize(unmatched.select("id").distinct()))
+    segment = _segment(stored, articles.join(ids, "id", "left_semi"), ids)
+    postings = stored.postings.join(ids, "id", "left_anti").unionByName(segment.postings)
+    KeywordIndex(postings, _net_counts(stored.terms.union(segment.terms)), segment.fields, current).save(path)
+
+
+def _segment(stored: KeywordIndex, articles: DataFrame, stale_ids: DataFrame) -> KeywordIndex:
+    """The postings of some articles, the differences in the document counts, and the new totals of the fields."""
+    added, stale = KeywordIndex.of(articles), materialize(stored.postings.join(stale_ids, "id", "left_semi"))
     lost_terms = _document_counts(stale).withColumn("document_count", -F.col("document_count"))
     lost_fields = stale.select("field", "id", "field_length").distinct().selectExpr("field", "-1L", "-field_length")
-    totals = stored.fields.union(added.fields).drop("mean_length").union(lost_fields)
-    with Versions(spark, path).commit(replace=False) as folder:
-        _write(KeywordIndex(added.postings, _net_counts(added.terms.union(lost_terms)), _field_totals(totals)), folder)
-        ids.write.parquet(f"{folder}/replaced")
+    totals = _field_totals(stored.fields.union(added.fields).drop("mean_length").union(lost_fields))
+    return KeywordIndex(added.postings, _net_counts(added.terms.union(lost_terms)), totals, added.documents)
+
+
+def _digests(articles: DataFrame) -> DataFrame:
+    indexed = (F.xxhash64(name) for name in (*TEXT_FIELDS, "source", "category"))
+    return articles.select("id", F.xxhash64(*indexed).alias("digest"))
 
 
 def changed_terms(before: KeywordIndex, after: KeywordIndex) -> DataFrame:
@@ -118,6 +146,7 @@ def _write(index: KeywordIndex, folder: str) -> None:
     by_term.write.parquet(f"{folder}/postings")
     index.terms.write.parquet(f"{folder}/terms")
     index.fields.write.parquet(f"{folder}/fields")
+    index.documents.write.parquet(f"{folder}/documents")
 
 
 def _read(spark: SparkSession, segments: list[str], name: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from broadsheet.functions.text import compose
+from broadsheet.operators.joins import lookup
+from broadsheet.workspace import materialize
 
 UNKNOWN = "unknown"
 VIETNAMESE = "vi"
@@ -72,11 +74,11 @@ def _prepared(text: Column) -> Column:
 
 
 def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the slot of every trigram in the texts."""
+    """The row and the slot of every trigram in the texts that does not reach across two words."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in texts])
     mixed = ((codes[:-2] * 1_000_003 + codes[1:-1]) * 8191 + codes[2:]) * 2_654_435_761
-    inside = rows[:-2] == rows[2:]
+    inside = (rows[:-2] == rows[2:]) & (codes[1:-1] != ord(" "))
     return rows[2:][inside], (mixed >> (32 - _SLOT_BITS))[inside]
 
 
@@ -94,12 +96,17 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"profile": np.full(len(slots), profile), "slot": slots, "count": counts[slots]})
 
 
+def _labels(rows: DataFrame, label: str) -> list[str]:
+    languages = sorted(row[0] for row in rows.select(label).distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"The column {label} has over {MAX_LANGUAGES} values; it does not hold language codes.")
+    return languages
+
+
 def _counts_by_fold(examples: DataFrame, text: str, label: str, folds: int) -> tuple[list[str], np.ndarray]:
     """The languages, and the trigram counts of their whole texts by fold, language and slot."""
     labelled = examples.where(F.col(label) != UNKNOWN)
-    languages = sorted(row[0] for row in labelled.select(label).distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column {label} has over {MAX_LANGUAGES} values; it does not hold language codes.")
+    languages = _labels(labelled, label)
     counts = np.zeros((folds * len(languages), SLOTS))
     if languages:
         profile = _fold(F.col(text), folds) * len(languages) + F.array_position(F.lit(languages), F.col(label)) - 1
@@ -138,6 +145,40 @@ def learn_languages(examples: DataFrame, text: str = "content", label: str = "la
     return LanguageProfiles.from_counts(languages, counts[0])
 
 
+def count_grams(examples: DataFrame, text: str = "content", label: str = "language") -> DataFrame:
+    """Profiles to store: per label but 'unknown', the count of every ``gram`` and its ``share`` of that length's.
+
+    Grams are runs of one to three code points of a lower-case word between two '_', apart from '_' alone. Words are
+    counted first, so each is cut up once per language.
+    """
+    words = F.regexp_extract_all(F.lower(compose(F.col(text))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    labelled = examples.where(F.col(label) != UNKNOWN).select(F.col(label).alias("language"), F.explode(words).alias("word"))
+    spelled = labelled.groupBy("language", "word").count().withColumn("letters", F.expr("split('_' || word || '_', '')"))
+    runs = "transform(sequence(1, size(letters) - n + 1), start -> array_join(slice(letters, start, n), ''))"
+    grams = spelled.selectExpr("language", "count", f"explode(flatten(transform(sequence(1, 3), n -> {runs}))) AS gram")
+    counts = grams.where("gram != '_'").groupBy("language", "gram").agg(F.sum("count").alias("gram_count"))
+    counts = materialize(counts.withColumn("gram_length", F.length("gram")))
+    totals = counts.groupBy("language", "gram_length").agg(F.sum("gram_count").alias("total"))
+    return lookup(counts, totals, ["language", "gram_length"]).selectExpr(
+        "language", "gram", "gram_length", "gram_count", "gram_count / total AS share"
+    )
+
+
+def load_profiles(grams: DataFrame) -> LanguageProfiles:
+    """The detector's profiles from the stored result of ``count_grams``."""
+
+    @F.arrow_udf("bigint")
+    def slot_of(trigrams: pa.Array) -> pa.Array:
+        return pa.array(_trigrams(trigrams.to_pylist())[1], pa.int64())
+
+    languages = _labels(grams, "language")
+    counts = np.zeros((len(languages), SLOTS))
+    slots = grams.where("gram_length = 3").withColumn("slot", slot_of(F.translate("gram", "_", " ")))
+    labels, slots, totals = slots.groupBy("language", "slot").sum("gram_count").toArrow().columns
+    counts[pc.index_in(labels, pa.array(languages, pa.string())).to_numpy(), slots.to_numpy()] = totals.to_numpy()
+    return LanguageProfiles.from_counts(languages, counts)
+
+
 def with_language(rows: DataFrame, profiles: LanguageProfiles, text: str = "content") -> DataFrame:
     """Add ``language``, by definition that of the opening ``JUDGED_LENGTH`` characters; short texts are 'unknown'."""
     if not profiles.languages:

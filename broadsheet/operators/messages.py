@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.barriers import with_column_once
-from broadsheet.schemas import PAYLOAD_NAMES, REQUIRED_FIELDS, Layout, ddl
+from broadsheet.operators.ranking import rank_all
+from broadsheet.schemas import PAYLOAD_NAMES, REQUIRED_FIELDS, TEXT_FIELDS, Layout, ddl
+from broadsheet.session import shuffle_partitions
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _WRITE_OPTIONS = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -19,23 +25,57 @@ def payload_name(column: str) -> str:
     return PAYLOAD_NAMES.get(column, column)
 
 
-def encode_messages(rows: DataFrame, key: str = "id") -> DataFrame:
+def encode_messages(rows: DataFrame, key: str = "id", time: str | None = None) -> DataFrame:
     """One message per row, keyed by ``key``, whose payload holds the row's non-null columns.
 
-    A ``message_id`` column becomes the position in the log, which otherwise is the time of writing. An ``error``
-    column stays beside the payload and marks dead letters.
+    A ``message_id`` column becomes the position in the log; see ``_with_positions`` for rows without one. The arrival
+    is the timestamp column ``time``, or else now. An ``error`` column stays beside the payload and marks dead letters.
     """
     fields = [F.col(name).alias(payload_name(name)) for name in rows.columns if name not in ("message_id", "error")]
-    position = F.col("message_id") if "message_id" in rows.columns else F.lit(None)
-    return rows.select(
-        F.coalesce(position, F.unix_micros(F.current_timestamp())).alias("message_id"),
+    return _with_positions(rows, key).select(
+        "message_id",
         F.col(key).cast("string").alias("message_key"),
         F.to_json(F.struct(*fields), _WRITE_OPTIONS).alias("payload"),
-        F.current_timestamp().alias("arrived_at"),
+        (F.col(time) if time else F.current_timestamp()).alias("arrived_at"),
         *(["error"] if "error" in rows.columns else []),
     )
 
 
+def _with_positions(rows: DataFrame, key: str) -> DataFrame:
+    """Fill in ``message_id`` so that the same rows get the same ones again, rising with a key's crawl times.
+
+    The high bits are the second of the crawl. In a table the low ones number that second's rows. A stream cannot be
+    numbered, so there they are 31 bits of a hash of the row's key, time and texts.
+    """
+    crawl_time = F.col("crawl_time") if "crawl_time" in rows.columns else F.lit(0)
+    second = F.shiftleft(F.least(F.greatest(F.floor(crawl_time / 1000), F.lit(0)), F.lit(2**32 - 1)), 31)
+    content = F.xxhash64(key, crawl_time, *(name for name in TEXT_FIELDS if name in rows.columns))
+    hashed = second + F.pmod(content, F.lit(2**31))
+    if "message_id" in rows.columns:
+        return rows.withColumn("message_id", F.coalesce("message_id", hashed))
+    if rows.isStreaming:
+        return rows.withColumn("message_id", hashed)
+    placed = rows.withColumns({"message_id": second, "_order": F.struct(crawl_time, key, content)})
+    numbered = rank_all(placed, ["message_id"], ["_order"], "_number")
+    return numbered.withColumn("message_id", F.col("message_id") + F.col("_number"))
+
+
+def with_batch_positions(rows: DataFrame) -> DataFrame:
+    """Give streamed rows a ``message_id`` each that rises from batch to batch, for up to 2**28 rows in a batch."""
+    tasks = shuffle_partitions(rows.sparkSession)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            places = (done + np.arange(len(batch))) * tasks + TaskContext.get().partitionId()
+            yield batch.set_column(batch.num_columns - 1, "message_id", pc.add(batch["message_id"], places))
+            done += len(batch)
+
+    tick = F.shiftright(F.unix_millis(F.current_timestamp()), 7)
+    stamped = rows.coalesce(tasks).withColumn("message_id", F.shiftleft(tick, 28))
+    return stamped.mapInArrow(number, stamped.schema)
+
+
 def decode_messages(messages: DataFrame, layout: Layout, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Add each message's ``status`` and, if that is 'valid', its payload's fields in the struct ``article``.
 

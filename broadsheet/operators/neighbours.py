@@ -2,34 +2,36 @@
 
 *Probes* look for neighbours: ``probe`` (an id), ``vector``, ``depth`` (how many to find) and optionally ``floor``
 (the lowest score of interest). *Members* are looked at: ``member`` (an id) and ``vector``. If the probes have a
-``cell``, each looks only at the members of that cell. If the members have a ``family`` number, a block reports only
-one match per probe and family. Scores are computed block by block as matrix products, and only each block's best
-leave the task, so the pairs themselves never become rows.
+``cell``, each looks only at the members of that cell. Scores are computed block by block as matrix products, and
+only the best leave a task, so the pairs themselves never become rows.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from broadsheet.functions.vectors import packed, to_matrix, unit_rows
+from broadsheet.functions.vectors import to_matrix, unit_rows
 from broadsheet.operators.joins import has_at_most, tile
-from broadsheet.operators.ranking import best_first
-from broadsheet.schemas import ddl
+from broadsheet.operators.ranking import best_first, top_per_group, top_to_depth
+from broadsheet.workspace import materialize
 
 # As 768 doubles each, this many vectors take 48 MiB: the most that is broadcast, or held per side by a task.
 BLOCK_VECTORS = 8192
 UNLIMITED = 2**62
 
 _SCORES_AT_ONCE = 1 << 21
+_HELD_CANDIDATES = 1 << 20
 
 Metric = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
@@ -40,11 +42,6 @@ def cosine(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return lambda probes: unit_rows(probes) @ directions
 
 
-def inner_product(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Score by the dot product."""
-    return lambda probes: probes @ members.T
-
-
 def negated_distance(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """Score by minus the Euclidean distance."""
     member_squares = np.einsum("ij,ij->i", members, members)
@@ -72,9 +69,6 @@ def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> Itera
     for start in range(0, len(probes), step):
         scores = score(vectors[start : start + step])
         rows, columns = _select(scores, depths[start : start + step], floors[start : start + step])
-        if "family" in members.column_names:
-            _, firsts = np.unique(members["family"].to_numpy()[columns] * step + rows, return_index=True)
-            rows, columns = rows[firsts], columns[firsts]
         seekers = {name: probes[name].take(start + rows) for name in ("probe", "depth")}
         found = {name: members[name].take(columns) for name in ("cell", "member")}
         yield pa.table({**seekers, **found, "score": scores[rows, columns].astype(np.float64)})
@@ -115,7 +109,7 @@ def _standard(probes: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFra
     cell = (F.col("cell") if "cell" in probes.columns else F.lit(0)).cast("bigint").alias("cell")
     floor = (F.col("floor") if "floor" in probes.columns else F.lit(-math.inf)).cast("double").alias("floor")
     probes = probes.where("depth > 0").select(cell, "probe", "vector", F.col("depth").cast("bigint"), floor)
-    members = members.select(cell, *(name for name in ("member", "vector", "family") if name in members.columns))
+    members = members.select(cell, "member", "vector")
     return probes, members, match_schema(probes, members)
 
 
@@ -128,7 +122,7 @@ def match_schema(probes: DataFrame, members: DataFrame) -> str:
 def match_in_tiles(
     probes: DataFrame, members: DataFrame, metric: Metric = cosine, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
-    """Candidates that include each probe's best members, found by shuffling both sides into bounded tiles."""
+    """Candidates that include each probe's best members of its ``cell``. A crowded cell is split into tiles."""
     probes, members, schema = _standard(probes, members)
     probes, members, keys = tile(probes, members, "cell", ("probe", "member"), block_vectors)
     own_names = {key: f"probe_{key}" for key in keys}
@@ -144,13 +138,48 @@ def match_in_tiles(
 def match(
     probes: DataFrame, members: DataFrame, metric: Metric = cosine, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
-    """Like ``match_in_tiles``, but a side that fits one block is broadcast, and the other is then never shuffled."""
+    """Candidates that include each probe's best of all members. Blocks are broadcast, and no vector is shuffled."""
     probes, members, schema = _standard(probes, members)
     if has_at_most(probes, block_vectors):
         return scan(probes.toArrow(), members, metric, schema)
     if has_at_most(members, block_vectors):
         return scan(members.toArrow(), probes, metric, schema)
-    return match_in_tiles(probes, members, metric, block_vectors)
+    answers = [materialize(scan(block, members, metric, schema)) for block in in_blocks(probes, block_vectors)]
+    return functools.reduce(lambda earlier, later: earlier.union(later), answers)
+
+
+def in_blocks(rows: DataFrame, block_vectors: int) -> Iterator[pa.Table]:
+    """Fetch rows a block at a time, each of no more than about ``block_vectors`` and none empty."""
+    first = rows.limit(block_vectors + 1).toArrow()
+    if len(first) <= block_vectors:
+        return iter([first] if len(first) else [])
+    numbered = materialize(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    count = math.ceil(numbered.count() / block_vectors)
+    blocks = (numbered.where(f"pmod(block, {count}) = {number}").drop("block").toArrow() for number in range(count))
+    return filter(len, blocks)
+
+
+def _running_best(found: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Keep only each probe's best across all that a task finds, unless even those outgrow its memory."""
+
+    def best(tables: list[pa.Table]) -> pa.Table:
+        table = pa.concat_tables(tables)
+        keys = table.select(["probe", "member"]).append_column("merit", pa.array(np.rint(table["score"].to_numpy() * 1e9)))
+        table = table.take(pc.sort_indices(keys, [("probe", "ascending"), ("merit", "descending"), ("member", "ascending")]))
+        probes = table["probe"].combine_chunks().dictionary_encode().indices.to_numpy()
+        return table.filter(np.arange(len(table)) - np.searchsorted(probes, probes) < table["depth"].to_numpy())
+
+    held, count = [], 0
+    for table in filter(len, found):
+        held.append(table)
+        count += len(table)
+        if count > _HELD_CANDIDATES:
+            held = [best(held)]
+            if 2 * len(held[0]) > _HELD_CANDIDATES:
+                yield from held.pop().to_batches()
+            count = sum(map(len, held))
+    if held:
+        yield from best(held).to_batches()
 
 
 def scan(
@@ -164,33 +193,20 @@ def scan(
     visits = rows_by_cell(held["cell"].to_numpy()) if visits is None else visits
     shared = passing.sparkSession.sparkContext.broadcast((held, visits))
 
-    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         block, block_rows = shared.value
         for batch in batches:
             for cell, rows in rows_by_cell(batch["cell"].to_numpy()).items():
                 if cell in block_rows:
                     sides = block.take(block_rows[cell]), pa.table(batch.take(rows))
-                    for found in _best_of_block(*(sides if holds_probes else reversed(sides)), metric):
-                        yield from found.to_batches()
-
-    return passing.mapInArrow(match_batches, schema)
-
-
-def with_description(rows: DataFrame, describe: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
-    """Pack each ``vector`` and add the columns, declared in ``schema``, that ``describe`` makes of their matrix."""
-    others = {name: kind for name, kind in rows.dtypes if name != "vector"}
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            kept = {name: batch[name] for name in others}
-            yield pa.record_batch({**kept, "vector": packed(vectors), **describe(vectors)})
+                    yield from _best_of_block(*(sides if holds_probes else reversed(sides)), metric)
 
-    return rows.mapInArrow(extend, f"{ddl(others)}, vector binary, {schema}")
+    return passing.mapInArrow(lambda batches: _running_best(match_batches(batches)), schema)
 
 
-def ranked(candidates: DataFrame, limit: int | None = None) -> DataFrame:
-    """Rank each probe's candidates from 1, as far as ``limit`` or else as far as the probe's own depth."""
-    place = F.row_number().over(Window.partitionBy("probe").orderBy(best_first("score"), "member"))
-    last = F.col("depth") if limit is None else F.lit(limit)
-    return candidates.withColumn("rank", place).where(F.col("rank") <= last).select("probe", "rank", "member", "score")
+def ranked(candidates: DataFrame, limit: int | None = None, deepest: int | None = None) -> DataFrame:
+    """Rank each probe's candidates from 1, as far as ``limit`` or else its own depth, which is ``deepest`` at most."""
+    order = [best_first("score"), "member"]
+    if limit is None:
+        return top_to_depth(candidates, "probe", order, deepest).select("probe", "rank", "member", "score")
+    return top_per_group(candidates, ["probe"], order, limit).select("probe", "rank", "member", "score")

@@ -1,8 +1,8 @@
-"""Exact neighbour joins with a distance limit, for when neither side fits a broadcast.
+"""Exact neighbour joins with a distance limit.
 
-Projecting two vectors onto a few principal directions can only bring them closer. The short projections are
-therefore compared first, and a whole vector then travels only to the cells in which something may be in range.
-Probes and members are as in ``neighbours``.
+The members are dealt into cells, each a ball around their mean. By the triangle inequality, a probe that is further
+from a ball's centre than its radius plus the limit has no match in it. Only the other pairs of probe and cell are
+joined. Probes and members are as in ``neighbours``.
 """
 
 from __future__ import annotations
@@ -14,19 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import from_matrix, unit_rows
-from broadsheet.operators import neighbours
-from broadsheet.operators.joins import has_at_most
-from broadsheet.operators.neighbours import BLOCK_VECTORS
-from broadsheet.operators.vector_index import Codebook, train_codebook
+from broadsheet.functions import vectors
+from broadsheet.functions.vectors import to_matrix, unit_rows
+from broadsheet.operators import cells, neighbours
+from broadsheet.operators.centroids import mean_vectors
+from broadsheet.operators.joins import has_at_most, lookup
+from broadsheet.operators.neighbours import BLOCK_VECTORS, negated_distance
 from broadsheet.workspace import materialize, materialize_columns
 
-PROJECTED_DIMENSIONS = 64
-
-# Projections take a twentieth of the room of whole vectors, so their blocks can be longer.
-_BLOCK_FACTOR = 4
-# Far more than single-precision arithmetic can lose, relative to a vector's squared length.
-_SLACK = 1e-4
+# Far more than rounding can take from a distance.
+_SLACK = 1e-6
 
 
 def match_within_distance(
@@ -34,7 +31,7 @@ def match_within_distance(
 ) -> DataFrame:
     """Each probe's best members among those at most ``distance`` away, scored by minus the distance."""
     floored = probes.withColumn("floor", F.lit(-distance - 1e-9))
-    return _match(floored, members, neighbours.negated_distance, distance, block_vectors)
+    return _match(floored, members, negated_distance, distance, block_vectors)
 
 
 def match_within_angle(
@@ -46,33 +43,37 @@ def match_within_angle(
 
 
 def _match(
-    probes: DataFrame, members: DataFrame, metric: neighbours.Metric, radius: float, block_vectors: int
+    probes: DataFrame, members: DataFrame, metric: neighbours.Metric, limit: float, block_vectors: int
 ) -> DataFrame:
     if has_at_most(members, block_vectors) or has_at_most(probes, block_vectors):
         return neighbours.match(probes, members, metric, block_vectors)
-    codebook, _ = train_codebook(members, members.select("member"))
-    by_direction = metric is neighbours.cosine
-    probes, members = (materialize_columns(_projected(side, codebook, by_direction)) for side in (probes, members))
-
-    # |p - m|² <= r² is p·m - |m|²/2 >= (|p|² - r²)/2, which one extra dimension turns into a plain inner product.
-    floor = (F.col("square") - radius**2) / 2 - _SLACK * (F.col("square") + radius**2)
-    seeking = probes.select("probe", F.expr("array_append(code, 1F) AS vector"), floor.alias("floor"))
-    sought = members.selectExpr("member", "cell AS family", "array_append(code, float(-square / 2)) AS vector")
-    seeking = seeking.withColumn("depth", F.lit(neighbours.UNLIMITED))
-    maybe = neighbours.match(seeking, sought, neighbours.inner_product, _BLOCK_FACTOR * block_vectors)
-    cells = materialize(maybe.drop("cell").join(members, "member").select("probe", "cell").distinct())
-    visits = probes.drop("cell").join(cells.hint("merge"), "probe")
+    visits, filed = cells_in_reach(probes, members, limit, metric is neighbours.cosine, block_vectors)
     # In a cell of near copies every pair is a match, so these tiles are kept short.
-    return neighbours.match_in_tiles(visits, members, metric, block_vectors // _BLOCK_FACTOR)
-
-
-def _projected(rows: DataFrame, codebook: Codebook, by_direction: bool) -> DataFrame:
-    """Add each vector's projection as ``code``, that projection's squared length, and the vector's ``cell``."""
-
-    def describe(vectors: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-        codes = (unit_rows(vectors) if by_direction else vectors) @ codebook.basis
-        cells = (codes @ codebook.centres.T).argmax(axis=1)
-        codes = codes[:, -PROJECTED_DIMENSIONS:]
-        return {"code": from_matrix(codes.astype(np.float32)), "square": np.square(codes).sum(axis=1), "cell": cells}
-
-    return neighbours.with_description(rows, describe, "code array<float>, square double, cell bigint")
+    return neighbours.match_in_tiles(visits, filed, metric, max(1, block_vectors // 4))
+
+
+def cells_in_reach(
+    probes: DataFrame, members: DataFrame, limit: float, by_direction: bool, block_vectors: int = BLOCK_VECTORS
+) -> tuple[DataFrame, DataFrame]:
+    """A row per probe and ``cell`` that may hold a member within ``limit``, and the members with their ``cell``."""
+    hashed = materialize_columns(members.withColumn("vector_hash", F.xxhash64("vector")))
+    filed = materialize_columns(cells.with_cell(hashed, cells.train_centres(hashed, block_vectors), block_vectors))
+    points = filed.select("cell", (vectors.unit_at_nine_decimals if by_direction else F.col)("vector").alias("point"))
+    centres = materialize(mean_vectors(points, "cell", "point").selectExpr("cell", "mean AS vector"))
+    radii = lookup(points, centres, "cell").groupBy("cell").agg(F.max(vectors.distance("point", "vector")).alias("radius"))
+
+    def prepare(balls: pa.Table) -> cells.Chooser:
+        negated_distances = negated_distance(to_matrix(balls["vector"]))
+        numbers, reach = balls["cell"].to_numpy(), (balls["radius"].to_numpy() + limit + _SLACK) * (1 + _SLACK)
+
+        def choose(batch: pa.RecordBatch, earlier: cells.Visits) -> cells.Visits:
+            own = to_matrix(batch["vector"])
+            at, columns = np.nonzero(-negated_distances(unit_rows(own) if by_direction else own) <= reach)
+            found = (at, numbers[columns], np.zeros(len(at)), np.zeros(len(at), np.int64))
+            order = np.argsort(np.concatenate([earlier[0], at]), kind="stable")
+            return tuple(np.concatenate(pair)[order] for pair in zip(earlier, found))
+
+        return choose
+
+    visiting = cells.with_visits(probes, materialize(centres.join(radii, "cell")), prepare, block_vectors)
+    return materialize_columns(visiting).select(*probes.columns, F.explode("visits.cell").alias("cell")), filed

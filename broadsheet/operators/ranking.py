@@ -11,6 +11,9 @@ from broadsheet.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# The longest list that Spark cuts inside every task before the shuffle.
+SHALLOW_DEPTH = 1000
+
 
 def best_first(score: str, decimals: int = 9) -> Column:
     """Descending order of a score at fixed precision, so that floating-point noise does not decide ties."""
@@ -50,6 +53,22 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Order, rank: str = "r
     return numbered.select(*rows.columns, (F.col("_offset") + F.col("_place")).cast("int").alias(rank))
 
 
+def top_to_depth(rows: DataFrame, group: str, order: Order, deepest: int | None = None) -> DataFrame:
+    """The first ``depth`` rows of each group, where that is a column, with their ``rank`` from 1.
+
+    Short lists are cut before the shuffle and long ones are ranked in slices, so no group meets in one task.
+    ``deepest`` is the greatest depth, if the caller knows it.
+    """
+    if deepest is None or deepest > SHALLOW_DEPTH:
+        rows = materialize(rows)
+        deepest = rows.agg(F.max("depth")).first()[0] or 0
+    is_shallow = F.col("depth") <= SHALLOW_DEPTH
+    ranked = top_per_group(rows.where(is_shallow), [group], order, min(deepest, SHALLOW_DEPTH))
+    if deepest > SHALLOW_DEPTH:
+        ranked = ranked.unionByName(rank_all(rows.where(~is_shallow), [group], order))
+    return ranked.where("rank <= depth")
+
+
 def in_rank_order(value: Column | str, rank: str = "rank") -> Column:
     """Aggregate the values of a group that ``top_per_group`` has cut into an array, best first."""
     value = F.col(value) if isinstance(value, str) else value

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions import vectors
 from broadsheet.operators import neighbours
 from broadsheet.operators.centroids import mean_vectors
-from broadsheet.operators.joins import has_at_most, tiled_join
+from broadsheet.operators.joins import tiled_join
 from broadsheet.operators.ranking import top_overall
 from broadsheet.operators.search import searchable_vectors
 from broadsheet.operators.vector_index import VectorIndex
@@ -18,21 +18,23 @@ LIST_LENGTH = 10
 MAX_LIST_LENGTH = 50
 
 
-def _candidates(probes: DataFrame, articles: DataFrame, index: VectorIndex | None) -> DataFrame:
-    """Search through an index, building one unless the articles fit one block and are cheaper to score outright."""
-    members = searchable_vectors(articles)
+def _candidates(probes: DataFrame, articles: DataFrame, index: VectorIndex | None, exact: bool) -> DataFrame:
+    """Score all articles, or search an index. Unless one is given, it is built and tuned for these probes."""
+    if exact:
+        return neighbours.match(probes, searchable_vectors(articles))
     if index is None:
-        if has_at_most(articles, neighbours.BLOCK_VECTORS):
-            return neighbours.match(probes, members)
-        index = VectorIndex.build(members, scratch_folder(articles.sparkSession, "vector-index"))
+        path = scratch_folder(articles.sparkSession, "vector-index")
+        index = VectorIndex.build(searchable_vectors(articles), path, typical_probes=probes)
     return index.match(probes)
 
 
-def related_articles(articles: DataFrame, limit: int = LIST_LENGTH, index: VectorIndex | None = None) -> DataFrame:
-    """For every article with a usable embedding, the most similar others; approximate on a large table."""
+def related_articles(
+    articles: DataFrame, limit: int = LIST_LENGTH, index: VectorIndex | None = None, exact: bool = False
+) -> DataFrame:
+    """For every article with a usable embedding, the most similar others; approximate unless ``exact``."""
     limit = min(limit, MAX_LIST_LENGTH)
     probes = searchable_vectors(articles).selectExpr("member AS probe", "vector", f"{limit + 1} AS depth")
-    best = neighbours.ranked(_candidates(probes, articles, index).where("probe != member"), limit)
+    best = neighbours.ranked(_candidates(probes, articles, index, exact).where("probe != member"), limit)
     return best.selectExpr("probe AS id", "member AS related_id", "rank", "score AS similarity")
 
 
@@ -58,9 +60,13 @@ def reader_profiles(reads: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def personalized(
-    reads: DataFrame, articles: DataFrame, limit: int = LIST_LENGTH, index: VectorIndex | None = None
+    reads: DataFrame,
+    articles: DataFrame,
+    limit: int = LIST_LENGTH,
+    index: VectorIndex | None = None,
+    exact: bool = False,
 ) -> DataFrame:
-    """For every reader with a profile, the closest unread articles; approximate on a large table.
+    """For every reader with a profile, the closest unread articles; approximate unless ``exact``.
 
     A reader looks as much deeper as their history is long, and what they have read is then removed by a join, so
     that no history, not even a robot's, has to fit in one row.
@@ -70,7 +76,7 @@ def personalized(
     interests = _interests(histories, articles).where(vectors.is_nonzero("mean"))
     probes = materialize(interests.selectExpr("user_id AS probe", "mean AS vector", f"count + {limit} AS depth"))
     read = histories.withColumnRenamed("user_id", "probe")
-    unread = _candidates(probes, articles, index).join(read, ["probe", "member"], "left_anti")
+    unread = _candidates(probes, articles, index, exact).join(read, ["probe", "member"], "left_anti")
     best = neighbours.ranked(unread, limit)
     return best.selectExpr("probe AS user_id", "member AS id", "rank", "score AS similarity")
 

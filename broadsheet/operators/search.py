@@ -6,6 +6,8 @@ and ``score``. ``with_paging`` and ``requested_page`` translate between pages an
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from broadsheet.operators import neighbours
 from broadsheet.operators.barriers import with_column_once
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.keyword_index import KeywordIndex, term_in
-from broadsheet.operators.ranking import best_first
+from broadsheet.operators.ranking import best_first, top_to_depth
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.session import shuffle_partitions
 from broadsheet.workspace import materialize
@@ -37,11 +39,14 @@ def page_size() -> Column:
     return F.least(F.coalesce("page_size", F.lit(PAGE_SIZE)), F.lit(MAX_PAGE_SIZE))
 
 
-def with_paging(requests: DataFrame) -> DataFrame:
-    """The requests for a page that can exist, with the ``depth`` at which it ends and the hits ``skipped`` first."""
+def with_paging(requests: DataFrame, article_count: int = 2**63 - 1) -> DataFrame:
+    """The requests for a page that can exist, with the ``depth`` at which it ends and the hits ``skipped`` first.
+
+    A page that begins beyond the number of articles is dropped here, before anything is ranked for it.
+    """
     skipped = F.coalesce(F.col("page_number").cast("bigint"), F.lit(0)) * page_size()
     paged = requests.withColumns({"skipped": skipped, "depth": skipped + page_size()})
-    return paged.where((page_size() >= 1) & (F.col("skipped") >= 0))
+    return paged.where((page_size() >= 1) & F.col("skipped").between(0, article_count - 1))
 
 
 def first_pages(requests: DataFrame) -> DataFrame:
@@ -82,10 +87,11 @@ def _narrowed(index: KeywordIndex, wanted: DataFrame) -> KeywordIndex:
     """The index for the wanted terms only. A short list of them becomes a filter that reaches the Parquet scan."""
     terms = _few_terms(wanted, "term")
     if terms is not None:
-        return KeywordIndex(index.postings.where(term_in(terms)), index.terms.where(term_in(terms)), index.fields)
-    listed = broadcast_if_small(wanted.select("term"))
-    postings, counts = (part.join(listed, "term", "left_semi") for part in (index.postings, index.terms))
-    return KeywordIndex(postings, counts, index.fields)
+        postings, counts = (part.where(term_in(terms)) for part in (index.postings, index.terms))
+    else:
+        listed = broadcast_if_small(wanted.select("term"))
+        postings, counts = (part.join(listed, "term", "left_semi") for part in (index.postings, index.terms))
+    return dataclasses.replace(index, postings=postings, terms=counts)
 
 
 def index_for_exact_search(requests: DataFrame, articles: DataFrame) -> KeywordIndex:
@@ -142,11 +148,14 @@ def keyword_hits(requests: DataFrame, index: KeywordIndex, fuzzy: bool = False)
 
 def keyword_ranking(requests: DataFrame, index: KeywordIndex, fuzzy: bool = False) -> DataFrame:
     """Rank articles by BM25 (Robertson and Zaragoza 2009), forgiving typing errors if ``fuzzy``."""
-    hits = keyword_hits(requests, index, fuzzy)
-    for group in (["shard", "request_id"], ["request_id"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(best_first("score"), "id"))
-        hits = hits.withColumn("rank", place).where("rank <= depth")
-    return hits.select("request_id", "rank", "id", "score")
+    order = [best_first("score"), "id"]
+    in_shard = F.row_number().over(Window.partitionBy("shard", "request_id").orderBy(*order))
+    hits = keyword_hits(requests, index, fuzzy).withColumn("place", in_shard).where("place <= depth")
+    return top_to_depth(hits, "request_id", order, _deepest(requests)).select("request_id", "rank", "id", "score")
+
+
+def _deepest(requests: DataFrame) -> int:
+    return requests.agg(F.max("depth")).first()[0] or 0
 
 
 def result_totals(requests: DataFrame, index: KeywordIndex) -> DataFrame:
@@ -174,15 +183,20 @@ def searchable_vectors(articles: DataFrame) -> DataFrame:
     return articles.where(vectors.is_usable("embedding")).selectExpr("id AS member", "embedding AS vector")
 
 
+def request_vectors(requests: DataFrame) -> DataFrame:
+    """The requests with a usable embedding, as probes of a nearest-neighbour join."""
+    usable = requests.where(vectors.is_usable("embedding"))
+    return usable.selectExpr("request_id AS probe", "embedding AS vector", *{"depth"}.intersection(requests.columns))
+
+
 def vector_ranking(requests: DataFrame, corpus: DataFrame | VectorIndex) -> DataFrame:
     """Rank by cosine: exactly over a table of articles, or approximately from an index."""
-    usable = requests.where(vectors.is_usable("embedding"))
-    probes = usable.selectExpr("request_id AS probe", "embedding AS vector", "depth")
+    probes = request_vectors(requests)
     if isinstance(corpus, VectorIndex):
         candidates = corpus.match(probes)
     else:
         candidates = neighbours.match(probes, searchable_vectors(corpus))
-    return neighbours.ranked(candidates).toDF("request_id", "rank", "id", "score")
+    return neighbours.ranked(candidates, deepest=_deepest(requests)).toDF("request_id", "rank", "id", "score")
 
 
 def hybrid_ranking(requests: DataFrame, index: KeywordIndex, corpus: DataFrame | VectorIndex) -> DataFrame:
@@ -192,12 +206,11 @@ def hybrid_ranking(requests: DataFrame, index: KeywordIndex, corpus: DataFrame |
     by_words = keyword_ranking(deeper, index, fuzzy=True).selectExpr("request_id", "id", "rank AS keyword_rank")
     by_meaning = vector_ranking(deeper, corpus).selectExpr("request_id", "id", "rank AS semantic_rank")
     places = ("keyword_rank", "semantic_rank")
-    both = by_words.unionByName(by_meaning, allowMissingColumns=True).repartition("request_id")
+    both = by_words.unionByName(by_meaning, allowMissingColumns=True)
     fused = both.groupBy("request_id", "id").agg(*(F.min(name).alias(name) for name in places))
     score = F.expr(" + ".join(f"coalesce(1 / ({FUSION_OFFSET} + {name}), 0)" for name in places))
-    place = F.row_number().over(Window.partitionBy("request_id").orderBy(best_first("score", 12), "id"))
-    ranking = fused.withColumn("score", score).withColumn("rank", place)
-    ranking = ranking.join(requests.select("request_id", "depth"), "request_id").where("rank <= depth")
+    scored = fused.withColumn("score", score).join(requests.select("request_id", "depth"), "request_id")
+    ranking = top_to_depth(scored, "request_id", [best_first("score", 12), "id"], _deepest(requests))
     return ranking.select("request_id", "rank", "id", "score", *places)
 
 

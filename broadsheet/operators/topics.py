@@ -15,6 +15,7 @@ from broadsheet.operators.joins import lookup
 from broadsheet.operators.matching import set_key, word_set_matcher
 from broadsheet.operators.radius import match_within_angle, match_within_distance
 from broadsheet.operators.terms import topic_keywords
+from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.workspace import materialize
 
 MAX_MEMBER_DISTANCE = 0.5
@@ -80,13 +81,27 @@ def topic_centroids(articles: DataFrame) -> DataFrame:
     return mean_vectors(articles.where(vectors.is_usable("embedding")), "cluster_id")
 
 
+def index_topics(centroids: DataFrame, path: str) -> VectorIndex:
+    """Build and store a vector index of the topics' centroids."""
+    members = materialize(centroids.selectExpr("cluster_id AS member", "mean AS vector"))
+    return VectorIndex.build(members, path, metric=neighbours.negated_distance)
+
+
 def nearest_topics(
-    articles: DataFrame, centroids: DataFrame, key: str, max_distance: float = MAX_MEMBER_DISTANCE
+    articles: DataFrame, topics: DataFrame | VectorIndex, key: str, max_distance: float = MAX_MEMBER_DISTANCE
 ) -> DataFrame:
-    """Replace ``embedding`` by the nearest topic's ``cluster_id`` and ``distance``, null if none is near enough."""
-    probes = articles.where(vectors.is_usable("embedding")).selectExpr(f"{key} AS probe", "embedding AS vector")
-    members = materialize(centroids.selectExpr("cluster_id AS member", "mean AS vector"))
-    nearest = neighbours.ranked(match_within_distance(probes.withColumn("depth", F.lit(1)), members, max_distance), 1)
+    """Replace ``embedding`` by the nearest topic's ``cluster_id`` and ``distance``, null if none is near enough.
+
+    The search is exact over a table of centroids, and approximate through ``index_topics``.
+    """
+    usable = articles.where(vectors.is_usable("embedding"))
+    probes = usable.selectExpr(f"{key} AS probe", "embedding AS vector", "1 AS depth")
+    if isinstance(topics, VectorIndex):
+        candidates = topics.match(probes, metric=neighbours.negated_distance)
+    else:
+        members = materialize(topics.selectExpr("cluster_id AS member", "mean AS vector"))
+        candidates = match_within_distance(probes, members, max_distance)
+    nearest = neighbours.ranked(candidates, 1)
     nearest = nearest.selectExpr(f"probe AS {key}", "member AS cluster_id", "round(abs(score), 9) AS distance")
     return articles.drop("embedding").join(nearest.where(F.col("distance") <= max_distance), key, "left")
 

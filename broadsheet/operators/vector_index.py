@@ -1,14 +1,13 @@
-"""An inverted-file index for approximate cosine search (Sivic and Zisserman 2003; Jégou et al. 2011).
+"""An inverted-file index for approximate vector search (Sivic and Zisserman 2003; Jégou et al. 2011).
 
-Vectors are filed under the nearest of a bounded set of centres, and a probe visits only the cells of its nearest
-centres. How many it must visit is measured on the indexed vectors themselves, so recall does not rest on
-assumptions about them. Probes and members are as in ``neighbours``; every returned score is an exact cosine.
+Vectors are filed under the nearest of some centres, and a probe visits only the cells of its nearest centres. How
+many it must visit is measured when the index is built, so recall does not rest on assumptions about the vectors. The
+method is the same at every size, and a probe's answer does not depend on the probes that come with it. Probes and
+members are as in ``neighbours``; every returned score is exact.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import io
 import math
 from dataclasses import dataclass
 
@@ -17,198 +16,156 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import from_matrix, to_matrix, unit_rows
+from broadsheet.functions import vectors
 from broadsheet.operators import neighbours
+from broadsheet.operators.cells import train_centres, with_cell, with_nearest_cells
 from broadsheet.operators.joins import broadcast_if_small, has_at_most
+from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric
 from broadsheet.operators.ranking import top_per_group
-from broadsheet.schemas import EMBEDDING_DIMENSIONS
-from broadsheet.sources import files
-from broadsheet.sources.tables import Versions
+from broadsheet.sources.versions import REPLACE, Versions
 from broadsheet.workspace import materialize, materialize_columns
 
 TARGET_RECALL = 0.96
-MAX_CELLS = 2048
-MAX_TRAINING_VECTORS = 32_768
+TRIAL_PROBES = 256
 
-_ENTRIES = "cell bigint, member string, code array<float>, vector binary"
-_CODE_ENERGY = 0.99
-_TRAINING_PASSES = 8
-_TRAINING_PER_CELL = 48
-_TRIAL_PROBES = 128
-_TRIAL_DEPTH = 128
-_ROUTED_AT_ONCE = 1024
+_ENTRIES = "cell bigint, member {}, vector binary, vector_hash bigint"
+_CELLS = "cell bigint, vector array<double>, size bigint"
+_MEASURED_DEPTH = 128
 
 
 @dataclass(frozen=True)
-class Codebook:
-    """The part of an index that tasks hold in memory; at most ``MAX_CELLS`` centres, so a few MiB.
+class VectorIndex:
+    """Members as ``entries`` by cell; the ``cells``; and for each depth from 1, how many cells a probe ``visits``.
 
-    ``basis`` spans the directions that matter, the strongest last, and shortens a vector to its *code*;
-    ``centres`` are codes too. ``sizes`` counts each cell's members, and ``visits[d - 1]`` is how many cells a probe
-    of depth d must visit.
+    Copies of a vector beyond the measured depth lie in a twin cell, the next number, which only deeper probes need.
     """
 
-    basis: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-    visits: np.ndarray
-
-    @classmethod
-    def train(cls, sample: np.ndarray, cells: int) -> Codebook:
-        """Fit the basis by principal components and the centres by spherical k-means."""
-        directions = unit_rows(sample).astype(np.float32)
-        energies, axes = np.linalg.eigh(directions.T @ directions)
-        dropped = np.searchsorted(np.cumsum(energies.clip(0)), (1 - _CODE_ENERGY) * energies.sum())
-        basis = np.ascontiguousarray(axes[:, dropped:])
-        codes = directions @ basis
-        centres = unit_rows(codes[np.random.default_rng(0).permutation(len(codes))[:cells]])
-        for _ in range(_TRAINING_PASSES):
-            np.add.at(centres, (codes @ centres.T).argmax(axis=1), codes)
-            centres = unit_rows(centres)
-        return cls(basis, centres, np.zeros(len(centres), np.int64), np.full(1, len(centres)))
-
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """The codes of vectors."""
-        return unit_rows(vectors).astype(np.float32) @ self.basis
-
-    def route(self, codes: np.ndarray, depths: np.ndarray) -> pa.ListArray:
-        """The cells each probe visits, nearest first: the measured number, and enough to hold its depth.
-
-        Spare copies of a vector lie in a twin cell, numbered after all others, which only deep probes need.
-        """
-        if len(codes) > _ROUTED_AT_ONCE:
-            halves = zip(np.array_split(codes, 2), np.array_split(depths, 2))
-            return pa.concat_arrays([self.route(*half) for half in halves])
-        order = np.argsort(-(codes @ self.centres.T), axis=1)
-        held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        measured = self.visits[depths.clip(1, len(self.visits)) - 1]
-        wanted = (np.arange(len(self.centres)) < measured[:, None]) | (held_before < 2.0 * depths[:, None])
-        wanted = np.hstack([wanted, wanted & (depths[:, None] > _TRIAL_DEPTH)])
-        cells = np.hstack([order, order + len(self.centres)])[wanted]
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32), cells)
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """Stored members by ``cell``, with the codebook that leads to them."""
-
     entries: DataFrame
-    codebook: Codebook
+    cells: DataFrame
+    visits: list[int]
 
     @classmethod
-    def build(cls, members: DataFrame, path: str, recall: float = TARGET_RECALL) -> VectorIndex:
-        """Index usable vectors (``member``, ``vector``) and store the index at ``path``, replacing an earlier one."""
-        spark = members.sparkSession
-        members = members.select("member", "vector", F.xxhash64("vector").alias("vector_hash"))
-        copies = top_per_group(members.drop("vector"), ["vector_hash"], ["member"], _TRIAL_DEPTH)
-        copies = materialize(copies.where(F.col("rank").isin(1, _TRIAL_DEPTH)))
-        codebook, sample = train_codebook(members, copies.where("rank = 1"))
-        last_needed = copies.where("rank > 1").selectExpr("vector_hash", "member AS last_needed")
-        spare = F.when(F.col("member") > F.col("last_needed"), len(codebook.centres)).otherwise(0)
-        filed = _with_code(members, codebook).join(broadcast_if_small(last_needed), "vector_hash", "left")
-        entries = filed.select((F.col("cell") + spare).alias("cell"), "member", "code", "vector")
-        with Versions(spark, path).commit(replace=True) as folder:
-            entries.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(f"{folder}/entries")
-            stored = spark.read.schema(_ENTRIES).parquet(f"{folder}/entries")
-            content = io.BytesIO()
-            np.savez(content, **dataclasses.asdict(_calibrate(codebook, stored, sample, recall)))
-            files.create(spark, f"{folder}/codebook.npz", content.getvalue())
-        return cls.load(spark, path)
+    def build(
+        cls,
+        members: DataFrame,
+        path: str,
+        recall: float = TARGET_RECALL,
+        typical_probes: DataFrame | None = None,
+        metric: Metric = neighbours.cosine,
+        trial_probes: int = TRIAL_PROBES,
+        block_vectors: int = BLOCK_VECTORS,
+    ) -> VectorIndex:
+        """Index usable vectors (``member``, ``vector``) and store the index at ``path``, replacing an earlier one.
+
+        The centres are trained on all of them. The visits are then measured by exact search for ``trial_probes`` of
+        the ``typical_probes``, or else for blends of two members each, which are harder to place than one.
+        """
+        hashed = materialize_columns(_hashed(members).withColumn("vector", vectors.pack("vector")))
+        centres = train_centres(hashed, block_vectors)
+        note = {"member": dict(members.dtypes)["member"]}
+        with Versions(members.sparkSession, path).commit(REPLACE, note) as folder:
+            entries, cells = _store(with_cell(hashed, centres, block_vectors), hashed, centres, folder)
+            trials = _blends(hashed, trial_probes) if typical_probes is None else typical_probes
+            trials = trials.orderBy(F.xxhash64("probe"), "probe").limit(trial_probes)
+            note["visits"] = _measure_visits(entries, cells, materialize(trials), recall, metric, block_vectors)
+        return cls(entries, cells, note["visits"])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         """Open a stored index."""
-        live = Versions(spark, path).live()
-        if not live:
+        versions = Versions(spark, path)
+        if not (folder := versions.newest()):
             raise FileNotFoundError(f"There is no vector index at {path}")
-        arrays = np.load(io.BytesIO(files.read(spark, f"{live[0]}/codebook.npz")))
-        return cls(spark.read.schema(_ENTRIES).parquet(f"{live[0]}/entries"), Codebook(**arrays))
+        note = versions.note(folder)
+        entries = spark.read.schema(_ENTRIES.format(note["member"])).parquet(f"{folder}/entries")
+        return cls(entries, spark.read.schema(_CELLS).parquet(f"{folder}/cells"), note["visits"])
 
-    def match(self, probes: DataFrame, block_vectors: int = neighbours.BLOCK_VECTORS) -> DataFrame:
+    def match(
+        self, probes: DataFrame, block_vectors: int = BLOCK_VECTORS, metric: Metric = neighbours.cosine
+    ) -> DataFrame:
         """Candidates for ``neighbours.ranked``: at least ``depth`` per probe, if the index holds as many."""
-        probes = probes.selectExpr("probe", "vector", "bigint(depth) AS depth").where("depth > 0")
-        if has_at_most(probes, block_vectors):
-            return self._match_few(probes)
-        probes = materialize_columns(_with_code(probes, self.codebook))
-        # The rare deep probe wants most of every cell it visits, so narrowing its cells down would gain nothing.
-        shallow, deep = probes.where(F.col("depth") <= _TRIAL_DEPTH), probes.where(F.col("depth") > _TRIAL_DEPTH)
-        visits = shallow.drop("cell").join(self._promising_cells(shallow, block_vectors).hint("merge"), "probe")
-        visits = visits.unionByName(_with_visits(deep, self.codebook))
-        return neighbours.match_in_tiles(visits, self.entries, neighbours.cosine, block_vectors)
-
-    def _match_few(self, probes: DataFrame) -> DataFrame:
-        """For one block of probes: broadcast them and read only the cells they visit, shuffling none of the index."""
-        held = probes.withColumn("floor", F.lit(-math.inf)).toArrow()
-        visits = {}
-        if len(held):
-            routes = self.codebook.route(self.codebook.encode(to_matrix(held["vector"])), held["depth"].to_numpy())
-            visitors = routes.value_parent_indices().to_numpy()
-            visits = {cell: visitors[at] for cell, at in neighbours.rows_by_cell(routes.values.to_numpy()).items()}
-        visited = self.entries.where(f"cell IN ({', '.join(map(str, visits or [-1]))})").drop("code")
-        return neighbours.scan(held, visited, neighbours.cosine, neighbours.match_schema(probes, visited), visits)
-
-    def _promising_cells(self, probes: DataFrame, block_vectors: int) -> DataFrame:
-        """For many probes: search with the short codes first, so that whole vectors travel to few cells.
-
-        The probe's own cell gives a score to beat, which keeps the other cells from reporting hopeless candidates.
-        """
-        coded = probes.selectExpr("probe", "depth", "cell", "code", "code AS vector")
-        members = self.entries.selectExpr("cell", "xxhash64(member) AS member", "code AS vector")
-        at_home = neighbours.match_in_tiles(coded, members, neighbours.inner_product, block_vectors)
-        floors = at_home.groupBy("probe").agg(F.expr("IF(count(*) >= max(depth), min(score) - 1e-5, -2) AS floor"))
-        floored = materialize(coded.join(floors, "probe", "left").fillna({"floor": -2.0}))
-        visits = _with_visits(floored, self.codebook)
-        found = neighbours.match_in_tiles(visits, members, neighbours.inner_product, block_vectors)
-        best = neighbours.ranked(found.withColumn("member", F.col("cell")))
-        return materialize(best.selectExpr("probe", "member AS cell").distinct())
-
-
-def train_codebook(members: DataFrame, eligible: DataFrame) -> tuple[Codebook, np.ndarray]:
-    """A codebook fitted to a bounded sample of the ``eligible`` members, and that sample."""
-    cells = min(MAX_CELLS, max(1, math.isqrt(eligible.count()) // 2))
-    chosen = eligible.orderBy(F.xxhash64("member")).limit(min(MAX_TRAINING_VECTORS, _TRAINING_PER_CELL * cells))
-    sampled = members.join(F.broadcast(chosen.select("member")), "member")
-    vectors = sampled.select("member", F.col("vector").cast("array<float>")).toArrow()
-    sample = to_matrix(vectors.sort_by("member")["vector"]) if len(vectors) else np.eye(1, EMBEDDING_DIMENSIONS)
-    return Codebook.train(sample, cells), sample
-
-
-def _calibrate(codebook: Codebook, entries: DataFrame, sample: np.ndarray, recall: float) -> Codebook:
-    """Measure, by exact search, how many cells hold the wanted share of a probe's true neighbours.
-
-    The trial probes are random blends of the sample. They belong to no story, which is the hardest case.
-    """
-    members = entries.where(F.col("cell") < len(codebook.centres)).selectExpr("cell AS member", "vector")
-    cells, counts = members.groupBy("member").count().toArrow().columns
-    sizes = np.zeros(len(codebook.centres), np.int64)
-    sizes[cells.to_numpy()] = counts.to_numpy()
-    if not sizes.any():
-        return codebook
-    blends = np.random.default_rng(0).normal(size=(_TRIAL_PROBES, len(sample))) @ unit_rows(sample)
-    trials = pa.table({"probe": np.arange(_TRIAL_PROBES), "vector": from_matrix(blends)})
-    probes = entries.sparkSession.createDataFrame(trials).withColumn("depth", F.lit(_TRIAL_DEPTH))
-    truth = neighbours.ranked(neighbours.match(probes, members), _TRIAL_DEPTH).toArrow()
-    places = np.argsort(np.argsort(-(codebook.encode(blends) @ codebook.centres.T), axis=1), axis=1) + 1
-    needed, ranks = places[truth["probe"].to_numpy(), truth["member"].to_numpy()], truth["rank"].to_numpy()
-    visits = [np.quantile(needed[ranks <= depth], recall, method="higher") for depth in range(1, _TRIAL_DEPTH + 1)]
-    return dataclasses.replace(codebook, sizes=sizes, visits=np.maximum.accumulate(visits))
-
-
-def _with_code(rows: DataFrame, codebook: Codebook) -> DataFrame:
-    """Pack each ``vector``, and add its ``code`` and the ``cell`` of its nearest centre."""
-
-    def describe(vectors: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
-        codes = codebook.encode(vectors)
-        return {"code": from_matrix(codes), "cell": (codes @ codebook.centres.T).argmax(axis=1)}
-
-    return neighbours.with_description(rows, describe, "code array<float>, cell bigint")
-
-
-def _with_visits(probes: DataFrame, codebook: Codebook) -> DataFrame:
-    """One row per coded probe and ``cell`` that it visits."""
-
-    @F.arrow_udf("array<bigint>")
-    def route(codes: pa.Array, depths: pa.Array) -> pa.Array:
-        return codebook.route(to_matrix(codes), depths.to_numpy())
-
-    return probes.withColumn("cell", F.explode(route("code", "depth")))
+        floor = "floor" if "floor" in probes.columns else "double('-inf') AS floor"
+        probes = probes.where("depth > 0").selectExpr("probe", "vector", "bigint(depth) AS depth", floor)
+        routed, members = self.route(probes, block_vectors), self.entries.drop("vector_hash")
+        if not has_at_most(probes, block_vectors):
+            visits = materialize_columns(routed).withColumn("cell", F.explode("cells"))
+            return neighbours.match_in_tiles(visits, members, metric, block_vectors)
+        # The same comparisons without a shuffle: one block of probes is broadcast to the cells that it visits.
+        held = routed.toArrow()
+        cells = held["cells"].combine_chunks()
+        visitors = cells.value_parent_indices().to_numpy()
+        visits = {cell: visitors[at] for cell, at in neighbours.rows_by_cell(cells.flatten().to_numpy()).items()}
+        visited = members.where(f"cell IN ({', '.join(f'{cell}L' for cell in visits or [1])})")
+        return neighbours.scan(held.drop_columns("cells"), visited, metric, neighbours.match_schema(probes, members), visits)
+
+    def route(self, probes: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+        """Add the ``cells`` that each probe visits: the measured number, and enough to hold twice its depth."""
+        depth = F.col("depth")
+        measured = F.element_at(F.expr(f"array({str(self.visits)[1:-1]})"), F.least(depth, F.lit(_MEASURED_DEPTH)).cast("int"))
+        wanted = F.least(measured * F.greatest(F.lit(1.0), depth / _MEASURED_DEPTH), F.lit(2.0**31))
+        asking = probes.withColumns({"cells_wanted": F.ceil(wanted), "members_wanted": 2.0 * depth})
+        visiting = with_nearest_cells(asking, self.cells.where("size > 0"), block_vectors)
+        with_twins = "flatten(transform(visits.cell, cell -> array(cell, cell + 1)))"
+        return visiting.selectExpr(*probes.columns, f"IF(depth > {_MEASURED_DEPTH}, {with_twins}, visits.cell) AS cells")
+
+
+def synchronize(path: str, members: DataFrame) -> None:
+    """Make a stored index hold exactly ``members``. Only new and changed vectors are filed; the centres stay."""
+    versions = Versions(members.sparkSession, path)
+    index, hashed, key = VectorIndex.load(members.sparkSession, path), _hashed(members), ["member", "vector_hash"]
+    if index.cells.isEmpty():
+        VectorIndex.build(members, path)
+        return
+    current = materialize(hashed.select(*key))
+    added = hashed.join(index.entries.select(*key), key, "left_anti").withColumn("vector", vectors.pack("vector"))
+    kept = index.entries.join(current, key, "left_semi").withColumn("cell", F.expr("cell & -2"))
+    centres, note = index.cells.drop("size"), versions.note(versions.newest())
+    with versions.commit(REPLACE, note) as folder:
+        entries, cells = _store(kept.unionByName(with_cell(added, centres)), current, centres, folder)
+        # New stories fit the old centres less well, so probes may have to look further than before.
+        trials = materialize(_blends(entries, TRIAL_PROBES))
+        needed = _measure_visits(entries, cells, trials, TARGET_RECALL, neighbours.cosine, BLOCK_VECTORS)
+        note["visits"] = list(map(max, note["visits"], needed))
+
+
+def _hashed(members: DataFrame) -> DataFrame:
+    return members.select("member", "vector", F.xxhash64("vector").alias("vector_hash"))
+
+
+def _store(filed: DataFrame, hashes: DataFrame, centres: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the entries, sorted by cell so that a search skips the others, and the cells; and read both again."""
+    spark = filed.sparkSession
+    copies = top_per_group(hashes.select("member", "vector_hash"), ["vector_hash"], ["member"], _MEASURED_DEPTH)
+    last_needed = copies.where(F.col("rank") == _MEASURED_DEPTH).selectExpr("vector_hash", "member AS last_needed")
+    entries = filed.join(broadcast_if_small(materialize(last_needed)), "vector_hash", "left").selectExpr(
+        "cell + IF(member > last_needed, 1, 0) AS cell", "member", "vector", "vector_hash"
+    )
+    entries.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(f"{folder}/entries")
+    entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries")
+    sizes = entries.groupBy("cell").agg(F.count("*").alias("size"))
+    centres.join(sizes, "cell", "left").fillna({"size": 0}).write.parquet(f"{folder}/cells")
+    return entries, spark.read.schema(_CELLS).parquet(f"{folder}/cells")
+
+
+def _blends(members: DataFrame, count: int) -> DataFrame:
+    """Probes that each lie between two members."""
+    picked = members.orderBy(F.xxhash64("member"), "member").limit(count).select("vector").toArrow()["vector"]
+    directions = vectors.unit_rows(vectors.to_matrix(picked)) if len(picked) else np.empty((0, 1))
+    blends = vectors.from_matrix(directions + np.roll(directions, 1, axis=0) / math.sqrt(2))
+    return members.sparkSession.createDataFrame(pa.table({"probe": np.arange(len(blends)), "vector": blends}))
+
+
+def _measure_visits(
+    entries: DataFrame, cells: DataFrame, trials: DataFrame, recall: float, metric: Metric, block_vectors: int
+) -> list[int]:
+    """For each depth, how many cells hold the wanted share of the trials' true neighbours in its harder half."""
+    located = entries.where("cell % 2 = 0").selectExpr("member", "vector")
+    found = neighbours.match(trials.withColumn("depth", F.lit(_MEASURED_DEPTH)), located, metric, block_vectors)
+    truth = neighbours.ranked(found, _MEASURED_DEPTH).join(entries.select("member", "cell"), "member")
+    asking = trials.selectExpr("probe", "vector", f"{2**31}L AS cells_wanted", "0 AS members_wanted")
+    ordered = with_nearest_cells(asking, cells.where("size > 0"), block_vectors)
+    places = ordered.selectExpr("probe", "posexplode(visits.cell) AS (place, cell)")
+    ranks, needed = (column.to_numpy() for column in truth.join(places, ["probe", "cell"]).select("rank", "place").toArrow())
+    halves = (needed[(ranks > depth // 2) & (ranks <= depth)] for depth in range(1, _MEASURED_DEPTH + 1))
+    visits = [1 + np.quantile(half, recall, method="higher") if len(half) else 1 for half in halves]
+    return np.maximum.accumulate(visits).tolist()

@@ -78,6 +78,13 @@ def vietnamese_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored character profiles of the clean table's languages, from which detection can start."""
+    table = Table(spark, scratch_folder(spark, "profiles"))
+    clean.build_profiles(spark, location(data_dir, "cleaned_articles"), table.path)
+    return table.read()
+
+
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every raw message, by profiles learned from the clean table."""
     profiles = language.learn_languages(load(spark, data_dir, "cleaned_articles", spread=True))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.models import DEFAULT_MODEL, EmbeddingModel
+from broadsheet.functions.models import EmbeddingModel
 from broadsheet.jobs import index
 from broadsheet.operators import search
-from broadsheet.operators.embedding import article_text, embed
+from broadsheet.operators.embedding import article_text, embed_or_fail, open_model
 from broadsheet.operators.front_page import ARTICLES_PER_TOPIC, newest_per_topic
 from broadsheet.operators.keyword_index import KeywordIndex, changed_terms
 from broadsheet.operators.vector_index import VectorIndex
+from broadsheet.plans.common import AS_OF
 from broadsheet.sources.catalog import load, location
 from broadsheet.workspace import materialize, scratch_folder
 
@@ -24,14 +25,17 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "indexed_articles", spread=True)
 
 
+def _paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.with_paging(_requests(spark, data_dir), load(spark, data_dir, "indexed_articles").count())
+
+
 def _keyword_pages(spark: SparkSession, data_dir: str, fuzzy: bool) -> DataFrame:
-    paged, articles = search.with_paging(_requests(spark, data_dir)), _articles(spark, data_dir)
+    paged, articles = _paged(spark, data_dir), _articles(spark, data_dir)
     words = KeywordIndex.of(articles) if fuzzy else search.index_for_exact_search(paged, articles)
     return search.requested_page(search.keyword_ranking(paged, words, fuzzy), paged)
 
 
-def _vector_pages(requests: DataFrame, articles: DataFrame) -> DataFrame:
-    paged = search.with_paging(requests)
+def _vector_pages(paged: DataFrame, articles: DataFrame) -> DataFrame:
     return search.requested_page(search.vector_ranking(paged, articles), paged).withColumnRenamed("score", "similarity")
 
 
@@ -84,26 +88,50 @@ def search_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's page of hits by the exact cosine between its vector and the articles'."""
-    return _vector_pages(_requests(spark, data_dir), load(spark, data_dir, "indexed_articles"))
+    return _vector_pages(_paged(spark, data_dir), load(spark, data_dir, "indexed_articles"))
 
 
 def semantic_search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first page of hits from a stored vector index, which spares it most of the articles."""
-    path = scratch_folder(spark, "vector-index")
-    index.build_vector_index(spark, location(data_dir, "indexed_articles"), path)
+    path, typical = scratch_folder(spark, "vector-index"), location(data_dir, "search_requests")
+    index.build_vector_index(spark, location(data_dir, "indexed_articles"), path, requests=typical)
     ranking = search.vector_ranking(search.first_pages(_requests(spark, data_dir)), VectorIndex.load(spark, path))
     return ranking.selectExpr("request_id", "id", "rank", "score AS similarity")
 
 
 def semantic_search_from_text(
-    spark: SparkSession, data_dir: str, model: str | EmbeddingModel = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, model: str | EmbeddingModel | None = None
 ) -> DataFrame:
-    """Each request's page of hits after one model has embedded both its text and the articles'.
+    """Each request's page of hits after one pretrained model has embedded both its text and the articles'.
 
-    The built-in model matches shared words only; name a pretrained multilingual one to match across languages.
+    The model is the multilingual table ``word_vectors`` unless another is named. A text without known words takes
+    no part, and one on which the model fails stops the query.
     """
-    requests = materialize(embed(_requests(spark, data_dir), F.col("query_text"), model))
-    return _vector_pages(requests, embed(_articles(spark, data_dir), article_text(), model))
+    model = open_model(spark, model or location(data_dir, "word_vectors"))
+    requests = materialize(embed_or_fail(_paged(spark, data_dir), F.col("query_text"), model))
+    return _vector_pages(requests, embed_or_fail(_articles(spark, data_dir), article_text(), model))
+
+
+def search_index_upkeep_job(spark: SparkSession, data_dir: str, now: str = AS_OF) -> DataFrame:
+    """The keyword and vector answers of stored indexes, after new articles were merged in and old ones expired."""
+    folder = scratch_folder(spark, "upkeep")
+    table, words, vectors = (f"{folder}/{name}" for name in ("search", "keywords", "vectors"))
+    index.open_search_table(spark, table).replace(load(spark, data_dir, "indexed_articles"))
+    index.build_keyword_index(spark, table, words)
+    index.build_vector_index(spark, table, vectors, requests=location(data_dir, "search_requests"))
+    index.upkeep(spark, location(data_dir, "embedded_articles"), table, f"{folder}/rejected", words, vectors, now)
+
+    requests = _requests(spark, data_dir)
+    paged = search.with_paging(requests, index.open_search_table(spark, table).read().count())
+    rankings = {
+        "keyword": search.requested_page(search.keyword_ranking(paged, KeywordIndex.load(spark, words)), paged),
+        "vector": search.vector_ranking(search.first_pages(requests), VectorIndex.load(spark, vectors)),
+    }
+    by_words, by_meaning = (
+        ranking.select("request_id", F.lit(mode).alias("mode"), "rank", "id", "score")
+        for mode, ranking in rankings.items()
+    )
+    return by_words.union(by_meaning)
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,36 @@ def retention_by_layer(spark: SparkSession, data_dir: str, now: str = AS_OF) ->
     return maintain.expire(spark, data_dir, scratch_folder(spark, "retention"), now)
 
 
+def log_and_raw_zone_retention_job(spark: SparkSession, data_dir: str, now: str = AS_OF) -> DataFrame:
+    """Every record that is left in the raw log, the cleaned log and the raw zone after the old ones have expired."""
+    folder = scratch_folder(spark, "log-retention")
+    raw, cleaned = FolderLog(spark, f"{folder}/raw"), FolderLog(spark, f"{folder}/cleaned")
+    zone = RawZone(spark, f"{folder}/zone")
+    raw.append(load(spark, data_dir, "raw_messages"))
+    clean.publish(spark, location(data_dir, "cleaned_articles"), cleaned.path, time="process_time")
+    zone.append(load(spark, data_dir, "raw_articles"))
+    maintain.expire_logs(spark, raw.path, cleaned.path, zone.path, now)
+
+    message = ("message_key AS record_key", "unix_millis(arrived_at) AS record_time")
+    return (
+        raw.read()
+        .selectExpr("'raw_log' AS layer", *message, "payload AS body")
+        .union(cleaned.read().selectExpr("'cleaned_log'", *message, "from_json(payload, 'content string').content"))
+        .union(zone.read().selectExpr("'raw_zone'", "id", "crawl_time", "content"))
+    )
+
+
+def search_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search table that is recovered from the cleaned log, with vectors made from ``word_vectors``."""
+    folder = scratch_folder(spark, "rebuild")
+    cleaned, embedded, table, *others = (
+        f"{folder}/{name}" for name in ("cleaned", "embedded", "search", "rejected", "embedding", "indexing")
+    )
+    clean.publish(spark, location(data_dir, "cleaned_articles"), cleaned)
+    chain.rebuild_search(spark, cleaned, embedded, table, *others, model=location(data_dir, "word_vectors"))
+    return index.open_search_table(spark, table).read().drop("cluster_id", "trending_score")
+
+
 def news_end_to_end_job(spark: SparkSession, data_dir: str, now: str = AS_OF) -> DataFrame:
     """The search table that the whole chain builds from the raw messages, with topics and trend scores."""
     lake = scratch_folder(spark, "lake")

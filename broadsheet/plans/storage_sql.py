@@ -54,3 +54,13 @@ RETENTION_REPORT = " UNION ALL ".join(
         ("indexed_articles", "crawl_time", 30),
     )
 )
+
+UNEXPIRED_RECORDS = " UNION ALL ".join(
+    f"""SELECT '{layer}' AS layer, {key} AS record_key, {time} AS record_time, {body} AS body
+        FROM {table} WHERE record_time >= {NOW_MS - days * 86400000}"""
+    for layer, table, key, time, body, days in (
+        ("raw_log", "raw_messages", "message_key", "epoch_us(arrived_at) // 1000", "payload", 7),
+        ("cleaned_log", "cleaned_articles", "id", "epoch_us(process_time) // 1000", "content", 30),
+        ("raw_zone", "raw_articles", "id", "crawl_time", "content", 90),
+    )
+)

@@ -56,6 +56,14 @@ def assign_nearest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.nearest_topics(articles, centroids, key="message_id")
 
 
+def assign_nearest_topic_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``assign_nearest_topic``, but through a stored index that spares each article most of the topics."""
+    folder = scratch_folder(spark, "topic-index")
+    cluster.build_topic_index(spark, location(data_dir, "indexed_articles"), f"{folder}/index")
+    cluster.assign_topics(spark, location(data_dir, "embedded_articles"), f"{folder}/index", f"{folder}/assigned")
+    return Table(spark, f"{folder}/assigned").read()
+
+
 def cluster_membership_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each article may stay in its topic: near enough to the centre, and with enough others that are."""
     return topics.judge_membership(load(spark, data_dir, "indexed_articles"))

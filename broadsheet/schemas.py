@@ -95,6 +95,7 @@ SEARCH_REQUEST: Layout = {
 }
 READER_EVENT: Layout = {"user_id": "string", "article_id": "string", "event_type": "string", "event_time": "timestamp"}
 STOP_WORD: Layout = {"word": "string"}
+WORD_VECTOR: Layout = {"token": "string", "embedding": "array<double>"}
 LABELLED_DOCUMENT: Layout = {"doc_id": "bigint", "text": "string", "lang": "string"}
 
 

@@ -20,6 +20,7 @@ LAYOUTS = {
     "stop_words": schemas.STOP_WORD,
     "search_requests": schemas.SEARCH_REQUEST,
     "reader_events": schemas.READER_EVENT,
+    "word_vectors": schemas.WORD_VECTOR,
     "documents": schemas.LABELLED_DOCUMENT,
 }
 

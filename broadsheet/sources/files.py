@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from posixpath import dirname
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +59,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Like ``matching`` but descending, and fetched from the JVM only as far as they are asked for."""
+    system, path = resolve(spark, pattern)
+    found = system.globStatus(path) or ()
+    return (found[place].getPath().toString() for place in reversed(range(len(found))))
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern."""
     system, path = resolve(spark, pattern)
@@ -86,6 +100,15 @@ def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def create_whole(spark: SparkSession, location: str, content: bytes) -> None:
+    """Like ``create``, but the file appears with all of its content or not at all."""
+    draft = f"{dirname(location)}/_draft-{uuid.uuid4().hex}"
+    create(spark, draft, content)
+    system, path = resolve(spark, location)
+    if not system.rename(resolve(spark, draft)[1], path):
+        raise OSError(f"{location} could not be created.")
+
+
 def read(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     system, path = resolve(spark, location)
@@ -103,3 +126,20 @@ def first_value(spark: SparkSession, location: str, value: str) -> str:
         return earlier[0].rpartition("-")[2]
     create(spark, f"{location}-{value}")
     return value
+
+
+def resolve_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` location, for code that runs without a JVM."""
+    if location.startswith("file:") or ":/" not in location:
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", location))
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+
+
+@contextmanager
+def written_in_task(location: str) -> Iterator[NativeFile]:
+    """A stream to a hidden file that gets its name when complete, so that every attempt of a task may write it."""
+    system, path = resolve_in_task(location)
+    attempt = f"{dirname(path)}/.attempt-{uuid.uuid4().hex}"
+    with system.open_output_stream(attempt) as stream:
+        yield stream
+    system.move(attempt, path)

@@ -6,19 +6,24 @@ carry an ``error``, which makes it a dead letter: it is stored apart, in the sam
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from broadsheet.schemas import MESSAGE, ddl, no_rows
-from broadsheet.sources import files
+from broadsheet.sources import files, retention
 from broadsheet.sources.tables import claim_folder, follow_files
 
 _STORED = {**MESSAGE, "error": "string", "outcome": "string"}
 _KAFKA_PARTITION_BITS = 16
+_KAFKA_MESSAGES_PER_CORE = 10_000
+_ROWS_PER_GROUP = 50_000
 
 
 @dataclass(frozen=True)
@@ -30,15 +35,24 @@ class FolderLog:
 
     def read(self) -> DataFrame:
         """The messages so far."""
-        return self._stored().where("error IS NULL").select(*MESSAGE)
+        return self._stored().where(self._is_kept()).where("error IS NULL").select(*MESSAGE)
 
     def dead_letters(self) -> DataFrame:
         """The messages that were set aside, each with its ``error``."""
-        return self._stored().where("outcome = 'failed'").select(*MESSAGE, "error")
+        return self._stored().where(self._is_kept()).where("outcome = 'failed'").select(*MESSAGE, "error")
 
     def read_stream(self, batch_size: int | None = None) -> DataFrame:
         """Follow the log from its start, ``batch_size`` files at a time."""
-        return follow_files(self.spark, self.path, _STORED, batch_size).where("error IS NULL").select(*MESSAGE)
+        stored = follow_files(self.spark, self.path, _STORED, batch_size, ignoreMissingFiles=self._has_expired())
+        return stored.where(self._is_kept()).where("error IS NULL").select(*MESSAGE)
+
+    def expire(self, cutoff_ms: int) -> None:
+        """Remove from the log the messages that arrived before a time. Its readers and writers carry on."""
+        retention.expire_before(self.spark, self.path, cutoff_ms)
+
+    def superseded(self) -> list[str]:
+        """The files that hold only expired messages."""
+        return retention.files_without(self._stored(), self._is_kept())
 
     def append(self, messages: DataFrame) -> None:
         """Add a batch of messages."""
@@ -54,10 +68,57 @@ class FolderLog:
         routed = messages.withColumn("outcome", F.expr("IF(error IS NULL, 'sent', 'failed')"))
         return routed.writeStream.format("parquet").option("path", self.path).partitionBy("outcome")
 
+    def update_writer(self, messages: DataFrame, writer_id: str) -> DataStreamWriter:
+        """A writer for an aggregation in update mode, which Spark's file sink does not take."""
+        claim_folder(self.spark, self.path, writer_id)
+        writer = _BatchFiles(f"{files.qualified(self.spark, self.path)}/part-{writer_id}")
+        plain = messages.withColumn("arrived_at", F.unix_micros("arrived_at")).select(*MESSAGE)
+        return plain.writeStream.outputMode("update").foreach(writer)
+
+    def _has_expired(self) -> bool:
+        return retention.kept_from(self.spark, self.path) is not None
+
+    def _is_kept(self) -> Column:
+        return retention.is_kept(F.unix_millis("arrived_at"), retention.kept_from(self.spark, self.path))
+
     def _stored(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, _STORED)
-        return self.spark.read.schema(ddl(_STORED)).parquet(self.path)
+        return self.spark.read.schema(ddl(_STORED)).option("ignoreMissingFiles", self._has_expired()).parquet(self.path)
+
+
+class _BatchFiles:
+    """Writes the messages of one partition and micro-batch to a file named by both, which a retry writes anew."""
+
+    _SCHEMA = pa.schema(zip(MESSAGE, (pa.int64(), pa.string(), pa.string(), pa.timestamp("us", "UTC"))))
+
+    def __init__(self, prefix: str):
+        self._prefix = prefix
+
+    def open(self, partition: int, batch: int) -> bool:
+        self._location = f"{self._prefix}-{batch:09d}-{partition:05d}.parquet"
+        self._rows, self._opened, self._writer = [], ExitStack(), None
+        return True
+
+    def process(self, row: Row) -> None:
+        self._rows.append(row)
+        if len(self._rows) == _ROWS_PER_GROUP:
+            self._flush()
+
+    def close(self, error: Exception | None) -> None:
+        with self._opened:
+            if error is not None:
+                raise error
+            self._flush()
+
+    def _flush(self) -> None:
+        if not self._rows:
+            return
+        if self._writer is None:
+            stream = self._opened.enter_context(files.written_in_task(self._location))
+            self._writer = self._opened.enter_context(pq.ParquetWriter(stream, self._SCHEMA))
+        self._writer.write_table(pa.table([list(column) for column in zip(*self._rows)], schema=self._SCHEMA))
+        self._rows = []
 
 
 @dataclass(frozen=True)
@@ -75,8 +136,8 @@ class KafkaLog:
     def read_stream(self, batch_size: int | None = None) -> DataFrame:
         """Follow the topic, from its start unless the options say otherwise, ``batch_size`` messages at a time."""
         options = {"startingOffsets": "earliest", **self.options, "subscribe": self.topic}
-        if batch_size:
-            options["maxOffsetsPerTrigger"] = str(batch_size)
+        cores = self.spark.sparkContext.defaultParallelism
+        options["maxOffsetsPerTrigger"] = str(batch_size or _KAFKA_MESSAGES_PER_CORE * cores)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> None:
@@ -87,6 +148,10 @@ class KafkaLog:
         """A writer that adds streamed messages."""
         return to_kafka(messages, self.topic).writeStream.format("kafka").options(**self.options)
 
+    def update_writer(self, messages: DataFrame, writer_id: str) -> DataStreamWriter:
+        """A writer for an aggregation in update mode."""
+        return self.stream_writer(messages, writer_id).outputMode("update")
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. A key stays in one partition, so its offsets order its messages."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from broadsheet.functions.times import utc_date
+from broadsheet.functions.times import DAY_MS, utc_date
 from broadsheet.schemas import ARTICLE, PAYLOAD_NAMES, ddl
+from broadsheet.sources import files, retention
 from broadsheet.sources.tables import claim_folder
 
 _STORED = {**{PAYLOAD_NAMES.get(name, name): kind for name, kind in ARTICLE.items()}, "date": "date"}
@@ -24,7 +25,7 @@ class RawZone:
 
     def read(self, source: str | None = None, date: str | None = None) -> DataFrame:
         """The archived articles with their ``date``; given a source or a date, no other folder is opened."""
-        stored = self.spark.read.schema(ddl(_STORED)).json(self.path).select(*_STORED)
+        stored = self._stored().where(self._is_kept()).select(*_STORED)
         # A folder name cannot be empty, so an empty source is stored as null; a null one is never archived.
         if source is not None:
             stored = stored.where(F.col("source") == source if source else F.col("source").isNull())
@@ -32,10 +33,36 @@ class RawZone:
             stored = stored.where(F.col("date") == date)
         return stored.toDF(*ARTICLE, "date").fillna({"source": ""})
 
+    def append(self, articles: DataFrame) -> None:
+        """Archive a batch of articles."""
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} is written by a stream, whose readers would not see added files.")
+        _lines(articles).write.mode("append").partitionBy("source", "date").json(self.path)
+
     def stream_writer(self, articles: DataFrame, writer_id: str) -> DataStreamWriter:
         """A writer that archives streamed articles exactly once."""
         claim_folder(self.spark, self.path, writer_id)
-        lines = articles.select(*ARTICLE, utc_date(F.col("crawl_time"))).toDF(*_STORED)
-        # Rebalancing gives a folder one file per batch, yet splits that of a source too large for one task.
-        writer = lines.hint("rebalance", "source", "date").writeStream.format("json")
-        return writer.partitionBy("source", "date").option("path", self.path)
+        return _lines(articles).writeStream.format("json").partitionBy("source", "date").option("path", self.path)
+
+    def expire(self, cutoff_ms: int) -> None:
+        """Remove from the archive the articles crawled before a time."""
+        retention.expire_before(self.spark, self.path, cutoff_ms)
+
+    def superseded(self) -> list[str]:
+        """The files that hold only expired articles."""
+        return retention.files_without(self._stored(), self._is_kept())
+
+    def _stored(self) -> DataFrame:
+        has_expired = retention.kept_from(self.spark, self.path) is not None
+        return self.spark.read.schema(ddl(_STORED)).option("ignoreMissingFiles", has_expired).json(self.path)
+
+    def _is_kept(self) -> Column:
+        cutoff = retention.kept_from(self.spark, self.path)
+        # The first test spares the scan the folders of expired days.
+        day_end = (F.unix_date("date").cast("bigint") + 1) * DAY_MS
+        return retention.is_kept(day_end, cutoff) & retention.is_kept(F.col("crawlTime"), cutoff)
+
+
+def _lines(articles: DataFrame) -> DataFrame:
+    # Rebalancing gives a folder one file per batch, yet splits that of a source too large for one task.
+    return articles.select(*ARTICLE, utc_date(F.col("crawl_time"))).toDF(*_STORED).hint("rebalance", "source", "date")

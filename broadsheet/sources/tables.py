@@ -1,104 +1,88 @@
 """Parquet tables that a failed write cannot damage.
 
-Every batch write goes to a new numbered subfolder and counts only once its marker file is there; a stream appends
-to a subfolder of its own through Spark's exactly-once file sink. Nothing is ever deleted: ``Table.superseded``
-names the folders that housekeeping may remove. Any other Parquet file or folder can be read as a table too.
+Batch jobs write ``Versions``, whole or partitioned by day; a stream appends to a folder of its own through Spark's
+exactly-once file sink. Reading is a plain scan of those folders. Nothing is ever deleted: ``Table.superseded`` names
+what housekeeping may remove. Any other Parquet file or folder can be read as a table too.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import functools
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from broadsheet.functions.times import DAY_MS, period_of
 from broadsheet.schemas import Layout, ddl, no_rows
 from broadsheet.sources import files
+from broadsheet.sources.versions import APPEND, REPLACE, REWRITE, Versions, version_number
 
 SPLIT_BYTES = 128 << 20
+BATCH_BYTES_PER_CORE = 32 << 20
+# The partition of rows without a time, which sorts after every day.
+NO_DAY = 10**12
 
-_VERSION = "[0-9]*-{replace,append}"
-_COMMITTED = "_COMMITTED"
-_ABSORBED = "_ABSORBED"
-_STREAM = "stream"
 _BATCH = "micro_batch"
+_FIRST_SINK = "stream-0"
 
+# For each stream, the time of its last micro-batch that a table has taken in.
+Marks = Mapping[str, int]
 
-@dataclass(frozen=True)
-class Versions:
-    """The numbered subfolders of one location, written by one job at a time."""
-
-    spark: SparkSession
-    path: str
-
-    def live(self) -> list[str]:
-        """The last complete replacement and the complete appends after it, oldest first."""
-        complete = [dirname(marker) for marker in files.matching(self.spark, f"{self.path}/{_VERSION}/{_COMMITTED}")]
-        start = max((place for place, folder in enumerate(complete) if folder.endswith("-replace")), default=0)
-        return complete[start:]
-
-    def superseded(self) -> list[str]:
-        """Replaced versions, and failed writes older than the live ones; no new reader opens them."""
-        live = self.live()
-        return [folder for folder in self.begun() if live and folder < live[-1] and folder not in live]
-
-    def begun(self) -> list[str]:
-        """Every version, complete or not, oldest first."""
-        return files.matching(self.spark, f"{self.path}/{_VERSION}")
 
-    @contextmanager
-    def commit(self, replace: bool) -> Iterator[str]:
-        """Yield the next folder to write into; it becomes visible when the block ends without an error."""
-        begun = self.begun()
-        number = int(basename(begun[-1]).split("-")[0]) + 1 if begun else 1
-        folder = f"{self.path}/{number:09d}-{'replace' if replace else 'append'}"
-        yield folder
-        files.create(self.spark, f"{folder}/{_COMMITTED}")
+def day_of(time_ms: Column) -> Column:
+    """The partition of a time: its UTC day, counted from the epoch."""
+    return F.coalesce(period_of(time_ms, DAY_MS), F.lit(NO_DAY))
 
 
-def _side_by_side(settled: DataFrame, streamed: DataFrame) -> DataFrame:
-    return settled.unionByName(streamed, allowMissingColumns=True)
+def _side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. With a ``layout`` it is read by that schema, otherwise by the union of its files'.
-
-    ``merge`` says how streamed rows join the others. By default they are simply added; a table whose stream brings
-    updates resolves them here, on reading, so that a micro-batch never rewrites the table.
-    """
+    """A table at ``path``. With a ``layout`` it is read by that schema, otherwise by the union of its files'."""
 
     spark: SparkSession
     path: str
     layout: Layout | None = None
-    merge: Callable[[DataFrame, DataFrame], DataFrame] = _side_by_side
 
     @property
     def versions(self) -> Versions:
         """The folders written by batch jobs."""
         return Versions(self.spark, self.path)
 
+    def is_plain(self) -> bool:
+        """Whether the location holds Parquet files that no table wrote, and which are therefore only read."""
+        return files.is_file(self.spark, self.path) or files.any_match(self.spark, f"{self.path}/{{*.parquet,*=*}}")
+
     def exists(self) -> bool:
-        """Whether any write to the table has completed."""
-        return bool(self._is_plain() or self.versions.live() or self._stream_files())
+        """Whether a batch write has completed or a stream has begun to write."""
+        return bool(self.is_plain() or self.versions.newest() or self._sinks())
 
     def create(self) -> None:
         """Make the table, empty and in its declared layout, unless it exists."""
         if not self.exists():
             self.replace(no_rows(self.spark, self.layout))
 
+    def marks(self) -> Marks:
+        """How far the batch versions have taken each stream in."""
+        return self.versions.note(self.versions.newest()).get("marks", {})
+
     def read(self, spread: bool = False) -> DataFrame:
         """The rows as they stand; later writes do not change them.
 
         ``spread`` deals a table that has too few files and bytes to keep every core busy out to all of them, which
         pays ahead of costly per-row work. A larger table is never shuffled for this.
         """
-        rows = self._scan([self.path]) if self._is_plain() else self._read_with(self._stream_files())
+        if self.is_plain():
+            rows = self._scan([self.path])
+        else:
+            rows = self._rows(self._folders(), list(self._sinks_after(self.marks()).values()))
         if spread:
             cores = self.spark.sparkContext.defaultParallelism
             extent = files.extent(self.spark, self.path)
@@ -106,56 +90,98 @@ class Table:
                 return rows.repartition(cores)
         return rows
 
-    def append(self, rows: DataFrame) -> None:
+    def streamed_after(self, marks: Marks) -> tuple[DataFrame | None, Marks]:
+        """The streamed rows beyond some high-water marks, None if there are none, and the marks moved past them."""
+        parts, moved = [], dict(marks)
+        for name, rows in self._sinks_after(marks).items():
+            if (last := rows.agg(F.max(_BATCH)).first()[0]) is not None:
+                parts.append(rows.drop(_BATCH))
+                moved[name] = last
+        return (_side_by_side(parts) if parts else None), moved
+
+    def take_in(self, staged: Table, write: Callable[[DataFrame, Marks], None]) -> None:
+        """Hand ``write`` the rows of another table's stream that are new to this one, and marks to commit with them."""
+        marks, name = self.marks(), basename(staged.path)
+        rows, moved = staged.streamed_after({_FIRST_SINK: marks.get(name, 0)})
+        if rows is not None:
+            write(rows, {**marks, name: moved[_FIRST_SINK]})
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, which may bring new columns, without touching the stored ones."""
         self._refuse_plain()
-        with self.versions.commit(replace=False) as folder:
+        with self.versions.commit(APPEND, {"marks": marks or self.marks()}) as folder:
             rows.write.parquet(folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._refuse_plain()
-        self._replace(rows, self._stream_files())
+        with self.versions.commit(REPLACE, {"marks": self.streamed_after(self.marks())[1]}) as folder:
+            rows.write.parquet(folder)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], output: str | None = None) -> Table:
-        """Store a function of the table, in place or at ``output``. Rows that a stream adds meanwhile are kept."""
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        output: str | None = None,
+        time_ms: Column | None = None,
+        touches: Callable[[int], bool] = lambda day: True,
+        marks: Marks | None = None,
+    ) -> Table:
+        """Store a function of the table, in place or at ``output``. Rows that a stream adds meanwhile are kept.
+
+        With ``time_ms`` the result is partitioned by that time's day. In place, the stored partitions of the days
+        that ``touches`` denies are neither read nor written.
+        """
         target = dataclasses.replace(self, path=output or self.path)
-        if target.path != self.path:
-            target.replace(change(self.read()))
+        target._refuse_plain()
+        streamed, marks = target.streamed_after(marks or target.marks())
+        if target.path == self.path:
+            folders = self._folders()
+            kept = [name for name in folders if "/day=" in name and not touches(int(name.rpartition("=")[2]))]
+            read = [name for name in folders if name not in kept]
+            unchanged = kept and not read and streamed is None
+            rows = self.read().limit(0) if unchanged else self._rows(read, [] if streamed is None else [streamed])
         else:
-            self._refuse_plain()
-            stream_files = self._stream_files()
-            self._replace(change(self._read_with(stream_files)), stream_files)
+            kept, rows = [], self.read()
+        rows, note = change(rows), {"marks": marks}
+        with target.versions.commit(REWRITE if target.path == self.path else REPLACE, note) as folder:
+            note["folders"] = kept + _write(rows, folder, time_ms)
         return target
 
-    def compact(self, min_files: int = 1) -> None:
-        """Fold the streamed rows into a new version, once at least ``min_files`` of their files are waiting."""
-        if len(self._waiting(self.versions.live(), self._stream_files())) >= min_files:
-            self.rewrite(lambda rows: rows)
-
-    def consume(self, handle: Callable[[DataFrame], None]) -> None:
-        """Hand over the rows streamed since the last call, then drop them. After a failure they come again."""
-        stream_files = self._stream_files()
-        if self._waiting(self.versions.live(), stream_files):
-            handle(self._read_with(stream_files))
-            self._replace(no_rows(self.spark, self.layout), stream_files)
-
     def superseded(self) -> list[str]:
-        """The folders that no new reader opens: old versions, and micro-batches that a version has taken in."""
-        stream_files = self._stream_files()
-        absorbed = set(stream_files) - set(self._waiting(self.versions.live(), stream_files))
-        return self.versions.superseded() + sorted({f"{self.path}/{dirname(name)}" for name in absorbed})
-
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the rows that one streaming job appends to the table, or the files of a plain Parquet location."""
+        """The folders that no new reader opens: old versions or days, and micro-batches that a version took in."""
+        live, newest, old = set(self._folders()), self.versions.newest() or "", []
+        for folder in self.versions.begun():
+            days = {basename(day) for day in files.matching(self.spark, f"{folder}/day=*")}
+            dead = {day for day in days if f"{basename(folder)}/{day}" not in live}
+            if folder < newest and basename(folder) not in live:
+                old += [folder] if dead == days else [f"{folder}/{day}" for day in dead]
+        for sink, mark in self.marks().items():
+            batches = files.matching(self.spark, f"{self.path}/{sink}/{_BATCH}=*")
+            old += [batch for batch in batches if int(batch.rpartition("=")[2]) <= mark]
+        return sorted(old)
+
+    def origin(self) -> dict:
+        """Where a stream over the table would start now. A job keeps this with its checkpoint."""
+        newest = self.versions.newest()
+        return {"folders": self._folders(), "version": version_number(newest or "0"), "marks": self.marks()}
+
+    def read_stream(self, files_per_batch: int | None = None, origin: dict | None = None) -> DataFrame:
+        """Follow the rows that the table held at ``origin``, and those that streams and batches have added since."""
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is nothing at {self.path}; start the job that feeds it first.")
-        folders = self._stream_folders()
-        if not folders and not self.versions.begun():
+        if not self._sinks() and not next(self.versions.begun(), None):
             return follow_files(self.spark, self.path, self.layout, files_per_batch)
-        if len(folders) != 1:
-            raise ValueError(f"{self.path} is not fed by exactly one stream; publish it to a message log instead.")
-        return follow_files(self.spark, folders[0], {**self.layout, _BATCH: "bigint"}, files_per_batch).drop(_BATCH)
+        origin, reader = origin or self.origin(), _stream_reader(self.spark, self.layout, files_per_batch)
+        # A rewrite only holds rows that came before it, so it is read only as the origin.
+        later = [f"{digits}-{{{REPLACE},{APPEND}}}" for digits in _digits_above(origin["version"])]
+        pattern = f"{self.path}/{{{','.join([*origin['folders'], *later])}}}"
+        parts = [reader.option("recursiveFileLookup", True).parquet(pattern)]
+        # The first stream's folder is followed even before it is written to, so that the sources stay the same.
+        for sink in self._sinks() or [_FIRST_SINK]:
+            files.make_folder(self.spark, f"{self.path}/{sink}/_spark_metadata")
+            rows = follow_files(self.spark, f"{self.path}/{sink}", {**self.layout, _BATCH: "bigint"}, files_per_batch)
+            parts.append(rows.where(F.col(_BATCH) > origin["marks"].get(sink, 0)).drop(_BATCH))
+        return _side_by_side(parts)
 
     def stream_writer(self, rows: DataFrame, writer_id: str) -> DataStreamWriter:
         """A writer that appends streamed rows exactly once, each micro-batch in a folder named by its time.
@@ -165,60 +191,84 @@ class Table:
         self._refuse_plain()
         stamped = rows.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
         writer = stamped.writeStream.format("parquet").partitionBy(_BATCH)
-        return writer.option("path", f"{self.path}/{_STREAM}-{writer_id}")
+        is_first = files.first_value(self.spark, f"{self.path}/_writer", writer_id) == writer_id
+        return writer.option("path", f"{self.path}/{_FIRST_SINK if is_first else f'stream-{writer_id}'}")
 
-    def _read_with(self, stream_files: list[str]) -> DataFrame:
+    def _folders(self) -> list[str]:
+        """The folders of the live batch rows, relative to the table."""
         live = self.versions.live()
-        waiting = self._waiting(live, stream_files)
-        if waiting:
-            streamed = self._scan([f"{self.path}/{name}" for name in waiting])
-            return self.merge(self._scan(live) if live else streamed.limit(0), streamed)
-        if live:
-            return self._scan(live)
-        if self.layout and self._stream_folders():
+        if not live:
+            return []
+        return [*self.versions.note(live[0]).get("folders", [basename(live[0])]), *map(basename, live[1:])]
+
+    def _sinks(self) -> list[str]:
+        return [basename(folder) for folder in files.matching(self.spark, f"{self.path}/stream-*")]
+
+    def _sinks_after(self, marks: Marks) -> dict[str, DataFrame]:
+        found = {}
+        for sink in self._sinks():
+            folder = f"{self.path}/{sink}"
+            rows = self.spark.read.schema(ddl({**(self.layout or {}), _BATCH: "bigint"})).parquet(folder)
+            later = F.col(_BATCH) > marks.get(sink, 0)
+            if self.layout:
+                found[sink] = rows.where(later)
+            elif not rows.where(later).isEmpty():
+                # Housekeeping may have removed the older files that the sink still lists.
+                columns = self.spark.read.options(mergeSchema=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
+                found[sink] = self.spark.read.schema(columns.parquet(folder).schema).parquet(folder).where(later)
+        return found
+
+    def _rows(self, folders: list[str], streamed: list[DataFrame]) -> DataFrame:
+        parts = [self._scan([f"{self.path}/{name}" for name in folders])] if folders else []
+        if parts or streamed:
+            return _side_by_side([*parts, *(rows.drop(_BATCH) for rows in streamed)])
+        if self.layout and self._sinks():
             return no_rows(self.spark, self.layout)
         raise FileNotFoundError(f"There is no table at {self.path}")
 
-    def _waiting(self, live: list[str], stream_files: list[str]) -> list[str]:
-        """The stream's files that the last replacement did not take in."""
-        if not (stream_files and live and live[0].endswith("-replace")):
-            return stream_files
-        absorbed = set(files.read(self.spark, f"{live[0]}/{_ABSORBED}").decode().split())
-        return [name for name in stream_files if dirname(name) not in absorbed]
-
-    def _replace(self, rows: DataFrame, stream_files: list[str]) -> None:
-        absorbed = sorted(set(map(dirname, stream_files)))
-        with self.versions.commit(replace=True) as folder:
-            rows.write.parquet(folder)
-            files.create(self.spark, f"{folder}/{_ABSORBED}", "\n".join(absorbed).encode())
-
     def _scan(self, locations: list[str]) -> DataFrame:
         reader = self.spark.read
         reader = reader.schema(ddl(self.layout)) if self.layout else reader.option("mergeSchema", True)
         return reader.parquet(*locations)
 
-    def _stream_folders(self) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/{_STREAM}-*")
+    def _refuse_plain(self) -> None:
+        if self.is_plain():
+            raise ValueError(f"{self.path} holds plain Parquet files, which are only read; name another output.")
+
 
-    def _stream_files(self) -> list[str]:
-        """The files that streams have committed, relative to the table."""
-        sinks = (self.spark.read.schema("unused int").parquet(folder) for folder in self._stream_folders())
-        return ["/".join(name.split("/")[-3:]) for sink in sinks for name in sink.inputFiles()]
+def _write(rows: DataFrame, folder: str, time_ms: Column | None) -> list[str]:
+    """Write a version, and name its folders relative to the table. No rows make one file that keeps the schema."""
+    if time_ms is not None:
+        rows.withColumn("day", day_of(time_ms)).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        if days := files.matching(rows.sparkSession, f"{folder}/day=*"):
+            return [f"{basename(folder)}/{basename(day)}" for day in days]
+        rows = rows.limit(0)
+    rows.write.mode("append").parquet(folder)
+    return [basename(folder)]
 
-    def _is_plain(self) -> bool:
-        return files.is_file(self.spark, self.path) or files.any_match(self.spark, f"{self.path}/{{*.parquet,*=*}}")
 
-    def _refuse_plain(self) -> None:
-        if self._is_plain():
-            raise ValueError(f"{self.path} holds plain Parquet files, which are only read; name another output.")
+def _digits_above(number: int) -> list[str]:
+    """Glob patterns for the nine-digit numbers greater than one."""
+    digits = f"{number:09d}"
+    return [f"{digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9"]
 
 
-def follow_files(spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or the files of a folder as they appear. A missing folder is created and waited on."""
+def _stream_reader(spark: SparkSession, layout: Layout, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(ddl(layout))
     if files_per_batch:
         # Without the cache of unread files, whose end would make a short batch, every batch is a full one.
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def follow_files(
+    spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None, **options: object
+) -> DataFrame:
+    """Stream a Parquet file, or the files of a folder as they appear. A missing folder is created and waited on.
+
+    A batch has ``files_per_batch`` files, or else as many as make ``BATCH_BYTES_PER_CORE``.
+    """
+    reader = _stream_reader(spark, layout, files_per_batch).options(**options)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so one file is named by a pattern that matches just it.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]").repartition(spark.sparkContext.defaultParallelism)

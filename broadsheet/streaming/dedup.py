@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -12,21 +11,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from broadsheet.functions.fingerprints import fingerprint_signatures, simhash
 from broadsheet.operators.dedup import MAX_FINGERPRINT_DISTANCE, REPEAT_WINDOW_MS
-from broadsheet.streaming.state import Watermark, keep_approved, shard_of, with_memory, within_batch
+from broadsheet.streaming.state import forget_after, keep_approved, with_clock
 
 # How far behind the newest crawl time an article may be and still meet everything that it could repeat.
 LATENESS = "1 hour"
 
 _AGREEING_BLOCKS = 2
 
+Frames = Iterator[pd.DataFrame]
 
-def _earliest_per(key: str, table: pa.Table) -> pa.Table:
-    order = pc.sort_indices(table["message_id"])
-    keys = table[key].take(order).combine_chunks()
-    return table.take(order.take(pc.index_in(keys.unique(), keys)))
+
+def _tuples(frames: Frames, *columns: str) -> Iterator[tuple]:
+    for frame in frames:
+        yield from zip(*(frame[name].tolist() for name in columns))
 
 
 def _thinned(articles: DataFrame, key: str) -> DataFrame:
@@ -34,29 +35,33 @@ def _thinned(articles: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _earliest_per(key, pa.table(batch)).to_batches()
+            order = pc.sort_indices(batch["message_id"])
+            keys = batch[key].take(order)
+            yield batch.take(order.take(pc.index_in(keys.unique(), keys)))
 
     return articles.mapInArrow(thin, articles.schema)
 
 
-def first_per_id(articles: DataFrame, shards: int) -> DataFrame:
+def first_per_id(articles: DataFrame) -> DataFrame:
     """The row with the smallest ``message_id`` of every id, however late its repeats come.
 
-    ``dropDuplicates`` remembers ids for good but picks any row of a batch, so each batch is first cut down to the
-    earliest row per id.
+    ``dropDuplicates`` would pick any row of a batch. Here an id's rows stream past, each as one opaque value.
     """
-    earliest = functools.partial(_earliest_per, "id")
-    firsts = within_batch(_thinned(articles, "id"), shard_of("id", shards), earliest, articles.schema)
-    return firsts.dropDuplicates(["id"])
 
+    def first(_: tuple, frames: Frames, state: GroupState) -> Frames:
+        article = min(_tuples(frames, "message_id", "article"))[1]
+        if not state.exists:
+            state.update((True,))
+            yield pd.DataFrame({"article": [article]})
 
-def _by_crawl_time(rows: DataFrame, lateness: str) -> DataFrame:
-    return rows.withColumn("crawled_at", F.timestamp_millis("crawl_time")).withWatermark("crawled_at", lateness)
+    packed = _thinned(articles.select("id", "message_id", F.to_json(F.struct("*")).alias("article")), "id")
+    firsts = packed.groupBy("id").applyInPandasWithState(
+        first, "article string", "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    return firsts.select(F.inline(F.array(F.from_json("article", articles.schema))))
 
 
-def suppress_repeats(
-    articles: DataFrame, shards: int, window_ms: int = REPEAT_WINDOW_MS, lateness: str = LATENESS
-) -> DataFrame:
+def suppress_repeats(articles: DataFrame, window_ms: int = REPEAT_WINDOW_MS, lateness: str = LATENESS) -> DataFrame:
     """Keep a message only if it was crawled over ``window_ms`` after the last kept one of its id.
 
     Dropped messages do not prolong the period, and an id is forgotten once the watermark has passed its end.
@@ -65,70 +70,74 @@ def suppress_repeats(
     def one_per_instant(sightings: pd.DataFrame) -> pd.DataFrame:
         return sightings.sort_values(["crawl_time", "message_id"]).drop_duplicates(["id", "crawl_time"])
 
-    def step(fresh: pd.DataFrame, memory: pd.DataFrame | None, watermark: Watermark):
-        quiet_until = {} if memory is None else dict(zip(memory["id"], memory["quiet_until"]))
-        fresh, kept = one_per_instant(fresh), []
-        for article_id, crawl_time, message_id in zip(fresh["id"], fresh["crawl_time"], fresh["message_id"]):
-            if crawl_time > quiet_until.get(article_id, -math.inf):
-                quiet_until[article_id] = crawl_time + window_ms
+    def judge(_: tuple, frames: Frames, state: GroupState) -> Frames:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        quiet_until, kept = state.get[0] if state.exists else -math.inf, []
+        for crawl_time, message_id in sorted(_tuples(frames, "crawl_time", "message_id")):
+            if crawl_time > quiet_until:
+                quiet_until = crawl_time + window_ms
                 kept.append(message_id)
-        memory = pd.DataFrame(quiet_until.items(), columns=["id", "quiet_until"])
-        return pd.DataFrame({"message_id": kept}), memory[memory["quiet_until"] >= watermark()]
+        state.update((quiet_until,))
+        forget_after(state, quiet_until)
+        if kept:
+            yield pd.DataFrame({"message_id": kept})
 
-    sightings = articles.select("id", "crawl_time", "message_id")
+    sightings = articles.where("crawl_time IS NOT NULL").select("id", "crawl_time", "message_id")
     sightings = sightings.mapInPandas(lambda frames: map(one_per_instant, frames), sightings.schema)
-    sightings = _by_crawl_time(sightings, lateness)
-    votes = with_memory(sightings, shard_of("id", shards), step, "message_id bigint", one_per_instant)
-    return keep_approved(_thinned(articles, "message_id"), votes, "message_id", shards)
+    votes = with_clock(sightings, "crawl_time", lateness).groupBy("id").applyInPandasWithState(
+        judge, "message_id bigint", "quiet_until bigint", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return keep_approved(_thinned(articles, "message_id"), votes, "message_id")
 
 
 def drop_near_duplicates(
     articles: DataFrame,
-    shards: int,
     max_distance: int = MAX_FINGERPRINT_DISTANCE,
     window_ms: int = REPEAT_WINDOW_MS,
     lateness: str = LATENESS,
 ) -> DataFrame:
     """Add a ``fingerprint`` to articles with unique ids, and drop those close to one of the last ``window_ms``.
 
-    A fingerprint is remembered under each of its signatures, whether or not its article was kept. An article is
-    kept if every one of its signatures reports nothing close.
+    A fingerprint is remembered under each of its signatures, whether or not its article was kept, until the
+    watermark has passed its period. An article is kept if every one of its signatures reports nothing close.
     """
 
     def first_and_last(prints: pd.DataFrame) -> pd.DataFrame:
         # The exact copies between a period's first and last are duplicates, and expose none that those two do not.
         prints = prints.sort_values(["crawl_time", "id"])
-        copies = prints.filter(["signature", "fingerprint"]).assign(period=prints["crawl_time"] // window_ms)
+        copies = prints[["fingerprint"]].assign(period=prints["crawl_time"] // window_ms)
         return prints[~(copies.duplicated(keep="first") & copies.duplicated(keep="last")).to_numpy()]
 
-    def step(fresh: pd.DataFrame, memory: pd.DataFrame | None, watermark: Watermark):
-        seen = pd.concat([memory, fresh.sort_values("id")]).sort_values(["signature", "crawl_time"], kind="stable")
-        clear = _without_close_predecessor(seen, max_distance, window_ms)
-        memory = seen[["signature", "fingerprint", "crawl_time"]]
-        memory = memory.drop_duplicates(["signature", "fingerprint"], keep="last")
-        return seen.loc[clear, ["id", "fingerprint"]], memory[memory["crawl_time"] + window_ms >= watermark()]
-
-    prints = articles.select("id", "crawl_time", simhash("content").alias("fingerprint"))
-    prints = _by_crawl_time(prints.mapInPandas(lambda frames: map(first_and_last, frames), prints.schema), lateness)
+    def judge(_: tuple, frames: Frames, state: GroupState) -> Frames:
+        last_seen, clear = dict(zip(*state.get)) if state.exists else {}, []
+        fresh = [] if state.hasTimedOut else sorted(_tuples(frames, "crawl_time", "id", "fingerprint"))
+        prints = np.array(sorted({*last_seen, *(fingerprint for *_, fingerprint in fresh)}), np.int64)
+        times = np.array([last_seen.get(fingerprint, -(2**62)) for fingerprint in prints.tolist()], np.int64)
+        for crawl_time, article_id, fingerprint in fresh:
+            distances = np.bitwise_count(prints ^ fingerprint)
+            if times[distances <= max_distance].max() < crawl_time - window_ms:
+                clear.append((article_id, fingerprint))
+            np.maximum(times, crawl_time, out=times, where=distances == 0)
+        recent = times + window_ms >= state.getCurrentWatermarkMs()
+        if recent.any():
+            state.update((prints[recent].tolist(), times[recent].tolist()))
+            forget_after(state, times[recent].min() + window_ms)
+        else:
+            state.remove()
+        if clear:
+            yield pd.DataFrame(clear, columns=["id", "fingerprint"])
+
+    prints = articles.where("crawl_time IS NOT NULL").select("id", "crawl_time", simhash("content").alias("fingerprint"))
+    prints = prints.mapInPandas(lambda frames: map(first_and_last, frames), prints.schema)
     signatures = fingerprint_signatures("fingerprint", max_distance, _AGREEING_BLOCKS)
-    signed = prints.withColumn("signature", F.explode(signatures))
-    votes = with_memory(signed, shard_of("signature", shards), step, "id string, fingerprint bigint", first_and_last)
-    return keep_approved(articles, votes, "id", shards, math.comb(max_distance + _AGREEING_BLOCKS, _AGREEING_BLOCKS))
-
-
-def _without_close_predecessor(seen: pd.DataFrame, max_distance: int, window_ms: int) -> np.ndarray:
-    """Which new rows, those with an id, have nothing close before them. Each looks back only until it finds one."""
-    signatures, prints, times = (seen[name].to_numpy() for name in ("signature", "fingerprint", "crawl_time"))
-    clear = seen["id"].notna().to_numpy().copy()
-    starts_run = np.append(True, prints[1:] != prints[:-1])
-    run_start = np.maximum.accumulate(np.where(starts_run, np.arange(len(seen)), 0))
-    rows = np.flatnonzero(clear)
-    earlier = rows - 1
-    while len(rows):
-        in_reach = (earlier >= 0) & (signatures[earlier] == signatures[rows])
-        in_reach &= times[rows] - times[earlier] <= window_ms
-        rows, earlier = rows[in_reach], earlier[in_reach]
-        close = np.bitwise_count(prints[rows] ^ prints[earlier]) <= max_distance
-        clear[rows[close]] = False
-        rows, earlier = rows[~close], run_start[earlier[~close]] - 1
-    return clear
+    signed = with_clock(prints.withColumn("signature", F.explode(signatures)), "crawl_time", lateness)
+    votes = signed.groupBy("signature").applyInPandasWithState(
+        judge,
+        "id string, fingerprint bigint",
+        "fingerprints array<bigint>, times array<bigint>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return keep_approved(articles, votes, "id", math.comb(max_distance + _AGREEING_BLOCKS, _AGREEING_BLOCKS))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.sources.tables import Table
+from broadsheet.sources.tables import Marks, Table
+from broadsheet.sources.upserts import upsert
 
 HISTORY = {
     "user_id": "string",
@@ -31,5 +32,10 @@ def add_histories(stored: DataFrame, increments: DataFrame) -> DataFrame:
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
-    """The stored histories, into which streamed increments are merged."""
-    return Table(spark, path, HISTORY, merge=add_histories)
+    """The stored histories, partitioned by the day of their last event."""
+    return Table(spark, path, HISTORY)
+
+
+def upsert_histories(table: Table, increments: DataFrame, marks: Marks | None = None) -> None:
+    """Add increments to the stored histories."""
+    upsert(table, increments, ["user_id", "article_id"], F.unix_millis("last_read"), add_histories, marks)

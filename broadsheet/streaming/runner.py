@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,10 +12,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from broadsheet.schemas import Layout
 from broadsheet.session import shuffle_partitions, temporary_settings
 from broadsheet.sources import files
-
-_SHARDS_PER_TASK = 4
+from broadsheet.sources.logs import FolderLog, KafkaLog
+from broadsheet.sources.tables import Table
 
 _STATE = "spark.sql.streaming.stateStore"
 _QUERY_SETTINGS = {
@@ -40,7 +43,8 @@ class StreamOptions:
 
     ``checkpoint`` is the job's own folder on shared storage. Started again with the same one, the job carries on
     where it stopped; with a new one, it replays its input from the start. With ``once`` it stops when the input is
-    used up. ``batch_size`` bounds a micro-batch, in files of a folder or in messages of a Kafka topic.
+    used up. ``batch_size`` bounds a micro-batch, in files of a folder or in messages of a Kafka topic; by
+    default it is bounded in proportion to the cores.
     """
 
     checkpoint: str
@@ -66,13 +70,26 @@ class Streams:
             if query.isActive:
                 query.stop()
 
-    def shards(self) -> int:
-        """The number of groups that keyed work is spread over. It places state, so the first run fixes it."""
-        return int(self._fixed_at_first_run("shards", shuffle_partitions(self.spark) * _SHARDS_PER_TASK))
+    def follow(self, table: Table) -> DataFrame:
+        """The rows of the job's input table: all that it held at the first run, and all that are added later."""
+        location = f"{self.options.checkpoint}/origin.json"
+        if not files.exists(self.spark, location):
+            files.create_whole(self.spark, location, json.dumps(table.origin()).encode())
+        return table.read_stream(self.options.batch_size, json.loads(files.read(self.spark, location)))
+
+    def staging(self, name: str, layout: Layout) -> Table:
+        """A table beside the checkpoint, for rows that batch work picks up past a high-water mark."""
+        return Table(self.spark, f"{self.options.checkpoint}/{name}-{self._writer_id()}", layout)
 
     def start(self, name: str, rows: DataFrame, sink: Sink) -> None:
         """Start writing ``rows`` to a sink, with a checkpoint of that name."""
-        writer = sink.stream_writer(rows, self._fixed_at_first_run("writer", uuid.uuid4().hex))
+        self._start(name, sink.stream_writer(rows, self._writer_id()))
+
+    def start_updates(self, name: str, messages: DataFrame, log: FolderLog | KafkaLog) -> None:
+        """Start publishing the groups of an aggregation whenever they change."""
+        self._start(name, log.update_writer(messages, self._writer_id()))
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.options.checkpoint}/{name}")
         if self.options.once:
             writer = writer.trigger(availableNow=True)
@@ -88,19 +105,27 @@ class Streams:
             self._finish()
         self.start(name, rows, sink)
 
-    def run(self, upkeep: Callable[[], None] = lambda: None) -> None:
-        """Block until the input is used up or a query ends, doing the batch work ``upkeep`` about once a trigger."""
+    def run(self, upkeep: Callable[[], None] = lambda: None, until: Callable[[], bool] = lambda: False) -> bool:
+        """Block until the input is used up or a query ends, doing the batch work ``upkeep`` about once a trigger.
+
+        A continuous run also ends when ``until`` holds, and only then is the result true.
+        """
         if self.options.once:
             self._finish()
         else:
             patience = max(1, round(self._interval / len(self._queries)))
             while not any(query.awaitTermination(patience) for query in self._queries):
                 upkeep()
+                if until():
+                    return True
         upkeep()
+        return False
 
     def _finish(self) -> None:
         for query in self._queries:
             query.awaitTermination()
 
-    def _fixed_at_first_run(self, name: str, value: object) -> str:
-        return files.first_value(self.spark, f"{self.options.checkpoint}/{name}", str(value))
+    def _writer_id(self) -> str:
+        # Ids begin with the time, so that the folders of later writers sort after those of earlier ones.
+        fresh = f"{time.time_ns():x}{uuid.uuid4().hex[:8]}"
+        return files.first_value(self.spark, f"{self.options.checkpoint}/writer", fresh)

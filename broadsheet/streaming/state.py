@@ -1,79 +1,42 @@
-"""Building blocks for stateful operators that work on many keys at a time.
-
-Calling into Python once per article would cost a millisecond each. Keys are therefore grouped into *shards*, and
-an operator sees all of a shard's new rows, and its memory, as two tables.
-"""
+"""What the stateful operators share. Their state is kept per id, signature or topic, in Spark's state store."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-Watermark = Callable[[], int]
-Step = Callable[[pd.DataFrame, pd.DataFrame | None, Watermark], tuple[pd.DataFrame, pd.DataFrame]]
-
+from pyspark.sql.streaming.state import GroupState
 
-def shard_of(key: str, shards: int) -> Column:
-    """The shard of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(shards))
+# A micro-batch is bounded by bytes per core, so this many shards per core bound each of them too.
+_SHARDS_PER_CORE = 4
 
 
-def with_memory(
-    rows: DataFrame,
-    shard: Column,
-    step: Step,
-    schema: str,
-    combine: Callable[[pd.DataFrame], pd.DataFrame] = lambda frame: frame,
-) -> DataFrame:
-    """Run ``step(new rows, memory, watermark)`` per shard and micro-batch; it returns output and the next memory.
+def with_clock(rows: DataFrame, time_ms: str, lateness: str) -> DataFrame:
+    """Let a time column drive the watermark, and so the timeouts, without any row being dropped for being late.
 
-    The memory lives in the state store and is None at first. ``combine`` shrinks new rows as they come in, so a
-    hot key never has to fit in the task. No row is dropped for being late; that is the step's decision.
+    The operator gets the watermark's column with null in every row, which Spark never counts as late.
     """
+    timed = rows.withColumn("clock", F.timestamp_millis(time_ms)).withWatermark("clock", lateness)
+    blank = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["clock"].metadata)
+    return timed.select(*rows.columns, blank)
 
-    def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for frame in frames:
-            held.append(frame.drop(columns="shard"))
-            if sum(map(len, held)) > 2 * len(held[0]):
-                held = [combine(pd.concat(held))]
-        memory = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
-        output, memory = step(pd.concat(held, ignore_index=True), memory, state.getCurrentWatermarkMs)
-        if len(memory):
-            state.update((pa.ipc.serialize_pandas(memory, nthreads=1, preserve_index=False).to_pybytes(),))
-        else:
-            state.remove()
-        if len(output):
-            yield output
 
-    groups = rows.withColumn("shard", shard).groupBy("shard")
-    return groups.applyInPandasWithState(update, schema, "memory binary", "append", GroupStateTimeout.NoTimeout)
+def forget_after(state: GroupState, time_ms: int) -> None:
+    """Have a key time out once the watermark has passed a time."""
+    state.setTimeoutTimestamp(max(int(time_ms), state.getCurrentWatermarkMs(), 1))
 
 
-def within_batch(
-    rows: DataFrame, shard: Column, reduce: Callable[[pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    """Apply ``reduce`` to each shard of each micro-batch, keeping no state."""
-    expected = to_arrow_schema(schema)
-    groups = rows.withColumn("shard", shard).groupBy("shard")
-    return groups.applyInArrow(lambda table: reduce(table).select(expected.names).cast(expected), schema)
-
-
-def keep_approved(rows: DataFrame, votes: DataFrame, key: str, shards: int, needed: int = 1) -> DataFrame:
+def keep_approved(rows: DataFrame, votes: DataFrame, key: str, needed: int = 1) -> DataFrame:
     """One row for each key that got ``needed`` votes in its micro-batch, with the votes' other columns added.
 
     This lets an operator decide on a few narrow columns, while whole articles are shuffled once, by an even key.
     """
     added = [name for name in votes.columns if name != key]
     both = rows.unionByName(votes.withColumn("vote", F.lit(1)), allowMissingColumns=True)
+    schema = both.drop("vote").schema
+    expected = to_arrow_schema(schema)
 
     def join(table: pa.Table) -> pa.Table:
         cast = table.filter(pc.is_valid(table["vote"]))
@@ -83,6 +46,7 @@ def keep_approved(rows: DataFrame, votes: DataFrame, key: str, shards: int, need
         kept = standing.take(pc.index_in(approved, standing[key].combine_chunks()))
         for name in added:
             kept = kept.append_column(name, cast[name].take(pc.index_in(approved, cast[key].combine_chunks())))
-        return kept
+        return kept.select(expected.names).cast(expected)
 
-    return within_batch(both, shard_of(key, shards), join, both.drop("vote").schema)
+    shard = F.pmod(F.xxhash64(key), F.lit(_SHARDS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+    return both.withColumn("shard", shard).groupBy("shard").applyInArrow(join, schema)

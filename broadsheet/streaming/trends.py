@@ -6,83 +6,40 @@ late article still counts in those of its windows that are open.
 
 from __future__ import annotations
 
-import numpy as np
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from broadsheet.functions.times import MINUTE_MS, minute_start, period_of
 from broadsheet.operators import spikes, windows
-from broadsheet.streaming.state import Watermark, shard_of, with_memory
 
 LATENESS = "10 minutes"
 
-# Spike histories are kept for good, so their shards are ranges of topic ids: these cannot grow as topics pile up.
-_TOPICS_PER_SHARD_BITS = 8
+
+def _by_window(articles: DataFrame, minutes: int, slide_minutes: int, lateness: str) -> GroupedData:
+    timed = articles.where("cluster_id IS NOT NULL").withWatermark("event_time", lateness)
+    return timed.groupBy(F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes"), "cluster_id")
+
+
+def _with_bounds(groups: DataFrame) -> DataFrame:
+    return groups.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}).drop("window")
 
 
 def finished_windows(
     articles: DataFrame, minutes: int = windows.WINDOW_MINUTES, slide_minutes: int = 1, lateness: str = LATENESS
 ) -> DataFrame:
     """Each topic's coverage in every window, emitted once, when the window is finished and its state is freed."""
-    timed = articles.where("cluster_id IS NOT NULL").withWatermark("event_time", lateness)
-    window = F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes")
-    coverage = timed.groupBy(window, "cluster_id").agg(*windows.coverage_aggregates(articles))
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return windows.with_window_details(coverage).withColumns(bounds).drop("window")
+    coverage = _by_window(articles, minutes, slide_minutes, lateness).agg(*windows.coverage_aggregates(articles))
+    return _with_bounds(windows.with_window_details(coverage))
 
 
-def window_updates(
-    articles: DataFrame, shards: int, minutes: int = windows.WINDOW_MINUTES, lateness: str = LATENESS
-) -> DataFrame:
-    """After every batch, the running counts of each sliding window that the batch changed.
-
-    Unlike an aggregate in update mode, this emits its updates as new rows, which any log can take. It remembers one
-    count per topic, minute and source rather than ten windows per minute, and only while one of them is open.
-    """
-    cell = ["cluster_id", "minute", "source"]
-
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.groupby(cell, as_index=False, sort=False).agg({"count": "sum", "event_ms": "max"})
-
-    def step(fresh: pd.DataFrame, memory: pd.DataFrame | None, watermark: Watermark):
-        first_open = watermark() // MINUTE_MS - minutes + 1
-        cells = pd.concat([memory, fresh[[*cell, "count"]].assign(changed=True)])
-        cells = cells.groupby(cell, as_index=False).agg({"count": "sum", "changed": "max"})
-        counts = _window_counts(cells, minutes)
-        updates = counts[counts["changed"] & (counts["start"] >= first_open)].drop(columns="changed")
-        return updates, cells[cells["minute"] >= first_open].assign(changed=False)
-
-    event_ms = F.unix_millis("event_time")
-    rows = articles.where("cluster_id IS NOT NULL AND event_time IS NOT NULL").select(
-        "cluster_id",
-        period_of(event_ms, MINUTE_MS).alias("minute"),
-        "source",
-        F.lit(1).cast("bigint").alias("count"),
-        event_ms.alias("event_ms"),
-    )
-    cells = rows.mapInPandas(lambda frames: map(add_up, frames), rows.schema)
-    cells = cells.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", lateness)
-    schema = "cluster_id bigint, start bigint, article_count bigint, source_count bigint"
-    updates = with_memory(cells, shard_of("cluster_id", shards), step, schema, add_up)
-    updates = updates.withColumn("window_start", minute_start(F.col("start"))).drop("start")
-    return windows.with_window_end(updates, minutes)
-
-
-def _window_counts(cells: pd.DataFrame, minutes: int) -> pd.DataFrame:
-    """Sum cells in time order into sliding windows. A source counts by the first of its cells in a window."""
-    gaps = cells.groupby(["cluster_id", "source"], sort=False)["minute"].diff().fillna(minutes).to_numpy()
-    rows, offsets = np.divmod(np.arange(len(cells) * minutes), minutes)
-    shares = pd.DataFrame(
-        {
-            "cluster_id": cells["cluster_id"].to_numpy()[rows],
-            "start": cells["minute"].to_numpy()[rows] - offsets,
-            "article_count": cells["count"].to_numpy()[rows],
-            "source_count": offsets < gaps[rows],
-            "changed": cells["changed"].to_numpy()[rows],
-        }
-    )
-    return shares.groupby(["cluster_id", "start"], as_index=False, sort=False).sum().astype({"changed": bool})
+def running_windows(articles: DataFrame, minutes: int = windows.WINDOW_MINUTES, lateness: str = LATENESS) -> DataFrame:
+    """Each topic's counts in every sliding window, for a query in update mode."""
+    sources = F.size(F.collect_set("source")).cast("bigint").alias("source_count")
+    return _with_bounds(_by_window(articles, minutes, 1, lateness).agg(F.count("*").alias("article_count"), sources))
 
 
 def spike_alerts(
@@ -90,19 +47,20 @@ def spike_alerts(
 ) -> DataFrame:
     """The windows that ``spikes.with_z_score`` would flag, from a stream of finished back-to-back windows."""
 
-    def step(fresh: pd.DataFrame, memory: pd.DataFrame | None, _: Watermark):
-        known = pd.concat([memory, fresh.assign(is_new=True)]).sort_values(["cluster_id", "start"], ignore_index=True)
-        topics, counts = known["cluster_id"].to_numpy(), known["article_count"].to_numpy()
-        ends = np.arange(len(known)) + 1
-        starts = np.maximum(np.searchsorted(topics, topics), ends - history - 1)
-        totals, squares = (np.append(0, np.cumsum(values)) for values in (counts, counts * counts))
-        moments = known.assign(n=ends - starts, sum=totals[ends] - totals[starts], sum2=squares[ends] - squares[starts])
-        recent = np.searchsorted(topics, topics, side="right") - ends < history
-        return moments[known["is_new"]].drop(columns="is_new"), known[recent].assign(is_new=False)
+    def add_up(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        recent, rows = deque(state.get[0] if state.exists else (), history + 1), []
+        fresh = (pair for frame in frames for pair in zip(frame["start"].tolist(), frame["article_count"].tolist()))
+        for start, count in sorted(fresh):
+            recent.append(count)
+            rows.append((key[0], start, count, len(recent), sum(recent), sum(n * n for n in recent)))
+        state.update((list(recent),))
+        yield pd.DataFrame(rows, columns=["cluster_id", "start", "article_count", "n", "sum", "sum2"])
 
     counts = series.select("cluster_id", F.unix_seconds("window_start").alias("start"), "article_count")
     schema = "cluster_id bigint, start bigint, article_count bigint, n bigint, sum bigint, sum2 bigint"
-    moments = with_memory(counts, F.shiftright("cluster_id", _TOPICS_PER_SHARD_BITS), step, schema)
+    moments = counts.groupBy("cluster_id").applyInPandasWithState(
+        add_up, schema, "counts array<bigint>", "append", GroupStateTimeout.NoTimeout
+    )
     deviation = F.expr("sqrt(try_divide(n * sum2 - sum * sum, n * (n - 1)))")
     score = spikes.z_score(F.col("article_count"), F.expr("sum / n"), deviation)
     start = F.timestamp_seconds("start").alias("window_start")

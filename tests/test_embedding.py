@@ -2,15 +2,19 @@
 
 import itertools
 import json
+import os
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.functions.models import HashedWords, OnnxModel, SentenceTransformerModel, resolve_model
 from broadsheet.jobs import embed
+from broadsheet.operators import embedding
 from broadsheet.plans import embeddings, search
 from broadsheet.sources.logs import FolderLog
 from tests.support import NOW_MS, deliver, once, records, stored, unit, values, vector, write_tables
@@ -135,3 +139,34 @@ def test_search_across_languages(spark, bilingual_model, tmp_path):
     )
     hits = search.semantic_search_from_text(spark, folder, bilingual_model)
     assert values(hits, "request_id", "id") == [(0, "weather")]
+
+
+def test_search_by_the_table_of_word_vectors(spark, tmp_path):
+    meanings = {"rain": vector(1), "mua": vector(1), "goal": vector(0, 1), "late": None, "lon": vector(0, 9)[:384]}
+    folder = write_tables(
+        tmp_path,
+        word_vectors=[{"token": token, "embedding": meaning} for token, meaning in meanings.items()],
+        indexed_articles=[{"id": "sport", "title": "late goal"}, {"id": "weather", "content": "Mưa lớn"}, {"id": "x"}],
+        search_requests=[{"request_id": n, "query_text": text} for n, text in enumerate(["rain", "unheard"])],
+    )
+    hits = search.semantic_search_from_text(spark, folder)
+    assert values(hits, "request_id", "rank", "id", "similarity") == [(0, 1, "weather", 1), (0, 2, "sport", 0)]
+
+
+def test_a_model_is_loaded_once_per_worker_and_a_broken_one_fails_the_job(spark, tmp_path):
+    @dataclass
+    class Logged:
+        name: str
+        width: int
+
+        def load(self):
+            with open(self.name, "a") as log:
+                print(os.getpid(), file=log)
+            return lambda texts: np.ones((len(texts), self.width))
+
+    rows = spark.range(24, numPartitions=24)
+    assert len(records(embedding.embed(rows, F.col("id").cast("string"), Logged(f"{tmp_path}/loads", 768)))) == 24
+    workers = (tmp_path / "loads").read_text().split()
+    assert len(workers) == len(set(workers))
+    with pytest.raises(PythonException, match="768 finite numbers"):
+        embedding.embed(spark.range(1), F.lit("text"), Logged(f"{tmp_path}/loads", 3)).collect()

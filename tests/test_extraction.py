@@ -157,3 +157,22 @@ def test_stored_pages_agree_with_a_reading_by_regular_expressions(spark, data_di
         texts = [" ".join(html.unescape(re.sub("<[^>]*>", "", p.replace("<br>", " "))).split()) for p in pieces]
         marker = site["skip_marker"]
         assert article["content"] == " ".join(t for t in texts if t and not (marker and marker in t))
+
+
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        ("<div><b><p>one</b> two</p></div>", ["one two"]),
+        ("<div><p><i><b>one</i> two</b> three<p>four</div>", ["one two three", "four"]),
+        ("<a><div><p>one</a> two</p><p>three</div><p>outside", ["one two", "three"]),
+        ("<div><template><p>no</p><template></template><p>no</template><p>yes</div>", ["yes"]),
+        ("<div><textarea></div><p>no</p></textarea><p>yes<template>no</template></div>", ["yes"]),
+    ],
+)
+def test_misnested_tags_and_inert_containers(markup, expected):
+    assert Page(markup).select("div p") == expected
+
+
+def test_an_unsupported_selector_is_reported():
+    with pytest.raises(ValueError, match="div.b > p"):
+        Page("<p>text").select("div.b > p")

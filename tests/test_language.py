@@ -1,10 +1,15 @@
 """Language identification, judged on text it has not learned from."""
 
+import unicodedata
 from collections import Counter, defaultdict
 
-from broadsheet.operators.language import cross_validate, learn_languages, with_language
+import regex
+
+from broadsheet.jobs import clean
+from broadsheet.operators.language import count_grams, cross_validate, learn_languages, load_profiles, with_language
 from broadsheet.plans import cleaning
-from tests.support import frame, records, stored, values
+from broadsheet.sources.tables import Table
+from tests.support import assert_same_rows, deliver, frame, records, stored, values
 
 LAYOUT = {"id": "int", "content": "string", "language": "string"}
 ENGLISH = "the weather in the north will be colder than in the south this weekend "
@@ -61,3 +66,25 @@ def test_texts_made_of_one_languages_words_get_that_language(spark, data_dir):
         clear = [language for language, count in votes.items() if len(words) >= 20 and 2 * count > len(words)]
         outcomes += [detected[row["message_id"]] == language for language in clear]
     assert outcomes and sum(outcomes) >= 0.95 * len(outcomes)
+
+
+def test_stored_profiles_count_every_gram(spark, data_dir):
+    counts, totals = Counter(), Counter()
+    for row in (row for row in stored(data_dir, "cleaned_articles") if row["language"] != "unknown"):
+        for word in regex.findall(r"[\p{L}\p{M}]+", unicodedata.normalize("NFC", row["content"]).lower()):
+            grams = [f"_{word}_"[at : at + n] for n in (1, 2, 3) for at in range(len(word) + 3 - n)]
+            counts.update((row["language"], gram) for gram in grams if gram != "_")
+            totals.update((row["language"], len(gram)) for gram in grams if gram != "_")
+    expected = [(label, gram, len(gram), n, n / totals[label, len(gram)]) for (label, gram), n in counts.items()]
+    profiles = cleaning.build_language_profiles(spark, data_dir)
+    assert_same_rows(values(profiles, *profiles.columns), expected)
+
+
+def test_detection_runs_from_stored_profiles_alone(spark, tmp_path):
+    examples = texts(spark, (ENGLISH, "en"), (VIETNAMESE, "vi"), ("123", "none"))
+    Table(spark, f"{tmp_path}/profiles").replace(count_grams(examples))
+    loaded, learned = load_profiles(Table(spark, f"{tmp_path}/profiles").read()), learn_languages(examples)
+    assert loaded.languages == learned.languages and (loaded.weights == learned.weights).all()
+    articles = deliver(tmp_path / "articles", {"content": "string"}, [{"content": "the south will be colder"}])
+    clean.detect_languages(spark, articles, f"{tmp_path}/profiles", f"{tmp_path}/detected")
+    assert values(Table(spark, f"{tmp_path}/detected").read(), "language") == ["en"]

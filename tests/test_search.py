@@ -231,5 +231,17 @@ def test_updated_index_equals_a_fresh_one(spark, odd_dir, tmp_path, capsys):
 
 
 def test_search_from_text_finds_the_article_with_those_words(spark, odd_dir):
-    best = search.semantic_search_from_text(spark, odd_dir).where("rank = 1 AND request_id < 3")
+    best = search.semantic_search_from_text(spark, odd_dir, "hashed-words-768").where("rank = 1 AND request_id < 3")
     assert values(best, "request_id", "id") == [(2, "a")]
+
+
+def test_deep_pages_are_ranked_and_pages_beyond_the_end_are_not(spark, tmp_path):
+    articles = [{"id": f"a{n}", "title": "rain " + "x " * (n % 7), "embedding": vector(1, n / 999)} for n in range(1150)]
+    requests = [
+        {"request_id": n, "query_text": "rain", "embedding": vector(1), "page_size": 100, "page_number": page}
+        for n, page in enumerate([0, 11, 12, 2**31 - 1])
+    ]
+    folder = write_tables(tmp_path, indexed_articles=articles, search_requests=requests)
+    assert values(searching.with_paging(load(spark, folder, "search_requests"), 1150), "request_id") == [0, 1]
+    assert assert_matches_sql(search.keyword_search(spark, folder), search_sql.KEYWORD_PAGES, folder) == 150
+    assert assert_matches_sql(search.semantic_search(spark, folder), search_sql.VECTOR_PAGES, folder) == 150

@@ -6,7 +6,6 @@ import shutil
 from collections import defaultdict
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from broadsheet import schemas
@@ -42,9 +41,9 @@ def message(number, article_id, **fields):
 
 
 def remembered(spark, checkpoint, column):
-    """The values of a column in the memory of a stateful query."""
-    state = spark.read.format("statestore").load(str(checkpoint)).select("value.groupState.memory")
-    return sorted({value for (memory,) in state.collect() for value in pa.ipc.deserialize_pandas(memory)[column]})
+    """The values of an expression over the state of a query."""
+    state = spark.read.format("statestore").load(str(checkpoint))
+    return values(state.selectExpr(f"{column} AS held"), "held")
 
 
 def test_clean_table_of_the_stored_messages(spark, data_dir):
@@ -70,16 +69,16 @@ def test_cleaning_keeps_the_first_publishable_message_across_restarts(spark, tmp
 
 def test_repeats_pass_again_after_a_day_and_old_ids_are_forgotten(spark, tmp_path):
     batches = [
-        [(2, "a", 0), (1, "a", 0), (1, "a", 0), (3, "b", 0), (4, "a", DAY - 1)],
+        [(2, "a", 0), (1, "a", 0), (1, "a", 0), (3, "b", 0), (4, "a", DAY - 1), *((n, f"old{n}", 0) for n in range(11, 210))],
         [(5, "a", DAY), (6, "a", DAY + 1), (7, "a", 2 * DAY + 1), (8, "a", 2 * DAY + 2)],
-        [(9, "a", 3 * DAY), *((10 + n, f"new{n}", 3 * DAY) for n in range(200))],
+        [(9, "a", 3 * DAY), (10, "late", -DAY)],
     ]
     for batch in batches:
         rows = [{"message_id": number, "id": name, "crawl_time": NOW_MS + offset} for number, name, offset in batch]
         incoming = deliver(tmp_path / "incoming", schemas.RAW_ARTICLE, rows)
         clean.suppress_repeats(spark, incoming, f"{tmp_path}/kept", once(tmp_path))
     assert values(Table(spark, f"{tmp_path}/kept").read(), "message_id") == [1, 3, 6, 8, *range(10, 210)]
-    assert {"a", "b"} & set(remembered(spark, tmp_path / "checkpoint/kept", "id")) == {"a"}
+    assert remembered(spark, tmp_path / "checkpoint/kept", "key.id") == ["a"]
 
 
 def test_near_duplicates_are_remembered_across_restarts(spark, tmp_path):
@@ -102,6 +101,8 @@ def test_near_duplicates_are_remembered_across_restarts(spark, tmp_path):
     kept = Table(spark, f"{tmp_path}/kept").read().select("id", "source", "crawl_time", "fingerprint")
     folder = write_tables(tmp_path, cleaned_articles=articles)
     assert 4 < assert_matches_sql(kept, duplicates_sql.UNCOPIED_ARTICLES, folder) < 150
+    oldest, *_ = remembered(spark, tmp_path / "checkpoint/kept", "array_min(value.groupState.times)")
+    assert oldest >= articles[-1]["crawl_time"] - DAY - HOUR
 
 
 def feed(late_share=0.0):
@@ -130,11 +131,21 @@ def run_per_delivery(tmp_path, articles, job):
 
 def test_trend_windows_are_appended_once_even_if_a_run_stops_halfway(spark, tmp_path, monkeypatch):
     table, updates = Table(spark, f"{tmp_path}/trending", TRENDING_WINDOW), f"{tmp_path}/updates"
-    # As if every run stopped after appending its windows, but before noting that it had.
-    monkeypatch.setattr(Table, "consume", lambda waiting, handle: handle(waiting.read()))
-    folder = run_per_delivery(
-        tmp_path, feed(), lambda inbox: trending.trending_stream(spark, inbox, table.path, updates, once(tmp_path))
-    )
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run(inbox):
+        trending.trending_stream(spark, inbox, table.path, updates, once(tmp_path))
+
+    def run_and_stop_before_the_commit(inbox):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "append", stop)
+            run(inbox)
+
+    runs = iter([run_and_stop_before_the_commit, run])
+    folder = run_per_delivery(tmp_path, feed(), lambda inbox: next(runs)(inbox))
+    run(f"{tmp_path}/incoming")
     assert assert_matches_sql(table.read(), trends_sql.FINISHED_TRENDING_WINDOWS, folder) > 0
     assert assert_matches_sql(trending.latest_scores(spark, updates), trends_sql.LATEST_SCORES, folder) > 0
     counts = defaultdict(list)
@@ -143,7 +154,9 @@ def test_trend_windows_are_appended_once_even_if_a_run_stops_halfway(spark, tmp_
         assert key == str(update["cluster_id"])
         counts[key, update["window_start"]].append(update["article_count"])
     assert all(series == sorted(set(series)) for series in counts.values()) and max(map(len, counts.values())) == 2
-    assert remembered(spark, tmp_path / "checkpoint/updates", "minute")[0] > NOW_MS // MINUTE + 330
+    assert remembered(spark, tmp_path / "checkpoint/updates", "key.window.start")[0] > at(NOW_MS + 330 * MINUTE)
+    sent = values(FolderLog(spark, updates).read(), "message_id")
+    assert len(set(sent)) == len(sent)
 
 
 def test_late_articles_count_only_in_open_windows(spark, tmp_path):
@@ -175,11 +188,11 @@ def test_reading_history_counts_no_event_twice(spark, tmp_path):
 
     table = history_table(spark, f"{tmp_path}/histories")
     first, second = [event("VIEW", 9), event("VIEW", 9), event("LIKE", 9, None)], [event("VIEW", 9), event("LIKE", 1)]
-    for batch, compact_after_files in ((first, 1), (second, 100)):
+    for batch in (first, second):
         incoming = deliver(tmp_path / "incoming", schemas.READER_EVENT, batch)
-        serve.track_reading(spark, incoming, table.path, once(tmp_path), compact_after_files)
-    (absorbed,) = table.superseded()
-    shutil.rmtree(absorbed)
+        serve.track_reading(spark, incoming, table.path, once(tmp_path))
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
     assert values(table.read(), *table.layout) == [("u", "a", 2, True, at(MINUTE), at(9 * MINUTE))]
 
 
@@ -188,7 +201,7 @@ def test_last_write_wins_and_a_replay_changes_nothing(spark, tmp_path):
     table.replace(frame(spark, schemas.INDEXED_ARTICLE, [{"id": name, "trending_score": 1.0} for name in "ab"]))
     older = [message(1, "a"), message(2, "b", embedding=vector()), message(3, None), message(4, "c", title=None)]
     incoming = deliver(tmp_path / "incoming", schemas.MESSAGE, [message(5, "a", embedding=vector(1)), *older])
-    assert index.index(spark, incoming, table.path, rejected, once(tmp_path), compact_after_files=1) == 3
+    assert index.index(spark, incoming, table.path, rejected, once(tmp_path)) == 3
     replayed = deliver(tmp_path / "replayed", schemas.MESSAGE, older)
     for _ in range(2):
         assert index.index(spark, replayed, table.path, f"{rejected}-again", once(tmp_path / "again")) == 3

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions import vectors
 from broadsheet.operators import neighbours, radius, recommendations
-from broadsheet.operators.search import searchable_vectors
 from broadsheet.operators.vector_index import VectorIndex
-from broadsheet.plans import readers, search
+from broadsheet.plans import readers, search, topics, topics_sql
 from broadsheet.sources.catalog import load
 from tests.support import (
     NOW_MS,
@@ -19,6 +18,8 @@ from tests.support import (
     at,
     frame,
     is_usable,
+    records,
+    run_sql,
     stored,
     unit,
     values,
@@ -91,7 +92,7 @@ def test_distances_between_nearly_equal_vectors_keep_their_digits(spark):
 
 
 @pytest.mark.parametrize("by_angle", [False, True], ids=["distance", "angle"])
-def test_projections_lose_no_match_within_the_limit(spark, by_angle):
+def test_ruling_cells_out_loses_no_match_within_the_limit(spark, by_angle):
     rng = np.random.default_rng(8)
     stories = unit(rng.normal(size=(90, 768))) * rng.choice([1, 1, 30], size=(90, 1))
     points = [list(stories[n % 90] + unit(rng.normal(size=768)) * rng.uniform(0.1, 0.7)) for n in range(240)]
@@ -120,15 +121,47 @@ def indexed(spark, tmp_path_factory):
     return VectorIndex.load(spark, path), probe_rows, members, dict(enumerate(probes))
 
 
-@pytest.mark.parametrize("block_vectors", [50, 8192], ids=["many probes", "few probes"])
-def test_index_finds_most_neighbours_in_part_of_the_cells(indexed, block_vectors):
+def test_index_finds_the_same_neighbours_whatever_the_batch_or_block(indexed):
     index, probe_rows, members, probes = indexed
-    found = values(neighbours.ranked(index.match(probe_rows, block_vectors)), "probe", "rank", "member", "score")
+    found, in_small_blocks, alone = (
+        values(neighbours.ranked(index.match(asked, block_vectors)), "probe", "rank", "member", "score")
+        for asked, block_vectors in ((probe_rows, 8192), (probe_rows, 30), (probe_rows.where("probe = 0"), 8192))
+    )
     assert recall(found, probes, members) >= 0.95
-    assert index.codebook.visits[9] <= len(index.codebook.centres) / 2
+    assert_same_rows(in_small_blocks, found)
+    assert_same_rows(alone, found[:10])
+    assert index.visits[9] <= index.cells.count() / 2
     assert index.entries.count() == len(members)
 
 
+def stories(spark, count, spread=0.02):
+    """Members and probes around ``count / 20`` directions in three dimensions."""
+    rng = np.random.default_rng(count)
+    points = np.repeat(unit(rng.normal(size=(count // 20, 3))), 20, axis=0) + rng.normal(size=(count, 3)) * spread
+    return tables(spark, {f"m{n}": vector(*point) for n, point in enumerate(points)}, [(vector(*p), 10) for p in points[::5]])
+
+
+def test_the_share_of_compared_pairs_falls_as_the_corpus_grows(spark, tmp_path):
+    def share(visits, filed, probes):
+        return visits.select("cell").join(filed.select("cell"), "cell").count() / (probes.count() * filed.count())
+
+    shares = []
+    for count in (200, 3200):
+        members, probes = stories(spark, count)
+        index = VectorIndex.build(members, f"{tmp_path}/{count}", typical_probes=probes)
+        approximate = share(index.route(probes).withColumn("cell", F.explode("cells")), index.entries, probes)
+        shares.append((approximate, share(*radius.cells_in_reach(probes, members, 0.03, False), probes)))
+    assert all(large < small / 2 and large < 0.06 for small, large in zip(*shares))
+
+
+def test_approximate_topics(spark, data_dir):
+    exact = {row["message_id"]: row["distance"] for row in run_sql(topics_sql.NEAREST_TOPICS, data_dir).to_pylist()}
+    found = {row["message_id"]: row["distance"] for row in records(topics.assign_nearest_topic_approximate(spark, data_dir))}
+    assert found.keys() == exact.keys()
+    assert all(found[key] is None or exact[key] - 1e-9 <= found[key] <= 0.5 for key in found)
+    assert np.mean([(found[key] or 0) == pytest.approx(least, abs=2e-9) for key, least in exact.items() if least]) >= 0.9
+
+
 def test_empty_index(spark, tmp_path):
     members, probes = tables(spark, {}, [(vector(1), 5)])
     assert VectorIndex.build(members, str(tmp_path)).match(probes).isEmpty()
@@ -147,23 +180,24 @@ def test_approximate_search(spark, data_dir):
 
 def test_related_articles(spark, data_dir):
     members = usable_vectors(data_dir)
-    found = values(readers.related_articles(spark, data_dir), "id", "rank", "related_id", "similarity")
     probes = {name: (point, 10) for name, point in members.items()}
-    assert recall(found, probes, members, excluded={name: {name} for name in members}) == 1
+    exact = recommendations.related_articles(load(spark, data_dir, "indexed_articles"), exact=True)
+    for rows, least in ((exact, 1), (readers.related_articles(spark, data_dir), 0.9)):
+        found = values(rows, "id", "rank", "related_id", "similarity")
+        assert recall(found, probes, members, excluded={name: {name} for name in members}) >= least
 
 
 @pytest.mark.parametrize("with_index", [False, True])
-def test_personalized_recommendations(spark, data_dir, tmp_path, with_index):
+def test_personalized_recommendations(spark, data_dir, with_index):
     members, read = usable_vectors(data_dir), defaultdict(set)
     for event in stored(data_dir, "reader_events"):
         if event["article_id"] in members:
             read[event["user_id"]].add(event["article_id"])
     if with_index:
-        articles = load(spark, data_dir, "indexed_articles")
-        index = VectorIndex.build(searchable_vectors(articles), str(tmp_path))
-        rows = recommendations.personalized(load(spark, data_dir, "reader_events"), articles, index=index)
-    else:
         rows = readers.personalized_recommendations(spark, data_dir)
+    else:
+        events, articles = load(spark, data_dir, "reader_events"), load(spark, data_dir, "indexed_articles")
+        rows = recommendations.personalized(events, articles, exact=True)
     probes = {user: (np.mean([members[name] for name in names], axis=0), 10) for user, names in read.items()}
     found = values(rows, "user_id", "rank", "id", "similarity")
     assert recall(found, probes, members, excluded=read) >= (0.9 if with_index else 1)
