@@ -39,7 +39,7 @@ def gradients(sample: Sample, weights: np.ndarray, thresholds: np.ndarray) -> tu
 
 
 def fit(sample: Sample, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative weights, each with its own L1 penalty, and rising thresholds, by projected Adam steps.
+    """Non-negative weights, each with its own ridge penalty, and rising thresholds, by projected Adam steps.
 
     Every level from 0 to the highest must occur in the sample.
     """
@@ -50,7 +50,7 @@ def fit(sample: Sample, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         by_weight, by_threshold = gradients(sample, weights, thresholds)
-        gradient = np.concatenate([by_weight + penalties, by_threshold])
+        gradient = np.concatenate([by_weight + penalties * weights, by_threshold])
         mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
         values -= _LEARNING_RATE * (1 - step / _STEPS) * direction

@@ -12,15 +12,11 @@ from __future__ import annotations
 
 import functools
 import json
-import os
-import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,18 +65,11 @@ class Manifest:
     @classmethod
     def load(cls, folder: str) -> Manifest:
         """The manifest of a complete folder."""
-        system, path = _resolve(folder)
+        system, path = files.resolve_in_task(folder)
         with system.open_input_stream(f"{path}/{_MANIFEST}") as stream:
             return cls(**json.loads(stream.read()))
 
 
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Spark spells it."""
-    if folder.startswith("file:") or ":/" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", folder))
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
-
-
 def _shard_file(path: str, shard: int) -> str:
     return f"{path}/shard-{shard:06d}.bin"
 
@@ -158,16 +147,13 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, manifest: Manif
             content[target : target + len(ids)] = ids
             filled += len(ids)
     if content is not None:
-        system, path = _resolve(folder)
-        attempt = f"{path}/.attempt-{uuid.uuid4().hex}"
-        with system.open_output_stream(attempt) as stream:
+        with files.written_in_task(_shard_file(folder, shard)) as stream:
             stream.write(content.view(np.uint8))
-        system.move(attempt, _shard_file(path, shard))
     yield pa.record_batch({"tokens": [filled]})
 
 
 def _read_shard(folder: str, manifest: Manifest, shard: int, skip: int = 0) -> Iterator[np.ndarray]:
-    system, path = _resolve(folder)
+    system, path = files.resolve_in_task(folder)
     with system.open_input_file(_shard_file(path, shard)) as file:
         file.seek(skip * manifest.stride)
         while content := file.read(_SEQUENCES_AT_ONCE * manifest.stride):

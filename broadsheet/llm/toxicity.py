@@ -1,4 +1,4 @@
-"""Grading how toxic texts are, by ordinal regression on the words and word stems that they hold."""
+"""Grading how toxic texts are, by ordinal regression on the words that they hold."""
 
 from __future__ import annotations
 
@@ -13,22 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm import arrays, ordinal
-from broadsheet.llm.corpus import let, private_name, terms, whole_text
+from broadsheet.llm.corpus import private_name, terms, whole_text
 from broadsheet.operators.barriers import with_column_once
 from broadsheet.workspace import materialize
 
-_STEM_LETTERS = 4
-# A feature is used if its documents exceed some threshold this many standard errors more often than all do.
+# A word is used if its documents exceed some threshold this many standard errors more often than all do.
 _LEAST_EVIDENCE = 3.5
-# A feature's L1 penalty is this over its squared evidence, so doubtful words pay most (the adaptive lasso, Zou 2006).
-_PENALTY = 25.0
+# The evidence at which a word's ridge penalty is 1. It falls with the fourth power, so doubtful words pay most.
+_FAIR_EVIDENCE = 5.0
+_LEAST_WEIGHT = 0.01
 # The grades get this share of the sample again as featureless rows, which keeps the thresholds finite.
 _SMOOTHING = 0.02
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Feature weights shared by all ``thresholds``, of which one lies between each two of the rising ``grades``."""
+    """Word weights shared by all ``thresholds``, of which one lies between each two of the rising ``grades``."""
 
     grades: list[int]
     thresholds: list[float]
@@ -44,7 +44,7 @@ class SeverityModel:
         return cls(**json.loads(text))
 
     def score(self, text: Column) -> Column:
-        """The sum of the weights of a text's distinct features."""
+        """The sum of the weights of a text's distinct words."""
         listed = ",".join(f"{word}:{weight!r}" for word, weight in self.weights.items())
         weight_of = F.str_to_map(F.lit(listed)).cast("map<string, double>")
         return F.aggregate(_held(text, list(self.weights)), F.lit(0.0), lambda total, word: total + weight_of[word])
@@ -63,49 +63,41 @@ class SeverityModel:
         return F.lit(self.grades)[passed]
 
 
-def _features(text: Column) -> Column:
-    """A text's words and their stems, which carry what is learnt about a word over to its other forms."""
-
-    def stem(word: Column) -> Column:
-        return F.concat(F.substring(word, 1, _STEM_LETTERS), F.lit("-"))
-
-    return let(terms(text), lambda held: F.concat(held, F.transform(held, stem)))
-
-
 def _held(text: Column, vocabulary: list[str]) -> Column:
-    return F.sort_array(F.array_distinct(F.filter(_features(text), lambda word: word.isin(vocabulary))))
+    return F.sort_array(F.array_distinct(F.filter(terms(text), lambda word: word.isin(vocabulary))))
 
 
-def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_features: int = 2048) -> SeverityModel:
+def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_features: int = 4096) -> SeverityModel:
     """Learn from the documents listed in ``grades``: ``doc_id`` and an integer ``grade``, 0 for harmless.
 
-    The sample is bounded by ``max_examples`` ids, picked by hash. Spark counts their words, and only the
+    The sample is bounded by ``max_examples`` distinct texts, picked by hash. Spark counts their words, and only the
     ``max_features`` most telling ones come back to be fitted. Words can only raise a score, so harmless padding
-    hides nothing. Null ids and grades are ignored, and of several grades for one id the highest holds. With one
+    hides nothing. Null ids and grades are ignored, and of several grades for one text the highest holds. With one
     grade to learn from the model gives it to everything, and with none it gives 0.
     """
-    graded = grades.where("grade IS NOT NULL").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
-    present = graded.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sampled = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("digest"))
+    graded = texts.drop("text").join(grades.where("grade IS NOT NULL").select("doc_id", "grade"), "doc_id")
+    distinct = graded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("grade").cast("int").alias("grade"))
+    sampled = materialize(distinct.orderBy("digest").limit(max_examples))
     counts = dict(sampled.groupBy("grade").count().collect())
     levels = sorted(counts)
     if len(levels) < 2:
         return SeverityModel(levels or [0], [], {})
 
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sampled), "doc_id")
+    examples = texts.join(F.broadcast(sampled), ["doc_id", "digest"])
     evidence = _telling_words(examples, counts, max_features)
     patterns = examples.groupBy("grade", _held(F.col("text"), list(evidence)).alias("held")).count()
     sample = _sample(patterns.orderBy("grade", "held").toArrow(), levels, list(evidence))
-    weights, thresholds = ordinal.fit(sample, _PENALTY / np.array(list(evidence.values())) ** 2)
-    kept = {word: weight for word, weight in zip(evidence, weights.round(6).tolist()) if weight > 0}
+    weights, thresholds = ordinal.fit(sample, (_FAIR_EVIDENCE / np.array(list(evidence.values()))) ** 4)
+    kept = {word: weight for word, weight in zip(evidence, weights.round(6).tolist()) if weight >= _LEAST_WEIGHT}
     return SeverityModel(levels, thresholds.round(6).tolist(), kept)
 
 
 def _telling_words(examples: DataFrame, counts: dict[int, int], limit: int) -> dict[str, float]:
-    """The features that go with high grades, and by how many standard errors."""
+    """The words that go with high grades, and by how many standard errors."""
     total = sum(counts.values())
     shares = {cut: sum(n for grade, n in counts.items() if grade > cut) / total for cut in sorted(counts)[:-1]}
-    held = examples.select("grade", F.explode(F.array_distinct(_features(F.col("text")))).alias("word"))
+    held = examples.select("grade", F.explode(F.array_distinct(terms(F.col("text")))).alias("word"))
     excesses = (
         (F.count_if(F.col("grade") > cut) - F.count("*") * share) / F.sqrt(F.count("*") * share * (1 - share))
         for cut, share in shares.items()
