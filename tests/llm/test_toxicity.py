@@ -62,8 +62,10 @@ def test_held_out_accuracy_on_the_corpus(spark, data_dir):
     larger_dir = data_dir.removesuffix("sf0.01") + "sf0.1"
     docs = queries.load_documents(spark, larger_dir)
     labels = queries.load(spark, larger_dir, "labels").selectExpr("doc_id", "toxic AS grade")
-    held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
-    graded = grade_documents(docs.where(held_out), train(docs, labels.where(~held_out)))
-    outcomes = values(graded.select("doc_id", "toxic").join(labels, "doc_id"), "grade", "toxic")
+    outcomes = []
+    for fold in range(4):
+        held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == fold
+        graded = grade_documents(docs.where(held_out), train(docs, labels.where(~held_out)))
+        outcomes += values(graded.select("doc_id", "toxic").join(labels, "doc_id"), "grade", "toxic")
     assert np.mean([toxic for grade, toxic in outcomes if grade]) > 0.9
     assert np.mean([toxic for grade, toxic in outcomes if not grade]) < 0.01
