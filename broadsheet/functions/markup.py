@@ -22,7 +22,7 @@ _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u"
 _SCOPES = frozenset("button caption object table td template th".split())
 _ITEM_SCOPES = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
 
-_STEP = re.compile(r"(\*|[a-zA-Z][\w-]*)?([.#][\w-]+)*")
+_STEP = re.compile(r"(\*|[a-zA-Z][\w-]*)?(\.[\w-]+|#[\w:-]+)*")
 
 # Start tags that end an open element: the elements they end, and those beyond which they do not look.
 _IMPLIED_ENDS = {
@@ -42,7 +42,8 @@ def parse_selector(selector: str) -> list[list[list[str]]]:
     chains = [chain.split() for chain in selector.split(",") if chain.strip()]
     if not all(_STEP.fullmatch(step) for chain in chains for step in chain):
         raise ValueError(f"The selector {selector!r} is not made of tag, tag.class and tag#id alone.")
-    return [[[tag.lower(), *marks] for tag, *marks in (re.split(r"(?=[.#])", step) for step in chain)] for chain in chains]
+    chains = [[re.split(r"(?=[.#])", step) for step in chain] for chain in chains]
+    return [[[tag.lower(), *marks] for tag, *marks in chain] for chain in chains]
 
 
 @dataclass
@@ -174,7 +175,20 @@ def _select_all(html: str | None, picks: list[list[str | None]]) -> list[list[st
         page = Page(html)
     except (AssertionError, ValueError):
         return None
-    return [page.select(selector, attribute) if selector else [] for selector, attribute in picks]
+    return [_selected(page, selector, attribute) for selector, attribute in picks]
+
+
+def _selected(page: Page, selector: str | None, attribute: str | None) -> list[str | None]:
+    """A bad rule costs only its own site that field; ``is_supported`` finds such rules."""
+    try:
+        return page.select(selector, attribute) if selector else []
+    except ValueError:
+        return []
+
+
+def is_supported(selector: Column | str) -> Column:
+    """Whether ``parse_selector`` accepts a selector."""
+    return F.forall(F.split(selector, r"[\s,]+"), lambda step: step.rlike(f"(?U)^{_STEP.pattern}$"))
 
 
 @F.arrow_udf(ArrayType(ArrayType(StringType())))

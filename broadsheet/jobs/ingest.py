@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions, Streams
 from broadsheet.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def send_crawled_articles(spark: SparkSession, pages: str, sites: str, outgoing: str) -> DataFrame:
     """Extract the articles of fetched pages, send each as a message keyed by its id, and return them.
@@ -21,7 +25,10 @@ def send_crawled_articles(spark: SparkSession, pages: str, sites: str, outgoing:
     Pages whose message is already in a folder log are not sent again, so the job can be repeated safely.
     """
     fetched = Table(spark, pages, schemas.FETCHED_PAGE).read(spread=True)
-    parsed = materialize(extraction.parse_pages(fetched, Table(spark, sites, schemas.SITE_RULES).read()))
+    rules = Table(spark, sites, schemas.SITE_RULES).read()
+    for source, rule, selector in extraction.unsupported_rules(rules).toLocalIterator():
+        logger.warning("The %s of %s is not supported and finds nothing: %s", rule, source, selector)
+    parsed = materialize(extraction.parse_pages(fetched, rules))
     articles = materialize(extraction.crawled_articles(parsed))
     messages = encode_messages(articles.select(F.col("page_id").alias("message_id"), *schemas.ARTICLE))
     log = open_log(spark, outgoing)

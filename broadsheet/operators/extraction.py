@@ -9,12 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions import times
-from broadsheet.functions.markup import absolute_url, select_from_html
+from broadsheet.functions.markup import absolute_url, is_supported, select_from_html
 from broadsheet.schemas import ARTICLE
 
 MAX_LINKS_PER_PAGE = 50
 
 
+def unsupported_rules(sites: DataFrame) -> DataFrame:
+    """The ``source``, ``rule`` and ``selector`` of each rule that uses more CSS than is understood, and finds nothing."""
+    rules = sites.unpivot("source", [name for name in sites.columns if name.endswith("_selector")], "rule", "selector")
+    return rules.where(~is_supported("selector"))
+
+
 def _with_picks(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Readable pages of known sites, with their rules and a list of values per ``*_found`` column."""
     listing, article = F.col("kind") == "listing", F.col("kind") == "article"

@@ -173,6 +173,10 @@ def test_misnested_tags_and_inert_containers(markup, expected):
     assert Page(markup).select("div p") == expected
 
 
-def test_an_unsupported_selector_is_reported():
-    with pytest.raises(ValueError, match="div.b > p"):
-        Page("<p>text").select("div.b > p")
+def test_an_unsupported_selector_is_reported_and_stops_nothing(spark, tmp_path, caplog):
+    pages = [page(1, "article", "a.html", STORY)]
+    folder = write_tables(tmp_path, news_sites=[{**SITE, "author_selector": "div.b > p"}], crawl_pages=pages)
+    ingest.crawl(spark, location(folder, "crawl_pages"), location(folder, "news_sites"), f"{tmp_path}/log")
+    assert [message for message in caplog.messages if "not supported" in message] == [
+        "The author_selector of daily is not supported and finds nothing: div.b > p"
+    ]
