@@ -109,7 +109,8 @@ def _cell(bits: int) -> Column:
 
 def _mask() -> Column:
     """One bit in each quarter of a cell."""
-    return F.expr(" | ".join(f"shiftleft(1L, {16 * k} + int(shiftright(hash, {4 * k}) & 15))" for k in range(_BITS_SET)))
+    picks = (f"shiftleft(1L, {16 * k} + int(shiftright(hash, {4 * k}) & 15))" for k in range(_BITS_SET))
+    return F.expr(" | ".join(picks))
 
 
 def _merge_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

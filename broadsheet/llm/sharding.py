@@ -24,7 +24,8 @@ def slice_starts(sliced: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     """
     sums = sorted(sliced.groupBy("slice").agg(F.sum(weight)).collect())
     *starts, total = itertools.accumulate((row[1] for row in sums), initial=0)
-    table = pa.table([[row[0] for row in sums], starts], schema=pa.schema({"slice": pa.int32(), "slice_start": pa.int64()}))
+    numbers = pa.array([row[0] for row in sums], pa.int32())
+    table = pa.table({"slice": numbers, "slice_start": pa.array(starts, pa.int64())})
     return sliced.join(F.broadcast(sliced.sparkSession.createDataFrame(table)), "slice"), total
 
 

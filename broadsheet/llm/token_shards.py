@@ -126,7 +126,7 @@ def write_training_shards(
 
 
 def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
-    """A row per document and ``sequence``: ``length`` of its tokens, after ``skipped`` ones, lie there at ``offset``."""
+    """A row per document and ``sequence``: ``length`` of its tokens, after ``skipped`` ones, lie at ``offset``."""
     size = manifest.sequence_length
     touched = f"explode(sequence(start div {size}, (start + n_tokens - 1) div {size})) AS sequence"
     first, end = f"greatest(start, sequence * {size})", f"least(start + n_tokens, (sequence + 1) * {size})"

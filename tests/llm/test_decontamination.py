@@ -51,7 +51,8 @@ def test_flags_and_filter_on_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert values(flag_contaminated(corpus(spark, [(1, prose(1, 20))]), benchmark(spark, [])), "contaminated") == [False]
+    unopposed = flag_contaminated(corpus(spark, [(1, prose(1, 20))]), benchmark(spark, []))
+    assert values(unopposed, "contaminated") == [False]
     assert flag_contaminated(corpus(spark, []), benchmark(spark, [(1, prose(1, 20))])).collect() == []
 
 

@@ -21,14 +21,16 @@ def deduplicated(rows):
             owners.setdefault(line.strip(BLANKS), rank(doc_id))
     for doc_id, text in rows:
         keyed_lines = [(ascii_lower(line).strip(BLANKS), line) for line in (text or "").split("\n")]
-        yield doc_id, text and "\n".join(line for key, line in keyed_lines if len(key) < 10 or owners[key] == rank(doc_id))
+        kept = (line for key, line in keyed_lines if len(key) < 10 or owners[key] == rank(doc_id))
+        yield doc_id, text and "\n".join(kept)
 
 
 @pytest.mark.parametrize("settings", [{}, {"max_broadcast_cells": 0}, {"lines_per_cell": 10_000}])
 def test_only_the_first_document_keeps_a_line(spark, settings):
     chance = random.Random(0)
     pool = [*LINES * 40, "😀" * 9, "😀" * 10, *(prose(n, 4) for n in range(900))]
-    rows = with_odd_rows(["twice in the first\ntwice in the first"] * 2 + ["\n".join(chance.choices(pool, k=6)) for _ in range(400)])
+    texts = ["\n".join(chance.choices(pool, k=6)) for _ in range(400)]
+    rows = with_odd_rows(["twice in the first\ntwice in the first"] * 2 + texts)
     result = passed_through(drop_repeated_lines(corpus(spark, rows), **settings))
     assert pairs(result) == Counter(deduplicated(rows))
     assert all(row["n_chars"] == len(row["text"] or "") for row in result)

@@ -41,7 +41,8 @@ def test_permutation_is_one_to_one(size, seed):
 
 def test_permutation_mixes_and_checks_its_range():
     numbers = np.arange(5000)
-    assert abs(np.corrcoef([numbers, *(Permutation(5000, seed).forward(numbers) for seed in (0, 1))])[0, 1:]).max() < 0.06
+    correlations = np.corrcoef([numbers, *(Permutation(5000, seed).forward(numbers) for seed in (0, 1))])
+    assert abs(correlations[0, 1:]).max() < 0.06
     huge = Permutation(2**63 - 1)
     assert list(huge.inverse(huge.forward([0, 2**63 - 2]))) == [0, 2**63 - 2]
     for outside in (-1, 5):

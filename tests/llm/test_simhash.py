@@ -54,7 +54,8 @@ def test_groups_and_survivors_on_odd_rows(spark):
     grouped = passed_through(group_near_duplicates(corpus(spark, rows), part_rows=16), "fingerprint", "component_id")
     assert len(grouped) == len(rows)
     for row in grouped:
-        assert (row["fingerprint"] % 2**64, row["component_id"]) == (simhash(row["text"]), smallest[simhash(row["text"])])
+        expected = simhash(row["text"])
+        assert (row["fingerprint"] % 2**64, row["component_id"]) == (expected, smallest[expected])
     kept = passed_through(drop_near_duplicates(corpus(spark, rows)))
     assert sorted(row["doc_id"] for row in kept) == sorted([*set(smallest.values()), 6])
 

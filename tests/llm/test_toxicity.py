@@ -52,7 +52,9 @@ def test_worked_grades_and_odd_rows(spark):
     assert drop_toxic(corpus(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, None), (None, 1), (99, 1)], [(1, 0), (2, 0), (5, 0), (5, 1), (6, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 0), (2, None), (None, 1), (99, 1)], [(1, 0), (2, 0), (5, 0), (5, 1), (6, 0)]]
+)
 def test_too_few_labels_reject_nothing(spark, labels):
     docs = corpus(spark, with_odd_rows([]))
     assert drop_toxic(docs, train(docs, grades(spark, labels))).count() == docs.count()
