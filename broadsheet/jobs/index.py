@@ -78,7 +78,9 @@ def update_scores(
     topics = trending_topics(Table(spark, clustered_table, schemas.CLUSTERED_ARTICLE).read(), rules)
     scores = materialize(topics.select("cluster_id", "trending_score"))
     open_search_table(spark, search_table).rewrite(
-        lambda stored: documents.update_column(stored, scores, "cluster_id", "trending_score"), output, F.col("crawl_time")
+        lambda stored: documents.update_column(stored, scores, "cluster_id", "trending_score"),
+        output,
+        F.col("crawl_time"),
     )
     return scores
 
@@ -132,5 +134,6 @@ def upkeep(
     Each step commits alone and changes nothing when repeated, so a run that stopped is mended by the next.
     """
     bulk_load(spark, embedding_table, search_table, rejected_table)
-    delete_before(open_search_table(spark, search_table), F.col("crawl_time"), instant_ms(now) - retention_days * DAY_MS)
+    cutoff = instant_ms(now) - retention_days * DAY_MS
+    delete_before(open_search_table(spark, search_table), F.col("crawl_time"), cutoff)
     synchronize_indexes(spark, search_table, keywords, vectors)

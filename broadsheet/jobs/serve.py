@@ -27,7 +27,9 @@ SEARCH_MODES = ("fuzzy", "keyword", "semantic", "hybrid")
 logger = logging.getLogger(__name__)
 
 
-def _open_index(spark: SparkSession, kind: type, path: str | None, search_table: str) -> KeywordIndex | VectorIndex | None:
+def _open_index(
+    spark: SparkSession, kind: type, path: str | None, search_table: str
+) -> KeywordIndex | VectorIndex | None:
     """A stored index, if one is named, with a warning if the search table has changed since it was written."""
     if not path:
         return None
@@ -90,7 +92,8 @@ def track_reading(spark: SparkSession, events: str, histories: str, stream: Stre
     table.create()
     with Streams(spark, stream) as streams:
         staged = streams.staging("increments", HISTORY)
-        streams.start("histories", history_increments(streams.follow(Table(spark, events, schemas.READER_EVENT))), staged)
+        incoming = streams.follow(Table(spark, events, schemas.READER_EVENT))
+        streams.start("histories", history_increments(incoming), staged)
         streams.run(upkeep=lambda: table.take_in(staged, functools.partial(upsert_histories, table)))
 
 

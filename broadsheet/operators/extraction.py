@@ -16,7 +16,7 @@ MAX_LINKS_PER_PAGE = 50
 
 
 def unsupported_rules(sites: DataFrame) -> DataFrame:
-    """The ``source``, ``rule`` and ``selector`` of each rule that uses more CSS than is understood, and finds nothing."""
+    """The ``source``, ``rule`` and ``selector`` of each rule that finds nothing because its CSS is not understood."""
     rules = sites.unpivot("source", [name for name in sites.columns if name.endswith("_selector")], "rule", "selector")
     return rules.where(~is_supported("selector"))
 

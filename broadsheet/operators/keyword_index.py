@@ -79,8 +79,11 @@ class KeywordIndex:
         documents = _read(spark, segments, "documents")
         if len(segments) > 1:
             replaced = _read(spark, segments[1:], "replaced").groupBy("id").agg(F.max("segment").alias("last_stale"))
-            replaced, is_current = broadcast_if_small(materialize(replaced)), "last_stale IS NULL OR segment > last_stale"
-            postings, documents = (part.join(replaced, "id", "left").where(is_current) for part in (postings, documents))
+            replaced = broadcast_if_small(materialize(replaced))
+            postings, documents = (
+                part.join(replaced, "id", "left").where("last_stale IS NULL OR segment > last_stale")
+                for part in (postings, documents)
+            )
             terms = _net_counts(terms)
         return cls(postings.select(*_LAYOUTS["postings"]), terms, fields, documents.select(*_LAYOUTS["documents"]))
 

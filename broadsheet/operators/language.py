@@ -152,8 +152,9 @@ def count_grams(examples: DataFrame, text: str = "content", label: str = "langua
     counted first, so each is cut up once per language.
     """
     words = F.regexp_extract_all(F.lower(compose(F.col(text))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    labelled = examples.where(F.col(label) != UNKNOWN).select(F.col(label).alias("language"), F.explode(words).alias("word"))
-    spelled = labelled.groupBy("language", "word").count().withColumn("letters", F.expr("split('_' || word || '_', '')"))
+    labelled = examples.where(F.col(label) != UNKNOWN)
+    used = labelled.select(F.col(label).alias("language"), F.explode(words).alias("word"))
+    spelled = used.groupBy("language", "word").count().withColumn("letters", F.expr("split('_' || word || '_', '')"))
     runs = "transform(sequence(1, size(letters) - n + 1), start -> array_join(slice(letters, start, n), ''))"
     grams = spelled.selectExpr("language", "count", f"explode(flatten(transform(sequence(1, 3), n -> {runs}))) AS gram")
     counts = grams.where("gram != '_'").groupBy("language", "gram").agg(F.sum("count").alias("gram_count"))

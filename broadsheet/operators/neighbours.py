@@ -164,8 +164,8 @@ def _running_best(found: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
 
     def best(tables: list[pa.Table]) -> pa.Table:
         table = pa.concat_tables(tables)
-        keys = table.select(["probe", "member"]).append_column("merit", pa.array(np.rint(table["score"].to_numpy() * 1e9)))
-        table = table.take(pc.sort_indices(keys, [("probe", "ascending"), ("merit", "descending"), ("member", "ascending")]))
+        keys = table.append_column("demerit", pa.array(-np.rint(table["score"].to_numpy() * 1e9)))
+        table = table.take(pc.sort_indices(keys, [(name, "ascending") for name in ("probe", "demerit", "member")]))
         probes = table["probe"].combine_chunks().dictionary_encode().indices.to_numpy()
         return table.filter(np.arange(len(table)) - np.searchsorted(probes, probes) < table["depth"].to_numpy())
 

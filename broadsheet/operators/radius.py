@@ -60,7 +60,8 @@ def cells_in_reach(
     filed = materialize_columns(cells.with_cell(hashed, cells.train_centres(hashed, block_vectors), block_vectors))
     points = filed.select("cell", (vectors.unit_at_nine_decimals if by_direction else F.col)("vector").alias("point"))
     centres = materialize(mean_vectors(points, "cell", "point").selectExpr("cell", "mean AS vector"))
-    radii = lookup(points, centres, "cell").groupBy("cell").agg(F.max(vectors.distance("point", "vector")).alias("radius"))
+    radius = F.max(vectors.distance("point", "vector")).alias("radius")
+    radii = lookup(points, centres, "cell").groupBy("cell").agg(radius)
 
     def prepare(balls: pa.Table) -> cells.Chooser:
         negated_distances = negated_distance(to_matrix(balls["vector"]))

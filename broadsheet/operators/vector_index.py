@@ -96,17 +96,19 @@ class VectorIndex:
         visitors = cells.value_parent_indices().to_numpy()
         visits = {cell: visitors[at] for cell, at in neighbours.rows_by_cell(cells.flatten().to_numpy()).items()}
         visited = members.where(f"cell IN ({', '.join(f'{cell}L' for cell in visits or [1])})")
-        return neighbours.scan(held.drop_columns("cells"), visited, metric, neighbours.match_schema(probes, members), visits)
+        schema = neighbours.match_schema(probes, members)
+        return neighbours.scan(held.drop_columns("cells"), visited, metric, schema, visits)
 
     def route(self, probes: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
         """Add the ``cells`` that each probe visits: the measured number, and enough to hold twice its depth."""
         depth = F.col("depth")
-        measured = F.element_at(F.expr(f"array({str(self.visits)[1:-1]})"), F.least(depth, F.lit(_MEASURED_DEPTH)).cast("int"))
+        measured = F.expr(f"array({', '.join(map(str, self.visits))})[least(depth, {_MEASURED_DEPTH}) - 1]")
         wanted = F.least(measured * F.greatest(F.lit(1.0), depth / _MEASURED_DEPTH), F.lit(2.0**31))
         asking = probes.withColumns({"cells_wanted": F.ceil(wanted), "members_wanted": 2.0 * depth})
         visiting = with_nearest_cells(asking, self.cells.where("size > 0"), block_vectors)
         with_twins = "flatten(transform(visits.cell, cell -> array(cell, cell + 1)))"
-        return visiting.selectExpr(*probes.columns, f"IF(depth > {_MEASURED_DEPTH}, {with_twins}, visits.cell) AS cells")
+        cells = f"IF(depth > {_MEASURED_DEPTH}, {with_twins}, visits.cell) AS cells"
+        return visiting.selectExpr(*probes.columns, cells)
 
 
 def synchronize(path: str, members: DataFrame) -> None:
@@ -165,7 +167,8 @@ def _measure_visits(
     asking = trials.selectExpr("probe", "vector", f"{2**31}L AS cells_wanted", "0 AS members_wanted")
     ordered = with_nearest_cells(asking, cells.where("size > 0"), block_vectors)
     places = ordered.selectExpr("probe", "posexplode(visits.cell) AS (place, cell)")
-    ranks, needed = (column.to_numpy() for column in truth.join(places, ["probe", "cell"]).select("rank", "place").toArrow())
+    placed = truth.join(places, ["probe", "cell"]).select("rank", "place").toArrow()
+    ranks, needed = placed["rank"].to_numpy(), placed["place"].to_numpy()
     halves = (needed[(ranks > depth // 2) & (ranks <= depth)] for depth in range(1, _MEASURED_DEPTH + 1))
     visits = [1 + np.quantile(half, recall, method="higher") if len(half) else 1 for half in halves]
     return np.maximum.accumulate(visits).tolist()

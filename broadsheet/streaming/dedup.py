@@ -129,7 +129,7 @@ def drop_near_duplicates(
         if clear:
             yield pd.DataFrame(clear, columns=["id", "fingerprint"])
 
-    prints = articles.where("crawl_time IS NOT NULL").select("id", "crawl_time", simhash("content").alias("fingerprint"))
+    prints = articles.dropna(subset="crawl_time").select("id", "crawl_time", simhash("content").alias("fingerprint"))
     prints = prints.mapInPandas(lambda frames: map(first_and_last, frames), prints.schema)
     signatures = fingerprint_signatures("fingerprint", max_distance, _AGREEING_BLOCKS)
     signed = with_clock(prints.withColumn("signature", F.explode(signatures)), "crawl_time", lateness)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -126,6 +125,4 @@ class Streams:
             query.awaitTermination()
 
     def _writer_id(self) -> str:
-        # Ids begin with the time, so that the folders of later writers sort after those of earlier ones.
-        fresh = f"{time.time_ns():x}{uuid.uuid4().hex[:8]}"
-        return files.first_value(self.spark, f"{self.options.checkpoint}/writer", fresh)
+        return files.first_value(self.spark, f"{self.options.checkpoint}/writer", uuid.uuid4().hex)

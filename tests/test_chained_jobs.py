@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.functions.text import fold
-from broadsheet.jobs import chain, clean, embed, index, ingest, maintain
+from broadsheet.jobs import chain, clean, cluster, embed, index, ingest, maintain
 from broadsheet.operators.keyword_index import KeywordIndex
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.plans import search, search_sql, storage, storage_sql
@@ -38,7 +38,7 @@ from tests.support import (
 )
 from tests.test_embedding import text_of
 from tests.test_streams import BODY, message
-from tests.test_vectors import recall
+from tests.test_vectors import PROBE, recall
 
 
 def article(name, age_days=0, **fields):
@@ -50,7 +50,8 @@ def test_published_articles_all_reach_the_backfill(spark, tmp_path):
     table = deliver(tmp_path / "table", schemas.CLEAN_ARTICLE, [article(f"a{n}") for n in range(30)])
     for log in ("log", "again"):
         clean.publish(spark, table, f"{tmp_path}/{log}")
-    sent, again = (values(FolderLog(spark, f"{tmp_path}/{log}").read(), "message_id", "message_key") for log in ("log", "again"))
+    logs = (FolderLog(spark, f"{tmp_path}/{log}") for log in ("log", "again"))
+    sent, again = (values(log.read(), "message_id", "message_key") for log in logs)
     assert sent == again and len(dict(sent)) == 30
     ingest.validate(spark, f"{tmp_path}/log", f"{tmp_path}/raw", f"{tmp_path}/quarantine", once(tmp_path))
     verdicts = clean.backfill(spark, f"{tmp_path}/raw", f"{tmp_path}/clean", f"{tmp_path}/refused")
@@ -92,6 +93,24 @@ def test_indexing_a_log_again_keeps_the_scores_set_in_between(spark, tmp_path):
     assert values(table.read(), "id", "trending_score") == [("a", 7.0)]
 
 
+def test_the_topic_stream_picks_up_a_new_clustering(spark, tmp_path, monkeypatch):
+    clustered, run = Table(spark, f"{tmp_path}/clustered", schemas.CLUSTERED_ARTICLE), Streams.run
+
+    def arrive(number):
+        clustered.replace(frame(spark, clustered.layout, [{"id": "a", "cluster_id": number}]))
+        return deliver(tmp_path / "incoming", schemas.MESSAGE, [message(number, "a")])
+
+    def run_while_topics_change(streams, until):
+        run(streams)
+        if len(list(tmp_path.glob("incoming/*"))) == 1:
+            arrive(2)
+        return until()
+
+    monkeypatch.setattr(Streams, "run", run_while_topics_change)
+    cluster.attach_topics(spark, arrive(1), clustered.path, f"{tmp_path}/feed", f"{tmp_path}/refused", once(tmp_path))
+    assert values(Table(spark, f"{tmp_path}/feed").read(), "message_id", "cluster_id") == [(1, 1), (2, 2)]
+
+
 def test_rebuilt_search_table(spark, data_dir):
     words = {row["token"]: row["embedding"] for row in stored(data_dir, "word_vectors") if is_usable(row["embedding"])}
     rebuilt = {row["id"]: row for row in records(storage.search_rebuild_job(spark, data_dir))}
@@ -164,14 +183,15 @@ def test_synchronized_indexes_hold_no_trace_of_replaced_or_deleted_articles(spar
     table.replace(frame(spark, table.layout, [*copies, article("changed", embedding=vector(0, 1))]))
     index.build_keyword_index(spark, table.path, words)
     index.build_vector_index(spark, table.path, vectors)
-    table.replace(frame(spark, table.layout, [*copies[135:], {"id": "changed"}, article("new", embedding=vector(0, 0, 1))]))
+    current = [*copies[135:], {"id": "changed"}, article("new", embedding=vector(0, 0, 1))]
+    table.replace(frame(spark, table.layout, current))
     index.synchronize_indexes(spark, table.path, words, vectors)
 
     updated, fresh = KeywordIndex.load(spark, words), KeywordIndex.of(table.read())
     for part in ("postings", "terms", "fields"):
         columns = getattr(fresh, part).columns
         assert values(getattr(updated, part), *columns) == values(getattr(fresh, part), *columns)
-    probe = spark.range(1).select(F.col("id").alias("probe"), F.lit(vector(0, 1)).alias("vector"), F.lit(9).alias("depth"))
+    probe = frame(spark, PROBE, [{"probe": 0, "vector": vector(0, 1), "depth": 9}])
     stored_index, remaining = VectorIndex.load(spark, vectors), [*(row["id"] for row in copies[135:]), "new"]
     assert values(stored_index.entries, "member") == values(stored_index.match(probe), "member") == remaining
 

@@ -236,7 +236,7 @@ def test_search_from_text_finds_the_article_with_those_words(spark, odd_dir):
 
 
 def test_deep_pages_are_ranked_and_pages_beyond_the_end_are_not(spark, tmp_path):
-    articles = [{"id": f"a{n}", "title": "rain " + "x " * (n % 7), "embedding": vector(1, n / 999)} for n in range(1150)]
+    articles = [{"id": f"a{n}", "title": "rain" + " x" * (n % 7), "embedding": vector(1, n / 999)} for n in range(1150)]
     requests = [
         {"request_id": n, "query_text": "rain", "embedding": vector(1), "page_size": 100, "page_number": page}
         for n, page in enumerate([0, 11, 12, 2**31 - 1])

@@ -69,7 +69,8 @@ def test_cleaning_keeps_the_first_publishable_message_across_restarts(spark, tmp
 
 def test_repeats_pass_again_after_a_day_and_old_ids_are_forgotten(spark, tmp_path):
     batches = [
-        [(2, "a", 0), (1, "a", 0), (1, "a", 0), (3, "b", 0), (4, "a", DAY - 1), *((n, f"old{n}", 0) for n in range(11, 210))],
+        [(2, "a", 0), (1, "a", 0), (1, "a", 0), (3, "b", 0), (4, "a", DAY - 1)]
+        + [(n, f"old{n}", 0) for n in range(11, 210)],
         [(5, "a", DAY), (6, "a", DAY + 1), (7, "a", 2 * DAY + 1), (8, "a", 2 * DAY + 2)],
         [(9, "a", 3 * DAY), (10, "late", -DAY)],
     ]

@@ -18,7 +18,6 @@ from tests.support import (
     at,
     frame,
     is_usable,
-    records,
     run_sql,
     stored,
     unit,
@@ -138,7 +137,8 @@ def stories(spark, count, spread=0.02):
     """Members and probes around ``count / 20`` directions in three dimensions."""
     rng = np.random.default_rng(count)
     points = np.repeat(unit(rng.normal(size=(count // 20, 3))), 20, axis=0) + rng.normal(size=(count, 3)) * spread
-    return tables(spark, {f"m{n}": vector(*point) for n, point in enumerate(points)}, [(vector(*p), 10) for p in points[::5]])
+    members = {f"m{n}": vector(*point) for n, point in enumerate(points)}
+    return tables(spark, members, [(vector(*point), 10) for point in points[::5]])
 
 
 def test_the_share_of_compared_pairs_falls_as_the_corpus_grows(spark, tmp_path):
@@ -156,10 +156,10 @@ def test_the_share_of_compared_pairs_falls_as_the_corpus_grows(spark, tmp_path):
 
 def test_approximate_topics(spark, data_dir):
     exact = {row["message_id"]: row["distance"] for row in run_sql(topics_sql.NEAREST_TOPICS, data_dir).to_pylist()}
-    found = {row["message_id"]: row["distance"] for row in records(topics.assign_nearest_topic_approximate(spark, data_dir))}
+    found = dict(values(topics.assign_nearest_topic_approximate(spark, data_dir), "message_id", "distance"))
     assert found.keys() == exact.keys()
     assert all(found[key] is None or exact[key] - 1e-9 <= found[key] <= 0.5 for key in found)
-    assert np.mean([(found[key] or 0) == pytest.approx(least, abs=2e-9) for key, least in exact.items() if least]) >= 0.9
+    assert np.mean([found[key] == pytest.approx(least, abs=2e-9) for key, least in exact.items() if least]) >= 0.9
 
 
 def test_empty_index(spark, tmp_path):
