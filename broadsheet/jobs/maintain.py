@@ -34,13 +34,9 @@ class RetentionDays:
 
 DEFAULT_RETENTION = RetentionDays()
 
-# The layers that streams follow file by file. Only the first is also copied when a run has an output folder.
-_FOLLOWED = {
-    "raw_messages": FolderLog,
-    "cleaned_messages": FolderLog,
-    "embedding_messages": FolderLog,
-    "raw_zone": RawZone,
-}
+# The layers that are not tables, and those of them that only a run in place looks after.
+_IN_PLACE_ONLY = {"cleaned_messages": FolderLog, "embedding_messages": FolderLog, "raw_zone": RawZone}
+_FOLLOWED = {"raw_messages": FolderLog, **_IN_PLACE_ONLY}
 
 
 def load_table(spark: SparkSession, source: str, table: str) -> None:
@@ -66,7 +62,7 @@ def expire(
         path = f"{data_dir}/{layer}" if layer == "raw_zone" else catalog.location(data_dir, layer)
         time = F.unix_millis("arrived_at") if layer.endswith("_messages") else F.col("crawl_time")
         cutoff = now_ms - period * DAY_MS
-        if not files.exists(spark, path) or (output_dir and layer in list(_FOLLOWED)[1:]):
+        if not files.exists(spark, path) or (output_dir and layer in _IN_PLACE_ONLY):
             continue
         if layer in _FOLLOWED and not output_dir and not Table(spark, path).versions.newest():
             store = _FOLLOWED[layer](spark, path)
@@ -108,16 +104,18 @@ def expire_logs(
     cleaned_log: str,
     raw_zone: str,
     now: str | None = None,
-    days: RetentionDays = DEFAULT_RETENTION,
+    raw_log_days: int = DEFAULT_RETENTION.raw_messages,
+    cleaned_log_days: int = DEFAULT_RETENTION.cleaned_messages,
+    raw_zone_days: int = DEFAULT_RETENTION.raw_zone,
 ) -> None:
     """Expire old messages from the raw and cleaned logs and old lines from the raw zone, in place.
 
     Their readers resume and their writers go on. ``list_superseded`` names the files that then hold nothing.
     """
     now_ms = instant_ms(now)
-    FolderLog(spark, raw_log).expire(now_ms - days.raw_messages * DAY_MS)
-    FolderLog(spark, cleaned_log).expire(now_ms - days.cleaned_messages * DAY_MS)
-    RawZone(spark, raw_zone).expire(now_ms - days.raw_zone * DAY_MS)
+    FolderLog(spark, raw_log).expire(now_ms - raw_log_days * DAY_MS)
+    FolderLog(spark, cleaned_log).expire(now_ms - cleaned_log_days * DAY_MS)
+    RawZone(spark, raw_zone).expire(now_ms - raw_zone_days * DAY_MS)
 
 
 def list_superseded(spark: SparkSession, location: str, kind: str = "table") -> str:
