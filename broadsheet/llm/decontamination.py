@@ -62,7 +62,7 @@ def find_overlaps(
     """
     rule = rule or OverlapRule()
     needed = F.lit([rule.needed(length) for length in range(rule.span + 1)])
-    around = f"array({', '.join(f'get(tokens, position + {k})' for k in range(-rule.before, rule.span))})"
+    around = f"slice(padded, position + 1, {rule.before + rule.span})"
 
     tests = _seeds(benchmark.select("item_id", whole_text().alias("text")), rule)
     tests = tests.where(f"size(tokens) >= greatest({rule.min_words}, position + width)")
@@ -75,7 +75,8 @@ def find_overlaps(
     screened = _seeds(keyed(docs), rule).join(F.broadcast(screen), F.expr(f"{cell} = cell AND {bits} & ~bits = 0"))
     hits = screened.selectExpr(*ROW_KEY, "seed", f"{around} AS found").join(tests, "seed")
 
-    equal = " + ".join(f"if(found[{k}] = expected[{k}], {1 << k}L, 0L)" for k in range(rule.before + rule.span))
+    places = range(rule.before + rule.span)
+    equal = " | ".join(f"if(get(found, {k}) = get(expected, {k}), {1 << k}L, 0L)" for k in places)
     in_spans = ", ".join(f"bit_count(equal & {((1 << rule.span) - 1) << k}L)" for k in range(rule.before + 1))
     compared = hits.selectExpr(*ROW_KEY, "item_id", "needed", f"{equal} AS equal")
     best = compared.groupBy(*ROW_KEY, "item_id", "needed").agg(F.expr(f"max(greatest(0, {in_spans})) AS matched"))
@@ -83,12 +84,19 @@ def find_overlaps(
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Replace ``text`` by its hashed ``tokens``, with a row for the ``seed`` of each mask at each ``position``."""
-    kept = ([f"get(tokens, position + {k})" for k, bit in enumerate(mask) if bit == "1"] for mask in rule.masks)
-    seeds = ", ".join(f"xxhash64({number}, {', '.join(tokens)})" for number, tokens in enumerate(kept))
+    """Replace ``text`` by its hashed ``tokens``, with a row for the ``seed`` of each mask at each ``position``.
+
+    ``padded`` has the tokens after enough nulls for every position to have its surroundings. The code generated for
+    this runs once per word and must stay short enough for the JVM to optimise, so each token is fetched only once.
+    """
+    kept = ([f"shiftleft(token_{k}, {5 * k % 33})" for k, bit in enumerate(mask) if bit == "1"] for mask in rule.masks)
+    seeds = ", ".join(f"xxhash64({number} ^ {' ^ '.join(tokens)})" for number, tokens in enumerate(kept))
+    ahead = range(max(map(len, rule.masks)))
     hashed = texts.withColumn("tokens", F.transform(terms(F.col("text")), lambda word: F.hash(word))).drop("text")
-    placed = hashed.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
-    seeded = placed.selectExpr("*", f"posexplode(array({seeds})) AS (mask, seed)")
+    padded = hashed.selectExpr("*", f"array_repeat(int(NULL), {rule.before}) || tokens AS padded")
+    placed = padded.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+    fetched = placed.selectExpr("*", *(f"coalesce(get(tokens, position + {k}), 0L) AS token_{k}" for k in ahead))
+    seeded = fetched.selectExpr("*", f"posexplode(array({seeds})) AS (mask, seed)")
     return seeded.withColumn("width", F.lit([len(mask) for mask in rule.masks])[F.col("mask")])
 
 
