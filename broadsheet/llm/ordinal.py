@@ -41,7 +41,7 @@ def gradients(sample: Sample, weights: np.ndarray, thresholds: np.ndarray) -> tu
 def fit(sample: Sample, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights, each with its own ridge penalty, and rising thresholds, by projected Adam steps.
 
-    Every level from 0 to the highest must occur in the sample.
+    No threshold is negative, so a row without features has the lowest level. Every level must occur in the sample.
     """
     share = np.cumsum(np.bincount(sample.levels, sample.counts))[:-1] / sample.counts.sum()
     values = np.concatenate([np.zeros(len(penalties)), np.log(share / (1 - share))])
@@ -55,5 +55,5 @@ def fit(sample: Sample, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
         values -= _LEARNING_RATE * (1 - step / _STEPS) * direction
         weights[:] = np.maximum(weights, 0)
-        thresholds[:] = np.maximum.accumulate(thresholds - gaps) + gaps
+        thresholds[:] = np.maximum.accumulate(np.maximum(thresholds - gaps, 0)) + gaps
     return weights, thresholds

@@ -19,8 +19,8 @@ from broadsheet.workspace import materialize
 
 # A word is used if its documents exceed some threshold this many standard errors more often than all do.
 _LEAST_EVIDENCE = 3.5
-# The evidence at which a word's ridge penalty is 1. It falls with the fourth power, so doubtful words pay most.
-_FAIR_EVIDENCE = 5.0
+# The evidence at which a word's ridge penalty is 1. It falls with the square, so doubtful words pay most.
+_FAIR_EVIDENCE = 10.0
 _LEAST_WEIGHT = 0.01
 # The grades get this share of the sample again as featureless rows, which keeps the thresholds finite.
 _SMOOTHING = 0.02
@@ -71,9 +71,9 @@ def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_fe
     """Learn from the documents listed in ``grades``: ``doc_id`` and an integer ``grade``, 0 for harmless.
 
     The sample is bounded by ``max_examples`` distinct texts, picked by hash. Spark counts their words, and only the
-    ``max_features`` most telling ones come back to be fitted. Words can only raise a score, so harmless padding
-    hides nothing. Null ids and grades are ignored, and of several grades for one text the highest holds. With one
-    grade to learn from the model gives it to everything, and with none it gives 0.
+    ``max_features`` most telling ones come back to be fitted. Every grade weighs the same, however rare. Words can
+    only raise a score, so harmless padding hides nothing. Null ids and grades are ignored, and of several grades for
+    one text the highest holds. With one grade to learn from the model gives it to everything, and with none 0.
     """
     texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("digest"))
     graded = texts.drop("text").join(grades.where("grade IS NOT NULL").select("doc_id", "grade"), "doc_id")
@@ -88,7 +88,7 @@ def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_fe
     evidence = _telling_words(examples, counts, max_features)
     patterns = examples.groupBy("grade", _held(F.col("text"), list(evidence)).alias("held")).count()
     sample = _sample(patterns.orderBy("grade", "held").toArrow(), levels, list(evidence))
-    weights, thresholds = ordinal.fit(sample, (_FAIR_EVIDENCE / np.array(list(evidence.values()))) ** 4)
+    weights, thresholds = ordinal.fit(sample, (_FAIR_EVIDENCE / np.array(list(evidence.values()))) ** 2)
     kept = {word: weight for word, weight in zip(evidence, weights.round(6).tolist()) if weight >= _LEAST_WEIGHT}
     return SeverityModel(levels, thresholds.round(6).tolist(), kept)
 
@@ -109,11 +109,14 @@ def _telling_words(examples: DataFrame, counts: dict[int, int], limit: int) -> d
 
 def _sample(patterns: pa.Table, levels: list[int], vocabulary: list[str]) -> ordinal.Sample:
     held, counts = patterns["held"].combine_chunks(), patterns["count"].to_numpy()
+    placed = np.searchsorted(levels, patterns["grade"].to_numpy())
+    totals = np.bincount(placed, counts)
+    smoothing = np.full(len(levels), _SMOOTHING * counts.sum() / (len(levels) - 1))
     return ordinal.Sample(
         rows=np.repeat(np.arange(len(held)), arrays.lengths(held)),
         features=pc.index_in(held.flatten(), pa.array(vocabulary, pa.string())).to_numpy(),
-        levels=np.concatenate([np.searchsorted(levels, patterns["grade"].to_numpy()), np.arange(len(levels))]),
-        counts=np.concatenate([counts, np.full(len(levels), _SMOOTHING * counts.sum() / (len(levels) - 1))]),
+        levels=np.concatenate([placed, np.arange(len(levels))]),
+        counts=np.concatenate([counts * totals.max() / totals[placed], smoothing]),
     )
 
 
