@@ -17,6 +17,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.workspace import materialize_columns
+
 # Findings go back to their rows by this key, which tells apart different texts under one id.
 ROW_KEY = ("doc_id", "text_hash")
 ROW_KEY_SCHEMA = "doc_id long, text_hash int"
@@ -51,6 +53,11 @@ def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, di
     return marked.join(findings.withColumnsRenamed(names), [names[name] for name in ROW_KEY], how), names
 
 
+def stored_findings(findings: DataFrame) -> DataFrame:
+    """Store findings that grow with the corpus. They are never broadcast, as their files understate their size."""
+    return materialize_columns(findings).hint("merge")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``ROW_KEY``; other rows get ``defaults``."""
     joined, names = _join(docs, findings, "left")

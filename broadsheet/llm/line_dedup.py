@@ -23,6 +23,7 @@ from broadsheet.llm.corpus import (
     let,
     lower_ascii,
     private_name,
+    stored_findings,
     with_findings,
     with_text,
 )
@@ -61,7 +62,7 @@ def drop_repeated_lines(
         numbers = F.array_except(indexes(F.size(lines)), F.col(dropped))
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    marked = with_findings(docs, materialize_columns(findings), {dropped: F.array()})
+    marked = with_findings(docs, stored_findings(findings), {dropped: F.array()})
     cleaned = with_text(marked, let(F.split("text", "\n"), remaining), F.size(dropped) > 0)
     return cleaned if dropped_column else cleaned.drop(dropped)
 

@@ -24,6 +24,7 @@ from broadsheet.llm.corpus import (
     keyed,
     let,
     private_name,
+    stored_findings,
     with_findings,
     with_text,
     words,
@@ -62,7 +63,7 @@ def remove_repeats(
     spans = spans_column or private_name(docs, "spans")
     by_row = repeated_suffixes(keyed(docs), min_words, group_suffixes, waves).repartition(*ROW_KEY).groupBy(*ROW_KEY)
     gathered = by_row.agg(F.sort_array(F.collect_list(F.struct("position", "source_id"))).alias("leaves"))
-    findings = materialize_columns(gathered.select(*ROW_KEY, _maximal_spans(F.col("leaves"), min_words).alias(spans)))
+    findings = stored_findings(gathered.select(*ROW_KEY, _maximal_spans(F.col("leaves"), min_words).alias(spans)))
     remaining = let(words(F.col("text")), lambda held: _outside(held, F.col(spans)))
     cleaned = with_text(with_findings(docs, findings, {spans: F.array()}), remaining, F.size(spans) > 0)
     return cleaned if spans_column else cleaned.drop(spans)
