@@ -78,11 +78,13 @@ def repeated_suffixes(corpus: DataFrame, depth: int, group_suffixes: int, waves:
     context = corpus.sparkSession.sparkContext
     stored = hashed_words(corpus).where(F.col("n_words") >= depth)
     total = stored.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 0
-    plan = context.broadcast(crowded_prefixes(stored, depth, max(1, group_suffixes // _PREFIXES_PER_GROUP)))
+    crowded = crowded_prefixes(stored, depth, max(1, group_suffixes // _PREFIXES_PER_GROUP))
+    # Only plain values are broadcast, since executors need not have this package's classes.
+    plan = context.broadcast((crowded.bits, crowded.longest))
 
     groups = max(-(-total // group_suffixes), context.defaultParallelism)
     per_wave = max(-(-groups // waves), context.defaultParallelism)
-    found = [_crowded_leaves(stored, depth, plan)] if plan.value.longest == depth else []
+    found = [_crowded_leaves(stored, depth, plan)] if crowded.longest == depth else []
     for first in range(0, groups, per_wave):
         wave = range(first, min(first + per_wave, groups))
         deal = functools.partial(_deal, depth=depth, plan=plan, groups=groups, wave=wave)
@@ -134,7 +136,7 @@ def _deal(
 ) -> Iterator[pa.RecordBatch]:
     """A packet of suffixes for each block of documents and each group of a wave."""
     for suffixes in Suffixes.of(batches, depth):
-        prefixes, crowded = suffixes.shortest_uncrowded(plan.value)
+        prefixes, crowded = suffixes.shortest_uncrowded(CrowdedPrefixes(*plan.value))
         group = ((prefixes >> 32) * groups >> 32).astype(np.int32)
         group[crowded] = -1
         members = np.flatnonzero((group >= wave.start) & (group < wave.stop))
@@ -162,7 +164,8 @@ def _crowded_leaves(stored: DataFrame, depth: int, plan: Broadcast) -> DataFrame
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in Suffixes.of(batches, depth):
-            records = suffixes.records(suffixes.starts[suffixes.shortest_uncrowded(plan.value)[1]])
+            _, unsplit = suffixes.shortest_uncrowded(CrowdedPrefixes(*plan.value))
+            records = suffixes.records(suffixes.starts[unsplit])
             yield _leaves(records, node=records["digest"].copy())
 
     crowded = materialize_columns(stored.mapInArrow(leaves, f"{_LEAF_SCHEMA}, node long"))
