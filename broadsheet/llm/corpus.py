@@ -119,4 +119,6 @@ def words(text: Column) -> Column:
 def terms(text: Column) -> Column:
     """The runs of letters and digits in lower case. Thai, Japanese and Chinese, which have no spaces, go by letter."""
     unspaced = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-    return matches(F.lower(text), rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{unspaced}]]+|[{unspaced}]")
+    spaced = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{unspaced}]]"
+    # The full class is slow to test, so runs of ASCII go first. Possessive repeats keep long words off the stack.
+    return matches(F.lower(text), rf"(?:[a-z0-9]++|{spaced})++|[{unspaced}]")
