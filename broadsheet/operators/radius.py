@@ -8,6 +8,7 @@ joined. Probes and members are as in ``neighbours``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from broadsheet.operators.joins import has_at_most, lookup
 from broadsheet.operators.neighbours import BLOCK_VECTORS, negated_distance
 from broadsheet.workspace import materialize, materialize_columns
 
-# Far more than rounding can take from a distance.
+# Far more than rounding can take from a distance, and from a cosine.
 _SLACK = 1e-6
+_COSINE_SLACK = 1e-12
 
 
 def match_within_distance(
@@ -31,23 +33,67 @@ def match_within_distance(
 ) -> DataFrame:
     """Each probe's best members among those at most ``distance`` away, scored by minus the distance."""
     floored = probes.withColumn("floor", F.lit(-distance - 1e-9))
-    return _match(floored, members, negated_distance, distance, block_vectors)
+    return _match(floored, members, negated_distance, distance, block_vectors, by_direction=False)
 
 
 def match_within_angle(
     probes: DataFrame, members: DataFrame, min_cosine: float, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
     """Each probe's best members among those with a cosine of at least ``min_cosine``."""
-    floored = probes.withColumn("floor", F.lit(min_cosine - 1e-12))
-    return _match(floored, members, neighbours.cosine, math.sqrt(2 - 2 * min_cosine), block_vectors)
+    floored = probes.withColumn("floor", F.lit(min_cosine - _COSINE_SLACK))
+    return _match(floored, members, neighbours.cosine, _chord(min_cosine), block_vectors, by_direction=True)
+
+
+def links_within_angle(members: DataFrame, min_cosine: float, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """Enough of the pairs (``key_a``, ``key_b``) with a cosine of at least ``min_cosine`` to connect what all do.
+
+    Spare pairs are struck from each block of scores, so a family of near copies never becomes a row per pair.
+    """
+    floor = min_cosine - _COSINE_SLACK
+
+    def thinned_cosine(block: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        cosines = neighbours.cosine(block)
+
+        def score(own: np.ndarray) -> np.ndarray:
+            scores = cosines(own)
+            return np.where(_connecting(scores >= floor), scores, -np.inf)
+
+        return score
+
+    probes = members.selectExpr("member AS probe", "vector", f"{neighbours.UNLIMITED} AS depth")
+    floored = probes.withColumn("floor", F.lit(floor))
+    links = _match(floored, members, thinned_cosine, _chord(min_cosine), block_vectors, by_direction=True)
+    return links.where("probe != member").selectExpr("probe AS key_a", "member AS key_b")
+
+
+def _connecting(linked: np.ndarray) -> np.ndarray:
+    """Each row keeps its first link. Rows that thereby meet in a column keep one link between them to any other."""
+    kept = np.zeros_like(linked)
+    rows = np.flatnonzero(linked.any(axis=1))
+    for first, places in neighbours.rows_by_cell(linked[rows].argmax(axis=1)).items():
+        meeting = rows[places]
+        reached = np.flatnonzero(linked[meeting].any(axis=0))
+        kept[meeting, first] = True
+        kept[meeting[linked[np.ix_(meeting, reached)].argmax(axis=0)], reached] = True
+    return kept
+
+
+def _chord(cosine: float) -> float:
+    """The distance between two unit vectors with that cosine."""
+    return math.sqrt(2 - 2 * cosine)
 
 
 def _match(
-    probes: DataFrame, members: DataFrame, metric: neighbours.Metric, limit: float, block_vectors: int
+    probes: DataFrame,
+    members: DataFrame,
+    metric: neighbours.Metric,
+    limit: float,
+    block_vectors: int,
+    by_direction: bool,
 ) -> DataFrame:
     if has_at_most(members, block_vectors) or has_at_most(probes, block_vectors):
         return neighbours.match(probes, members, metric, block_vectors)
-    visits, filed = cells_in_reach(probes, members, limit, metric is neighbours.cosine, block_vectors)
+    visits, filed = cells_in_reach(probes, members, limit, by_direction, block_vectors)
     # In a cell of near copies every pair is a match, so these tiles are kept short.
     return neighbours.match_in_tiles(visits, filed, metric, max(1, block_vectors // 4))
 

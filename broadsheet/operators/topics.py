@@ -13,7 +13,7 @@ from broadsheet.operators.clustering import with_centre_distance
 from broadsheet.operators.components import connected_components, spanning_edges, with_component
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.matching import set_key, word_set_matcher
-from broadsheet.operators.radius import match_within_angle, match_within_distance
+from broadsheet.operators.radius import links_within_angle, match_within_distance
 from broadsheet.operators.terms import topic_keywords
 from broadsheet.operators.vector_index import VectorIndex
 from broadsheet.workspace import materialize
@@ -137,10 +137,8 @@ def similar_in_topic(articles: DataFrame, limit: int = SIMILAR_IN_TOPIC) -> Data
 def merge_by_centroid(articles: DataFrame, min_cosine: float = MERGE_SIMILARITY) -> DataFrame:
     """Merge topics along chains of similar centroids, into the smallest id of each group."""
     centroids = materialize(topic_centroids(articles).where(vectors.is_nonzero("mean")))
-    probes = centroids.selectExpr("cluster_id AS probe", "mean AS vector", f"{neighbours.UNLIMITED} AS depth")
-    links = match_within_angle(probes, centroids.selectExpr("cluster_id AS member", "mean AS vector"), min_cosine)
-    edges = links.where("probe < member").selectExpr("probe AS key_a", "member AS key_b")
-    components = connected_components(spanning_edges(edges))
+    links = links_within_angle(centroids.selectExpr("cluster_id AS member", "mean AS vector"), min_cosine)
+    components = connected_components(spanning_edges(links))
     return _merged(_topic_sizes(articles).withColumn("key", F.col("cluster_id")), components)
 
 

@@ -225,3 +225,26 @@ def test_odd_readers(spark, tmp_path):
     assert offered == [("new", 1, "east"), ("new", 2, "west")]
     trending = values(readers.cold_start_recommendations(spark, folder), "user_id", "rank", "id")
     assert trending == [("lost", 1, "blank"), ("lost", 2, "east")]
+
+
+def reachable(linked):
+    linked = linked | linked.T | np.eye(len(linked), dtype=bool)
+    for _ in range(len(linked).bit_length()):
+        linked = linked.astype(float) @ linked > 0
+    return linked
+
+
+@pytest.mark.parametrize("block_vectors", [300, 8192])
+def test_few_links_connect_a_family_of_near_copies_and_a_chain(spark, block_vectors):
+    rng = np.random.default_rng(9)
+    family = unit(rng.normal(size=768)) + 0.01 * unit(rng.normal(size=(400, 768)))
+    chain = [vector(math.cos(step / 4), math.sin(step / 4)) for step in rng.permutation(12)]
+    points = [*family.tolist(), *chain, *rng.normal(size=(20, 768)).tolist()]
+    members, _ = tables(spark, {str(n): point for n, point in enumerate(points)}, [])
+    links = np.array(values(radius.links_within_angle(members, 0.8, block_vectors), "key_a", "key_b"), dtype=int)
+    similar = unit(points) @ unit(points).T >= 0.8
+    found = np.zeros_like(similar)
+    found[tuple(links.T)] = True
+    assert not (found & ~similar).any()
+    assert (reachable(found) == reachable(similar)).all()
+    assert len(links) < similar.sum() / 8
