@@ -79,9 +79,19 @@ def rebuild_search(
 
     A stage with a new checkpoint reads its log from the start, and one with a used checkpoint resumes. Embedding
     from the start again takes a new embedding log. Messages that were indexed before change nothing.
+    Articles are embedded whole, so that they can be found by any part.
     """
     embedding = StreamOptions(embed_checkpoint, once=True, batch_size=batch_size)
-    embed.embed(spark, cleaned_log, embedding_log, embedding, from_log=True, model=model, omit_zero_vectors=True)
+    embed.embed(
+        spark,
+        cleaned_log,
+        embedding_log,
+        embedding,
+        from_log=True,
+        model=model,
+        omit_zero_vectors=True,
+        whole_content=True,
+    )
     indexing = StreamOptions(index_checkpoint, once=True, batch_size=batch_size)
     return {
         "documents": index.index(spark, embedding_log, search_table, rejected_table, indexing),

@@ -28,12 +28,14 @@ def embed(
     model: str | EmbeddingModel = DEFAULT_MODEL,
     model_batch_size: int = BATCH_SIZE,
     omit_zero_vectors: bool = False,
+    whole_content: bool = False,
 ) -> None:
     """Stream clean articles through an embedding model and publish them with their vectors.
 
     ``articles`` is the clean table or, with ``from_log``, the cleaning job's log. An article that cannot be read
     or embedded becomes a dead letter of the outgoing log, and the stream goes on. With ``omit_zero_vectors`` an
     article of which the model can make nothing is published without a vector, as the search table wants it.
+    The model reads the first 2,000 code points of the content or, with ``whole_content``, all of it.
     """
     with Streams(spark, stream) as streams:
         if from_log:
@@ -41,7 +43,8 @@ def embed(
             clean, unreadable = valid_articles(decoded), refused_messages(decoded).withColumnRenamed("status", "error")
         else:
             clean, unreadable = streams.follow(Table(spark, articles, CLEAN_ROW)), None
-        embedded = embedding.embed(clean, embedding.article_text(), model, model_batch_size)
+        text = embedding.article_text() if whole_content else embedding.article_opening()
+        embedded = embedding.embed(clean, text, model, model_batch_size)
         if omit_zero_vectors:
             embedded = embedded.withColumn("embedding", F.when(is_nonzero("embedding"), F.col("embedding")))
         messages = encode_messages(embedded)
@@ -84,4 +87,4 @@ def reembed(
         raise ValueError("The new table must not be the old one, which stays in use until the switch.")
     layout = {"message_id": "bigint", **schemas.MEASURED_ARTICLE}
     latest = latest_per_key(Table(spark, embedding_table, layout).read(), "id", "message_id")
-    Table(spark, new_table).replace(embedding.embed(latest, embedding.article_text(), model, model_batch_size))
+    Table(spark, new_table).replace(embedding.embed(latest, embedding.article_opening(), model, model_batch_size))

@@ -22,9 +22,17 @@ _KNOWN_GOOD_TEXT = "The river rose overnight."
 
 
 def article_text() -> Column:
-    """What a model is given of an article: the title, any description, and as much content as models attend to."""
-    description = F.nullif(F.col("description"), F.lit(""))
-    return F.concat_ws(" ", "title", description, F.substring("content", 1, EMBEDDED_CONTENT_LENGTH))
+    """An article as one text: the title, any description, and all of the content."""
+    return _headed(F.col("content"))
+
+
+def article_opening() -> Column:
+    """Like ``article_text``, with only the start of the content: the text that defines the embedding table."""
+    return _headed(F.substring("content", 1, EMBEDDED_CONTENT_LENGTH))
+
+
+def _headed(content: Column) -> Column:
+    return F.concat_ws(" ", "title", F.nullif(F.col("description"), F.lit("")), content)
 
 
 def open_model(spark: SparkSession, model: EmbeddingModel | str) -> EmbeddingModel:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.jobs import embed
-from broadsheet.operators.embedding import article_text
+from broadsheet.operators.embedding import article_opening
 from broadsheet.operators.messages import decode_messages, valid_articles
 from broadsheet.operators.terms import weigh_article_terms
 from broadsheet.plans.common import single_run
@@ -23,7 +23,7 @@ def embed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = FolderLog(spark, f"{folder}/outgoing")
     embed.embed(spark, location(data_dir, "cleaned_articles"), log.path, single_run(folder))
     published = valid_articles(decode_messages(log.read(), schemas.EMBEDDED_PAYLOAD))
-    return published.select("id", article_text().alias("embed_text"), "embedding", "embedding_model")
+    return published.select("id", article_opening().alias("embed_text"), "embedding", "embedding_model")
 
 
 def embedding_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def reembed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new embedding table after the latest version of every article has been embedded again."""
     table = Table(spark, scratch_folder(spark, "reembed"), schemas.EMBEDDED_ARTICLE)
     embed.reembed(spark, location(data_dir, "embedded_articles"), table.path)
-    length = F.length(article_text()).alias("text_length")
+    length = F.length(article_opening()).alias("text_length")
     return table.read().select("id", "message_id", length, "embedding", "embedding_model")
 
 

@@ -36,7 +36,6 @@ from tests.support import (
     vector,
     write_tables,
 )
-from tests.test_embedding import text_of
 from tests.test_streams import BODY, message
 from tests.test_vectors import PROBE, recall
 
@@ -118,11 +117,23 @@ def test_rebuilt_search_table(spark, data_dir):
     for row in stored(data_dir, "cleaned_articles"):
         document = rebuilt.pop(row["id"])
         assert all(document[name] == row[name] for name in schemas.MEASURED_ARTICLE)
-        known = [words[word] for word in regex.findall(r"[\p{L}\p{N}]+", fold(text_of(row))) if word in words]
+        text = " ".join(row[name] or "" for name in ("title", "description", "content"))
+        known = [words[word] for word in regex.findall(r"[\p{L}\p{N}]+", fold(text)) if word in words]
         assert np.allclose(document["embedding"], unit(np.sum(known, axis=0))) if known else not document["embedding"]
     assert not rebuilt
 
 
+def test_a_rebuilt_vector_holds_the_end_of_a_long_article(spark, tmp_path):
+    # The article and word vectors are made up for the test.
+    folder = write_tables(
+        tmp_path,
+        word_vectors=[{"token": "rain", "embedding": vector(1)}, {"token": "goal", "embedding": vector(0, 1)}],
+        cleaned_articles=[article("long", content=f"goal {'filler ' * 5000}rain")],
+    )
+    (document,) = records(storage.search_rebuild_job(spark, folder))
+    assert np.allclose(document["embedding"], vector(0.5**0.5, 0.5**0.5))
+
+
 def test_upserts_rewrite_only_their_days_and_their_bookkeeping_stays_flat(spark, tmp_path):
     table, time = Table(spark, str(tmp_path), {"id": "string", "crawl_time": "bigint"}), F.col("crawl_time")
 

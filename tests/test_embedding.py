@@ -153,6 +153,18 @@ def test_search_by_the_table_of_word_vectors(spark, tmp_path):
     assert values(hits, "request_id", "rank", "id", "similarity") == [(0, 1, "weather", 1), (0, 2, "sport", 0)]
 
 
+def test_a_long_article_is_found_by_its_last_word(spark, tmp_path):
+    # The articles and word vectors are made up for the test.
+    folder = write_tables(
+        tmp_path,
+        word_vectors=[{"token": "rain", "embedding": vector(1)}, {"token": "goal", "embedding": vector(0, 1)}],
+        indexed_articles=[{"id": "long", "content": f"{'filler ' * 5000}rain"}, {"id": "sport", "title": "goal"}],
+        search_requests=[{"request_id": 0, "query_text": "rain"}],
+    )
+    hits = search.semantic_search_from_text(spark, folder)
+    assert values(hits, "rank", "id", "similarity") == [(1, "long", 1), (2, "sport", 0)]
+
+
 def test_a_model_is_loaded_once_per_worker_and_a_broken_one_fails_the_job(spark, tmp_path):
     @dataclass
     class Logged:
