@@ -18,7 +18,8 @@ class OverlapRule:
 
     A text overlaps an item if, in ``span`` words laid side by side, all but ``substitutions`` are equal. By default
     that is 13 of 16, which includes every shared run of 13. A shorter item is compared whole, and may have one
-    substitution fewer for every three words or part that it lacks. Items under ``min_words`` prove nothing.
+    substitution fewer for every three words or part that it lacks. An item under ``min_words`` may have none: it
+    overlaps every text that holds its words in a row, even if that is one common word.
 
     A mask hashes the words at its ones and ignores those at its zeros. The masks must leave no way to place the
     substitutions that spoils them all (Kucherov et al. 2005), so that no overlap is missed.
@@ -42,6 +43,8 @@ class OverlapRule:
 
     def needed(self, length: int) -> int:
         """How many words must be equal for an item of ``length`` words."""
+        if length < self.min_words:
+            return length
         length = min(length, self.span)
         return length - max(0, self.substitutions - (self.span - length + 2) // 3)
 
@@ -64,15 +67,18 @@ def find_overlaps(
     needed = F.lit([rule.needed(length) for length in range(rule.span + 1)])
     around = f"slice(padded, position + 1, {rule.before + rule.span})"
 
-    tests = _seeds(benchmark.select("item_id", whole_text().alias("text")), rule)
-    tests = tests.where(f"size(tokens) >= greatest({rule.min_words}, position + width)")
+    items = benchmark.select("item_id", whole_text().alias("text"))
+    masks = (*rule.masks, *_whole_item_masks(items, rule))
+    tests = _seeds(items, masks, rule.before).where("size(tokens) >= position + width")
+    tests = tests.where(f"mask < {len(rule.masks)} OR size(tokens) = width")
     tests = tests.withColumn("needed", needed[F.least(F.size("tokens"), F.lit(rule.span))])
     tests = materialize(tests.selectExpr("seed", "item_id", "needed", f"{around} AS expected").distinct())
 
     cell = f"(shiftright(seed, 32) & {(1 << min(screen_cells // 2, tests.count()).bit_length()) - 1})"
     bits = f"({' | '.join(f'shiftleft(1L, int(shiftright(seed, {6 * k}) & 63))' for k in range(4))})"
     screen = tests.groupBy(F.expr(cell).alias("cell")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    screened = _seeds(keyed(docs), rule).join(F.broadcast(screen), F.expr(f"{cell} = cell AND {bits} & ~bits = 0"))
+    passes = F.expr(f"{cell} = cell AND {bits} & ~bits = 0")
+    screened = _seeds(keyed(docs), masks, rule.before).join(F.broadcast(screen), passes)
     hits = screened.selectExpr(*ROW_KEY, "seed", f"{around} AS found").join(tests, "seed")
 
     places = range(rule.before + rule.span)
@@ -83,21 +89,28 @@ def find_overlaps(
     return best.where("matched >= needed").drop("needed")
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _whole_item_masks(items: DataFrame, rule: OverlapRule) -> list[str]:
+    """A mask without zeros for each length of item that is too short for all of the rule's masks."""
+    lengths = items.select(F.size(terms(F.col("text"))).alias("length"))
+    too_short = lengths.where(F.col("length").between(1, min(map(len, rule.masks)) - 1))
+    return sorted("1" * row["length"] for row in too_short.distinct().collect())
+
+
+def _seeds(texts: DataFrame, masks: tuple[str, ...], before: int) -> DataFrame:
     """Replace ``text`` by its hashed ``tokens``, with a row for the ``seed`` of each mask at each ``position``.
 
     ``padded`` has the tokens after enough nulls for every position to have its surroundings. The code generated for
     this runs once per word and must stay short enough for the JVM to optimise, so each token is fetched only once.
     """
-    kept = ([f"shiftleft(token_{k}, {5 * k % 33})" for k, bit in enumerate(mask) if bit == "1"] for mask in rule.masks)
+    kept = ([f"shiftleft(token_{k}, {5 * k % 33})" for k, bit in enumerate(mask) if bit == "1"] for mask in masks)
     seeds = ", ".join(f"xxhash64({number} ^ {' ^ '.join(tokens)})" for number, tokens in enumerate(kept))
-    ahead = range(max(map(len, rule.masks)))
+    ahead = range(max(map(len, masks)))
     hashed = texts.withColumn("tokens", F.transform(terms(F.col("text")), lambda word: F.hash(word))).drop("text")
-    padded = hashed.selectExpr("*", f"array_repeat(int(NULL), {rule.before}) || tokens AS padded")
+    padded = hashed.selectExpr("*", f"array_repeat(int(NULL), {before}) || tokens AS padded")
     placed = padded.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
     fetched = placed.selectExpr("*", *(f"coalesce(get(tokens, position + {k}), 0L) AS token_{k}" for k in ahead))
     seeded = fetched.selectExpr("*", f"posexplode(array({seeds})) AS (mask, seed)")
-    return seeded.withColumn("width", F.lit([len(mask) for mask in rule.masks])[F.col("mask")])
+    return seeded.withColumn("width", F.lit([len(mask) for mask in masks])[F.col("mask")])
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def best_alignment(text, item):
 @pytest.mark.parametrize("screen_cells", [1 << 21, 1])
 def test_overlaps_equal_those_of_every_alignment(spark, screen_cells):
     chance, texts = random.Random(0), []
-    needed = {7: 99, 8: 8, 9: 9, 10: 9, 12: 11, 13: 11, 15: 13, 16: 13, 30: 13}
+    needed = {7: 7, 8: 8, 9: 9, 10: 9, 12: 11, 13: 11, 15: 13, 16: 13, 30: 13}
     items = {length: prose(length, length) for length in needed}
     for n in range(270):
         words = chance.choice(list(items.values())).split()[chance.choice([0, 0, 1, 3]) :][:18]
@@ -38,6 +38,19 @@ def test_overlaps_equal_those_of_every_alignment(spark, screen_cells):
     assert 40 < len(expected) < 200
 
 
+def test_short_items_are_found_wherever_they_are_quoted_whole(spark):
+    items, texts = {length: prose(length, length) for length in range(1, 8)}, [prose(30, 5)]
+    for item in items.values():
+        clipped = item.rpartition(" ")[0]
+        texts += [item, f"{item} after", f"before {item}", f"{prose(99, 40)}, {item.upper()}! {prose(98, 40)}"]
+        texts += [clipped, f"{clipped} other", f"{item}x"]
+    docs, tests = corpus(spark, enumerate(texts)), benchmark(spark, [*items.items(), (30, prose(30, 30))])
+    expected = [(7 * (length - 1) + k, length, length) for length in items for k in range(1, 5)]
+    assert values(find_overlaps(docs, tests), "doc_id", "item_id", "matched") == expected
+    clean = set(range(len(texts))) - {row[0] for row in expected}
+    assert values(drop_contaminated(docs, tests), "doc_id") == sorted(clean)
+
+
 def test_flags_and_filter_on_odd_rows(spark):
     item = prose(1, 30)
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, prose(-5, 40))])
