@@ -11,25 +11,49 @@ import functools
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.llm.corpus import indexes, let, terms, windows_over
+from broadsheet.llm.corpus import indexes, let, matches, terms, windows_over
 
 # Appending to an array copies it, so the rolling hash starts afresh after this many steps.
 _RUN = 12
+_CHARACTER_GRAM, _CHARACTER_WINDOW = 3, 2
 
 
 def winnow(text: Column, gram: int = 4, window: int = 8) -> Column:
     """The fingerprint of a text: the least hash of every ``window`` consecutive runs of ``gram`` words.
 
     Two texts that share ``gram + window - 1`` consecutive words share a hash, and its positions, in words from 0,
-    lie in that passage. Case, punctuation and white space do not matter. A text too short for a gram or a window
-    gets one hash of all it has; a null text, or one without words, gets none.
+    lie in that passage. Case, punctuation and white space do not matter.
+
+    Words that fill at most one window give a single hash, which cannot show that a part is shared. Ahead of it, such
+    a text also gets the winnowed character grams of its words joined by spaces or, without words, of all its visible
+    characters. Their positions are negative and count those characters from the end. A null or blank text gets none.
     """
     if not 0 < gram < 64 or window < 1:
         raise ValueError("A gram has 1 to 63 words, and a window at least one gram.")
-    tokens = F.transform(terms(F.coalesce(text, F.lit(""))), lambda word: F.xxhash64(word))
+    text = F.coalesce(text, F.lit(""))
+
+    def fingerprint(words: Column) -> Column:
+        visible = F.regexp_replace(F.lower(text), r"(?U)\s+", "")
+        spelled = F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(visible)
+        finer = F.when(F.size(words) < gram + window, _by_characters(spelled)).otherwise(F.array())
+        return F.concat(finer, _winnowed(words, gram, window))
+
+    return let(terms(text), fingerprint)
+
+
+def _winnowed(units: Column, gram: int, window: int) -> Column:
+    tokens = F.transform(units, lambda unit: F.xxhash64(unit))
     return let(let(tokens, lambda hashed: rolling_hashes(hashed, gram)), lambda hashes: window_minima(hashes, window))
 
 
+def _by_characters(text: Column) -> Column:
+    def from_the_end(characters: Column) -> Column:
+        entries = _winnowed(characters, _CHARACTER_GRAM, _CHARACTER_WINDOW)
+        return F.transform(entries, lambda entry: entry.withField("position", entry["position"] - F.size(characters)))
+
+    return let(matches(text, "(?s)."), from_the_end)
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
@@ -67,9 +91,17 @@ def window_minima(hashes: Column, window: int) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' hashes; two empty ones are alike."""
-    shared = F.size(F.array_intersect(first["hash"], second["hash"]))
-    return F.coalesce(F.try_divide(shared, F.size(F.array_union(first["hash"], second["hash"]))), F.lit(1.0))
+    """The Jaccard similarity of two fingerprints' hashes; two empty ones are alike.
+
+    Character grams are left out against a text that is too long to have any, as it could not share them.
+    """
+
+    def comparable(own: Column, other: Column) -> Column:
+        is_finer = (F.get(own, 0)["position"] < 0) & (F.get(other, 0)["position"] >= 0)
+        return F.when(is_finer, F.filter(own, lambda entry: entry["position"] >= 0)).otherwise(own)["hash"]
+
+    hashes = comparable(first, second), comparable(second, first)
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes))), F.lit(1.0))
 
 
 def shared_positions(first: Column, second: Column) -> Column:

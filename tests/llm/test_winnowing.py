@@ -12,7 +12,14 @@ from tests.support import frame, records
 
 def winnowed(text, gram, window):
     words = regex.findall(r"[漢字かな]|[\p{L}\p{N}\p{M}]+", (text or "").lower())
-    tokens, hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words], []
+    spelled = " ".join(words) or "".join((text or "").lower().split())
+    finer = least_hashes(spelled, 3, 2) if len(words) < gram + window else []
+    from_the_end = [{**entry, "position": entry["position"] - len(spelled)} for entry in finer]
+    return from_the_end + least_hashes(words, gram, window)
+
+
+def least_hashes(units, gram, window):
+    tokens, hashes = [xxhash.xxh64_intdigest(unit.encode(), 42) for unit in units], []
     for start in range(max(len(tokens) - gram + 1, min(len(tokens), 1))):
         value = 0
         for k, token in enumerate(tokens[start : start + gram]):
@@ -25,7 +32,7 @@ def winnowed(text, gram, window):
 
 @pytest.mark.parametrize(("gram", "window"), [(4, 8), (1, 3), (7, 1)])
 def test_fingerprints_equal_a_direct_computation(spark, gram, window):
-    rows = with_odd_rows([*(prose(n, n, vocabulary=3) for n in range(45)), "same " * 40])
+    rows = with_odd_rows([*(prose(n, n, vocabulary=3) for n in range(45)), "same " * 40, "?! 😀 -- 🎉", "-=" * 40])
     result = corpus(spark, rows).withColumn("print", winnow(F.col("text"), gram, window))
     for row in passed_through(result, "print"):
         assert row["print"] == winnowed(row["text"], gram, window)
@@ -50,10 +57,28 @@ def test_a_shared_passage_of_eleven_words_always_shows_at_its_place(spark):
         assert all(0 <= place["first"] - row["n"] == place["second"] - 9 <= 7 for place in row["shared"])
 
 
+def likenesses(spark, cases):
+    pairs = frame(spark, {"a": "string", "b": "string"}, [{"a": a, "b": b} for a, b in cases])
+    prints = pairs.select(winnow(F.col("a")).alias("a"), winnow(F.col("b")).alias("b"))
+    return [row[0] for row in prints.select(likeness(F.col("a"), F.col("b"))).collect()]
+
+
+def test_short_texts_are_partly_like_their_edited_copies(spark):
+    cases = [(prose(n, n), f"{prose(n, n - 1)} other") for n in range(3, 12)]
+    assert all(0.3 < score < 1 for score in likenesses(spark, cases))
+
+
+def test_texts_without_words_are_told_apart(spark):
+    cases = [("?!?!", "?! ?!"), ("?!?!", "😀🎉"), ("?!?!", ""), ("?!?!", prose(1, 40)), ("+-*/=<>()[]", "+-*/=<>({}#")]
+    *scores, partial = likenesses(spark, cases)
+    assert scores == [1, 0, 0, 0] and 0 < partial < 1
+
+
+def test_a_short_text_is_compared_with_a_longer_one_by_words(spark):
+    assert min(likenesses(spark, [(prose(n, 11), prose(n, 12)) for n in range(20)])) >= 0.5
+
+
 def test_likeness(spark):
     text = prose(1, 400)
     cases = [(text, text), (None, ""), (text, None), (text, prose(2, 400)), (text, f"{text} {prose(3, 400)}")]
-    pairs = frame(spark, {"a": "string", "b": "string"}, [{"a": a, "b": b} for a, b in cases])
-    prints = pairs.select(winnow(F.col("a")).alias("a"), winnow(F.col("b")).alias("b"))
-    scores = [row[0] for row in prints.select(likeness(F.col("a"), F.col("b"))).collect()]
-    assert scores == [1, 1, 0, 0, pytest.approx(0.5, abs=0.1)]
+    assert likenesses(spark, cases) == [1, 1, 0, 0, pytest.approx(0.5, abs=0.1)]
