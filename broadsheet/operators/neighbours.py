@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from broadsheet.functions.vectors import to_matrix, unit_rows
+from broadsheet.functions.vectors import from_matrix, to_matrix, unit_rows
 from broadsheet.operators.joins import has_at_most, tile
 from broadsheet.operators.ranking import best_first, top_per_group, top_to_depth
 from broadsheet.workspace import materialize
@@ -32,8 +32,14 @@ UNLIMITED = 2**62
 
 _SCORES_AT_ONCE = 1 << 21
 _HELD_CANDIDATES = 1 << 20
+_FRESH_CANDIDATES = 1 << 16
+_PROBES_AT_ONCE = 512
+# Scores that are further apart than this cannot tie at nine decimals.
+_TIE_MARGIN = 2e-9
 
 Metric = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
+# For a block of probes, a function from some members of one cell to the positions of the probes that look at them.
+Shortlist = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
 
 def cosine(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -58,20 +64,27 @@ def negated_distance(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return score
 
 
+def _best_among(members: pa.Table, metric: Metric, deepest: int) -> Callable[[pa.Table], Iterator[pa.Table]]:
+    """A search for each probe's ``depth`` best members at or above its floor, a bounded number of probes at a time."""
+    members = _without_spare_copies(members.sort_by("member"), deepest)
+    score, step = metric(to_matrix(members["vector"])), max(1, _SCORES_AT_ONCE // len(members))
+
+    def search(probes: pa.Table) -> Iterator[pa.Table]:
+        vectors, depths = to_matrix(probes["vector"]), probes["depth"].to_numpy()
+        floors = probes["floor"].to_numpy().astype(vectors.dtype)
+        for start in range(0, len(probes), step):
+            scores = score(vectors[start : start + step])
+            rows, columns = _select(scores, depths[start : start + step], floors[start : start + step])
+            seekers = {name: probes[name].take(start + rows) for name in ("probe", "depth")}
+            found = {name: members[name].take(columns) for name in ("cell", "member")}
+            yield pa.table({**seekers, **found, "score": scores[rows, columns].astype(np.float64)})
+
+    return search
+
+
 def _best_of_block(probes: pa.Table, members: pa.Table, metric: Metric) -> Iterator[pa.Table]:
-    """Each probe's ``depth`` best members at or above its floor, for a bounded number of probes at a time."""
-    if not len(probes) or not len(members):
-        return
-    vectors, depths = to_matrix(probes["vector"]), probes["depth"].to_numpy()
-    members = _without_spare_copies(members.sort_by("member"), depths.max())
-    score, floors = metric(to_matrix(members["vector"])), probes["floor"].to_numpy().astype(vectors.dtype)
-    step = max(1, _SCORES_AT_ONCE // len(members))
-    for start in range(0, len(probes), step):
-        scores = score(vectors[start : start + step])
-        rows, columns = _select(scores, depths[start : start + step], floors[start : start + step])
-        seekers = {name: probes[name].take(start + rows) for name in ("probe", "depth")}
-        found = {name: members[name].take(columns) for name in ("cell", "member")}
-        yield pa.table({**seekers, **found, "score": scores[rows, columns].astype(np.float64)})
+    if len(probes) and len(members):
+        yield from _best_among(members, metric, probes["depth"].to_numpy().max())(probes)
 
 
 def _without_spare_copies(members: pa.Table, depth: int) -> pa.Table:
@@ -159,7 +172,9 @@ def in_blocks(rows: DataFrame, block_vectors: int) -> Iterator[pa.Table]:
     return filter(len, blocks)
 
 
-def _running_best(found: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+def _running_best(
+    found: Iterator[pa.Table], on_cut: Callable[[pa.Table], None] = lambda best: None
+) -> Iterator[pa.RecordBatch]:
     """Keep only each probe's best across all that a task finds, unless even those outgrow its memory."""
 
     def best(tables: list[pa.Table]) -> pa.Table:
@@ -169,19 +184,48 @@ def _running_best(found: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         probes = table["probe"].combine_chunks().dictionary_encode().indices.to_numpy()
         return table.filter(np.arange(len(table)) - np.searchsorted(probes, probes) < table["depth"].to_numpy())
 
-    held, count = [], 0
+    held, count, kept = [], 0, 0
     for table in filter(len, found):
         held.append(table)
         count += len(table)
-        if count > _HELD_CANDIDATES:
+        if count > min(_HELD_CANDIDATES, 2 * kept + _FRESH_CANDIDATES):
             held = [best(held)]
+            on_cut(held[0])
             if 2 * len(held[0]) > _HELD_CANDIDATES:
                 yield from held.pop().to_batches()
-            count = sum(map(len, held))
+            count = kept = sum(map(len, held))
     if held:
         yield from best(held).to_batches()
 
 
+def best_of_passing(
+    probes: pa.Table, batches: Iterator[pa.RecordBatch], metric: Metric, shortlist: Shortlist
+) -> Iterator[pa.RecordBatch]:
+    """Each held probe's best of the passing members. A probe that has a full list no longer takes anything worse."""
+    looking_at, vectors = shortlist(probes), to_matrix(probes["vector"])
+    depths, floors = probes["depth"].to_numpy().astype(np.int64), probes["floor"].to_numpy().astype(np.float64)
+
+    def by_position() -> Iterator[pa.Table]:
+        for batch in batches:
+            for rows in rows_by_cell(batch["cell"].to_numpy()).values():
+                members = pa.table(batch.take(rows))
+                looking = looking_at(members)
+                if not len(looking):
+                    continue
+                search = _best_among(members, metric, depths[looking].max())
+                for at in np.array_split(looking, math.ceil(len(looking) / _PROBES_AT_ONCE)):
+                    own = {"probe": at, "vector": from_matrix(vectors[at]), "depth": depths[at], "floor": floors[at]}
+                    yield from search(pa.table(own))
+
+    def raise_floors(best: pa.Table) -> None:
+        seekers, starts, counts = np.unique(best["probe"].to_numpy(), return_index=True, return_counts=True)
+        worst, full = np.minimum.reduceat(best["score"].to_numpy(), starts), counts >= depths[seekers]
+        np.maximum.at(floors, seekers[full], worst[full] - _TIE_MARGIN)
+
+    for best in _running_best(by_position(), raise_floors):
+        yield best.set_column(0, "probe", probes["probe"].take(best["probe"]).combine_chunks())
+
+
 def scan(
     held: pa.Table, passing: DataFrame, metric: Metric, schema: str, visits: dict[int, np.ndarray] | None = None
 ) -> DataFrame:

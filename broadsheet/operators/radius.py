@@ -2,7 +2,9 @@
 
 The members are dealt into cells, each a ball around their mean. By the triangle inequality, a probe that is further
 from a ball's centre than its radius plus the limit has no match in it. Only the other pairs of probe and cell are
-joined. Probes and members are as in ``neighbours``.
+joined. Where the balls are too wide for that to leave a probe only a few cells, as is common in many dimensions, the
+join would copy every probe for every cell; there the members are swept past the probes instead. Probes and members
+are as in ``neighbours``.
 """
 
 from __future__ import annotations
@@ -20,12 +22,19 @@ from broadsheet.functions.vectors import to_matrix, unit_rows
 from broadsheet.operators import cells, neighbours
 from broadsheet.operators.centroids import mean_vectors
 from broadsheet.operators.joins import has_at_most, lookup
-from broadsheet.operators.neighbours import BLOCK_VECTORS, negated_distance
+from broadsheet.operators.neighbours import BLOCK_VECTORS, Shortlist, cosine, negated_distance, rows_by_cell
+from broadsheet.operators.sweep import sweep
+from broadsheet.session import small_batches
 from broadsheet.workspace import materialize, materialize_columns
 
 # Far more than rounding can take from a distance, and from a cosine.
 _SLACK = 1e-6
 _COSINE_SLACK = 1e-12
+# Far more than single precision can take from a dot product, as a share of the squared lengths.
+_SKETCH_SLACK = 1e-3
+# The most copies of the average probe that a join by cell may shuffle.
+_MAX_COPIES = 4
+_SKETCHES = 1024
 
 
 def match_within_distance(
@@ -41,7 +50,7 @@ def match_within_angle(
 ) -> DataFrame:
     """Each probe's best members among those with a cosine of at least ``min_cosine``."""
     floored = probes.withColumn("floor", F.lit(min_cosine - _COSINE_SLACK))
-    return _match(floored, members, neighbours.cosine, _chord(min_cosine), block_vectors, by_direction=True)
+    return _match(floored, members, cosine, _chord(min_cosine), block_vectors, by_direction=True)
 
 
 def links_within_angle(members: DataFrame, min_cosine: float, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -52,7 +61,7 @@ def links_within_angle(members: DataFrame, min_cosine: float, block_vectors: int
     floor = min_cosine - _COSINE_SLACK
 
     def thinned_cosine(block: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        cosines = neighbours.cosine(block)
+        cosines = cosine(block)
 
         def score(own: np.ndarray) -> np.ndarray:
             scores = cosines(own)
@@ -70,7 +79,7 @@ def _connecting(linked: np.ndarray) -> np.ndarray:
     """Each row keeps its first link. Rows that thereby meet in a column keep one link between them to any other."""
     kept = np.zeros_like(linked)
     rows = np.flatnonzero(linked.any(axis=1))
-    for first, places in neighbours.rows_by_cell(linked[rows].argmax(axis=1)).items():
+    for first, places in rows_by_cell(linked[rows].argmax(axis=1)).items():
         meeting = rows[places]
         reached = np.flatnonzero(linked[meeting].any(axis=0))
         kept[meeting, first] = True
@@ -78,9 +87,9 @@ def _connecting(linked: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _chord(cosine: float) -> float:
+def _chord(similarity: float) -> float:
     """The distance between two unit vectors with that cosine."""
-    return math.sqrt(2 - 2 * cosine)
+    return math.sqrt(2 - 2 * similarity)
 
 
 def _match(
@@ -93,9 +102,41 @@ def _match(
 ) -> DataFrame:
     if has_at_most(members, block_vectors) or has_at_most(probes, block_vectors):
         return neighbours.match(probes, members, metric, block_vectors)
-    visits, filed = cells_in_reach(probes, members, limit, by_direction, block_vectors)
-    # In a cell of near copies every pair is a match, so these tiles are kept short.
-    return neighbours.match_in_tiles(visits, filed, metric, max(1, block_vectors // 4))
+    with small_batches(probes.sparkSession):
+        probes = materialize_columns(probes.withColumn("vector", vectors.pack("vector")))
+        visits, filed = cells_in_reach(probes, members, limit, by_direction, block_vectors)
+        count = probes.count()
+        if visits.count() > _MAX_COPIES * count:
+            together = members.withColumns({"cell": F.expr("0L"), "vector": vectors.pack("vector")})
+            return sweep(probes, together, metric, _possibly_within(limit, by_direction), count, block_vectors)
+        # In a cell of near copies every pair is a match, so these tiles are kept short.
+        return neighbours.match_in_tiles(materialize_columns(visits), filed, metric, max(1, block_vectors // 4))
+
+
+def _possibly_within(limit: float, by_direction: bool) -> Shortlist:
+    """Shortlist probes by sketches: the first half of a vector and the length of the rest, in single precision.
+
+    Two sketches are never further apart than their vectors, so no match is lost.
+    """
+
+    def sketched(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        head, tail = np.array_split(to_matrix(column), 2, axis=1)
+        sketches = np.column_stack([head, np.sqrt(np.einsum("ij,ij->i", tail, tail))])
+        sketches = (unit_rows(sketches) if by_direction else sketches).astype(np.float32)
+        return sketches, np.einsum("ij,ij->i", sketches, sketches * ((1 - _SKETCH_SLACK) / 2))
+
+    def shortlist(probes: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+        parts = [sketched(probes["vector"].slice(start, _SKETCHES)) for start in range(0, len(probes), _SKETCHES)]
+
+        def looking_at(members: pa.Table) -> np.ndarray:
+            others, halves = sketched(members["vector"])
+            least = np.concatenate([own_halves + (halves - own @ others.T).min(axis=1) for own, own_halves in parts])
+            # An overflow gives NaN, which rules nothing out.
+            return np.flatnonzero(~(2 * least > limit**2 + _SLACK))
+
+        return looking_at
+
+    return shortlist
 
 
 def cells_in_reach(
@@ -123,4 +164,4 @@ def cells_in_reach(
         return choose
 
     visiting = cells.with_visits(probes, materialize(centres.join(radii, "cell")), prepare, block_vectors)
-    return materialize_columns(visiting).select(*probes.columns, F.explode("visits.cell").alias("cell")), filed
+    return visiting.select(*probes.columns, F.explode("visits.cell").alias("cell")), filed

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -20,6 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A Python worker holds several copies of the batch that it works on, and keeps that memory while it is idle.
+BATCH_ROWS = 1024
+# An answer of this size fits a socket's buffer. With batches of several MiB both ways, Linux can stall the connection.
+BATCH_BYTES = 512 << 10
+# For tasks that answer with little, and whose matrix products gain from longer batches.
+SCORING_BATCH_BYTES = 8 << 20
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
@@ -52,3 +59,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def small_batches(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> AbstractContextManager[None]:
+    """A block whose actions and streams hand rows to Python in batches that suit embeddings and whole articles.
+
+    A lower limit that the session states as a plain number stays in force.
+    """
+    settings = {}
+    for name, limit in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", max_bytes)):
+        key = f"spark.sql.execution.arrow.{name}"
+        own = spark.conf.get(key).removesuffix("b")
+        if not (own.isdigit() and 0 < int(own) <= limit):
+            settings[key] = str(limit)
+    return temporary_settings(spark, settings)

@@ -168,3 +168,16 @@ def _close(left, right) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_close, left, right))
     return False
+
+
+def shuffled_bytes(spark, action) -> int:
+    """How many bytes the shuffles of an action write."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
