@@ -4,7 +4,7 @@ import numpy as np
 
 from broadsheet.operators import neighbours, radius
 from tests.support import assert_same_rows, shuffled_bytes, unit, values
-from tests.test_vectors import tables
+from tests.test_vectors import reachable, tables
 
 
 def test_nearest_within_a_distance_does_not_shuffle_a_probe_per_cell(spark):
@@ -23,3 +23,22 @@ def test_nearest_within_a_distance_does_not_shuffle_a_probe_per_cell(spark):
 
     assert shuffled_bytes(spark, search) < 8 * points.nbytes
     assert_same_rows(found, [(n, f"m{n:03d}", -gap) for n, gap in enumerate(gaps.tolist()) if gap <= 0.5])
+
+
+def test_links_within_an_angle_do_not_shuffle_a_vector_per_cell(spark):
+    rng = np.random.default_rng(2)
+    starts = unit(rng.normal(size=(300, 768)))
+    partners = starts + rng.uniform(0.7, 0.8, size=(300, 1)) * unit(rng.normal(size=starts.shape))
+    points = np.vstack([starts, partners]) * rng.choice([1e-60, 1, 1e60], size=(600, 1))
+    members, _ = tables(spark, {str(n): point for n, point in enumerate(points.tolist())}, [])
+    links = []
+
+    def search():
+        links.extend(values(radius.links_within_angle(members, 0.8, block_vectors=150), "key_a", "key_b"))
+
+    assert shuffled_bytes(spark, search) < 8 * points.nbytes
+    similar = unit(points) @ unit(points).T >= 0.8
+    found = np.zeros_like(similar)
+    found[tuple(np.array(links, dtype=int).T)] = True
+    assert 100 < len(links) < 500
+    assert (reachable(found) == reachable(similar)).all()
