@@ -21,6 +21,10 @@ from broadsheet.streaming.state import forget_after, keep_approved, with_clock
 LATENESS = "1 hour"
 
 _AGREEING_BLOCKS = 2
+# Signatures share this many state keys, as each key costs a call into Python. A checkpoint depends on the number.
+_SIGNATURE_BUCKETS = 4096
+_JOINT_STEPS = 64
+_REMEMBERED = ("signature", "fingerprint", "crawl_time")
 
 Frames = Iterator[pd.DataFrame]
 
@@ -92,6 +96,41 @@ def suppress_repeats(articles: DataFrame, window_ms: int = REPEAT_WINDOW_MS, lat
     return keep_approved(_thinned(articles, "message_id"), votes, "message_id")
 
 
+def _unrepeated(sightings: np.ndarray, known: int, max_distance: int, window_ms: int) -> np.ndarray:
+    """For the sightings after the ``known`` ones, whether none before it with its signature is close and recent.
+
+    Sightings are the columns of a matrix of signatures, fingerprints and times. All look back together, a step at a
+    time, and each stops at its first match or where nothing recent is left. Those in a crowd then finish alone.
+    """
+    order = np.argsort(sightings[0], kind="stable")
+    signatures, prints, times = sightings[:, order]
+    firsts = np.searchsorted(signatures, signatures)
+    instants = np.unique(times)
+    latest = np.maximum.accumulate(firsts * len(instants) + np.searchsorted(instants, times))
+    reach = np.searchsorted(latest, firsts * len(instants) + np.searchsorted(instants, times - window_ms))
+    clear, looking = np.ones(len(order), bool), np.flatnonzero(order >= known)
+    for step in range(1, _JOINT_STEPS + 1):
+        looking = looking[looking - step >= reach[looking]]
+        if not len(looking):
+            break
+        close = np.bitwise_count(prints[looking] ^ prints[looking - step]) <= max_distance
+        repeats = close & (times[looking - step] >= times[looking] - window_ms)
+        clear[order[looking[repeats]]] = False
+        looking = looking[~repeats]
+    for at in looking.tolist():
+        close = np.bitwise_count(prints[reach[at] : at] ^ prints[at]) <= max_distance
+        clear[order[at]] = not (times[reach[at] : at][close] >= times[at] - window_ms).any()
+    return clear[known:]
+
+
+def _last_sightings(sightings: np.ndarray) -> np.ndarray:
+    """The latest sighting of each fingerprint under each signature."""
+    ordered = sightings[:, np.lexsort(sightings[::-1])]
+    is_last = np.ones(ordered.shape[1], bool)
+    is_last[:-1] = (ordered[:2, :-1] != ordered[:2, 1:]).any(axis=0)
+    return ordered[:, is_last]
+
+
 def drop_near_duplicates(
     articles: DataFrame,
     max_distance: int = MAX_FINGERPRINT_DISTANCE,
@@ -111,32 +150,36 @@ def drop_near_duplicates(
         return prints[~(copies.duplicated(keep="first") & copies.duplicated(keep="last")).to_numpy()]
 
     def judge(_: tuple, frames: Frames, state: GroupState) -> Frames:
-        last_seen, clear = dict(zip(*state.get)) if state.exists else {}, []
-        fresh = [] if state.hasTimedOut else sorted(_tuples(frames, "crawl_time", "id", "fingerprint"))
-        prints = np.array(sorted({*last_seen, *(fingerprint for *_, fingerprint in fresh)}), np.int64)
-        times = np.array([last_seen.get(fingerprint, -(2**62)) for fingerprint in prints.tolist()], np.int64)
-        for crawl_time, article_id, fingerprint in fresh:
-            distances = np.bitwise_count(prints ^ fingerprint)
-            if times[distances <= max_distance].max() < crawl_time - window_ms:
-                clear.append((article_id, fingerprint))
-            np.maximum(times, crawl_time, out=times, where=distances == 0)
-        recent = times + window_ms >= state.getCurrentWatermarkMs()
-        if recent.any():
-            state.update((prints[recent].tolist(), times[recent].tolist()))
-            forget_after(state, times[recent].min() + window_ms)
+        sightings = np.array(state.get if state.exists else [[]] * len(_REMEMBERED), np.int64)
+        clear = None
+        if not state.hasTimedOut:
+            parts = list(frames)
+            fresh = {name: np.concatenate([part[name].to_numpy() for part in parts]) for name in ("id", *_REMEMBERED)}
+            ids = pa.array(fresh["id"], pa.string(), from_pandas=True)
+            places = pa.table({"crawl_time": fresh["crawl_time"], "id": ids})
+            order = pc.sort_indices(places, [(name, "ascending") for name in places.column_names]).to_numpy()
+            known = sightings.shape[1]
+            sightings = np.hstack([sightings, [fresh[name][order] for name in _REMEMBERED]])
+            kept = order[_unrepeated(sightings, known, max_distance, window_ms)]
+            clear = pd.DataFrame({name: fresh[name][kept] for name in ("id", "fingerprint")})
+        recent = _last_sightings(sightings[:, sightings[2] + window_ms >= state.getCurrentWatermarkMs()])
+        if recent.size:
+            state.update(tuple(recent.tolist()))
+            forget_after(state, recent[2].min() + window_ms)
         else:
             state.remove()
-        if clear:
-            yield pd.DataFrame(clear, columns=["id", "fingerprint"])
+        if clear is not None and len(clear):
+            yield clear
 
     prints = articles.dropna(subset="crawl_time").select("id", "crawl_time", simhash("content").alias("fingerprint"))
     prints = prints.mapInPandas(lambda frames: map(first_and_last, frames), prints.schema)
     signatures = fingerprint_signatures("fingerprint", max_distance, _AGREEING_BLOCKS)
     signed = with_clock(prints.withColumn("signature", F.explode(signatures)), "crawl_time", lateness)
-    votes = signed.groupBy("signature").applyInPandasWithState(
+    bucketed = signed.withColumn("bucket", F.pmod("signature", F.lit(_SIGNATURE_BUCKETS)))
+    votes = bucketed.groupBy("bucket").applyInPandasWithState(
         judge,
         "id string, fingerprint bigint",
-        "fingerprints array<bigint>, times array<bigint>",
+        "signatures array<bigint>, fingerprints array<bigint>, times array<bigint>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )

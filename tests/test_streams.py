@@ -106,6 +106,23 @@ def test_near_duplicates_are_remembered_across_restarts(spark, tmp_path):
     assert oldest >= articles[-1]["crawl_time"] - DAY - HOUR
 
 
+def test_state_keys_do_not_multiply_with_the_fingerprints_of_a_day(spark, tmp_path):
+    rng = random.Random(5)
+    common = [f"common{n}" for n in range(41)] * 3
+    bodies = [[f"word{rng.randrange(10**6)}" for _ in range(16)] + common * (n % 2) for n in range(2400)]
+    times = [NOW_MS + rng.randrange(26) * HOUR for _ in bodies]
+    articles = [
+        {"id": f"a{n}", "source": "s", "content": " ".join(body), "crawl_time": time}
+        for n, (body, time) in enumerate(zip(bodies, times))
+    ]
+    incoming = deliver(tmp_path / "incoming", schemas.CLEAN_ARTICLE, articles)
+    clean.drop_near_duplicates(spark, incoming, f"{tmp_path}/kept", once(tmp_path))
+    kept = Table(spark, f"{tmp_path}/kept").read().select("id", "source", "crawl_time", "fingerprint")
+    folder = write_tables(tmp_path, cleaned_articles=articles)
+    assert 1200 < assert_matches_sql(kept, duplicates_sql.UNCOPIED_ARTICLES, folder) < 2400
+    assert len(remembered(spark, tmp_path / "checkpoint/kept", "1")) <= 4096
+
+
 def feed(late_share=0.0):
     """Twelve hours of clustered articles in arrival order, with a burst just after the sixth hour."""
     rng = random.Random(9)
