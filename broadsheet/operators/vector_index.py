@@ -9,6 +9,7 @@ members are as in ``neighbours``; every returned score is exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,9 @@ from broadsheet.functions import vectors
 from broadsheet.operators import neighbours
 from broadsheet.operators.cells import train_centres, with_cell, with_nearest_cells
 from broadsheet.operators.joins import broadcast_if_small, has_at_most
-from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric
+from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric, rows_by_cell
 from broadsheet.operators.ranking import top_per_group
+from broadsheet.operators.sweep import sweep
 from broadsheet.sources.versions import REPLACE, Versions
 from broadsheet.workspace import materialize, materialize_columns
 
@@ -88,13 +90,10 @@ class VectorIndex:
         probes = probes.where("depth > 0").selectExpr("probe", "vector", "bigint(depth) AS depth", floor)
         routed, members = self.route(probes, block_vectors), self.entries.drop("vector_hash")
         if not has_at_most(probes, block_vectors):
-            visits = materialize_columns(routed).withColumn("cell", F.explode("cells"))
-            return neighbours.match_in_tiles(visits, members, metric, block_vectors)
+            return sweep(routed, members, metric, _visiting, probes.count(), block_vectors)
         # The same comparisons without a shuffle: one block of probes is broadcast to the cells that it visits.
         held = routed.toArrow()
-        cells = held["cells"].combine_chunks()
-        visitors = cells.value_parent_indices().to_numpy()
-        visits = {cell: visitors[at] for cell, at in neighbours.rows_by_cell(cells.flatten().to_numpy()).items()}
+        visits = _visitors(held)
         visited = members.where(f"cell IN ({', '.join(f'{cell}L' for cell in visits or [1])})")
         schema = neighbours.match_schema(probes, members)
         return neighbours.scan(held.drop_columns("cells"), visited, metric, schema, visits)
@@ -130,6 +129,19 @@ def synchronize(path: str, members: DataFrame) -> None:
         note["visits"] = list(map(max, note["visits"], needed))
 
 
+def _visitors(routed: pa.Table) -> dict[int, np.ndarray]:
+    """The positions of the probes that visit each cell."""
+    cells = routed["cells"].combine_chunks()
+    owners = cells.value_parent_indices().to_numpy()
+    return {cell: owners[at] for cell, at in rows_by_cell(cells.flatten().to_numpy()).items()}
+
+
+def _visiting(routed: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Shortlist the probes that visit the cell of some members."""
+    visitors = _visitors(routed)
+    return lambda members: visitors.get(members["cell"][0].as_py(), np.empty(0, np.int64))
+
+
 def _hashed(members: DataFrame) -> DataFrame:
     return members.select("member", "vector", F.xxhash64("vector").alias("vector_hash"))
 
