@@ -32,3 +32,7 @@ def assert_probes_move_once(spark, index, probes):
 def test_a_profile_is_shuffled_once_however_many_cells_it_visits(spark, index):
     profiles = [(POINTS[n : n + 2 + n % 30].mean(axis=0).tolist(), 12 + n % 30) for n in range(300)]
     assert_probes_move_once(spark, index, [*profiles, (POINTS[:400].mean(axis=0).tolist(), 410)])
+
+
+def test_an_article_is_shuffled_once_however_many_cells_it_visits(spark, index):
+    assert_probes_move_once(spark, index, [(point, 11) for point in MEMBERS.values()])
