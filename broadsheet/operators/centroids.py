@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import from_matrix, packed, to_matrix
 
+_HELD_SUMS = 4096
+
 
 def mean_vectors(rows: DataFrame, key: str, vector: str = "embedding") -> DataFrame:
     """Per non-null key, the ``mean`` of its vectors (all of one length) and their ``count``.
 
-    Vectors are summed batch by batch before the shuffle, so a hot key sends one vector per batch, not one per row.
+    Each task keeps running sums for a bounded number of keys, so a hot key sends few vectors into the shuffle.
     """
     kind = dict(rows.dtypes)[key]
     single = rows.where(F.col(key).isNotNull()).select(key, vector, F.lit(1).cast("bigint")).toDF("key", "sum", "count")
-    partial = single.mapInArrow(_add_up, f"key {kind}, sum binary, count bigint")
+    partial = single.mapInArrow(_running_sums, f"key {kind}, sum binary, count bigint")
     in_order = partial.repartition("key").sortWithinPartitions("key")
     return in_order.mapInArrow(_average, f"key {kind}, mean array<double>, count bigint").withColumnRenamed("key", key)
 
@@ -40,6 +42,27 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_sums_by_key(batch) for batch in batches if len(batch))
 
 
+def _running_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up across batches, and start afresh whenever too many keys are held."""
+
+    def emptied(kind: pa.DataType) -> pa.RecordBatch:
+        keys, totals = pa.array(list(held), kind), list(counts.values())
+        sums = np.stack(list(held.values()))
+        held.clear()
+        counts.clear()
+        return pa.record_batch({"key": keys, "sum": packed(sums), "count": totals})
+
+    held, counts = {}, {}
+    for sums in _add_up(batches):
+        for key, vector, count in zip(sums["key"].to_pylist(), to_matrix(sums["sum"]), sums["count"].to_pylist()):
+            held[key] = held.get(key, 0) + vector
+            counts[key] = counts.get(key, 0) + count
+        if len(held) >= _HELD_SUMS:
+            yield emptied(sums["key"].type)
+    if held:
+        yield emptied(sums["key"].type)
+
+
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Finish sums that arrive sorted by key. A batch's last key is held back, as it may go on in the next."""
 

@@ -24,6 +24,7 @@ from broadsheet.operators.joins import broadcast_if_small, has_at_most
 from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric, rows_by_cell
 from broadsheet.operators.ranking import top_per_group
 from broadsheet.operators.sweep import sweep
+from broadsheet.session import small_batches
 from broadsheet.sources.versions import REPLACE, Versions
 from broadsheet.workspace import materialize, materialize_columns
 
@@ -62,10 +63,11 @@ class VectorIndex:
         The centres are trained on all of them. The visits are then measured by exact search for ``trial_probes`` of
         the ``typical_probes``, or else for blends of two members each, which are harder to place than one.
         """
-        hashed = materialize_columns(_hashed(members).withColumn("vector", vectors.pack("vector")))
-        centres = train_centres(hashed, block_vectors)
-        note = {"member": dict(members.dtypes)["member"]}
-        with Versions(members.sparkSession, path).commit(REPLACE, note) as folder:
+        spark, note = members.sparkSession, {"member": dict(members.dtypes)["member"]}
+        with small_batches(spark):
+            hashed = materialize_columns(_hashed(members).withColumn("vector", vectors.pack("vector")))
+            centres = train_centres(hashed, block_vectors)
+        with small_batches(spark), Versions(spark, path).commit(REPLACE, note) as folder:
             entries, cells = _store(with_cell(hashed, centres, block_vectors), hashed, centres, folder)
             trials = _blends(hashed, trial_probes) if typical_probes is None else typical_probes
             trials = trials.orderBy(F.xxhash64("probe"), "probe").limit(trial_probes)
@@ -121,7 +123,7 @@ def synchronize(path: str, members: DataFrame) -> None:
     added = hashed.join(index.entries.select(*key), key, "left_anti").withColumn("vector", vectors.pack("vector"))
     kept = index.entries.join(current, key, "left_semi").withColumn("cell", F.expr("cell & -2"))
     centres, note = index.cells.drop("size"), versions.note(versions.newest())
-    with versions.commit(REPLACE, note) as folder:
+    with small_batches(members.sparkSession), versions.commit(REPLACE, note) as folder:
         entries, cells = _store(kept.unionByName(with_cell(added, centres)), current, centres, folder)
         # New stories fit the old centres less well, so probes may have to look further than before.
         trials = materialize(_blends(entries, TRIAL_PROBES))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from broadsheet.session import temporary_settings
 from tests.support import start_session
 
 
@@ -17,3 +18,10 @@ def data_dir():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def large_batches(spark):
+    """Arrow batches as long as in a session that was not tuned."""
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}):
+        yield
