@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.schemas import Layout
-from broadsheet.session import shuffle_partitions, temporary_settings
+from broadsheet.session import shuffle_partitions, small_batches, temporary_settings
 from broadsheet.sources import files
 from broadsheet.sources.logs import FolderLog, KafkaLog
 from broadsheet.sources.tables import Table
@@ -95,7 +95,7 @@ class Streams:
         else:
             writer = writer.trigger(processingTime=f"{int(self._interval * 1000)} milliseconds")
         width = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
-        with temporary_settings(self.spark, {**_QUERY_SETTINGS, **width}):
+        with temporary_settings(self.spark, {**_QUERY_SETTINGS, **width}), small_batches(self.spark):
             self._queries.append(writer.start())
 
     def start_downstream(self, name: str, rows: DataFrame, sink: Sink) -> None:

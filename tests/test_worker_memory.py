@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from broadsheet.functions import vectors
 from broadsheet.operators import vector_index
 from broadsheet.session import BATCH_ROWS
+from broadsheet.sources.tables import Table
+from broadsheet.streaming.runner import Streams
+from tests.support import deliver, once, values
 
 pytestmark = pytest.mark.usefixtures("large_batches")
 
@@ -30,3 +33,17 @@ def test_the_index_is_built_and_updated_in_short_batches(spark, tmp_path, monkey
     vector_index.synchronize(str(tmp_path), members(spark, 500, 3000))
     assert vector_index.VectorIndex.load(spark, str(tmp_path)).entries.count() == 2500
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_streams_hand_rows_to_python_in_short_batches(spark, tmp_path):
+    layout, output = {"id": "bigint"}, Table(spark, f"{tmp_path}/lengths")
+    incoming = Table(spark, deliver(tmp_path / "incoming", layout, ({"id": n} for n in range(3000))), layout)
+
+    def measure(batches):
+        return (pa.record_batch({"length": [len(batch)]}) for batch in batches)
+
+    with Streams(spark, once(tmp_path)) as streams:
+        streams.start("lengths", streams.follow(incoming).mapInArrow(measure, "length bigint"), output)
+        streams.run()
+    lengths = values(output.read(), "length")
+    assert sum(lengths) == 3000 and max(lengths) <= BATCH_ROWS
