@@ -19,6 +19,8 @@ EMBEDDED_CONTENT_LENGTH = 2000
 BATCH_SIZE = 32
 
 _KNOWN_GOOD_TEXT = "The river rose overnight."
+# A vector is far larger than most texts, so a batch of texts is answered in parts.
+_TEXTS_AT_ONCE = 512
 
 
 def article_text() -> Column:
@@ -84,13 +86,14 @@ def embed(
     others in its batch nothing; a model that cannot be loaded, or that fails on a plain sentence, fails the job.
     """
     model = open_model(rows.sparkSession, model)
-    key = ("embedding", repr(model))
+    key, step = ("embedding", repr(model)), max(batch_size, _TEXTS_AT_ONCE)
 
     @F.arrow_udf("vector array<double>, error string")
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = per_worker(key, lambda: _loaded(model))
         for texts in batches:
-            yield _embed_texts(encode, texts.to_pylist(), batch_size)
+            for start in range(0, len(texts), step):
+                yield _embed_texts(encode, texts.slice(start, step).to_pylist(), batch_size)
 
     utc_now = "convert_timezone(current_timezone(), 'UTC', CAST(current_timestamp() AS timestamp_ntz))"
     columns = {

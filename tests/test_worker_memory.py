@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions import vectors
 from broadsheet.operators import vector_index
+from broadsheet.operators.embedding import embed
 from broadsheet.session import BATCH_ROWS
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import Streams
@@ -47,3 +48,15 @@ def test_streams_hand_rows_to_python_in_short_batches(spark, tmp_path):
         streams.run()
     lengths = values(output.read(), "length")
     assert sum(lengths) == 3000 and max(lengths) <= BATCH_ROWS
+
+
+def test_a_long_batch_of_texts_is_embedded_in_parts(spark, monkeypatch):
+    declared, declare = [], F.arrow_udf
+
+    def recording(kind):
+        return lambda function: declared.append(function) or declare(function, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", recording)
+    embed(spark.range(1), F.lit("river"))
+    lengths = [len(part) for part in declared[0](iter([pa.array(["river"] * 3000)]))]
+    assert sum(lengths) == 3000 and max(lengths) <= BATCH_ROWS
