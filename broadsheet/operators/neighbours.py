@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from broadsheet.functions.vectors import from_matrix, to_matrix, unit_rows
 from broadsheet.operators.joins import has_at_most, tile
 from broadsheet.operators.ranking import best_first, top_per_group, top_to_depth
+from broadsheet.session import SCORING_BATCH_BYTES, small_batches
 from broadsheet.workspace import materialize
 
 # As 768 doubles each, this many vectors take 48 MiB: the most that is broadcast, or held per side by a task.
@@ -157,7 +158,7 @@ def match(
         return scan(probes.toArrow(), members, metric, schema)
     if has_at_most(members, block_vectors):
         return scan(members.toArrow(), probes, metric, schema)
-    answers = [materialize(scan(block, members, metric, schema)) for block in in_blocks(probes, block_vectors)]
+    answers = [scan(block, members, metric, schema) for block in in_blocks(probes, block_vectors)]
     return functools.reduce(lambda earlier, later: earlier.union(later), answers)
 
 
@@ -229,7 +230,7 @@ def best_of_passing(
 def scan(
     held: pa.Table, passing: DataFrame, metric: Metric, schema: str, visits: dict[int, np.ndarray] | None = None
 ) -> DataFrame:
-    """Broadcast one block of probes or members and match it with the other side where that is read.
+    """Broadcast one block of probes or members, match it with the other side where that is read, and store the best.
 
     ``visits`` names the held rows that belong to each cell, for rows that belong to more than their own.
     """
@@ -245,7 +246,18 @@ def scan(
                     sides = block.take(block_rows[cell]), pa.table(batch.take(rows))
                     yield from _best_of_block(*(sides if holds_probes else reversed(sides)), metric)
 
-    return passing.mapInArrow(lambda batches: _running_best(match_batches(batches)), schema)
+    def match_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, block_rows = shared.value
+
+        def visiting(members: pa.Table) -> np.ndarray:
+            return block_rows.get(members["cell"][0].as_py(), np.empty(0, np.int64))
+
+        if holds_probes and len(block):
+            return best_of_passing(block, batches, metric, lambda _: visiting)
+        return _running_best(match_batches(batches))
+
+    with small_batches(passing.sparkSession, SCORING_BATCH_BYTES):
+        return materialize(passing.mapInArrow(match_task, schema))
 
 
 def ranked(candidates: DataFrame, limit: int | None = None, deepest: int | None = None) -> DataFrame:

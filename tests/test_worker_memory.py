@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions import vectors
 from broadsheet.operators import vector_index
 from broadsheet.operators.embedding import embed
+from broadsheet.operators.neighbours import cosine, match, ranked
 from broadsheet.session import BATCH_ROWS
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import Streams
@@ -60,3 +61,16 @@ def test_a_long_batch_of_texts_is_embedded_in_parts(spark, monkeypatch):
     embed(spark.range(1), F.lit("river"))
     lengths = [len(part) for part in declared[0](iter([pa.array(["river"] * 3000)]))]
     assert sum(lengths) == 3000 and max(lengths) <= BATCH_ROWS
+
+
+def test_exact_search_scores_short_batches_of_members(spark):
+    def short_cosine(block):
+        if len(block) > BATCH_ROWS:
+            raise MemoryError(f"{len(block)} vectors at once")
+        return cosine(block)
+
+    probes = members(spark, 2700, 3000).selectExpr("member AS probe", "vector", "250 AS depth")
+    found = values(ranked(match(probes, members(spark, 0, 3000), short_cosine)), "probe", "rank", "member")
+    points = vectors.unit_rows(vectors.to_matrix(members(spark, 0, 3000).toArrow()["vector"]))
+    best = (-points[2700:] @ points.T * 1e9).round().argsort(axis=1, kind="stable")[:, :250]
+    assert [member for *_, member in found] == best.ravel().tolist()
