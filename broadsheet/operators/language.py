@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 
 from broadsheet.functions.text import compose
 from broadsheet.operators.joins import lookup
+from broadsheet.session import small_batches
 from broadsheet.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -112,7 +113,8 @@ def _counts_by_fold(examples: DataFrame, text: str, label: str, folds: int) -> t
         profile = _fold(F.col(text), folds) * len(languages) + F.array_position(F.lit(languages), F.col(label)) - 1
         prepared = labelled.dropna(subset=text).select(profile.alias("profile"), _prepared(F.col(text)).alias("text"))
         partial = prepared.mapInArrow(_count_trigrams, "profile bigint, slot bigint, count bigint")
-        profiles, slots, totals = partial.groupBy("profile", "slot").sum("count").toArrow().columns
+        with small_batches(examples.sparkSession):
+            profiles, slots, totals = partial.groupBy("profile", "slot").sum("count").toArrow().columns
         counts[profiles.to_numpy(), slots.to_numpy()] = totals.to_numpy()
     return languages, counts.reshape(folds, len(languages), SLOTS)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.functions import vectors
-from broadsheet.operators import vector_index
+from broadsheet.operators import language, vector_index
 from broadsheet.operators.embedding import embed
 from broadsheet.operators.neighbours import cosine, match, ranked
 from broadsheet.session import BATCH_ROWS
@@ -74,3 +74,17 @@ def test_exact_search_scores_short_batches_of_members(spark):
     points = vectors.unit_rows(vectors.to_matrix(members(spark, 0, 3000).toArrow()["vector"]))
     best = (-points[2700:] @ points.T * 1e9).round().argsort(axis=1, kind="stable")[:, :250]
     assert [member for *_, member in found] == best.ravel().tolist()
+
+
+def test_languages_are_learned_from_short_batches(spark, monkeypatch):
+    count = language._count_trigrams
+
+    def count_short(batches):
+        for batch in batches:
+            if len(batch) > BATCH_ROWS:
+                raise MemoryError(f"{len(batch)} texts at once")
+            yield from count([batch])
+
+    monkeypatch.setattr(language, "_count_trigrams", count_short)
+    examples = spark.range(0, 3000, 1, 1).selectExpr("'the river rose' AS content", "'en' AS language")
+    assert language.learn_languages(examples).languages == ["en"]
