@@ -2,9 +2,9 @@
 
 The members are dealt into cells, each a ball around their mean. By the triangle inequality, a probe that is further
 from a ball's centre than its radius plus the limit has no match in it. Only the other pairs of probe and cell are
-joined. Where the balls are too wide for that to leave a probe only a few cells, as is common in many dimensions, the
-join would copy every probe for every cell; there the members are swept past the probes instead. Probes and members
-are as in ``neighbours``.
+joined. That join copies a probe for every cell in reach, and both sides for every tile of a crowded cell. Where this
+comes to more than a few copies, as is common in many dimensions, the members are swept past the probes instead. Probes
+and members are as in ``neighbours``; the members should be cheap to read several times.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from broadsheet.functions import vectors
 from broadsheet.functions.vectors import to_matrix, unit_rows
 from broadsheet.operators import cells, neighbours
 from broadsheet.operators.centroids import mean_vectors
-from broadsheet.operators.joins import has_at_most, lookup
+from broadsheet.operators.joins import broadcast_if_small, has_at_most
 from broadsheet.operators.neighbours import BLOCK_VECTORS, Shortlist, cosine, negated_distance, rows_by_cell
-from broadsheet.operators.sweep import sweep
+from broadsheet.operators.sweep import deal_into_blocks, sweep
 from broadsheet.session import small_batches
 from broadsheet.workspace import materialize, materialize_columns
 
@@ -56,7 +56,8 @@ def match_within_angle(
 def links_within_angle(members: DataFrame, min_cosine: float, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """Enough of the pairs (``key_a``, ``key_b``) with a cosine of at least ``min_cosine`` to connect what all do.
 
-    Spare pairs are struck from each block of scores, so a family of near copies never becomes a row per pair.
+    Spare pairs are struck from each block of scores, so a family of near copies never becomes a row per pair. The links
+    of a large table are not stored, so that ``spanning_edges`` can thin them further in the task that finds them.
     """
     floor = min_cosine - _COSINE_SLACK
 
@@ -71,7 +72,10 @@ def links_within_angle(members: DataFrame, min_cosine: float, block_vectors: int
 
     probes = members.selectExpr("member AS probe", "vector", f"{neighbours.UNLIMITED} AS depth")
     floored = probes.withColumn("floor", F.lit(floor))
-    links = _match(floored, members, thinned_cosine, _chord(min_cosine), block_vectors, by_direction=True)
+    if has_at_most(members, block_vectors):
+        links = neighbours.match(floored, members, thinned_cosine, block_vectors)
+    else:
+        links = _match_large(floored, members, thinned_cosine, _chord(min_cosine), block_vectors, by_direction=True)
     return links.where("probe != member").selectExpr("probe AS key_a", "member AS key_b")
 
 
@@ -104,13 +108,32 @@ def _match(
         return neighbours.match(probes, members, metric, block_vectors)
     with small_batches(probes.sparkSession):
         probes = materialize_columns(probes.withColumn("vector", vectors.pack("vector")))
+        return materialize_columns(_match_large(probes, members, metric, limit, block_vectors, by_direction))
+
+
+def _match_large(
+    probes: DataFrame,
+    members: DataFrame,
+    metric: neighbours.Metric,
+    limit: float,
+    block_vectors: int,
+    by_direction: bool,
+) -> DataFrame:
+    # In a cell of near copies every pair is a match, so these tiles are kept short.
+    count, tile_rows = probes.count(), max(1, block_vectors // 4)
+    with small_batches(probes.sparkSession):
         visits, filed = cells_in_reach(probes, members, limit, by_direction, block_vectors)
-        count = probes.count()
-        if visits.count() > _MAX_COPIES * count:
-            together = members.withColumns({"cell": F.expr("0L"), "vector": vectors.pack("vector")})
-            return sweep(probes, together, metric, _possibly_within(limit, by_direction), count, block_vectors)
-        # In a cell of near copies every pair is a match, so these tiles are kept short.
-        return neighbours.match_in_tiles(materialize_columns(visits), filed, metric, max(1, block_vectors // 4))
+        if _vectors_in_tiles(visits, filed, tile_rows) <= _MAX_COPIES * count + filed.count():
+            return neighbours.match_in_tiles(materialize_columns(visits), filed, metric, tile_rows)
+    return sweep(deal_into_blocks(probes, count, block_vectors), filed, metric, _possibly_within(limit, by_direction))
+
+
+def _vectors_in_tiles(visits: DataFrame, filed: DataFrame, tile_rows: int) -> int:
+    """About how many vectors a join by cell would shuffle: each side of a cell, once per part of the other."""
+    probes, members = (side.groupBy("cell").count() for side in (visits, filed))
+    sizes = probes.toDF("cell", "probes").join(members.toDF("cell", "members"), "cell")
+    copies = f"probes * ceil(members / {tile_rows}) + members * ceil(probes / {tile_rows})"
+    return sizes.selectExpr(f"coalesce(sum({copies}), 0)").first()[0]
 
 
 def _possibly_within(limit: float, by_direction: bool) -> Shortlist:
@@ -142,13 +165,13 @@ def _possibly_within(limit: float, by_direction: bool) -> Shortlist:
 def cells_in_reach(
     probes: DataFrame, members: DataFrame, limit: float, by_direction: bool, block_vectors: int = BLOCK_VECTORS
 ) -> tuple[DataFrame, DataFrame]:
-    """A row per probe and ``cell`` that may hold a member within ``limit``, and the members with their ``cell``."""
-    hashed = materialize_columns(members.withColumn("vector_hash", F.xxhash64("vector")))
-    filed = materialize_columns(cells.with_cell(hashed, cells.train_centres(hashed, block_vectors), block_vectors))
+    """A row per probe and ``cell`` that may hold a member within ``limit``, and the members, stored with a ``cell``."""
+    trained = cells.train_centres(members.withColumn("vector_hash", F.xxhash64("vector")), block_vectors)
+    filed = materialize_columns(cells.with_cell(members, trained, block_vectors), "zstd")
     points = filed.select("cell", (vectors.unit_at_nine_decimals if by_direction else F.col)("vector").alias("point"))
     centres = materialize(mean_vectors(points, "cell", "point").selectExpr("cell", "mean AS vector"))
     radius = F.max(vectors.distance("point", "vector")).alias("radius")
-    radii = lookup(points, centres, "cell").groupBy("cell").agg(radius)
+    radii = points.join(broadcast_if_small(centres), "cell").groupBy("cell").agg(radius)
 
     def prepare(balls: pa.Table) -> cells.Chooser:
         negated_distances = negated_distance(to_matrix(balls["vector"]))

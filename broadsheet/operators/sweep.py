@@ -1,55 +1,52 @@
 """Neighbour joins between two large tables of vectors, without a copy of a probe for every cell that it visits.
 
-The probes are shuffled once, into blocks, and the members are stored once. A task holds one block and reads the
-members past it a batch at a time, keeping only each probe's best. So the members are read once per block, but what is
-shuffled and stored stays in proportion to the input. Probes and members are as in ``neighbours``.
+The probes are shuffled once, into blocks, and the members stay where they are stored. A task holds one block and reads
+the members past it a batch at a time, keeping only each probe's best. So the members are read once per block, but what
+is shuffled and stored stays in proportion to the input. Probes and members are as in ``neighbours``.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric, Shortlist, best_of_passing, match_schema
-from broadsheet.session import BATCH_ROWS, small_batches
-from broadsheet.sources.files import matching, qualified, resolve_in_task
-from broadsheet.workspace import materialize_columns, scratch_folder
-
-
-def sweep(
-    probes: DataFrame,
-    members: DataFrame,
-    metric: Metric,
-    shortlist: Shortlist,
-    probe_count: int,
-    block_vectors: int = BLOCK_VECTORS,
-) -> DataFrame:
+from broadsheet.session import BATCH_ROWS
+from broadsheet.sources.files import resolve_in_task
+
+
+def deal_into_blocks(probes: DataFrame, count: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """Shuffle ``count`` probes into even partitions, each of which a task can hold."""
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    # Only one side is held, so it may take the room of both.
+    return probes.repartition(cores * max(1, math.ceil(count / (2 * block_vectors * cores))), "probe")
+
+
+def sweep(blocks: DataFrame, stored: DataFrame, metric: Metric, shortlist: Shortlist) -> DataFrame:
     """Candidates that include each probe's best of the members that ``shortlist`` has it look at.
 
-    The probes need a ``floor`` and the members a ``cell``. Tasks open the shared folder through Arrow.
+    The probes come from ``deal_into_blocks`` and need a ``floor``; if they have ``cells``, the members pass by their
+    ``cell``. ``stored`` must be a plain, unfiltered read of the members' Parquet files, which tasks open through Arrow.
     """
-    spark = probes.sparkSession
-    folder, cores = scratch_folder(spark, "members"), spark.sparkContext.defaultParallelism
-    # Only one side is held, so it may take the room of both.
-    blocks = cores * max(1, math.ceil(probe_count / (2 * block_vectors * cores)))
+    locations, by_cell = list(map(unquote, stored.inputFiles())), "cells" in blocks.columns
 
     def match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(filter(len, batches)):
             held = pa.Table.from_batches(held).combine_chunks()
-            yield from best_of_passing(held, _read(stored), metric, shortlist)
+            yield from best_of_passing(held, _read(locations, by_cell), metric, shortlist)
 
-    with small_batches(spark):
-        members.select("cell", "member", "vector").write.parquet(folder)
-        stored = [qualified(spark, name) for name in matching(spark, f"{folder}/part-*")]
-        found = probes.repartition(blocks, "probe").mapInArrow(match_block, match_schema(probes, members))
-        return materialize_columns(found)
+    return blocks.mapInArrow(match_block, match_schema(blocks, stored))
 
 
-def _read(locations: list[str]) -> Iterator[pa.RecordBatch]:
-    for system, path in map(resolve_in_task, locations):
+def _read(locations: list[str], by_cell: bool) -> Iterator[pa.RecordBatch]:
+    for system, path in map(resolve_in_task, sorted(locations)):
         with pq.ParquetFile(path, filesystem=system, buffer_size=1 << 20, pre_buffer=False) as file:
-            yield from file.iter_batches(BATCH_ROWS, use_threads=False)
+            for batch in file.iter_batches(BATCH_ROWS, columns=["cell", "member", "vector"], use_threads=False):
+                cell = batch["cell"] if by_cell else np.zeros(len(batch), np.int64)
+                yield pa.record_batch({"cell": cell, "member": batch["member"], "vector": batch["vector"]})

@@ -16,7 +16,7 @@ from broadsheet.operators.matching import set_key, word_set_matcher
 from broadsheet.operators.radius import links_within_angle, match_within_distance
 from broadsheet.operators.terms import topic_keywords
 from broadsheet.operators.vector_index import VectorIndex
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_columns
 
 MAX_MEMBER_DISTANCE = 0.5
 MIN_TOPIC_SIZE = 3
@@ -99,7 +99,7 @@ def nearest_topics(
     if isinstance(topics, VectorIndex):
         candidates = topics.match(probes, metric=neighbours.negated_distance)
     else:
-        members = materialize(topics.selectExpr("cluster_id AS member", "mean AS vector"))
+        members = materialize_columns(topics.selectExpr("cluster_id AS member", "mean AS vector"), "zstd")
         candidates = match_within_distance(probes, members, max_distance)
     nearest = neighbours.ranked(candidates, 1)
     nearest = nearest.selectExpr(f"probe AS {key}", "member AS cluster_id", "round(abs(score), 9) AS distance")
@@ -136,7 +136,7 @@ def similar_in_topic(articles: DataFrame, limit: int = SIMILAR_IN_TOPIC) -> Data
 
 def merge_by_centroid(articles: DataFrame, min_cosine: float = MERGE_SIMILARITY) -> DataFrame:
     """Merge topics along chains of similar centroids, into the smallest id of each group."""
-    centroids = materialize(topic_centroids(articles).where(vectors.is_nonzero("mean")))
+    centroids = materialize_columns(topic_centroids(articles).where(vectors.is_nonzero("mean")), "zstd")
     links = links_within_angle(centroids.selectExpr("cluster_id AS member", "mean AS vector"), min_cosine)
     components = connected_components(spanning_edges(links))
     return _merged(_topic_sizes(articles).withColumn("key", F.col("cluster_id")), components)

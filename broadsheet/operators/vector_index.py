@@ -23,7 +23,7 @@ from broadsheet.operators.cells import train_centres, with_cell, with_nearest_ce
 from broadsheet.operators.joins import broadcast_if_small, has_at_most
 from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric, rows_by_cell
 from broadsheet.operators.ranking import top_per_group
-from broadsheet.operators.sweep import sweep
+from broadsheet.operators.sweep import deal_into_blocks, sweep
 from broadsheet.session import small_batches
 from broadsheet.sources.versions import REPLACE, Versions
 from broadsheet.workspace import materialize, materialize_columns
@@ -92,7 +92,9 @@ class VectorIndex:
         probes = probes.where("depth > 0").selectExpr("probe", "vector", "bigint(depth) AS depth", floor)
         routed, members = self.route(probes, block_vectors), self.entries.drop("vector_hash")
         if not has_at_most(probes, block_vectors):
-            return sweep(routed, members, metric, _visiting, probes.count(), block_vectors)
+            with small_batches(probes.sparkSession):
+                blocks = deal_into_blocks(routed, probes.count(), block_vectors)
+                return materialize_columns(sweep(blocks, materialize_columns(members), metric, _visiting))
         # The same comparisons without a shuffle: one block of probes is broadcast to the cells that it visits.
         held = routed.toArrow()
         visits = _visitors(held)

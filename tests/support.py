@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from broadsheet import schemas
+from broadsheet import schemas, workspace
 from broadsheet.session import build_session
 from broadsheet.sources import catalog
 from broadsheet.streaming.runner import StreamOptions
@@ -181,3 +181,11 @@ def shuffled_bytes(spark, action) -> int:
     before = total()
     action()
     return total() - before
+
+
+def stored_bytes(spark, action) -> int:
+    """How many bytes of Parquet an action adds to the shared folder."""
+    folder = Path(workspace.shared_folder(spark))
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(path.stat().st_size for path in set(folder.rglob("*.parquet")) - before)

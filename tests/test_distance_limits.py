@@ -1,9 +1,9 @@
-"""Exact limits over vectors that form no tight cells, so that every probe is in reach of every cell."""
+"""Exact limits over vectors that a join by cell would copy many times: in wide cells, or in crowded ones."""
 
 import numpy as np
 
 from broadsheet.operators import neighbours, radius
-from tests.support import assert_same_rows, shuffled_bytes, unit, values
+from tests.support import assert_same_rows, shuffled_bytes, stored_bytes, unit, values
 from tests.test_vectors import reachable, tables
 
 
@@ -42,3 +42,31 @@ def test_links_within_an_angle_do_not_shuffle_a_vector_per_cell(spark):
     found[tuple(np.array(links, dtype=int).T)] = True
     assert 100 < len(links) < 500
     assert (reachable(found) == reachable(similar)).all()
+
+
+def test_links_store_each_vector_once(spark):
+    points = np.random.default_rng(3).normal(size=(600, 768))
+    points[1] = 2 * points[0]
+    members, _ = tables(spark, {str(n): point for n, point in enumerate(points.tolist())}, [])
+    links = []
+
+    def search():
+        links.extend(values(radius.links_within_angle(members, 0.8, block_vectors=150), "key_a", "key_b"))
+
+    assert stored_bytes(spark, search) < 1.5 * points.nbytes
+    assert set(map(frozenset, links)) == {frozenset("01")}
+
+
+def test_links_in_a_crowded_cell_do_not_shuffle_a_vector_per_tile(spark):
+    families = np.arange(600) % 2
+    points = np.random.default_rng(4).normal(size=(2, 768))[families]
+    members, _ = tables(spark, {str(n): point for n, point in enumerate(points.tolist())}, [])
+    links = []
+
+    def search():
+        links.extend(values(radius.links_within_angle(members, 0.8, block_vectors=60), "key_a", "key_b"))
+
+    assert shuffled_bytes(spark, search) < 2 * points.nbytes
+    found = np.zeros((600, 600), dtype=bool)
+    found[tuple(np.array(links, dtype=int).T)] = True
+    assert (reachable(found) == (families[:, None] == families)).all()
