@@ -23,6 +23,7 @@ from broadsheet.workspace import materialize
 TRAINING_PASSES = 2
 
 _CELLS_PER_ROOT = 1.5
+_CELLS_PER_TRAINING_TASK = 64
 _PAIRS_AT_ONCE = 1 << 20
 _VISITS = "array<struct<cell: bigint, score: double, size: bigint>>"
 
@@ -40,8 +41,11 @@ def train_centres(rows: DataFrame, block_vectors: int = BLOCK_VECTORS, passes: i
     last_seed = min(2**63 - 1, (least or 0) + int(2**64 * _CELLS_PER_ROOT / math.sqrt(distinct or 1)))
     seeds = rows.where(F.col("vector_hash") <= last_seed).selectExpr("vector_hash & -2 AS cell", "vector")
     centres = seeds.dropDuplicates(["cell"])
+    # Every task shuffles a sum per cell. With tasks in proportion to the cells, the sums grow no faster than the rows.
+    cores, count = rows.sparkSession.sparkContext.defaultParallelism, _CELLS_PER_ROOT * math.sqrt(distinct)
+    points = rows.select("vector").coalesce(cores * max(1, int(count / (_CELLS_PER_TRAINING_TASK * cores))))
     for _ in range(passes):
-        means = mean_vectors(with_cell(rows.select("vector"), centres, block_vectors), "cell", "vector")
+        means = mean_vectors(with_cell(points, centres, block_vectors), "cell", "vector")
         centres = materialize(means.selectExpr("cell", "mean AS vector"))
     return centres
 

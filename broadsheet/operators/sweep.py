@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from broadsheet.operators.neighbours import BLOCK_VECTORS, Metric, Shortlist, best_of_passing, match_schema
 from broadsheet.session import BATCH_ROWS
-from broadsheet.sources.files import resolve_in_task
+from broadsheet.sources.files import qualified, resolve_in_task
+from broadsheet.workspace import materialize_columns, shared_folder
 
 
 def deal_into_blocks(probes: DataFrame, count: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -34,7 +35,7 @@ def sweep(blocks: DataFrame, stored: DataFrame, metric: Metric, shortlist: Short
     The probes come from ``deal_into_blocks`` and need a ``floor``; if they have ``cells``, the members pass by their
     ``cell``. ``stored`` must be a plain, unfiltered read of the members' Parquet files, which tasks open through Arrow.
     """
-    locations, by_cell = list(map(unquote, stored.inputFiles())), "cells" in blocks.columns
+    locations, by_cell = _files_for_tasks(stored), "cells" in blocks.columns
 
     def match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(filter(len, batches)):
@@ -44,8 +45,16 @@ def sweep(blocks: DataFrame, stored: DataFrame, metric: Metric, shortlist: Short
     return blocks.mapInArrow(match_block, match_schema(blocks, stored))
 
 
+def _files_for_tasks(stored: DataFrame) -> list[str]:
+    """The members' files. They are copied only from a store other than the shared folder's, which Arrow may lack."""
+    store = urlsplit(qualified(stored.sparkSession, shared_folder(stored.sparkSession)))[:2]
+    if any(urlsplit(address)[:2] != store for address in stored.inputFiles()):
+        stored = materialize_columns(stored, "zstd")
+    return sorted(map(unquote, stored.inputFiles()))
+
+
 def _read(locations: list[str], by_cell: bool) -> Iterator[pa.RecordBatch]:
-    for system, path in map(resolve_in_task, sorted(locations)):
+    for system, path in map(resolve_in_task, locations):
         with pq.ParquetFile(path, filesystem=system, buffer_size=1 << 20, pre_buffer=False) as file:
             for batch in file.iter_batches(BATCH_ROWS, columns=["cell", "member", "vector"], use_threads=False):
                 cell = batch["cell"] if by_cell else np.zeros(len(batch), np.int64)

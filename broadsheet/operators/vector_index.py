@@ -65,7 +65,7 @@ class VectorIndex:
         """
         spark, note = members.sparkSession, {"member": dict(members.dtypes)["member"]}
         with small_batches(spark):
-            hashed = materialize_columns(_hashed(members).withColumn("vector", vectors.pack("vector")))
+            hashed = materialize_columns(_hashed(members).withColumn("vector", vectors.pack("vector")), "zstd")
             centres = train_centres(hashed, block_vectors)
         with small_batches(spark), Versions(spark, path).commit(REPLACE, note) as folder:
             entries, cells = _store(with_cell(hashed, centres, block_vectors), hashed, centres, folder)
@@ -90,13 +90,13 @@ class VectorIndex:
         """Candidates for ``neighbours.ranked``: at least ``depth`` per probe, if the index holds as many."""
         floor = "floor" if "floor" in probes.columns else "double('-inf') AS floor"
         probes = probes.where("depth > 0").selectExpr("probe", "vector", "bigint(depth) AS depth", floor)
-        routed, members = self.route(probes, block_vectors), self.entries.drop("vector_hash")
         if not has_at_most(probes, block_vectors):
             with small_batches(probes.sparkSession):
-                blocks = deal_into_blocks(routed, probes.count(), block_vectors)
-                return materialize_columns(sweep(blocks, materialize_columns(members), metric, _visiting))
+                # A probe's list of cells grows with the index, so it is made only after the shuffle.
+                routed = self.route(deal_into_blocks(probes, probes.count(), block_vectors), block_vectors)
+                return materialize_columns(sweep(routed, self.entries, metric, _visiting), "zstd")
         # The same comparisons without a shuffle: one block of probes is broadcast to the cells that it visits.
-        held = routed.toArrow()
+        held, members = self.route(probes, block_vectors).toArrow(), self.entries.drop("vector_hash")
         visits = _visitors(held)
         visited = members.where(f"cell IN ({', '.join(f'{cell}L' for cell in visits or [1])})")
         schema = neighbours.match_schema(probes, members)
@@ -158,7 +158,8 @@ def _store(filed: DataFrame, hashes: DataFrame, centres: DataFrame, folder: str)
     entries = filed.join(broadcast_if_small(materialize(last_needed)), "vector_hash", "left").selectExpr(
         "cell + IF(member > last_needed, 1, 0) AS cell", "member", "vector", "vector_hash"
     )
-    entries.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(f"{folder}/entries")
+    in_order = entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+    in_order.write.parquet(f"{folder}/entries", compression="zstd")
     entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries")
     sizes = entries.groupBy("cell").agg(F.count("*").alias("size"))
     centres.join(sizes, "cell", "left").fillna({"size": 0}).write.parquet(f"{folder}/cells")

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.operators import neighbours
+from broadsheet.operators.cells import train_centres
 from broadsheet.operators.vector_index import VectorIndex
-from tests.support import assert_same_rows, shuffled_bytes, values
+from tests.support import assert_same_rows, shuffled_bytes, stored_bytes, values
 from tests.test_vectors import recall, tables
 
 POINTS = np.random.default_rng(3).normal(size=(600, 768))
@@ -36,3 +38,32 @@ def test_a_profile_is_shuffled_once_however_many_cells_it_visits(spark, index):
 
 def test_an_article_is_shuffled_once_however_many_cells_it_visits(spark, index):
     assert_probes_move_once(spark, index, [(point, 11) for point in MEMBERS.values()])
+
+
+def nearest_to_themselves(spark, index):
+    probes = tables(spark, {}, [(point, 1) for point in MEMBERS.values()])[1]
+    return [member for _, member in values(neighbours.ranked(index.match(probes, 50), 1), "probe", "member")]
+
+
+def test_a_search_reads_the_index_where_it_is_stored(spark, tmp_path):
+    path, found = f"{tmp_path}/100% of stories", []
+    VectorIndex.build(tables(spark, MEMBERS, [])[0], path)
+    index = VectorIndex.load(spark, path)
+    assert stored_bytes(spark, lambda: found.extend(nearest_to_themselves(spark, index))) < POINTS.nbytes / 10
+    assert found == list(MEMBERS)
+
+
+def test_an_index_in_a_store_that_only_spark_reads_can_be_searched(spark, tmp_path):
+    VectorIndex.build(tables(spark, MEMBERS, [])[0], f"{tmp_path}/index")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.indexes.link./in", tmp_path.as_uri())
+    assert nearest_to_themselves(spark, VectorIndex.load(spark, "viewfs://indexes/in/index")) == list(MEMBERS)
+
+
+def test_training_shuffles_no_more_when_the_vectors_lie_in_more_partitions(spark):
+    def shuffled(partitions):
+        point = "transform(sequence(1, 768), n -> hash(id, n) / 2147483647D) AS vector"
+        rows = spark.range(0, 600, 1, partitions).selectExpr(point).withColumn("vector_hash", F.xxhash64("vector"))
+        return shuffled_bytes(spark, lambda: train_centres(rows))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert shuffled(6 * cores) < 1.2 * shuffled(cores)
