search_rebuild_job: read and parse each log once

Symptom: Rebuilding the search table read 15 rows per article and parsed every message of both logs twice.
Evidence: Embedding and indexing each scanned their log once for good messages and once for bad ones; indexing spent 32 JVM seconds finding no bad one. The upsert scanned its changes twice more for days to spare in a table that had none.
Fix: Good and bad messages share one pass, the rejected table follows the parsed rows, and an upsert looks for touched days only if the table has any. Existing index jobs need a new checkpoint; see Limits in the README.
Effect: at 1 GB of input CPU 1273 -> 892 s, shuffle 2.83 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.17 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 4588 -> 4227 s, shuffle 17.10 -> 17.04 GB, spill 3.83 -> 3.72 GB, read 36.55 -> 25.16 GB, longest task 49 -> 61 s, peak JVM execution memory of a task 1311 -> 1277 MB; with hot keys, at 1 GB of input CPU 1142 -> 1037 s, shuffle 2.83 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.17 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
@@ -12,13 +12,32 @@ from broadsheet.jobs.clean import CLEAN_ROW
 from broadsheet.jobs.ingest import read_checked
 from broadsheet.operators import embedding
 from broadsheet.operators.embedding import BATCH_SIZE
-from broadsheet.operators.messages import decode_messages, encode_messages, refused_messages, valid_articles
+from broadsheet.operators.messages import decode_messages, encode_messages, valid_articles
 from broadsheet.operators.ranking import latest_per_key
 from broadsheet.sources.logs import open_log
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import StreamOptions, Streams
 
 
+def _decode_readable(messages: DataFrame) -> DataFrame:
+    """Each message's article. A message that has none stays, without text, and holds itself in ``unreadable``.
+
+    Keeping both kinds in one stream of rows lets the log be read and parsed once.
+    """
+    decoded = decode_messages(messages, schemas.CLEAN_PAYLOAD)
+    dead_letter = F.when(F.col("status") != "valid", F.struct(*schemas.MESSAGE, F.col("status").alias("error")))
+    return decoded.select("message_id", "article.*", dead_letter.alias("unreadable"))
+
+
+def _encode_readable(articles: DataFrame) -> DataFrame:
+    """One message per article, and each ``unreadable`` message as it came, with its status as the ``error``."""
+    # Of the added columns only ``error`` stays outside the payload, so it carries both kinds of failure.
+    encoded = encode_messages(articles.withColumn("error", F.struct("error", "unreadable")).drop("unreadable"))
+    return encoded.select(*schemas.MESSAGE, "error.*").selectExpr(
+        *(f"IF(unreadable IS NULL, {name}, unreadable.{name}) AS {name}" for name in encoded.columns)
+    )
+
+
 def embed(
     spark: SparkSession,
     articles: str,
@@ -39,17 +58,14 @@ def embed(
     """
     with Streams(spark, stream) as streams:
         if from_log:
-            decoded = decode_messages(open_log(spark, articles).read_stream(stream.batch_size), schemas.CLEAN_PAYLOAD)
-            clean, unreadable = valid_articles(decoded), refused_messages(decoded).withColumnRenamed("status", "error")
+            clean = _decode_readable(open_log(spark, articles).read_stream(stream.batch_size))
         else:
-            clean, unreadable = streams.follow(Table(spark, articles, CLEAN_ROW)), None
+            clean = streams.follow(Table(spark, articles, CLEAN_ROW))
         text = embedding.article_text() if whole_content else embedding.article_opening()
         embedded = embedding.embed(clean, text, model, model_batch_size)
         if omit_zero_vectors:
             embedded = embedded.withColumn("embedding", F.when(is_nonzero("embedding"), F.col("embedding")))
-        messages = encode_messages(embedded)
-        if unreadable is not None:
-            messages = messages.unionByName(unreadable)
+        messages = _encode_readable(embedded) if from_log else encode_messages(embedded)
         streams.start("log", messages, open_log(spark, outgoing))
         streams.run()
 

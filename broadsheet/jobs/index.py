@@ -22,31 +22,43 @@ from broadsheet.workspace import materialize
 
 RETENTION_DAYS = 30
 
+_INDEXED_FIELDS = {name: kind for name, kind in schemas.EMBEDDED_PAYLOAD.items() if name in documents.DOCUMENT}
+_CHECKED_MESSAGE = {**schemas.MESSAGE, "status": "string", "article": f"struct<{schemas.ddl(_INDEXED_FIELDS)}>"}
+
 
 def open_search_table(spark: SparkSession, path: str) -> Table:
     """The search table: one document per id, partitioned by the day of its crawl."""
     return Table(spark, path, documents.DOCUMENT)
 
 
+def _checked(messages: DataFrame) -> DataFrame:
+    """Each message's ``status``, with the ``article`` if it is accepted and with its key and payload if it is not."""
+    decoded = decode_messages(messages, schemas.EMBEDDED_PAYLOAD, required=["id"])
+    status = F.when(documents.has_bad_embedding("article.embedding"), documents.UNUSABLE_EMBEDDING)
+    decoded = decoded.withColumn("status", status.otherwise(F.col("status")))
+    is_accepted = F.col("status") == "valid"
+    article = F.when(is_accepted, F.struct(*(f"article.{name}" for name in _INDEXED_FIELDS)))
+    original = {name: F.when(~is_accepted, F.col(name)) for name in ("message_key", "payload")}
+    return decoded.withColumns({**original, "article": article})
+
+
 def index(spark: SparkSession, messages: str, search_table: str, rejected_table: str, stream: StreamOptions) -> int:
     """Upsert streamed article messages into the search table by id, and report its number of documents.
 
+    Messages are parsed once, into a table beside the checkpoint that feeds both the search and the rejected table.
     After each trigger, the days that its documents lie in or come from are rewritten; the others stay as they are.
     """
     table = open_search_table(spark, search_table)
     table.create()
 
-    def apply(changes: DataFrame, marks: Marks) -> None:
+    def apply(checked: DataFrame, marks: Marks) -> None:
+        changes = documents.as_documents(valid_articles(checked))
         upsert(table, changes, ["id"], F.col("crawl_time"), documents.apply_changes, marks)
 
     with Streams(spark, stream) as streams:
-        incoming = open_log(spark, messages).read_stream(stream.batch_size)
-        decoded = decode_messages(incoming, schemas.EMBEDDED_PAYLOAD, required=["id"])
-        status = F.when(documents.has_bad_embedding("article.embedding"), documents.UNUSABLE_EMBEDDING)
-        decoded = decoded.withColumn("status", status.otherwise(F.col("status")))
-        streams.start("rejected", refused_messages(decoded), Table(spark, rejected_table))
-        staged = streams.staging("accepted", documents.DOCUMENT)
-        streams.start("documents", documents.as_documents(valid_articles(decoded)), staged)
+        staged = streams.staging("checked", _CHECKED_MESSAGE)
+        streams.start("messages", _checked(open_log(spark, messages).read_stream(stream.batch_size)), staged)
+        streams.start_downstream("rejected", refused_messages(staged.read_stream()), Table(spark, rejected_table))
         streams.run(upkeep=lambda: table.take_in(staged, apply))
     return table.read().count()
 

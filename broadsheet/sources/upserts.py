@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,17 @@ def upsert(
 ) -> None:
     """Replace the days that hold or gain a changed key by ``combine`` of their rows and the ``changes``.
 
-    Of the other days only the key and the time are read, and nothing is written.
+    Of the other days only the key and the time are read, and nothing is written. A table that is not yet stored by
+    day, such as a new one, has no day to spare, so the days are not looked for.
     """
-    replaced = table.read().join(changes.select(*key), list(key), "left_semi")
-    touched = replaced.select(day_of(time_ms)).union(changes.select(day_of(time_ms)))
-    days = {row[0] for row in touched.distinct().collect()}
-    table.rewrite(lambda rows: combine(rows, changes), time_ms=time_ms, touches=days.__contains__, marks=marks)
+
+    @functools.cache
+    def days() -> set[int]:
+        replaced = table.read().join(changes.select(*key), list(key), "left_semi")
+        touched = replaced.select(day_of(time_ms)).union(changes.select(day_of(time_ms)))
+        return {row[0] for row in touched.distinct().collect()}
+
+    table.rewrite(lambda rows: combine(rows, changes), time_ms=time_ms, touches=lambda day: day in days(), marks=marks)
 
 
 def delete_before(table: Table, time_ms: Column, cutoff_ms: int, output: str | None = None) -> Table:

@@ -189,3 +189,13 @@ def stored_bytes(spark, action) -> int:
     before = set(folder.rglob("*.parquet"))
     action()
     return sum(path.stat().st_size for path in set(folder.rglob("*.parquet")) - before)
+
+
+def rows_read(spark, action) -> int:
+    """How many rows the stages of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
