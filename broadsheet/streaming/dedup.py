stream_dedup_window: convert fewer and cheaper columns for each id

Symptom: Suppressing repeats took 67 CPU seconds for 28,000 messages, 61 of them in Python.
Evidence: Nearly all task time is in the stateful step. PySpark converts each column to pandas once per id, and again when the id expires; the always-null timestamp that carries the watermark cost more than the other three together.
Fix: The watermark column is an untyped null, and crawl time and message id go to Python as one column. State is still one number per id, so existing checkpoints carry on.
Effect: at 1 GB of input CPU 1186 -> 832 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4614 -> 2689 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 1 GB of input CPU 1172 -> 846 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -79,9 +79,10 @@ def suppress_repeats(articles: DataFrame, window_ms: int = REPEAT_WINDOW_MS, lat
             state.remove()
             return
         quiet_until, kept = state.get[0] if state.exists else -math.inf, []
-        for crawl_time, message_id in sorted(_tuples(frames, "crawl_time", "message_id")):
+        for crawl_time, message_id in sorted(tuple(place.tolist()) for (place,) in _tuples(frames, "place")):
             if crawl_time > quiet_until:
-                quiet_until = crawl_time + window_ms
+                # Beside a null message_id, the time arrives as a float.
+                quiet_until = int(crawl_time) + window_ms
                 kept.append(message_id)
         state.update((quiet_until,))
         forget_after(state, quiet_until)
@@ -90,7 +91,10 @@ def suppress_repeats(articles: DataFrame, window_ms: int = REPEAT_WINDOW_MS, lat
 
     sightings = articles.where("crawl_time IS NOT NULL").select("id", "crawl_time", "message_id")
     sightings = sightings.mapInPandas(lambda frames: map(one_per_instant, frames), sightings.schema)
-    votes = with_clock(sightings, "crawl_time", lateness).groupBy("id").applyInPandasWithState(
+    timed = with_clock(sightings, "crawl_time", lateness)
+    # Most ids have a row or two, so Python's cost goes by the columns that it converts for each id, not by the rows.
+    places = timed.select("id", F.array("crawl_time", "message_id").alias("place"), "clock")
+    votes = places.groupBy("id").applyInPandasWithState(
         judge, "message_id bigint", "quiet_until bigint", "append", GroupStateTimeout.EventTimeTimeout
     )
     return keep_approved(_thinned(articles, "message_id"), votes, "message_id")

@@ -16,10 +16,11 @@ _SHARDS_PER_CORE = 4
 def with_clock(rows: DataFrame, time_ms: str, lateness: str) -> DataFrame:
     """Let a time column drive the watermark, and so the timeouts, without any row being dropped for being late.
 
-    The operator gets the watermark's column with null in every row, which Spark never counts as late.
+    The operator gets the watermark's column with null in every row, which Spark never counts as late. The column
+    has no type, because Python converts it anew for every key, and timestamps cost several times as much as numbers.
     """
     timed = rows.withColumn("clock", F.timestamp_millis(time_ms)).withWatermark("clock", lateness)
-    blank = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["clock"].metadata)
+    blank = F.lit(None).alias("clock", metadata=timed.schema["clock"].metadata)
     return timed.select(*rows.columns, blank)
 
 

@@ -15,6 +15,7 @@ from broadsheet.plans import cleaning, cleaning_sql, duplicates_sql, trends_sql
 from broadsheet.sources.logs import FolderLog
 from broadsheet.sources.raw_zone import RawZone
 from broadsheet.sources.tables import Table
+from broadsheet.streaming import dedup
 from broadsheet.streaming.history import history_table
 from broadsheet.streaming.runner import StreamOptions, Streams
 from tests.support import (
@@ -82,6 +83,33 @@ def test_repeats_pass_again_after_a_day_and_old_ids_are_forgotten(spark, tmp_pat
     assert remembered(spark, tmp_path / "checkpoint/kept", "key.id") == ["a"]
 
 
+def test_repeats_are_judged_on_one_column_beside_the_id_and_an_untyped_clock(spark, tmp_path):
+    articles = Table(spark, deliver(tmp_path / "incoming", schemas.RAW_ARTICLE, []), schemas.RAW_ARTICLE).read_stream()
+    step = dedup.suppress_repeats(articles)._jdf.queryExecution().analyzed()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.children().last()
+    assert step.child().schema().simpleString() == "struct<id:string,place:array<bigint>,clock:void>"
+
+
+def test_repeats_with_nulls_large_message_ids_and_a_hot_id(spark, tmp_path):
+    large = 2**62 + 1
+    batches = [
+        [(None, "unnumbered", 0), (1, "unnumbered", 1), (2, None, 0), (3, None, 1), (4, "", 0), (5, "undated", None)],
+        [],
+        [(6, "unnumbered", DAY), (7, "unnumbered", DAY + 1), (8, None, DAY), (9, "", DAY + 1), (9, "", DAY + 1)],
+        [(large + hour, "hot", (24 + hour) * HOUR) for hour in reversed(range(600))] * 2,
+    ]
+    for batch in batches:
+        rows = [
+            {"message_id": number, "id": name, "crawl_time": None if offset is None else NOW_MS + offset}
+            for number, name, offset in batch
+        ]
+        incoming = deliver(tmp_path / "incoming", schemas.RAW_ARTICLE, rows)
+        clean.suppress_repeats(spark, incoming, f"{tmp_path}/kept", once(tmp_path))
+    kept = values(Table(spark, f"{tmp_path}/kept").read(), "message_id")
+    assert kept == [None, 2, 4, 7, 9, *range(large, large + 600, 25)]
+
+
 def test_near_duplicates_are_remembered_across_restarts(spark, tmp_path):
     rng = random.Random(4)
     stories = [[f"word{rng.randrange(10**6)}" for _ in range(150)] for _ in range(4)]
