@@ -7,10 +7,10 @@ late article still counts in those of its windows that are open.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -19,9 +19,26 @@ from broadsheet.operators import spikes, windows
 LATENESS = "10 minutes"
 
 
-def _by_window(articles: DataFrame, minutes: int, slide_minutes: int, lateness: str) -> GroupedData:
+def _by_window(
+    articles: DataFrame, minutes: int, slide_minutes: int, lateness: str, key: Callable[[str], Column] = F.col
+) -> GroupedData:
     timed = articles.where("cluster_id IS NOT NULL").withWatermark("event_time", lateness)
-    return timed.groupBy(F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes"), "cluster_id")
+    windowed = timed.withColumn("window", F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes"))
+    return windowed.groupBy(key("window"), "cluster_id")
+
+
+def _last_instant(window: str) -> Column:
+    """A window's last microsecond, which the watermark passes together with its end.
+
+    It makes a smaller state key than the struct of both bounds, and Spark sorts by it without unpacking the rows.
+    """
+    return F.window_time(window).alias("last_instant")
+
+
+def _with_window(groups: DataFrame, minutes: int) -> DataFrame:
+    end = F.expr("last_instant + INTERVAL 1 MICROSECOND")
+    start = F.timestamp_seconds(F.unix_seconds(end) - 60 * minutes)
+    return groups.withColumn("window", F.struct(start.alias("start"), end.alias("end"))).drop("last_instant")
 
 
 def _with_bounds(groups: DataFrame) -> DataFrame:
@@ -32,7 +49,8 @@ def finished_windows(
     articles: DataFrame, minutes: int = windows.WINDOW_MINUTES, slide_minutes: int = 1, lateness: str = LATENESS
 ) -> DataFrame:
     """Each topic's coverage in every window, emitted once, when the window is finished and its state is freed."""
-    coverage = _by_window(articles, minutes, slide_minutes, lateness).agg(*windows.coverage_aggregates(articles))
+    groups = _by_window(articles, minutes, slide_minutes, lateness, _last_instant)
+    coverage = _with_window(groups.agg(*windows.coverage_aggregates(articles)), minutes)
     return _with_bounds(windows.with_window_details(coverage))
 
 

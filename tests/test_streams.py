@@ -219,6 +219,35 @@ def test_late_articles_count_only_in_open_windows(spark, tmp_path):
     assert set(values(finished, *finished.columns)) < set(values(published, *finished.columns))
 
 
+def test_open_windows_are_kept_under_a_flat_key(spark, tmp_path):
+    rows = [{"cluster_id": 1, "source": "s", "event_time": at(NOW_MS + offset)} for offset in (0, HOUR)]
+    incoming = deliver(tmp_path / "incoming", schemas.CLUSTERED_ARTICLE, rows)
+    trending.count_coverage(spark, incoming, f"{tmp_path}/coverage", once(tmp_path))
+    keys = remembered(spark, tmp_path / "checkpoint/windows", "typeof(key)")
+    assert keys == ["struct<window_time(window):timestamp,cluster_id:bigint>"] * 10
+
+
+@pytest.mark.parametrize("origin", [NOW_MS, MINUTE])
+def test_windows_finish_exactly_at_the_watermark_with_nulls_and_repeats(spark, tmp_path, origin):
+    table = Table(spark, f"{tmp_path}/coverage", trending.WINDOW_COVERAGE)
+
+    def finished_after(*batch):
+        rows = [
+            {"cluster_id": topic, "source": source, "event_time": None if offset is None else at(origin + offset)}
+            for topic, source, offset in batch
+        ]
+        incoming = deliver(tmp_path / "incoming", schemas.CLUSTERED_ARTICLE, rows)
+        trending.count_coverage(spark, incoming, table.path, once(tmp_path))
+        return values(table.read(), *table.layout)
+
+    first, second = (1, at(origin - 9 * MINUTE), 3, 1), (1, at(origin - 8 * MINUTE), 4, 2)
+    odd = [(1, "a", 0), (1, "a", 0), (1, "undated", None), (None, "a", DAY)]
+    assert finished_after(*odd, (2, "a", 11 * MINUTE - 0.001)) == []
+    assert finished_after((1, None, MINUTE - 0.001), (2, "a", 11 * MINUTE)) == [first]
+    assert finished_after() == [first]
+    assert finished_after((1, "", 0), (2, "a", 12 * MINUTE)) == [first, second]
+
+
 def test_spike_history_survives_a_restart(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/alerts", trending.SPIKE_ALERT)
     folder = run_per_delivery(
